@@ -1,0 +1,66 @@
+"""The silver models straight from raw tables, for reports that have no warehouse to read."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.bronze.views import user_view
+from cupel.crm.deals import current_deals
+from cupel.desk.tickets import current_tickets, ticket_versions
+from cupel.identity import xref
+from cupel.identity.staff import directory_accounts, golden_record, people_among, staff_dimension
+from cupel.sources.raw import raw_tables
+from cupel.sources.scratch import materialize
+from cupel.workforce import roles
+from cupel.workforce.issues import current_issues
+
+
+class FullLoad:
+    """What a first load of the raw tables in ``data_dir`` would give."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.raw = raw_tables(spark, data_dir)
+
+    def users(self) -> DataFrame:
+        """The bronze view of the directory."""
+        return user_view(self.raw("raw_users"))
+
+    def people(self) -> DataFrame:
+        """The golden record without its manager columns, which cost a join."""
+        return people_among(directory_accounts(self.users()))
+
+    def staff_keys(self) -> DataFrame:
+        """Each person's email and ids, computed now, for callers that need them in several jobs."""
+        return materialize(self.people().select("email", "staff_id", "ms_graph_id"))
+
+    def mappings(self, staff: DataFrame, systems: Sequence[xref.System]) -> DataFrame:
+        """The cross-reference of some systems to ``staff``."""
+        return xref.match_by_email(xref.current_accounts(self.raw, systems), staff)
+
+    def staff_lookups(
+        self, systems: Sequence[xref.System], run_time: datetime
+    ) -> tuple[DataFrame, DataFrame]:
+        """The staff dimension and the systems' cross-reference, from one pass over the users."""
+        people = materialize(self.people())
+        return staff_dimension(golden_record(people, run_time)), self.mappings(people, systems)
+
+    def tickets(self, *columns: str) -> DataFrame:
+        """Silver tickets with ``ticket_id`` and the named columns."""
+        return current_tickets(self.raw("raw_tickets"), columns)
+
+    def stored_tickets(self, *columns: str) -> DataFrame:
+        """The same, parsed now, for callers that read them several times."""
+        return materialize(self.tickets(*columns).select("ticket_id", *columns))
+
+    def ticket_versions(self, *columns: str) -> DataFrame:
+        """All landed ticket versions with ``ticket_id`` and the named columns."""
+        return ticket_versions(self.raw("raw_tickets"), columns)
+
+    def roles(self) -> DataFrame:
+        """Who holds which role on the current tickets, deals and issues."""
+        return roles.all_roles(
+            self.tickets(*roles.TICKET_INPUTS),
+            current_deals(self.raw("raw_deals")),
+            current_issues(self.raw("raw_issues")),
+        )
