@@ -14,6 +14,7 @@ from cupel.bronze.pages import (
     Feed,
     listing_completeness,
     page_rejects,
+    pages_of,
     parse_pages,
 )
 from cupel.bronze.records import group_rows, ticket_rows, user_rows
@@ -41,7 +42,7 @@ class _Landing:
         self._warehouse = warehouse
         self._feed = feed
         self._ledger = warehouse[catalog.landed_pages(feed.name)]
-        self._label = f"landing-{len(self._ledger.writes()) + 1}"
+        self._label = f"landing-{self._ledger.next_number()}"
         unseen = new_keys_only(pages, self._ledger.read_if_exists(), ["page_id"])
         self.pages = materialize(parse_pages(unseen, feed.array_key))
 
@@ -61,6 +62,7 @@ class _Landing:
     def finish(self) -> None:
         """Enter the pages in the ledger."""
         self._ledger.append(self.pages.select("page_id", "synced_at"), self._label)
+        self._ledger.gather_appends()
 
     def _append_once(self, table: Table, rows: DataFrame) -> None:
         if attempts := table.labelled(self._label):
@@ -70,7 +72,7 @@ class _Landing:
 
 def land_users(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the members in the new user pages to bronze."""
-    landing = _Landing(warehouse, USERS, _pages_of(directory_pages, USERS))
+    landing = _Landing(warehouse, USERS, pages_of(directory_pages, USERS))
     if not landing.is_needless():
         landing.store(catalog.RAW_USERS, user_rows(landing.pages))
         landing.finish()
@@ -78,7 +80,7 @@ def land_users(warehouse: Warehouse, directory_pages: DataFrame) -> None:
 
 def land_groups(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the groups in the new group pages to bronze."""
-    landing = _Landing(warehouse, GROUPS, _pages_of(directory_pages, GROUPS))
+    landing = _Landing(warehouse, GROUPS, pages_of(directory_pages, GROUPS))
     if not landing.is_needless():
         landing.store(catalog.RAW_GROUPS, group_rows(landing.pages))
         landing.finish()
@@ -139,7 +141,7 @@ def refresh_listings(warehouse: Warehouse, directory_pages: DataFrame) -> None:
         if any(write.label >= label for write in table.writes()):
             return
         in_sync = F.col("synced_at") == timestamp_literal(synced_at) if synced_at else F.lit(False)
-        pages = _pages_of(directory_pages, feed).where(in_sync)
+        pages = pages_of(directory_pages, feed).where(in_sync)
         table.replace(to_rows(parse_pages(pages, feed.array_key)), label)
 
     run_together(
@@ -149,10 +151,6 @@ def refresh_listings(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     )
 
 
-def _pages_of(directory_pages: DataFrame, feed: Feed) -> DataFrame:
-    return directory_pages.where(F.col("stream_name") == feed.name)
-
-
 def _stored_cursor(cursors: Table, landed_before: DataFrame) -> datetime:
     just_before_start = SYNC_START - timedelta(microseconds=1)
     stored = cursors.read_if_exists()

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import landed_row_uuid
@@ -27,6 +27,11 @@ _NEXT_LINK = "@odata.nextLink"
 _IS_OBJECT = "coalesce(startswith(element, '{'), false)"
 
 
+def pages_of(directory_pages: DataFrame, feed: Feed) -> DataFrame:
+    """The pages of one directory feed."""
+    return directory_pages.where(F.col("stream_name") == feed.name)
+
+
 def parse_pages(pages: DataFrame, array_key: str) -> DataFrame:
     """One row per page, with its ``elements`` as text and the ``next_token`` it points to.
 
@@ -62,11 +67,29 @@ def page_rejects(parsed: DataFrame, feed: Feed) -> DataFrame:
     )
     reason = F.when(~F.expr(_IS_OBJECT), "not_an_object")
     if feed.needs_id:
-        reason = reason.when(F.from_json("element", "id string")["id"].isNull(), "no_id")
+        reason = reason.when(_element_id().isNull(), "no_id")
     bad_elements = _elements(parsed).withColumn("reason", reason).where("reason IS NOT NULL")
     return bad_pages.unionByName(bad_elements.withColumnRenamed("element", "text"))
 
 
+def key_audit(parsed: DataFrame) -> DataFrame:
+    """Per sync of a feed: whether the id is really a key, present and unique, of its records."""
+    record_id = F.when(F.expr(_IS_OBJECT), _element_id())
+    return (
+        _elements(parsed)
+        .groupBy("synced_at", F.expr(f"{_IS_OBJECT} AS is_record"), record_id.alias("id"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("synced_at")
+        .agg(
+            F.sum("copies").alias("elements"),
+            F.expr("sum(if(is_record, 0, copies)) AS non_objects"),
+            F.expr("sum(if(is_record AND id IS NULL, copies, 0)) AS records_without_id"),
+            F.count("id").alias("distinct_ids"),
+            F.expr("count_if(id IS NOT NULL AND copies > 1) AS repeated_ids"),
+        )
+    )
+
+
 def listing_completeness(directory_pages: DataFrame) -> DataFrame:
     """Per directory sync: its pages, and whether every page that was announced also arrived.
 
@@ -103,6 +126,10 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
     )
 
 
+def _element_id() -> Column:
+    return F.from_json("element", "id string")["id"]
+
+
 def _elements(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "page_id", "synced_at", F.posexplode("elements").alias("element_index", "element")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import catalog
-from cupel.bronze import landing
-from cupel.bronze.pages import GROUPS, USERS, listing_completeness
+from cupel.bronze import landing, pages
+from cupel.bronze.pages import GROUPS, TICKETS, USERS
 from cupel.bronze.views import ticket_view, user_view, versions_of_ticket, with_ticket_id_text
 from cupel.identity.staff import with_manager_id
 from cupel.operators.shapes import union_all
@@ -59,7 +59,20 @@ def sync_directory_full_refresh(
 
 def sync_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each directory sync fetched all its pages, and so is a full listing."""
-    return listing_completeness(read_raw(spark, data_dir, "directory_pages"))
+    return pages.listing_completeness(read_raw(spark, data_dir, "directory_pages"))
+
+
+def sync_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and sync that fetched anything: records without an id, and ids sent twice."""
+    raw, audits = raw_tables(spark, data_dir), []
+    for feed, fetched in (
+        (USERS, pages.pages_of(raw("directory_pages"), USERS)),
+        (GROUPS, pages.pages_of(raw("directory_pages"), GROUPS)),
+        (TICKETS, raw("ticket_pages")),
+    ):
+        audit = pages.key_audit(pages.parse_pages(fetched, feed.array_key))
+        audits.append(audit.select(F.lit(feed.name).alias("stream_name"), "*"))
+    return union_all(audits)
 
 
 def bronze_users(spark: SparkSession, data_dir: str) -> DataFrame:

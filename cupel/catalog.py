@@ -1,6 +1,9 @@
 """The tables of the warehouse, by layer."""
 
-from cupel.sources.tables import TableName
+from cupel.sources import files
+from cupel.sources.tables import TableName, Warehouse
+
+LAYERS = ("bronze", "silver", "gold", "state", "audit")
 
 _MAPPING_KEY = ("source_system", "source_user_id")
 
@@ -58,3 +61,24 @@ def landed_pages(feed: str) -> TableName:
 def rejects(feed: str) -> TableName:
     """The pages and records of an API feed that could not be landed."""
     return TableName("audit", f"rejected_{feed}")
+
+
+def stored_tables(warehouse: Warehouse) -> list[TableName]:
+    """The tables that a warehouse has folders for."""
+    declared = {(it.layer, it.name): it for it in globals().values() if isinstance(it, TableName)}
+    folders = files.find(warehouse.spark, warehouse.path("{" + ",".join(LAYERS) + "}", "*"))
+    found = (tuple(folder.split("/")[-2:]) for folder in folders)
+    return [declared.get(name) or TableName(*name) for name in found]
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Offer every stored table to SQL under its name, as it is now."""
+    for table in stored_tables(warehouse):
+        if warehouse[table].exists():
+            warehouse[table].read().createOrReplaceTempView(table.name)
+
+
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that no table needs any more, for the storage's owner to expire."""
+    tables = (warehouse[table] for table in stored_tables(warehouse))
+    return [folder for table in tables for folder in table.superseded_folders()]

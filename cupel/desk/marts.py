@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.desk import terms
 from cupel.functions.ratios import percentage
 from cupel.functions.times import mean_hours, rounded_hours, seconds_between, timestamp_literal
-from cupel.identity.xref import DESK, describe_staff, link_staff, person_columns
+from cupel.identity.xref import DESK, mappings_of, person_columns
 from cupel.operators.days import fill_days, total_to_date
 from cupel.operators.joins import lookup
 from cupel.operators.shapes import one_row_each, record
@@ -24,8 +24,9 @@ BACKLOG_INPUTS = "status_label created_at updated_at".split()
 SLA_INPUTS = """
     status_label group_id category created_at updated_at due_by first_response_due_by
 """.split()
-_SUPPORT_CARRIED = "subject status_label priority_label category created_at".split()
-SUPPORT_INPUTS = [*_SUPPORT_CARRIED, "requester_id", "responder_id", "group_id"]
+SUPPORT_INPUTS = """
+    subject status_label priority_label category created_at requester_id responder_id group_id
+""".split()
 
 SLA_GRAIN = ("period_start", "period_type", "group_id", "category")
 TICKET_ROLES = {"requester": "requester_id", "agent": "responder_id"}
@@ -168,13 +169,21 @@ def sla_performance(tickets: DataFrame, as_of: datetime) -> DataFrame:
 def support_tickets(
     tickets: DataFrame, xref: DataFrame, dim_staff: DataFrame, desk_groups: DataFrame
 ) -> DataFrame:
-    """Each ticket with its group, requester, agent and agent's manager by name."""
-    requester = person_columns("requester")
-    agent = person_columns("agent") | {"agent_manager_name": "manager_display_name"}
-    rows = tickets.select("ticket_id", *SUPPORT_INPUTS)
-    rows = rows.withColumn("group_id", F.col("group_id").cast("string"))
+    """Each ticket with its group, requester, agent and agent's manager by name.
+
+    Accounts are joined to people first, so the tickets are looked up only once per role.
+    """
+    shown = {
+        "requester_id": person_columns("requester"),
+        "responder_id": person_columns("agent") | {"agent_manager_name": "manager_display_name"},
+    }
+    accounts = mappings_of(xref, DESK).select("source_user_id", "staff_id")
+    holders = lookup(accounts, dim_staff, ["staff_id"], "inner")
+    ids_as_text = {name: F.expr(f"string({name})") for name in ("group_id", *shown)}
+    rows = tickets.select("ticket_id", *SUPPORT_INPUTS).withColumns(ids_as_text)
     rows = lookup(rows, desk_groups, ["group_id"])
-    rows = link_staff(rows, xref, DESK, TICKET_ROLES)
-    rows = describe_staff(rows, dim_staff, "requester", requester)
-    rows = describe_staff(rows, dim_staff, "agent", agent)
-    return rows.select("ticket_id", *_SUPPORT_CARRIED, "group_name", *requester, *agent)
+    for id_column, columns in shown.items():
+        details = (f"{source} AS {name}" for name, source in columns.items())
+        people = holders.selectExpr(f"source_user_id AS {id_column}", *details)
+        rows = lookup(rows, people, [id_column])
+    return rows.drop(*ids_as_text)

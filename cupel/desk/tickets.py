@@ -112,22 +112,25 @@ def skipped_payloads(raw_tickets: DataFrame) -> DataFrame:
 
 def unfit_payloads(raw_tickets: DataFrame) -> DataFrame:
     """The raw rows that do not fit the silver types, each with an array of its ``violations``."""
+    payload = F.col("payload")
+    unreadable = {
+        f"unreadable_{key}": F.when(F.isnull(read(payload[key])), payload[key])
+        for key, read in _TYPED_KEYS.items()
+    }
 
-    def violation(field: str, problem: str, raw_value: Column | str) -> Column:
+    def violation(field: str, problem: str, raw_value: str) -> Column:
         return record(field=F.lit(field), problem=F.lit(problem), raw_value=raw_value)
 
-    payload = F.col("payload")
-    no_usable_id = F.when(
-        payload.isNull(), violation("payload", "not_an_object", "_airbyte_data")
-    ).when(payload["id"].isNull(), violation("id", "missing", payload["id"]))
-    unreadable = []
-    for key, read in _TYPED_KEYS.items():
-        text = payload[key]
-        fails = F.isnotnull(text) & F.isnull(read(text))
-        unreadable.append(F.when(fails, violation(key, "unreadable", text)))
+    no_id = F.when(F.isnull(payload), violation("payload", "not_an_object", "_airbyte_data")).when(
+        F.isnull("payload.id"), violation("id", "missing", "payload.id")
+    )
+    misfits = (
+        F.when(F.isnotnull(name), violation(key, "unreadable", name))
+        for key, name in zip(_TYPED_KEYS, unreadable)
+    )
     return (
         with_ticket_payload(raw_tickets, list(_TYPED_KEYS))
-        .withColumn("violations", F.array_compact(F.array(no_usable_id, *unreadable)))
-        .where(F.isnotnull(F.coalesce(no_usable_id, *unreadable)))
-        .drop("payload")
+        .withColumns(unreadable)
+        .where(F.isnull("payload.id") | F.isnotnull(F.coalesce(*unreadable)))
+        .select(*raw_tickets.columns, F.array_compact(F.array(no_id, *misfits)).alias("violations"))
     )

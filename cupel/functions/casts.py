@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 
 # ISO 8601 in its extended format. The zone is only looked at, so the match leaves it out.
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 _LOCAL_TIMESTAMP = rf"^{_DATE}(?:\z|{_TIME}(?={_ZONE}?\z))"

@@ -70,7 +70,7 @@ def xref_owners_incremental(
     for is_new, run_time in ((is_early, FIRST_LOAD), (~is_early, AS_OF)):
         mappings = xref.match_by_email(xref.latest_emails(owners.where(is_new)), people)
         loads.merge_mappings(table, mappings, run_time)
-    return table.read().where(F.col("source_system") == xref.CRM.name).drop("surrogate_key")
+    return xref.mappings_of(table.read(), xref.CRM).drop("surrogate_key")
 
 
 def staff_erp_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

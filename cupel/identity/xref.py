@@ -75,11 +75,16 @@ def directory_mappings(staff: DataFrame) -> DataFrame:
     return _as_mappings(staff.withColumns(account))
 
 
+def mappings_of(xref: DataFrame, system: System) -> DataFrame:
+    """The part of the cross-reference that belongs to one system."""
+    return xref.where(F.col("source_system") == system.name)
+
+
 def link_staff(
     facts: DataFrame, xref: DataFrame, system: System, roles: Mapping[str, str]
 ) -> DataFrame:
     """Swap the native id column of each role for ``<role>_staff_id``, null if it is unmapped."""
-    mappings = xref.where(F.col("source_system") == system.name)
+    mappings = mappings_of(xref, system)
     for role, column in roles.items():
         people = mappings.selectExpr(f"source_user_id AS {column}", f"staff_id AS {role}_staff_id")
         facts = facts.withColumn(column, F.col(column).cast("string"))

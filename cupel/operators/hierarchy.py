@@ -1,10 +1,11 @@
 """Chains of parents, of any depth and with loops, followed by pointer jumping.
 
 Every pass doubles the distance that each node has looked ahead, so a depth of a million takes
-about twenty passes. The state has one row per parent; pairs of ancestors and descendants are
-never listed.
+twenty passes. The state has one row per parent; pairs of ancestors and descendants are never
+listed.
 
-Both operators take one row per ``node``, whose ``parent`` is a node of the frame or null.
+Both operators take one row per ``node``, whose ``parent`` is a node of the frame or null. They
+read that frame several times, so it should be a stored one.
 """
 
 from collections.abc import Sequence
@@ -21,101 +22,101 @@ def trace_to_top(nodes: DataFrame) -> DataFrame:
 
     ``top`` and ``depth`` are null if the chain never ends, in a loop or below one.
     """
-    chains = _follow_chains(nodes, measures=())
+    parents = nodes.selectExpr("parent AS node").distinct()
+    chains = _follow_chains(nodes.select("node", "parent").join(parents, "node"), sums=())
     above = chains.selectExpr("node AS parent", "furthest", "steps", "goes_on")
-    loops = chains.where("is_reached").select("node", "is_reached")
     return (
         lookup(nodes, above, ["parent"])
-        .join(loops, "node", "left")
+        .join(_loop_members(chains).withColumn("in_loop", F.lit(True)), "node", "left")
         .selectExpr(
             *nodes.columns,
             "if(goes_on, NULL, coalesce(furthest, node)) AS top",
             "if(goes_on, NULL, coalesce(steps + 1, 0)) AS depth",
-            "is_reached IS NOT NULL AS in_loop",
+            "in_loop IS NOT NULL AS in_loop",
         )
     )
 
 
 def sum_descendants(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per parent ``node``, the sums of the integer ``measures`` over all other nodes below it."""
-    chains = _follow_chains(nodes, measures)
-    in_trees = chains.where("NOT is_reached").select("node", *measures)
+    of_children = _sum_by(nodes, "parent", measures).withColumnRenamed("parent", "node")
+    parents = nodes.select("node", "parent").join(of_children, "node")
+    chains = _follow_chains(parents.selectExpr("node", "parent", "sums AS own", "sums.*"), measures)
+    members = _loop_members(chains)
+    in_trees = chains.join(members, "node", "left_anti").select("node", *measures)
 
     # Sums that went about a loop count nodes many times. Each of its members is reached by all
     # nodes in or below the loop, so they share one total, less the member itself.
-    loops = chains.where("is_reached").selectExpr("node", "least_seen AS loop")
-    endless = chains.where("goes_on")
-    totals = (
-        lookup(endless, loops.withColumnRenamed("node", "furthest"), ["furthest"])
-        .groupBy("loop")
-        .agg(*(F.sum(f"children.{name}").alias(f"total_{name}") for name in measures))
-    )
+    loops = chains.join(members, "node").selectExpr("node", "least_seen AS loop")
+    endless = lookup(chains.where("goes_on"), loops.toDF("furthest", "loop"), ["furthest"])
+    totals = _sum_by(endless.select("loop", "own.*"), "loop", measures)
     in_loops = (
         lookup(loops, totals, ["loop"])
         .join(nodes, "node")
-        .selectExpr("node", *(f"total_{name} - {name} AS {name}" for name in measures))
+        .selectExpr("node", *(f"sums.{name} - {name} AS {name}" for name in measures))
     )
     return in_trees.unionByName(in_loops)
 
 
-def _follow_chains(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _follow_chains(parents: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Jump until nothing is left to learn. With a reach of n steps, each parent has:
 
     - ``furthest`` and ``steps``: where its chain stands after n steps, or where it ended before;
     - ``goes_on``: whether it took all n steps;
+    - ``beyond``: the parent of ``furthest``;
     - ``least_seen``: the least node on the way, which ends up naming a loop;
-    - ``is_reached``: whether any jump of the last pass landed on it;
-    - each measure: the sum over the nodes up to n steps below it.
-
-    The reached nodes become fewer with every pass until only the members of loops are left.
+    - the ``sums``, over itself and the parents fewer than n steps below it.
     """
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(
-        F.struct(F.count("*"), *(F.sum(name).alias(name) for name in measures)).alias("children")
-    )
-    start = nodes.select("node", "parent").join(children, "node")
-    chains = materialize(
-        start.selectExpr(
-            "node",
-            "children",
-            "coalesce(parent, node) AS furthest",
-            "if(parent IS NULL, 0L, 1L) AS steps",
-            "parent IS NOT NULL AS goes_on",
-            "node AS least_seen",
-            *(f"children.{name}" for name in measures),
-        )
-    )
-    reached_before = None
+    grandparents = parents.selectExpr("node AS parent", "parent AS beyond")
+    after_one_step = {
+        "furthest": F.coalesce("parent", "node"),
+        "steps": F.expr("bigint(parent IS NOT NULL)"),
+        "goes_on": F.isnotnull("parent"),
+        "least_seen": F.col("node"),
+    }
+    chains = materialize(lookup(parents, grandparents, ["parent"]).withColumns(after_one_step))
     while True:
-        chains = materialize(_jump(chains, measures))
-        progress = chains.where("is_reached").agg(F.count("*"), F.count_if("saw_less"))
-        reached, unsettled = progress.first()
-        if reached in (0, reached_before) and unsettled == 0:
+        chains = materialize(_jump(chains, sums))
+        if _is_settled(chains):
             return chains
-        reached_before = reached
 
 
-def _jump(chains: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _jump(chains: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Double the reach: take over what lies ahead, and add the sums of those who land here."""
     ahead = chains.selectExpr(
-        "node AS furthest", "struct(furthest, steps, goes_on, least_seen) AS ahead"
-    )
-    arrivals = (
-        chains.where("goes_on")
-        .groupBy(F.col("furthest").alias("node"))
-        .agg(F.struct(F.count("*"), *(F.sum(name).alias(name) for name in measures)).alias("came"))
-    )
-    return (
-        lookup(chains, ahead, ["furthest"])
-        .join(arrivals, "node", "left")
-        .selectExpr(
-            "node",
-            "children",
-            "ahead.furthest",
-            "steps + ahead.steps AS steps",
-            "ahead.goes_on",
-            "least(least_seen, ahead.least_seen) AS least_seen",
-            "ahead.least_seen < least_seen AS saw_less",
-            "came IS NOT NULL AS is_reached",
-            *(f"{name} + coalesce(came.{name}, 0) AS {name}" for name in measures),
-        )
+        "node AS furthest", "struct(furthest, steps, goes_on, beyond, least_seen) AS ahead"
     )
+    jumped = lookup(chains, ahead, ["furthest"])
+    if sums:
+        arrivals = _sum_by(chains.where("goes_on"), "furthest", sums).toDF("node", "arrived")
+        jumped = jumped.join(arrivals, "node", "left")
+    updates = {
+        "furthest": "ahead.furthest",
+        "steps": "steps + ahead.steps",
+        "goes_on": "ahead.goes_on",
+        "beyond": "ahead.beyond",
+        "least_seen": "least(least_seen, ahead.least_seen)",
+        "saw_less": "ahead.least_seen < least_seen",
+        **{name: f"{name} + coalesce(arrived.{name}, 0)" for name in sums},
+    }
+    updated = jumped.withColumns({name: F.expr(value) for name, value in updates.items()})
+    return updated.drop("parent", "ahead", "arrived")
+
+
+def _is_settled(chains: DataFrame) -> bool:
+    """Whether all unfinished chains stand on a loop, and have seen its least node.
+
+    Anywhere else some of them would end or merge with one more step. On loops none does, so there
+    are as many places one step beyond as there are now.
+    """
+    settled = "count(DISTINCT furthest) = count(DISTINCT beyond) AND count_if(saw_less) = 0"
+    return chains.where("goes_on").selectExpr(settled).first()[0]
+
+
+def _loop_members(settled: DataFrame) -> DataFrame:
+    return settled.where("goes_on").selectExpr("furthest AS node").distinct()
+
+
+def _sum_by(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    sums = F.struct(*(F.sum(name).alias(name) for name in measures))
+    return rows.groupBy(key).agg(sums.alias("sums"))

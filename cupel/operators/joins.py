@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.sizing import fits_broadcast, input_bytes, is_cheap_to_reread
 from cupel.sources.scratch import materialize
 
 # Session settings: the input size from which hot keys are sought, and the rows that make one hot.
@@ -23,13 +24,23 @@ def lookup(
     """Join ``rows`` to a ``dimension`` that has one row per key; ``how`` is left or inner.
 
     One requester, manager or filler email may hold a large share of the rows, and so may null.
-    Large inputs therefore pay for one more pass that counts the keys and salts the hot ones.
-    Smaller inputs are left to Spark, which broadcasts the dimension if it finds it small enough
-    and otherwise splits skewed partitions at run time.
+    The sizes of the inputs decide how that is met:
+
+    - A dimension within the broadcast threshold is broadcast, and ``rows`` are not shuffled.
+    - Moderate inputs get a plain join, whose skewed partitions Spark splits at run time.
+    - Large inputs pay for a pass that counts the keys, and the hot ones are salted. Spark's own
+      splitting does not apply to every plan, and at that size one straggler costs hours.
     """
-    if _input_bytes(rows) < _setting(rows, SALT_FROM_BYTES):
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    if input_bytes(rows) < _setting(rows, SALT_FROM_BYTES):
         return rows.join(dimension, list(keys), how)
+    stored = rows if is_cheap_to_reread(rows) else materialize(rows)
+    return _salted_join(stored, dimension, keys, how)
+
 
+def _salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Scatter each hot key's rows over salts, and repeat only those keys' dimension rows."""
     hot = _hot_keys(rows, keys)
     salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
     every_salt = F.explode(F.expr("sequence(0L, _salts - 1)"))
@@ -52,11 +63,5 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return marked.drop("_hot_key").fillna({"_salts": 1})
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind a frame, which Spark knows without running a job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
-
-
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from cupel import threads
 from cupel.sources import files
+from cupel.sources.scratch import scratch_scope
 from cupel.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,7 +53,8 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step], run_time: datetime) -
         started = time.monotonic()
         if status != SKIPPED:
             try:
-                step.work()
+                with scratch_scope():
+                    step.work()
             except Exception as error:
                 logger.exception("Step %s failed", step.name)
                 status, errors[step.name] = FAILED, error
@@ -70,8 +73,7 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step], run_time: datetime) -
     with ThreadPoolExecutor(len(steps)) as pool:
         for step in steps:
             needed = [outcomes[name] for name in step.after]
-            in_job_group = inheritable_thread_target(spark)(attempt)
-            outcomes[step.name] = pool.submit(in_job_group, step, needed)
+            outcomes[step.name] = threads.start(spark, pool, partial(attempt, step, needed))
     skipped = [name for name, outcome in outcomes.items() if outcome.result() == SKIPPED]
     if errors:
         raise BuildError(f"Failed: {list(errors)}; skipped: {skipped}") from [*errors.values()][0]

@@ -140,6 +140,20 @@ def day_coverage(series: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     )
 
 
+def sla_extent(sla: DataFrame) -> DataFrame:
+    """Per period type of the SLA report: its rows, its periods and the range of its percentages."""
+    return sla.groupBy("period_type").agg(
+        F.count("*").alias("report_rows"),
+        F.min("period_start").alias("first_period"),
+        F.max("period_start").alias("last_period"),
+        *(
+            F.expr(f"{extreme}({column}) AS {extreme}_{column}")
+            for column in ("resolution_sla_pct", "first_response_sla_pct")
+            for extreme in ("min", "max")
+        ),
+    )
+
+
 def reconcile(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Compare an expected with an actual count per check; each frame is one column to sum."""
     sides = []

@@ -18,7 +18,7 @@ from cupel.operators.shapes import union_all
 from cupel.plans import two_loads
 from cupel.plans.full_load import FullLoad
 from cupel.quality import audits, profiles, suites
-from cupel.quality.rules import Suite, failing_rows, store_report
+from cupel.quality.rules import Suite, columns_read, failing_rows, store_report
 from cupel.run_times import AS_OF
 from cupel.sources.csv_export import export_csv
 from cupel.sources.raw import FETCH_TIMES, find_tables, read_raw
@@ -48,9 +48,12 @@ def ticket_quality_report(
 ) -> DataFrame:
     """Test bronze and silver tickets; store the verdicts."""
     load = FullLoad(spark, data_dir)
+    tested = columns_read([rule for listed in rules.values() for rule in listed])
+    texts = [name for name in TICKET_TEXT_COLUMNS if name in tested]
+    typed = [name for name in TICKET_COLUMNS if name in tested]
     models = {
-        "bronze_tickets": ticket_view(load.raw("raw_tickets")),
-        "silver_tickets": loaded_at(load.tickets(*TICKET_COLUMNS), AS_OF),
+        "bronze_tickets": ticket_view(load.raw("raw_tickets"), texts),
+        "silver_tickets": loaded_at(load.tickets(*typed), AS_OF),
     }
     table = Warehouse(spark, warehouse_dir)[catalog.TICKET_QUALITY]
     return store_report(table, models, rules, AS_OF)
@@ -71,7 +74,7 @@ def gold_quality_report(
 def ticket_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that lack a required value or carry an unknown code, for someone to fix."""
     rules = suites.FIXABLE_TICKET_RULES
-    tickets = FullLoad(spark, data_dir).tickets(*(rule.column for rule in rules))
+    tickets = FullLoad(spark, data_dir).tickets(*columns_read(rules))
     failures = failing_rows(tickets, "ticket_id", rules)
     return failures.selectExpr("ticket_id", "column_name", "rule", "int(value) AS bad_code")
 
@@ -132,6 +135,12 @@ def date_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return audits.day_coverage(series, as_of)
 
 
+def sla_report_extent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The size, periods and percentage ranges of the SLA report, as a glance after a build."""
+    tickets = FullLoad(spark, data_dir).tickets(*marts.SLA_INPUTS)
+    return audits.sla_extent(marts.sla_performance(tickets, as_of))
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tickets or people are lost or doubled between the layers."""
     load = FullLoad(spark, data_dir)

@@ -35,6 +35,11 @@ class Rule(ABC):
     # What a failure is: each row with evidence, each distinct value, or each repeated value.
     counts: ClassVar[str] = "rows"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the rule reads."""
+        return (self.column,)
+
     @abstractmethod
     def evidence(self) -> Column:
         """The text that a row contributes to the verdict, or null if the row is irrelevant."""
@@ -75,7 +80,7 @@ class InRange(RowRule):
 
 @dataclass(frozen=True)
 class Satisfies(RowRule):
-    """A SQL condition is never false."""
+    """A SQL condition on the column is never false."""
 
     condition: str
     name = "expression"
@@ -110,6 +115,10 @@ class Unique(Rule):
     name = "unique"
     counts = "repeats"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.together or (self.column,)
+
     def evidence(self) -> Column:
         if not self.together:
             return _as_text(self.column)
@@ -132,6 +141,11 @@ class Relationship(Rule):
 Suite = Mapping[str, Sequence[Rule]]
 
 
+def columns_read(rules: Sequence[Rule]) -> list[str]:
+    """The columns that some rules need, so that a model can be computed with those only."""
+    return list(dict.fromkeys(column for rule in rules for column in rule.columns))
+
+
 def quality_report(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """One row per rule with its ``failures`` and ``status``, passing rules too.
 

@@ -33,13 +33,22 @@ def write_new_file(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. It alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/cupel-{uuid4().hex}"
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder inside ``parent``, removed on request or when the application ends.
+
+    It is the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent.rstrip('/')}/cupel-{uuid4().hex}"
+        self._system, self._path = _locate(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

@@ -1,17 +1,33 @@
 """Working space that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources import files
+from cupel.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders taken inside the block at its end, not at the application's."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new folder in the cluster's shared checkpoint folder."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    return folder.location
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -21,6 +21,8 @@ Check = Callable[[DataFrame], None]
 MAX_PENDING_MERGES = 8
 MAX_PENDING_SHARE = 0.5
 
+MAX_LIVE_APPENDS = 100
+
 
 class Table(VersionedFolder):
     """A stored table. One with ``keys``, which are never null, can be merged into."""
@@ -66,6 +68,11 @@ class Table(VersionedFolder):
         """Add ``rows`` to a table that is never merged into, and return them as stored."""
         return self.read_writes([self._publish(rows, APPEND, label)])
 
+    def gather_appends(self) -> None:
+        """Rewrite a table as one write once it has so many appends that listing them is slow."""
+        if len(self.live_writes()) > MAX_LIVE_APPENDS:
+            self._publish(self.read(), REPLACE, "gathered")
+
     def insert_new(self, rows: DataFrame, label: str = "rows") -> None:
         """Append the rows whose key is not stored."""
         self._publish(new_keys_only(rows, self.read_if_exists(), self.keys), APPEND, label)

@@ -46,7 +46,7 @@ class VersionedFolder:
         return found
 
     def live_writes(self) -> list[Write]:
-        """The writes that make up the current contents. All other folders may be expired."""
+        """The writes that make up the current contents."""
         writes = self.writes()
         starts = [place for place, write in enumerate(writes) if write.mode == REPLACE]
         return writes[max(starts, default=0) :]
@@ -59,10 +59,21 @@ class VersionedFolder:
         """Whether anything was published yet."""
         return bool(self.writes())
 
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        return max((write.number for write in self.writes()), default=0) + 1
+
+    def superseded_folders(self) -> list[str]:
+        """The folders, published or abandoned, that later writes have made needless."""
+        live = self.live_writes()
+        names = (folder.rsplit("/", 1)[1] for folder in files.find(self.spark, f"{self.path}/*-*"))
+        earlier = (name for name in names if live and int(name.split("-")[0]) <= live[-1].number)
+        return sorted({f"{self.path}/{name}" for name in earlier} - {it.folder for it in live})
+
     @contextmanager
     def publishing(self, mode: str, label: str) -> Iterator[Write]:
         """Give a folder to fill, and publish it unless the block raises."""
-        number = max((write.number for write in self.writes()), default=0) + 1
+        number = self.next_number()
         # The random part keeps a second attempt apart from what a stopped one left behind.
         folder = f"{self.path}/{number:08d}-{mode}-{uuid4().hex[:8]}-{label}"
         yield Write(folder, number, mode, label)

@@ -123,6 +123,7 @@ def count_sync_volume(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: in
     increments = union_all([rows, first_seen.selectExpr("sync_date", "1 AS distinct_tickets")])
     _add_once(warehouse[catalog.LIVE_SYNC_VOLUME], increments, ["sync_date"], batch_id)
     seen.append(first_seen)
+    seen.gather_appends()
 
 
 def _add_once(counts: Table, increments: DataFrame, keys: list[str], batch_id: int) -> None:

@@ -12,10 +12,13 @@ from cupel.bronze.views import user_view
 from cupel.identity.xref import CRM
 from cupel.plans.full_load import FullLoad
 from cupel.sources.raw import stream_raw
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, scratch_scope
 from cupel.sources.tables import Warehouse
 from cupel.streaming import batches
 
+# The methods of Streams that start a job.
+JOB_NAMES = "land_tickets upsert_tickets upsert_staff sales_deals open_backlog sync_volume".split()
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -76,10 +79,14 @@ class Streams:
     def _start(
         self, job: str, table: str, apply_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
+        def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply_batch(batch, batch_id)
+
         arrivals = stream_raw(self.warehouse.spark, self.data_dir, table, self.files_per_batch)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(apply_batch)
+            arrivals.writeStream.foreachBatch(in_own_scratch)
             .option("checkpointLocation", self.warehouse.path("checkpoints", job))
             .trigger(**trigger)
             .start()

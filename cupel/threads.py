@@ -1,14 +1,20 @@
 """Submitting independent Spark jobs side by side, so that one's tail does not idle the cluster."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable) -> list:
-    """Run the jobs in the caller's job group and return their results in order."""
+    """Run the jobs side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [start(spark, pool, job) for job in jobs]
     return [job.result() for job in started]
+
+
+def start(spark: SparkSession, pool: Executor, job: Callable) -> Future:
+    """Start a job in the caller's Spark job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
