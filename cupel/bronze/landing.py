@@ -43,8 +43,10 @@ class _Landing:
         self._feed = feed
         self._ledger = warehouse[catalog.landed_pages(feed.name)]
         self._label = f"landing-{self._ledger.next_number()}"
-        unseen = new_keys_only(pages, self._ledger.read_if_exists(), ["page_id"])
-        self.pages = materialize(parse_pages(unseen, feed.array_key))
+        if self._ledger.exists():
+            once = pages.dropDuplicates(["page_id"])
+            pages = new_keys_only(once, self._ledger.read(), ["page_id"])
+        self.pages = materialize(parse_pages(pages, feed.array_key))
 
     def is_needless(self) -> bool:
         """Whether all pages are landed. A first landing always runs, to create the tables."""
@@ -114,7 +116,10 @@ def land_tickets_past_cursor(
     limits = syncs.selectExpr("synced_at AS _airbyte_emitted_at", "cursor_before")
     past = lookup(fetched, limits, ["_airbyte_emitted_at"]).where("updated_at > cursor_before")
     landing.store(catalog.RAW_TICKETS, past.select(*fetched.columns).drop("updated_at"))
-    cursors.append(syncs)
+    # A sync that is recorded already, because its landing is repeated, must have moved on since.
+    moved = F.expr("cursor_after > cursor_before")
+    unrecorded = new_keys_only(syncs.where(~moved), cursors.read_if_exists(), ["synced_at"])
+    cursors.append(syncs.where(moved).unionByName(unrecorded).coalesce(1))
     landing.finish()
 
 

@@ -47,5 +47,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
         .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first + 1 AS _offset")
     )
+    # There is one offset per shuffle partition, however many rows there are.
     numbered = ranged.join(F.broadcast(offsets), "_range")
     return numbered.select(*rows.columns, F.expr("_serial + _offset AS row_no"))

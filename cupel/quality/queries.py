@@ -20,7 +20,7 @@ from cupel.plans.full_load import FullLoad
 from cupel.quality import audits, profiles, suites
 from cupel.quality.rules import Suite, columns_read, failing_rows, store_report
 from cupel.run_times import AS_OF
-from cupel.sources.csv_export import export_csv
+from cupel.sources.csv_export import CsvTable
 from cupel.sources.raw import FETCH_TIMES, find_tables, read_raw
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Warehouse
@@ -241,7 +241,8 @@ def bronze_column_dictionary(
     dictionary = profiles.column_dictionary(dict(zip(paths, tables)))
     # One row per column of the tables, so a single ordered file always holds it.
     ordered = dictionary.repartition(1).sortWithinPartitions("table_name", "ordinal_position")
-    return export_csv(ordered, Warehouse(spark, warehouse_dir).path("exports", "column_dictionary"))
+    folder = Warehouse(spark, warehouse_dir).path("exports", "column_dictionary")
+    return CsvTable(spark, folder, ordered.schema).replace(ordered)
 
 
 def _bronze_tickets(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
