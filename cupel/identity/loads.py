@@ -23,6 +23,8 @@ from cupel.sources.tables import Table
 
 _MAX_SOURCE_USER_ID = 500
 
+_one_person_per_account = enforce("xref", [Unique("account", together=xref.ACCOUNT_KEY)])
+
 
 def rebuild_staff(table: Table, users: DataFrame, run_time: datetime) -> DataFrame:
     """Replace the staff table by a full load. People who were stored keep their key."""
@@ -63,10 +65,16 @@ def insert_directory_mappings(table: Table, staff: DataFrame, run_time: datetime
     table.insert_new(stamped(mappings, run_time))
 
 
+def rebuild_mappings(table: Table, mappings: DataFrame, run_time: datetime) -> DataFrame:
+    """Replace the whole cross-reference, unless one id leads to two people."""
+    rows = mappings.withColumn("_updated_at", timestamp_literal(run_time))
+    return table.replace(rows, check=_one_person_per_account)
+
+
 def merge_mappings(table: Table, mappings: DataFrame, run_time: datetime) -> None:
     """Replace or insert mappings by system and user id, unless one id leads to two people."""
     rows = mappings.withColumn("_updated_at", timestamp_literal(run_time))
-    table.merge(rows, check=enforce("xref", [Unique("account", together=xref.ACCOUNT_KEY)]))
+    table.merge(rows, check=_one_person_per_account)
 
 
 def _keyed_people(users: DataFrame, stored: DataFrame | None, run_time: datetime) -> DataFrame:

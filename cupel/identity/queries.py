@@ -52,8 +52,7 @@ def xref_all_systems(
     load, table = FullLoad(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.XREF]
     people = load.people()
     mappings = xref.directory_mappings(people).unionByName(load.mappings(people, xref.SYSTEMS))
-    loads.merge_mappings(table, mappings, as_of)
-    return table.read().drop("_updated_at")
+    return loads.rebuild_mappings(table, mappings, as_of).drop("_updated_at")
 
 
 def xref_owners_incremental(

@@ -131,6 +131,7 @@ def key_conflicts(stored_staff: DataFrame, accounts: DataFrame, staff: DataFrame
 
 def system_coverage(staff: DataFrame, xref: DataFrame) -> DataFrame:
     """Per department and system, how many active and inactive people have an account there."""
+    # A set has at most one entry per system, however many accounts a person has.
     held = xref.groupBy("staff_id").agg(F.collect_set("source_system").alias("held"))
     every_system = F.explode(F.array(*(F.lit(system.name) for system in SYSTEMS)))
     return (

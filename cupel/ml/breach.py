@@ -46,7 +46,7 @@ def train(tickets: DataFrame) -> PipelineModel | None:
         weightCol="count",
         regParam=_PRIOR_TICKETS / ticket_count,
         standardization=False,
-        tol=1e-4,
+        maxIter=25,
     )
     return Pipeline(stages=[hasher, regression]).fit(cases)
 

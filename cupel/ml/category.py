@@ -1,4 +1,8 @@
-"""Which category a ticket's wording suggests: naive Bayes over the words that occur in it."""
+"""Which category a ticket's wording suggests: naive Bayes over the words that occur in it.
+
+Categories differ greatly in size, so it is the complement variant (Rennie et al., 2003), which
+does not favour the large ones.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -30,7 +34,7 @@ def train(tickets: DataFrame) -> PipelineModel | None:
     hasher = HashingTF(
         inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True
     )
-    bayes = NaiveBayes(smoothing=0.1).fit(hasher.transform(indexer.transform(known)))
+    bayes = NaiveBayes(modelType="complement").fit(hasher.transform(indexer.transform(known)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     return PipelineModel([hasher, bayes, names])
 

@@ -17,7 +17,7 @@ from cupel.identity import xref
 from cupel.identity.staff import staff_dimension
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import count_rows, literal_rows
-from cupel.plans.steps import Step, run_steps
+from cupel.plans.steps import Step, run_name, run_steps
 from cupel.quality import suites
 from cupel.quality.rules import Suite, store_report
 from cupel.sources.raw import raw_tables
@@ -209,7 +209,9 @@ class DailyBuild:
         return self.warehouse[table].read()
 
     def _report(self, table: TableName, suite: Suite, **models: DataFrame) -> None:
-        store_report(self.warehouse[table], models, suite, self.run_time)
+        label = run_name(self.run_time)
+        if not self.warehouse[table].labelled(label):
+            store_report(self.warehouse[table], models, suite, self.run_time, label)
 
     def _take_over_history(self, table: TableName) -> None:
         """Start a bronze table, once, with the rows that were landed before this warehouse."""

@@ -1,5 +1,6 @@
 """The staff build with gates: a model that fails its tests keeps later ones from being built."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,9 +10,10 @@ from cupel import catalog
 from cupel.bronze.views import user_view
 from cupel.identity.loads import insert_directory_mappings, merge_new_staff
 from cupel.plans.steps import SKIPPED
-from cupel.quality.rules import ERROR, PASS, Suite, store_report
+from cupel.quality.rules import ERROR, PASS, Rule, Suite, store_report
 from cupel.quality.suites import STAFF_RULES
 from cupel.sources.tables import Warehouse
+from cupel.threads import run_together
 
 
 class ModelOutcome(NamedTuple):
@@ -50,9 +52,22 @@ def run_gated_staff_build(
             continue
         build()
         built[model] = read()
-        results = warehouse[catalog.GATE_RESULTS]
-        verdicts = store_report(results, built, {model: rules[model]}, run_time).collect()
-        failed = sum(verdict.status == ERROR for verdict in verdicts)
-        status = ERROR if failed else PASS
-        outcomes.append(ModelOutcome(model, status, failed, built[model].count()))
+        outcomes.append(_test(warehouse, built, model, rules[model], run_time))
     return outcomes
+
+
+def _test(
+    warehouse: Warehouse,
+    built: Mapping[str, DataFrame],
+    model: str,
+    rules: Sequence[Rule],
+    run_time: datetime,
+) -> ModelOutcome:
+    results = warehouse[catalog.GATE_RESULTS]
+    verdicts, row_count = run_together(
+        warehouse.spark,
+        lambda: store_report(results, built, {model: rules}, run_time).collect(),
+        built[model].count,
+    )
+    failed = sum(verdict.status == ERROR for verdict in verdicts)
+    return ModelOutcome(model, ERROR if failed else PASS, failed, row_count)

@@ -37,13 +37,18 @@ class BuildError(Exception):
     """Some steps failed. Running the build again with the same run time resumes from them."""
 
 
+def run_name(run_time: datetime) -> str:
+    """What all attempts at one run have in common."""
+    return f"run-{run_time:%Y%m%dT%H%M%S}"
+
+
 def run_steps(warehouse: Warehouse, steps: Sequence[Step], run_time: datetime) -> None:
     """Run the steps that have not succeeded for this run time, each once those it needs have.
 
     A failure holds back only the steps that depend on it. Every outcome is recorded.
     """
     spark = warehouse.spark
-    log_folder = warehouse.path(_LOG_FOLDER, f"{run_time:%Y%m%dT%H%M%S}")
+    log_folder = warehouse.path(_LOG_FOLDER, run_name(run_time))
     errors: dict[str, Exception] = {}
 
     def attempt(step: Step, needed: list[Future]) -> str:

@@ -170,6 +170,7 @@ def quality_report(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
         )
     )
     spark = next(iter(models.values())).sparkSession
+    # There is at most one tally per rule.
     return (
         literal_rows(spark, listed, _RULE_LIST)
         .join(F.broadcast(tallies), "rule_no", "left")
@@ -180,11 +181,15 @@ def quality_report(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
 
 
 def store_report(
-    table: Table, models: Mapping[str, DataFrame], suite: Suite, run_time: datetime
+    table: Table,
+    models: Mapping[str, DataFrame],
+    suite: Suite,
+    run_time: datetime,
+    label: str = "rows",
 ) -> DataFrame:
     """Run a suite, add the verdicts to those of earlier runs, and return them."""
     report = quality_report(models, suite).withColumn("run_time", timestamp_literal(run_time))
-    return table.append(report.coalesce(1)).drop("run_time")
+    return table.append(report.coalesce(1), label).drop("run_time")
 
 
 def enforce(model: str, rules: Sequence[Rule]) -> Check:

@@ -52,7 +52,8 @@ def work_of_inactive_staff(dim_staff: DataFrame, xref: DataFrame, roles: DataFra
     """Unfinished work that deactivated people still hold, with the manager to hand it on."""
     inactive = dim_staff.where("NOT is_active").select("staff_id", "email", "manager_email")
     held = roles.where("is_unfinished AND user_role IN ('agent', 'owner', 'assignee')")
-    return lookup(held, xref.join(inactive, "staff_id"), ACCOUNT_KEY, "inner").select(
+    accounts = lookup(xref, inactive, ["staff_id"], "inner")
+    return lookup(held, accounts, ACCOUNT_KEY, "inner").select(
         "work_type", "work_id", "ms_graph_id", "email", "manager_email"
     )
 

@@ -22,7 +22,8 @@ def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path
     outcomes = by_key(read_run_log(warehouse), "step", "status")
     dependents = "silver_deals silver_issues sales_deals support_tickets staff_quality_report"
     unfinished = {step: status for step, status in outcomes.items() if status != "succeeded"}
-    assert unfinished == {"xref_all_systems": "failed"} | dict.fromkeys(dependents.split(), "skipped")
+    skipped = dict.fromkeys(dependents.split(), "skipped")
+    assert unfinished == {"xref_all_systems": "failed", **skipped}
     finished = {table: warehouse[table].writes() for table in TABLES if warehouse[table].exists()}
     assert not unfinished.keys() & {table.name for table in finished}
 
@@ -51,7 +52,8 @@ def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path
         shared = [name for name in expected.column_names if name in stored.columns]
         assert_same_rows(stored.select(*shared), expected.select(shared))
     contact_ids = over_bronze.sql(definition("contact_versions")).select("contact_id").distinct()
-    assert rows_of(warehouse[catalog.CONTACTS].read(), "contact_id") == sorted(contact_ids.fetchall())
+    contacts = warehouse[catalog.CONTACTS].read()
+    assert rows_of(contacts, "contact_id") == sorted(contact_ids.fetchall())
 
 
 def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):

@@ -77,8 +77,9 @@ def test_the_cursor_moves_with_each_sync_across_a_stop(spark, warehouse, table):
         page(2, updates("2025-07-04", "2025-07-10"), "2025-07-14"),
         page(3, updates("2025-07-10", "2025-07-11"), "2025-07-21"),
     ]
+    first_two = frame(spark, "ticket_pages", pages[:2])
     with stopped_at(table):
-        landing.land_tickets_past_cursor(warehouse, frame(spark, "ticket_pages", pages[:2]), history)
+        landing.land_tickets_past_cursor(warehouse, first_two, history)
     landing.land_tickets_past_cursor(warehouse, frame(spark, "ticket_pages", pages), history)
 
     landed = rows_of(warehouse[catalog.RAW_TICKETS].read(), "page_id", "element_index")
@@ -101,7 +102,8 @@ def test_only_a_newer_complete_listing_replaces_the_table(spark, warehouse):
 
 
 def test_bronze_views_are_offered_to_sql(spark, sample_dir):
-    for view, table in ((queries.bronze_users, "raw_users"), (queries.bronze_tickets, "raw_tickets")):
+    views = {queries.bronze_users: "raw_users", queries.bronze_tickets: "raw_tickets"}
+    for view, table in views.items():
         view(spark, sample_dir)
         assert spark.table(view.__name__).count() == read_raw(spark, sample_dir, table).count()
 

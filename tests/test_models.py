@@ -53,7 +53,10 @@ def test_categories_are_mostly_right(spark, sample_dir, warehouse):
 
 
 def test_the_end_of_a_long_description_counts(spark):
-    examples = [ticket(1, category="Print", subject="toner"), ticket(2, category="Net", subject="vpn")]
+    examples = [
+        ticket(1, category="Print", subject="toner"),
+        ticket(2, category="Net", subject="vpn"),
+    ]
     model = category.train(current_tickets(frame(spark, "raw_tickets", examples)))
     asked = [ticket(n, description="- " * 50_000 + word) for n, word in enumerate(["TONER", "vpn"])]
     scored = category.score(model, current_tickets(frame(spark, "raw_tickets", asked)))
@@ -62,7 +65,8 @@ def test_the_end_of_a_long_description_counts(spark):
 
 def test_a_single_training_ticket(spark):
     times = {"created_at": "2025-01-01", "updated_at": "2025-01-03", "due_by": "2025-01-02"}
-    tickets = current_tickets(frame(spark, "raw_tickets", [ticket(1, status=4, category="A", **times)]))
+    late = ticket(1, status=4, category="A", **times)
+    tickets = current_tickets(frame(spark, "raw_tickets", [late]))
     assert category.score(category.train(tickets), tickets).first().predicted_category == "A"
     assert breach.score(breach.train(tickets), tickets).first().breach_probability == 1
 
@@ -88,7 +92,8 @@ def test_forecast_ignores_an_outage_and_the_future(spark):
     given = [(1, monday) for monday in mondays] * 10 + [(1, mondays[-2])] * 1000
     given += [(1, at("2025-03-31"))] * 3 + [(2, at("2025-04-01")), (3, at("2001-01-01"))]
     tickets = literal_rows(spark, given, "group_id bigint, created_at timestamp_ntz")
-    volumes = {row[:2]: row[2:] for row in rows_of(forecast.forecast_volume(tickets, date(2025, 3, 31)))}
+    rows = rows_of(forecast.forecast_volume(tickets, date(2025, 3, 31)))
+    volumes = {row[:2]: row[2:] for row in rows}
     assert len(volumes) == 2 * 28
     assert volumes[1, date(2025, 3, 31)] == (pytest.approx(10, abs=3), 3)
     assert volumes[1, date(2025, 4, 1)] == (0, 0)

@@ -21,7 +21,8 @@ from tests.support import AS_IF_LARGE, assert_same_rows, by_key, rows_of
 def test_latest_row_wins_by_each_order_column_in_turn(spark):
     versions = [("a", 1, "z"), ("a", 2, "x"), ("a", 2, "y"), ("a", None, "z"), (None, 1, "x")]
     rows = literal_rows(spark, versions, "key string, time int, tie string")
-    assert rows_of(latest_per_key(rows, ["key"], ["time", "tie"])) == [(None, 1, "x"), ("a", 2, "y")]
+    latest = latest_per_key(rows, ["key"], ["time", "tie"])
+    assert rows_of(latest) == [(None, 1, "x"), ("a", 2, "y")]
 
 
 def test_rows_are_numbered_across_ranges(spark, settings):

@@ -42,7 +42,8 @@ def test_the_phone_falls_back_to_the_first_business_phone(spark):
 
 
 def test_an_enabled_flag_may_be_text(spark):
-    rows = users(spark, user("false"), user("False")).withColumn("account_enabled", F.col("user_id"))
+    rows = users(spark, user("false"), user("False"))
+    rows = rows.withColumn("account_enabled", F.col("user_id"))
     active = by_key(staff.directory_accounts(rows), "ms_graph_id", "is_active")
     assert active == {"false": False, "False": True}
 

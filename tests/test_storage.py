@@ -88,7 +88,7 @@ def test_many_appends_are_gathered(spark, table, monkeypatch):
 def test_csv_keeps_every_value(spark, tmp_path):
     # Made-up text, chosen to trip up CSV writers and readers.
     awkward = [None, "", " ", '""', '"', "a,b", "\\", '\\"', "\\N", "null", "007", " x\t", "#é🙂"]
-    awkward += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "﻿x", "a\0b", "x" * 100_000]
+    awkward += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "\ufeffx", "a\0b", "x" * 100_000]
     given = [(text, [text], at("2025-03-09T02:30:00.000001")) for text in awkward]
     given += [(None, None, None), ("", [], None)]
     rows = literal_rows(spark, given, "text string, texts array<string>, time timestamp_ntz")

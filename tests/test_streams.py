@@ -48,8 +48,9 @@ def test_shuffled_deliveries_with_a_stop_and_a_replay(spark, tmp_path, warehouse
     start().awaitTermination()
     deliver(data_dir, source, rows[3::4])
 
-    actual = getattr(queries, f"stream_{job}")(spark, data_dir, warehouse.root).drop("_airbyte_data")
-    expected = duckdb_over(data_dir).sql(definition(f"stream_{job}")).to_arrow_table()
+    name = f"stream_{job}"
+    actual = getattr(queries, name)(spark, data_dir, warehouse.root).drop("_airbyte_data")
+    expected = duckdb_over(data_dir).sql(definition(name)).to_arrow_table()
     assert_same_rows(actual, expected.select(actual.columns))
 
 

@@ -28,7 +28,8 @@ def test_unusable_payloads_are_set_aside_once(spark, warehouse):
     for _ in range(2):
         loads.load_tickets(warehouse, raw, NOW)
     assert rows_of(warehouse[catalog.TICKETS].read(), "ticket_id") == [(1,)]
-    assert_same_rows(warehouse[catalog.SKIPPED_TICKETS].read(), frame(spark, "raw_tickets", unusable))
+    skipped = warehouse[catalog.SKIPPED_TICKETS].read()
+    assert_same_rows(skipped, frame(spark, "raw_tickets", unusable))
 
 
 def test_loading_by_bronze_writes_takes_late_rows_and_rereads_none(spark, warehouse):
