@@ -40,7 +40,7 @@ LIVE_OPEN_BACKLOG = TableName("gold", "live_open_backlog")
 LIVE_SYNC_VOLUME = TableName("gold", "live_sync_volume")
 ACCOUNT_STATES = TableName("state", "directory_accounts", ("ms_graph_id",))
 TICKET_STATES = TableName("state", "backlog_tickets", ("ticket_id",))
-TICKETS_SEEN = TableName("state", "tickets_seen_per_day")
+TICKETS_SEEN = TableName("state", "tickets_seen_per_day", ("sync_date", "ticket_id"))
 TICKET_CURSOR = TableName("state", "ticket_cursor")
 
 # Test results and rows that were set aside.
@@ -55,7 +55,7 @@ QUARANTINED_TICKETS = TableName("audit", "quarantined_tickets", ("_airbyte_ab_id
 
 def landed_pages(feed: str) -> TableName:
     """The ledger of the pages of an API feed that were dealt with."""
-    return TableName("state", f"landed_{feed}_pages")
+    return TableName("state", f"landed_{feed}_pages", ("page_id",))
 
 
 def rejects(feed: str) -> TableName:

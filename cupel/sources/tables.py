@@ -12,14 +12,15 @@ from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import union_all
 from cupel.sources import files
 from cupel.sources.scratch import materialize, scratch_folder
-from cupel.sources.versions import APPEND, MERGE, REPLACE, VersionedFolder, Write
+from cupel.sources.versions import ALL_MERGES, APPEND, MERGE, REPLACE, VersionedFolder, Write
 
 # Looks at written rows before they are published, and raises to keep them from readers.
 Check = Callable[[DataFrame], None]
 
-# Merges store only their own rows. The table is rewritten once they are this many or this large.
+# A merge stores only its own rows. Once there are this many they are stored again as one, and only
+# when they reach this share of the table's size is the whole table rewritten.
 MAX_PENDING_MERGES = 8
-MAX_PENDING_SHARE = 0.5
+MAX_PENDING_SHARE = 0.25
 
 MAX_LIVE_APPENDS = 100
 
@@ -37,16 +38,7 @@ class Table(VersionedFolder):
         writes = self.live_writes()
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self.read_writes([write for write in writes if write.mode != MERGE])
-        merges = [write for write in writes if write.mode == MERGE]
-        if not merges:
-            return rows
-        changes = union_all(
-            self.read_writes([write]).withColumn("_write", F.lit(write.number)) for write in merges
-        )
-        if len(merges) > 1:
-            changes = latest_per_key(changes, self.keys, ["_write"])
-        return self._apply(rows, changes.drop("_write"))
+        return self._apply(writes, self._changes(writes))
 
     def read_if_exists(self) -> DataFrame | None:
         """The current rows, or None before the first write."""
@@ -69,9 +61,9 @@ class Table(VersionedFolder):
         return self.read_writes([self._publish(rows, APPEND, label)])
 
     def gather_appends(self) -> None:
-        """Rewrite a table as one write once it has so many appends that listing them is slow."""
+        """Once appends are too many to list quickly, store them again as one, in key order."""
         if len(self.live_writes()) > MAX_LIVE_APPENDS:
-            self._publish(self.read(), REPLACE, "gathered")
+            self._publish(self.read().sortWithinPartitions(*self.keys), REPLACE, "gathered")
 
     def insert_new(self, rows: DataFrame, label: str = "rows") -> None:
         """Append the rows whose key is not stored."""
@@ -94,8 +86,12 @@ class Table(VersionedFolder):
         changes = rows.withColumn("_is_gone", F.lit(False))
         if gone is not None:
             changes = union_all([changes, gone.select(*self.keys, F.lit(True).alias("_is_gone"))])
-        if self._is_due_for_rewrite(writes):
-            self._publish(self._apply(self.read(), changes), REPLACE, label, check)
+        pending = [write for write in writes if write.holds_changes]
+        if pending and self._size(pending) > self._size(writes) * MAX_PENDING_SHARE:
+            everything = self._apply(writes, self._changes(writes, changes))
+            self._publish(everything, REPLACE, label, check)
+        elif len(pending) >= MAX_PENDING_MERGES:
+            self._publish(self._changes(writes, changes), ALL_MERGES, label, check)
         else:
             self._publish(changes, MERGE, label, check)
 
@@ -105,13 +101,24 @@ class Table(VersionedFolder):
             rows = newer_versions(materialize(rows), self.read(), self.keys, order)
         self.merge(rows, label)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _changes(self, writes: Sequence[Write], *newer: DataFrame) -> DataFrame | None:
+        """The last change of each key, among stored merges and ``newer`` ones."""
+        merges = [*(self.read_writes([write]) for write in writes if write.holds_changes), *newer]
+        if len(merges) <= 1:
+            return merges[0] if merges else None
+        in_turn = (rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(merges))
+        return latest_per_key(union_all(in_turn), self.keys, ["_turn"]).drop("_turn")
+
+    def _apply(self, writes: Sequence[Write], changes: DataFrame | None) -> DataFrame:
+        """The rows that were stored before any merge, with ``changes`` made to them."""
+        rows = self.read_writes([write for write in writes if not write.holds_changes])
+        if changes is None:
+            return rows
         kept = changes.where("NOT _is_gone").drop("_is_gone")
         return new_keys_only(rows, changes, self.keys).unionByName(kept)
 
-    def _is_due_for_rewrite(self, writes: Sequence[Write]) -> bool:
-        base, *pending = (files.size_in_bytes(self.spark, write.folder) for write in writes)
-        return len(pending) >= MAX_PENDING_MERGES or sum(pending) > base * MAX_PENDING_SHARE
+    def _size(self, writes: Sequence[Write]) -> int:
+        return sum(files.size_in_bytes(self.spark, write.folder) for write in writes)
 
     def _publish(self, rows: DataFrame, mode: str, label: str, check: Check | None = None) -> Write:
         with self.publishing(mode, label) as write:

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from cupel.sources import files
 
-REPLACE, APPEND, MERGE = "replace", "append", "merge"
+# What a write holds: everything; more rows; changed rows; or all changes since the last REPLACE.
+REPLACE, APPEND, MERGE, ALL_MERGES = "replace", "append", "merge", "merges"
 
 _MARKER = "_PUBLISHED"
 
@@ -28,6 +29,11 @@ class Write:
     mode: str
     label: str
 
+    @property
+    def holds_changes(self) -> bool:
+        """Whether its rows take the place of earlier ones with the same key."""
+        return self.mode in (MERGE, ALL_MERGES)
+
 
 class VersionedFolder:
     """A folder of numbered writes."""
@@ -47,9 +53,14 @@ class VersionedFolder:
 
     def live_writes(self) -> list[Write]:
         """The writes that make up the current contents."""
-        writes = self.writes()
-        starts = [place for place, write in enumerate(writes) if write.mode == REPLACE]
-        return writes[max(starts, default=0) :]
+        live: list[Write] = []
+        for write in self.writes():
+            if write.mode == REPLACE:
+                live = []
+            elif write.mode == ALL_MERGES:
+                live = [earlier for earlier in live if not earlier.holds_changes]
+            live.append(write)
+        return live
 
     def labelled(self, label: str) -> list[Write]:
         """The published writes with a label."""

@@ -105,24 +105,23 @@ def count_open_backlog(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: i
 
 def count_sync_volume(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: int) -> None:
     """Add the batch to each sync day's counts; a ticket is distinct if its day has not seen it."""
-    pair = ["sync_date", "ticket_id"]
+    seen = warehouse[catalog.TICKETS_SEEN]
     dated = with_ticket_id(raw_tickets).withColumn("sync_date", F.to_date("_airbyte_emitted_at"))
-    landed = materialize(dated.groupBy(*pair).agg(F.count("*").alias("landed_rows")))
+    landed = materialize(dated.groupBy(*seen.keys).agg(F.count("*").alias("landed_rows")))
 
-    seen = warehouse[catalog.TICKETS_SEEN]
-    first_seen = landed.where("ticket_id IS NOT NULL").select(*pair)
+    first_seen = landed.where("ticket_id IS NOT NULL").select(*seen.keys)
     if seen.exists():
-        # As literals, the batch's days let the scan skip the files of all other days.
+        # As literals, the batch's days let the scan skip what is stored for all other days.
         days = landed.agg(F.min("sync_date"), F.max("sync_date")).first()
         same_days = seen.read().where(F.col("sync_date").between(*days))
-        first_seen = materialize(new_keys_only(first_seen, same_days, pair))
+        first_seen = materialize(new_keys_only(first_seen, same_days, seen.keys))
 
     rows = landed.selectExpr(
         "sync_date", "landed_rows", "if(ticket_id IS NULL, landed_rows, 0) AS skipped_rows"
     )
     increments = union_all([rows, first_seen.selectExpr("sync_date", "1 AS distinct_tickets")])
     _add_once(warehouse[catalog.LIVE_SYNC_VOLUME], increments, ["sync_date"], batch_id)
-    seen.append(first_seen)
+    seen.append(first_seen.sortWithinPartitions("sync_date"))
     seen.gather_appends()
 
 

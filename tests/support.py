@@ -1,22 +1,15 @@
-"""Comparing results whatever their row order, and stopping jobs midway."""
+"""Comparing results whatever their row order."""
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from cupel.definitions import definition
 from cupel.operators import joins
-from cupel.plans.steps import BuildError
-from cupel.sources import files
 from cupel.sources.raw import SCHEMAS, raw_path
-from cupel.sources.tables import TableName
 
 # Session settings under which small tables take the paths of very large ones.
 AS_IF_LARGE = {
@@ -27,28 +20,6 @@ AS_IF_LARGE = {
 }
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
-@contextmanager
-def stopped_at(table: TableName) -> Iterator[None]:
-    """Expect the block to fail, as the next write to a table is stopped before it is published."""
-    write_new_file = files.write_new_file
-
-    def stop(spark: SparkSession, location: str, text: str) -> None:
-        if f"/{table.layer}/{table.name}/" in location:
-            stopped.append(location)
-            raise Stop
-        write_new_file(spark, location, text)
-
-    stopped = []
-    with patch.object(files, "write_new_file", stop):
-        with pytest.raises((Stop, BuildError, StreamingQueryException)):
-            yield
-    assert stopped
-
-
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view of every input table."""
     connection = duckdb.connect()
@@ -59,6 +30,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(data_dir: str, name: str) -> pa.Table:
+    """What a SQL definition gives for the tables in a folder."""
+    with duckdb_over(data_dir) as database:
+        return database.sql(definition(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Require the same columns, and the same rows equally often."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)

@@ -3,7 +3,6 @@
 import pytest
 
 from cupel import catalog, cli
-from cupel.definitions import definition
 from cupel.plans.daily import TABLES, run_daily_build
 from cupel.plans.gated import run_gated_staff_build
 from cupel.plans.queries import staff_build_gated
@@ -11,7 +10,8 @@ from cupel.plans.steps import read_run_log
 from cupel.run_times import AS_OF
 from tests.awkward import awkward_tables
 from tests.builders import at, deliver, frame, landed, page, ticket, user, write_tables
-from tests.support import assert_same_rows, by_key, duckdb_over, rows_of, stopped_at
+from tests.stops import stopped_at
+from tests.support import assert_same_rows, by_key, defined_rows, rows_of
 
 
 def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path, warehouse):
@@ -41,19 +41,18 @@ def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path
     }
     for table, sync in syncs.items():
         bronze = warehouse[table].read().toArrow().to_pylist()
-        fetched = duckdb_over(data_dir).sql(definition(sync)).fetchall()
+        fetched = defined_rows(data_dir, sync)
         assert len(bronze) == len(tables.get(table.name, [])) + len(fetched)
         tables[table.name] = bronze
 
-    over_bronze = duckdb_over(write_tables(tmp_path / "bronze", **tables))
+    bronze_dir = write_tables(tmp_path / "bronze", **tables)
     for table in set(TABLES) - {*syncs, catalog.CONTACTS}:
         stored = warehouse[table].read()
-        expected = over_bronze.sql(definition(table.name)).to_arrow_table()
+        expected = defined_rows(bronze_dir, table.name)
         shared = [name for name in expected.column_names if name in stored.columns]
         assert_same_rows(stored.select(*shared), expected.select(shared))
-    contact_ids = over_bronze.sql(definition("contact_versions")).select("contact_id").distinct()
-    contacts = warehouse[catalog.CONTACTS].read()
-    assert rows_of(contacts, "contact_id") == sorted(contact_ids.fetchall())
+    contact_ids = defined_rows(bronze_dir, "contact_versions").group_by("contact_id").aggregate([])
+    assert_same_rows(warehouse[catalog.CONTACTS].read().select("contact_id"), contact_ids)
 
 
 def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):

@@ -7,7 +7,8 @@ from cupel.bronze import landing, queries
 from cupel.bronze.views import user_view, versions_of_ticket
 from cupel.sources.raw import read_raw
 from tests.builders import at, frame, page, raw_ticket, ticket, user
-from tests.support import rows_of, stopped_at
+from tests.stops import stopped_at
+from tests.support import rows_of
 
 
 def members(*ids):

@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from cupel.definitions import definition, definition_names
+from cupel.definitions import definition_names
 from cupel.named import named_queries
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, defined_rows
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in definition_names()]
@@ -45,7 +45,7 @@ def with_plain_payloads(rows: pa.Table) -> pa.Table:
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_equals_its_definition(results, request, name, tables):
     actual = results[name, tables].result()
-    expected = duckdb_over(request.getfixturevalue(tables)).sql(definition(name)).to_arrow_table()
+    expected = defined_rows(request.getfixturevalue(tables), name)
     if name in RESPELLED:
         actual, expected = with_plain_payloads(actual), with_plain_payloads(expected)
     assert_same_rows(actual, expected)

@@ -2,12 +2,11 @@
 
 import pytest
 
-from cupel.definitions import definition
 from cupel.named import named_queries
 from cupel.operators.sizing import input_bytes, is_cheap_to_reread, spread_if_small
 from cupel.plans.two_loads import both_loads
 from cupel.sources.raw import read_raw
-from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_over
+from tests.support import AS_IF_LARGE, assert_same_rows, defined_rows
 
 QUERIES = named_queries()
 
@@ -72,5 +71,5 @@ def test_only_plain_reads_count_as_cheap(spark, sample_dir):
 )
 def test_salting_changes_no_result(spark, awkward_dir, settings, name):
     settings(AS_IF_LARGE)
-    expected = duckdb_over(awkward_dir).sql(definition(name)).to_arrow_table()
+    expected = defined_rows(awkward_dir, name)
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

@@ -6,7 +6,8 @@ from cupel import catalog
 from cupel.bronze.views import user_view
 from cupel.identity import loads, staff, xref
 from tests.builders import at, frame, user
-from tests.support import assert_same_rows, by_key, rows_of, stopped_at
+from tests.stops import stopped_at
+from tests.support import assert_same_rows, by_key, rows_of
 
 MAY, JUNE = at("2025-05-01"), at("2025-06-30")
 

@@ -57,9 +57,12 @@ def test_failed_and_refused_writes_stay_invisible(spark, table):
     assert len(table.superseded_folders()) == 2
 
 
-def test_merges_and_rewrites_equal_a_dictionary(spark, table, monkeypatch):
+@pytest.mark.parametrize(
+    ("share", "live_modes"), [(1, ["replace", "merges", "merge", "merge"]), (0.1, ["replace"])]
+)
+def test_merges_and_rewrites_equal_a_dictionary(spark, table, monkeypatch, share, live_modes):
     monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
-    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", 100)
+    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", share)
     dice, expected = Random(5), {}
     for _ in range(7):
         *changed, dropped = dice.sample(range(8), 4)
@@ -67,7 +70,7 @@ def test_merges_and_rewrites_equal_a_dictionary(spark, table, monkeypatch):
         table.merge(pairs(spark, batch), gone=pairs(spark, {dropped: None}))
         expected = {key: value for key, value in (expected | batch).items() if key != dropped}
         assert by_key(Table(spark, table.path, ["key"]).read(), "key", "value") == expected
-    assert [write.mode for write in table.live_writes()] == ["replace", "merge", "merge"]
+    assert [write.mode for write in table.live_writes()] == live_modes
 
 
 def test_a_merge_writes_only_its_own_rows(spark, table):

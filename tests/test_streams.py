@@ -6,14 +6,14 @@ import pytest
 
 from cupel import catalog
 from cupel.bronze.views import user_view
-from cupel.definitions import definition
 from cupel.identity.staff import STAFF_COLUMNS, directory_accounts, golden_record, people_among
 from cupel.run_times import AS_OF
 from cupel.streaming import batches, queries
 from cupel.streaming.jobs import Streams
 from tests.awkward import awkward_tables
 from tests.builders import deliver, frame, ticket, user, write_tables
-from tests.support import assert_same_rows, duckdb_over, rows_of, stopped_at
+from tests.stops import stopped_at
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 # Each job, the table that it reads as a stream, and the last table that a batch writes.
 JOBS = {
@@ -50,7 +50,7 @@ def test_shuffled_deliveries_with_a_stop_and_a_replay(spark, tmp_path, warehouse
 
     name = f"stream_{job}"
     actual = getattr(queries, name)(spark, data_dir, warehouse.root).drop("_airbyte_data")
-    expected = duckdb_over(data_dir).sql(definition(name)).to_arrow_table()
+    expected = defined_rows(data_dir, name)
     assert_same_rows(actual, expected.select(actual.columns))
 
 

@@ -9,7 +9,8 @@ from cupel.desk import history, loads, marts
 from cupel.desk.tickets import current_tickets, ticket_versions
 from cupel.quality.rules import QualityError
 from tests.builders import at, frame, raw_ticket, ticket
-from tests.support import assert_same_rows, by_key, rows_of, stopped_at
+from tests.stops import stopped_at
+from tests.support import assert_same_rows, by_key, rows_of
 
 NOW = at("2025-01-08T07:00")
 
