@@ -13,9 +13,10 @@ from cupel.bronze.pages import (
     USERS,
     Feed,
     listing_completeness,
+    page_elements,
+    page_list,
     page_rejects,
     pages_of,
-    parse_pages,
 )
 from cupel.bronze.records import group_rows, ticket_rows, user_rows
 from cupel.bronze.views import with_ticket_payload
@@ -46,11 +47,11 @@ class _Landing:
         if self._ledger.exists():
             once = pages.dropDuplicates(["page_id"])
             pages = new_keys_only(once, self._ledger.read(), ["page_id"])
-        self.pages = materialize(parse_pages(pages, feed.array_key))
+        self.elements = materialize(page_elements(pages, feed))
 
     def is_needless(self) -> bool:
         """Whether all pages are landed. A first landing always runs, to create the tables."""
-        return self._ledger.exists() and self.pages.isEmpty()
+        return self._ledger.exists() and self.elements.isEmpty()
 
     def store(self, target: TableName, rows: DataFrame) -> None:
         """Append the pages' rows to ``target`` and set their faults aside."""
@@ -58,12 +59,12 @@ class _Landing:
         run_together(
             self._warehouse.spark,
             lambda: self._append_once(self._warehouse[target], rows),
-            lambda: self._append_once(rejects, page_rejects(self.pages, self._feed)),
+            lambda: self._append_once(rejects, page_rejects(self.elements, self._feed)),
         )
 
     def finish(self) -> None:
         """Enter the pages in the ledger."""
-        self._ledger.append(self.pages.select("page_id", "synced_at"), self._label)
+        self._ledger.append(page_list(self.elements), self._label)
         self._ledger.gather_appends()
 
     def _append_once(self, table: Table, rows: DataFrame) -> None:
@@ -76,7 +77,7 @@ def land_users(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the members in the new user pages to bronze."""
     landing = _Landing(warehouse, USERS, pages_of(directory_pages, USERS))
     if not landing.is_needless():
-        landing.store(catalog.RAW_USERS, user_rows(landing.pages))
+        landing.store(catalog.RAW_USERS, user_rows(landing.elements))
         landing.finish()
 
 
@@ -84,7 +85,7 @@ def land_groups(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the groups in the new group pages to bronze."""
     landing = _Landing(warehouse, GROUPS, pages_of(directory_pages, GROUPS))
     if not landing.is_needless():
-        landing.store(catalog.RAW_GROUPS, group_rows(landing.pages))
+        landing.store(catalog.RAW_GROUPS, group_rows(landing.elements))
         landing.finish()
 
 
@@ -92,7 +93,7 @@ def land_tickets(warehouse: Warehouse, ticket_pages: DataFrame) -> None:
     """Append every ticket in the new pages to bronze."""
     landing = _Landing(warehouse, TICKETS, ticket_pages)
     if not landing.is_needless():
-        landing.store(catalog.RAW_TICKETS, ticket_rows(landing.pages))
+        landing.store(catalog.RAW_TICKETS, ticket_rows(landing.elements))
         landing.finish()
 
 
@@ -111,8 +112,8 @@ def land_tickets_past_cursor(
     )
     if landing.is_needless():
         return
-    fetched = with_updated_at(ticket_rows(landing.pages))
-    syncs = materialize(_cursor_per_sync(landing.pages, fetched, start))
+    fetched = with_updated_at(ticket_rows(landing.elements))
+    syncs = materialize(_cursor_per_sync(page_list(landing.elements), fetched, start))
     limits = syncs.selectExpr("synced_at AS _airbyte_emitted_at", "cursor_before")
     past = lookup(fetched, limits, ["_airbyte_emitted_at"]).where("updated_at > cursor_before")
     landing.store(catalog.RAW_TICKETS, past.select(*fetched.columns).drop("updated_at"))
@@ -147,7 +148,7 @@ def refresh_listings(warehouse: Warehouse, directory_pages: DataFrame) -> None:
             return
         in_sync = F.col("synced_at") == timestamp_literal(synced_at) if synced_at else F.lit(False)
         pages = pages_of(directory_pages, feed).where(in_sync)
-        table.replace(to_rows(parse_pages(pages, feed.array_key)), label)
+        table.replace(to_rows(page_elements(pages, feed)), label)
 
     run_together(
         warehouse.spark,

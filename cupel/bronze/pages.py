@@ -24,7 +24,6 @@ GROUPS = Feed("groups", "value", needs_id=True)
 TICKETS = Feed("tickets", "tickets", needs_id=False)
 
 _NEXT_LINK = "@odata.nextLink"
-_IS_OBJECT = "coalesce(startswith(element, '{'), false)"
 
 
 def pages_of(directory_pages: DataFrame, feed: Feed) -> DataFrame:
@@ -32,52 +31,60 @@ def pages_of(directory_pages: DataFrame, feed: Feed) -> DataFrame:
     return directory_pages.where(F.col("stream_name") == feed.name)
 
 
-def parse_pages(pages: DataFrame, array_key: str) -> DataFrame:
-    """One row per page, with its ``elements`` as text and the ``next_token`` it points to.
+def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``element`` of each page's array, as text; ``is_record`` marks the objects.
 
-    A page is bad unless its whole body is a JSON object with that array. It then has null
-    ``elements`` and keeps its ``body``, which a good page no longer needs.
+    A page without elements has one row with a null ``element_index``. That includes a bad page,
+    whose whole body is not a JSON object with that array; it keeps its text in ``bad_body``.
     """
-    page_type = f"struct<`{array_key}`: array<string>, `{_NEXT_LINK}`: string>"
-    parsed = with_json_object(pages.dropDuplicates(["page_id"]), "body", page_type, "page")
-    body, elements = F.col("body"), F.col("page")[array_key]
+    body, elements = F.col("body"), F.col("elements")
     may_hold_quoted_object = body.contains('"{')
-    token = F.regexp_extract(F.col("page")[_NEXT_LINK], r"\$skiptoken=([^&]*)", 1)
-    return parsed.withColumns(
-        {
-            "elements": F.when(~may_hold_quoted_object, elements).otherwise(
-                requote_strings(elements, body, array_key)
-            ),
-            "next_token": F.when(elements.isNotNull(), F.nullif(token, F.lit(""))),
-            "body": F.when(elements.isNull(), body),
-        }
-    ).drop("page")
-
-
-def page_records(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """One row per JSON object (``element``) in a good page, with a ``row_id`` of its own."""
+    requoted = requote_strings(elements, body, feed.array_key)
+    texts = F.when(may_hold_quoted_object, requoted).otherwise(elements)
+    return (
+        _parse(pages, feed.array_key)
+        .select(
+            "page_id",
+            "synced_at",
+            F.isnull(elements).alias("is_bad_page"),
+            F.when(F.isnull(elements), body).alias("bad_body"),
+            texts.alias("texts"),
+        )
+        .select("*", F.posexplode_outer("texts").alias("element_index", "element"))
+        .withColumn("is_record", F.expr("coalesce(startswith(element, '{'), false)"))
+        .drop("texts")
+    )
+
+
+def page_list(elements: DataFrame) -> DataFrame:
+    """The pages that some ``page_elements`` came from."""
+    return elements.where("coalesce(element_index, 0) = 0").select("page_id", "synced_at")
+
+
+def page_records(elements: DataFrame, feed: Feed) -> DataFrame:
+    """The elements that are JSON objects, each with a ``row_id`` of its own."""
     row_id = landed_row_uuid(feed.name, F.col("page_id"), F.col("element_index"))
-    return _elements(parsed).where(_IS_OBJECT).withColumn("row_id", row_id)
+    return elements.where("is_record").withColumn("row_id", row_id)
 
 
-def page_rejects(parsed: DataFrame, feed: Feed) -> DataFrame:
+def page_rejects(elements: DataFrame, feed: Feed) -> DataFrame:
     """What cannot be landed, with its text: bad pages, and elements that are no usable record."""
-    bad_pages = parsed.where("elements IS NULL").selectExpr(
-        "page_id", "synced_at", "int(NULL) AS element_index", "'bad_page' AS reason", "body AS text"
-    )
-    reason = F.when(~F.expr(_IS_OBJECT), "not_an_object")
+    reason = F.when(F.col("is_bad_page"), "bad_page").when(~F.col("is_record"), "not_an_object")
     if feed.needs_id:
-        reason = reason.when(_element_id().isNull(), "no_id")
-    bad_elements = _elements(parsed).withColumn("reason", reason).where("reason IS NOT NULL")
-    return bad_pages.unionByName(bad_elements.withColumnRenamed("element", "text"))
+        reason = reason.when(F.isnull(_record_id()), "no_id")
+    text = F.coalesce("bad_body", "element")
+    return (
+        elements.where("is_bad_page OR element_index IS NOT NULL")
+        .select("page_id", "synced_at", "element_index", reason.alias("reason"), text.alias("text"))
+        .where("reason IS NOT NULL")
+    )
 
 
-def key_audit(parsed: DataFrame) -> DataFrame:
+def key_audit(elements: DataFrame) -> DataFrame:
     """Per sync of a feed: whether the id is really a key, present and unique, of its records."""
-    record_id = F.when(F.expr(_IS_OBJECT), _element_id())
     return (
-        _elements(parsed)
-        .groupBy("synced_at", F.expr(f"{_IS_OBJECT} AS is_record"), record_id.alias("id"))
+        elements.where("element_index IS NOT NULL")
+        .groupBy("synced_at", "is_record", _record_id().alias("id"))
         .agg(F.count("*").alias("copies"))
         .groupBy("synced_at")
         .agg(
@@ -97,8 +104,9 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
     announced ones that no good page answers, without following any chain.
     """
     sync = ["stream_name", "synced_at"]
-    pages = parse_pages(directory_pages, USERS.array_key).selectExpr(
-        *sync, "skip_token", "next_token", "array_size(elements) AS size"
+    token = F.nullif(F.regexp_extract("next_link", r"\$skiptoken=([^&]*)", 1), F.lit(""))
+    pages = _parse(directory_pages, USERS.array_key).withColumns(
+        {"size": F.array_size("elements"), "next_token": F.when(F.isnotnull("elements"), token)}
     )
     mentions = [
         record(token="skip_token", is_own=F.lit(True)),
@@ -126,11 +134,14 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
     )
 
 
-def _element_id() -> Column:
-    return F.from_json("element", "id string")["id"]
+def _parse(pages: DataFrame, array_key: str) -> DataFrame:
+    """Each page once, with its ``next_link`` and its ``elements``, which are null if it is bad."""
+    page_type = f"struct<`{array_key}`: array<string>, `{_NEXT_LINK}`: string>"
+    parsed = with_json_object(pages.dropDuplicates(["page_id"]), "body", page_type, "page")
+    return parsed.selectExpr(
+        *pages.columns, f"page.`{array_key}` AS elements", f"page.`{_NEXT_LINK}` AS next_link"
+    )
 
 
-def _elements(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
-        "page_id", "synced_at", F.posexplode("elements").alias("element_index", "element")
-    )
+def _record_id() -> Column:
+    return F.when(F.col("is_record"), F.from_json("element", "id string")["id"])

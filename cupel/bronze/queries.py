@@ -70,7 +70,7 @@ def sync_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (GROUPS, pages.pages_of(raw("directory_pages"), GROUPS)),
         (TICKETS, raw("ticket_pages")),
     ):
-        audit = pages.key_audit(pages.parse_pages(fetched, feed.array_key))
+        audit = pages.key_audit(pages.page_elements(fetched, feed))
         audits.append(audit.select(F.lit(feed.name).alias("stream_name"), "*"))
     return union_all(audits)
 

@@ -1,4 +1,4 @@
-"""Bronze rows from parsed pages: typed directory records, and tickets kept whole as JSON."""
+"""Bronze rows from page elements: typed directory records, and tickets kept whole as JSON."""
 
 from collections.abc import Mapping
 
@@ -46,26 +46,26 @@ GROUP_FIELDS = {
 }
 
 
-def user_rows(parsed: DataFrame) -> DataFrame:
+def user_rows(elements: DataFrame) -> DataFrame:
     """The members among the fetched users, with all columns of ``raw_users``."""
-    members = _typed_records(parsed, USERS, USER_FIELDS).where("userType = 'Member'")
+    members = _typed_records(elements, USERS, USER_FIELDS).where("userType = 'Member'")
     origin = F.to_json(F.struct("page_id", "element_index"))
     return members.withColumn("_airbyte_meta", origin).drop("element")
 
 
-def group_rows(parsed: DataFrame) -> DataFrame:
+def group_rows(elements: DataFrame) -> DataFrame:
     """The fetched groups. On-premises errors have no fixed shape, so each stays JSON text."""
     untyped, typed = "onPremisesProvisioningErrors", "serviceProvisioningErrors"
     errors = {
         untyped: requote_strings(F.col(untyped), "element", untyped),
         typed: F.col(typed).cast(_SERVICE_ERRORS.format("odata_type")),
     }
-    return _typed_records(parsed, GROUPS, GROUP_FIELDS).withColumns(errors).drop("element")
+    return _typed_records(elements, GROUPS, GROUP_FIELDS).withColumns(errors).drop("element")
 
 
-def ticket_rows(parsed: DataFrame) -> DataFrame:
+def ticket_rows(elements: DataFrame) -> DataFrame:
     """The fetched tickets, with all columns of ``raw_tickets``. No key of a ticket is dropped."""
-    return page_records(parsed, TICKETS).selectExpr(
+    return page_records(elements, TICKETS).selectExpr(
         "page_id",
         "element_index",
         "row_id AS _airbyte_ab_id",
@@ -74,9 +74,9 @@ def ticket_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_records(parsed: DataFrame, feed: Feed, fields: Mapping[str, str]) -> DataFrame:
+def _typed_records(elements: DataFrame, feed: Feed, fields: Mapping[str, str]) -> DataFrame:
     """The records with an id. A field of the wrong JSON type is null; the others stay."""
-    records = page_records(parsed, feed)
+    records = page_records(elements, feed)
     return (
         with_json_object(records, "element", f"struct<{as_schema(fields)}>", "record")
         .where("record.id IS NOT NULL")

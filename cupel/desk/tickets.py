@@ -16,7 +16,7 @@ from cupel.functions.casts import label_code, read_boolean, read_int, read_long,
 from cupel.functions.text import clean
 from cupel.functions.times import timestamp_literal
 from cupel.operators.ranking import latest_per_key
-from cupel.operators.shapes import record
+from cupel.operators.shapes import computed_once, record
 from cupel.sources.raw import EMISSION_ORDER
 
 Reader = Callable[[Column], Column]
@@ -112,25 +112,25 @@ def skipped_payloads(raw_tickets: DataFrame) -> DataFrame:
 
 def unfit_payloads(raw_tickets: DataFrame) -> DataFrame:
     """The raw rows that do not fit the silver types, each with an array of its ``violations``."""
-    payload = F.col("payload")
-    unreadable = {
-        f"unreadable_{key}": F.when(F.isnull(read(payload[key])), payload[key])
-        for key, read in _TYPED_KEYS.items()
-    }
+
+    def text_if_unreadable(key: str) -> Column:
+        text = F.col(f"payload.{key}")
+        return F.when(F.isnull(_TYPED_KEYS[key](text)), text)
 
     def violation(field: str, problem: str, raw_value: str) -> Column:
         return record(field=F.lit(field), problem=F.lit(problem), raw_value=raw_value)
 
-    no_id = F.when(F.isnull(payload), violation("payload", "not_an_object", "_airbyte_data")).when(
-        F.isnull("payload.id"), violation("id", "missing", "payload.id")
-    )
-    misfits = (
-        F.when(F.isnotnull(name), violation(key, "unreadable", name))
-        for key, name in zip(_TYPED_KEYS, unreadable)
+    unreadable = record(**{key: text_if_unreadable(key) for key in _TYPED_KEYS})
+    texts = {key: f"unreadable.{key}" for key in _TYPED_KEYS}
+    is_object, lacks_id = F.isnotnull("payload"), F.isnull("payload.id")
+    violations = F.array(
+        F.when(~is_object, violation("payload", "not_an_object", "_airbyte_data")),
+        F.when(is_object & lacks_id, violation("id", "missing", "payload.id")),
+        *(F.when(F.isnotnull(it), violation(key, "unreadable", it)) for key, it in texts.items()),
     )
     return (
         with_ticket_payload(raw_tickets, list(_TYPED_KEYS))
-        .withColumns(unreadable)
-        .where(F.isnull("payload.id") | F.isnotnull(F.coalesce(*unreadable)))
-        .select(*raw_tickets.columns, F.array_compact(F.array(no_id, *misfits)).alias("violations"))
+        .withColumn("unreadable", computed_once(unreadable))
+        .where(lacks_id | F.isnotnull(F.coalesce(*texts.values())))
+        .select(*raw_tickets.columns, F.array_compact(violations).alias("violations"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.shapes import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,15 +20,12 @@ def with_json_object(rows: DataFrame, source: str, object_type: str, name: str)
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell broken text from
     an object without the wanted keys. Read as the first of two array elements, the text has to be
-    exactly one value. The one-element ``explode`` keeps the optimizer from copying the parse into
-    every later filter.
+    exactly one value.
     """
     pair = F.concat(F.lit("["), source, F.lit(",null]"))
     parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)
     whole = F.expr("if(size(_pair) = 2 AND get(_pair, 1) IS NULL, get(_pair, 0), NULL)")
-    return (
-        rows.withColumn("_pair", F.explode(F.array(parsed))).withColumn(name, whole).drop("_pair")
-    )
+    return rows.withColumn("_pair", parsed).withColumn(name, computed_once(whole)).drop("_pair")
 
 
 def requote_strings(elements: Column, document: Column | str, key: str) -> Column:

@@ -20,6 +20,11 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, shielded from the optimizer, which would copy it into every later filter."""
+    return F.explode(F.array(value))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # API pages are large texts; the default of 4,096 rows would hold hundreds of megabytes a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python line of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build has several hundred generated classes, and many recur from model to model.

@@ -26,8 +26,8 @@ def updates(*times):
 def test_faults_are_set_aside_and_members_land_in_all_raw_columns(spark, warehouse):
     body = {"value": [None, {"userType": "Member"}, {"id": "g", "userType": "Guest"}]}
     body["value"] += members("a")["value"]
-    pages = frame(spark, "directory_pages", [user_page(1, body), user_page(2, "<html>")] * 2)
-    landing.land_users(warehouse, pages)
+    pages = [user_page(1, body), user_page(2, "<html>"), user_page(3, members())]
+    landing.land_users(warehouse, frame(spark, "directory_pages", pages * 2))
 
     bronze = warehouse[catalog.RAW_USERS].read()
     assert rows_of(bronze, "page_id", "element_index", "id") == [(1, 3, "a")]
@@ -38,6 +38,7 @@ def test_faults_are_set_aside_and_members_land_in_all_raw_columns(spark, warehou
         (1, 1, "no_id", '{"userType":"Member"}'),
         (2, None, "bad_page", "<html>"),
     ]
+    assert rows_of(warehouse[catalog.landed_pages("users")].read(), "page_id") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize(
