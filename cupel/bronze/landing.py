@@ -1,10 +1,8 @@
 """Landing fetched pages in bronze exactly once, across reruns, stops and repeated deliveries."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cupel import catalog
 from cupel.bronze.pages import (
@@ -12,38 +10,34 @@ from cupel.bronze.pages import (
     TICKETS,
     USERS,
     Feed,
-    listing_completeness,
     page_elements,
     page_list,
     page_rejects,
     pages_of,
 )
 from cupel.bronze.records import group_rows, ticket_rows, user_rows
-from cupel.bronze.views import with_ticket_payload
-from cupel.functions.casts import read_timestamp
-from cupel.functions.times import timestamp_literal
-from cupel.operators.joins import lookup
-from cupel.operators.merge import high_water_mark, new_keys_only
+from cupel.operators.merge import new_keys_only
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, TableName, Warehouse
 from cupel.threads import run_together
 
-# A first sync, with nothing landed before it, takes the tickets updated from this time on.
-SYNC_START = datetime(2023, 1, 1)
 
-
-class _Landing:
-    """The pages of a feed that its ledger does not list yet, on their way into bronze.
+class Landing:
+    """The pages of a feed that its ledger does not list yet, on their way into ``target``.
 
     The ledger is written last. If a landing stops before that, the next one has the same label,
-    and so finds which of its pages each table already holds.
+    and so finds which pages each table already holds.
     """
 
-    def __init__(self, warehouse: Warehouse, feed: Feed, pages: DataFrame) -> None:
-        self._warehouse = warehouse
+    def __init__(
+        self, warehouse: Warehouse, feed: Feed, pages: DataFrame, target: TableName
+    ) -> None:
         self._feed = feed
+        self._target = warehouse[target]
+        self._rejects = warehouse[catalog.rejects(feed.name)]
         self._ledger = warehouse[catalog.landed_pages(feed.name)]
         self._label = f"landing-{self._ledger.next_number()}"
+        self._in_target = self._left_by_attempts(self._target)
         if self._ledger.exists():
             once = pages.dropDuplicates(["page_id"])
             pages = new_keys_only(once, self._ledger.read(), ["page_id"])
@@ -53,134 +47,48 @@ class _Landing:
         """Whether all pages are landed. A first landing always runs, to create the tables."""
         return self._ledger.exists() and self.elements.isEmpty()
 
-    def store(self, target: TableName, rows: DataFrame) -> None:
-        """Append the pages' rows to ``target`` and set their faults aside."""
-        rejects = self._warehouse[catalog.rejects(self._feed.name)]
+    def store(self, rows: DataFrame) -> None:
+        """Append the rows made from the ``elements``, and set the pages' faults aside."""
+        rows = new_keys_only(rows, self._in_target, ["page_id"])
+        faults = page_rejects(self.elements, self._feed)
+        faults = new_keys_only(faults, self._left_by_attempts(self._rejects), ["page_id"])
         run_together(
-            self._warehouse.spark,
-            lambda: self._append_once(self._warehouse[target], rows),
-            lambda: self._append_once(rejects, page_rejects(self.elements, self._feed)),
+            self._target.spark,
+            lambda: self._target.append(rows, self._label),
+            lambda: self._rejects.append(faults, self._label),
         )
 
     def finish(self) -> None:
-        """Enter the pages in the ledger."""
-        self._ledger.append(page_list(self.elements), self._label)
+        """Enter the pages in the ledger, with any that only a stopped attempt was given."""
+        landed = page_list(self.elements).select("page_id")
+        if self._in_target is not None:
+            landed = landed.union(self._in_target).distinct()
+        self._ledger.append(landed, self._label)
         self._ledger.gather_appends()
 
-    def _append_once(self, table: Table, rows: DataFrame) -> None:
-        if attempts := table.labelled(self._label):
-            rows = new_keys_only(rows, table.read_writes(attempts), ["page_id"])
-        table.append(rows, self._label)
+    def _left_by_attempts(self, table: Table) -> DataFrame | None:
+        attempts = table.labelled(self._label)
+        return table.read_writes(attempts).select("page_id").distinct() if attempts else None
 
 
 def land_users(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the members in the new user pages to bronze."""
-    landing = _Landing(warehouse, USERS, pages_of(directory_pages, USERS))
-    if not landing.is_needless():
-        landing.store(catalog.RAW_USERS, user_rows(landing.elements))
-        landing.finish()
+    pages = pages_of(directory_pages, USERS)
+    _land_all(Landing(warehouse, USERS, pages, catalog.RAW_USERS), user_rows)
 
 
 def land_groups(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     """Append the groups in the new group pages to bronze."""
-    landing = _Landing(warehouse, GROUPS, pages_of(directory_pages, GROUPS))
-    if not landing.is_needless():
-        landing.store(catalog.RAW_GROUPS, group_rows(landing.elements))
-        landing.finish()
+    pages = pages_of(directory_pages, GROUPS)
+    _land_all(Landing(warehouse, GROUPS, pages, catalog.RAW_GROUPS), group_rows)
 
 
 def land_tickets(warehouse: Warehouse, ticket_pages: DataFrame) -> None:
     """Append every ticket in the new pages to bronze."""
-    landing = _Landing(warehouse, TICKETS, ticket_pages)
-    if not landing.is_needless():
-        landing.store(catalog.RAW_TICKETS, ticket_rows(landing.elements))
-        landing.finish()
+    _land_all(Landing(warehouse, TICKETS, ticket_pages, catalog.RAW_TICKETS), ticket_rows)
 
 
-def land_tickets_past_cursor(
-    warehouse: Warehouse, ticket_pages: DataFrame, landed_before: DataFrame
-) -> None:
-    """Append, sync by sync, the tickets that were updated after anything landed earlier.
-
-    ``landed_before`` is only read while no cursor is stored.
-    """
-    cursors = warehouse[catalog.TICKET_CURSOR]
-    landing, start = run_together(
-        warehouse.spark,
-        lambda: _Landing(warehouse, TICKETS, ticket_pages),
-        lambda: _stored_cursor(cursors, landed_before),
-    )
-    if landing.is_needless():
-        return
-    fetched = with_updated_at(ticket_rows(landing.elements))
-    syncs = materialize(_cursor_per_sync(page_list(landing.elements), fetched, start))
-    limits = syncs.selectExpr("synced_at AS _airbyte_emitted_at", "cursor_before")
-    past = lookup(fetched, limits, ["_airbyte_emitted_at"]).where("updated_at > cursor_before")
-    landing.store(catalog.RAW_TICKETS, past.select(*fetched.columns).drop("updated_at"))
-    # A sync that is recorded already, because its landing is repeated, must have moved on since.
-    moved = F.expr("cursor_after > cursor_before")
-    unrecorded = new_keys_only(syncs.where(~moved), cursors.read_if_exists(), ["synced_at"])
-    cursors.append(syncs.where(moved).unionByName(unrecorded).coalesce(1))
-    landing.finish()
-
-
-def with_updated_at(raw_tickets: DataFrame) -> DataFrame:
-    """Add the time that the cursor goes by; a ticket needs no id to have one."""
-    parsed = with_ticket_payload(raw_tickets, ["updated_at"])
-    updated_at = read_timestamp(F.col("payload.updated_at"))
-    return parsed.withColumn("updated_at", updated_at).drop("payload")
-
-
-def refresh_listings(warehouse: Warehouse, directory_pages: DataFrame) -> None:
-    """Replace the listed users and groups by each feed's newest complete sync.
-
-    Deleted records disappear this way. An incomplete sync would make live ones disappear too, so
-    it changes nothing; nor does a sync that is older than the stored one.
-    """
-    complete = listing_completeness(directory_pages).where("is_complete")
-    of_feeds = complete.where(F.col("stream_name").isin(USERS.name, GROUPS.name))
-    newest = dict(of_feeds.groupBy("stream_name").agg(F.max("synced_at")).collect())
-
-    def refresh(feed: Feed, table: Table, to_rows: Callable[[DataFrame], DataFrame]) -> None:
-        synced_at = newest.get(feed.name)
-        label = f"sync-{synced_at:%Y%m%dT%H%M%S%f}" if synced_at else "sync"
-        if any(write.label >= label for write in table.writes()):
-            return
-        in_sync = F.col("synced_at") == timestamp_literal(synced_at) if synced_at else F.lit(False)
-        pages = pages_of(directory_pages, feed).where(in_sync)
-        table.replace(to_rows(page_elements(pages, feed)), label)
-
-    run_together(
-        warehouse.spark,
-        lambda: refresh(USERS, warehouse[catalog.LISTED_USERS], user_rows),
-        lambda: refresh(GROUPS, warehouse[catalog.LISTED_GROUPS], group_rows),
-    )
-
-
-def _stored_cursor(cursors: Table, landed_before: DataFrame) -> datetime:
-    just_before_start = SYNC_START - timedelta(microseconds=1)
-    stored = cursors.read_if_exists()
-    if stored is not None and not stored.isEmpty():
-        return high_water_mark(stored, "cursor_after")
-    return high_water_mark(with_updated_at(landed_before), "updated_at", just_before_start)
-
-
-def _cursor_per_sync(pages: DataFrame, fetched: DataFrame, start: datetime) -> DataFrame:
-    """The cursor before and after each sync.
-
-    It is the running maximum of what the syncs fetched, so they need not run one by one.
-    """
-    updates = fetched.selectExpr("_airbyte_emitted_at AS synced_at", "updated_at")
-    syncs = updates.unionByName(pages.select("synced_at"), allowMissingColumns=True)
-    so_far = Window.orderBy("synced_at")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    first = timestamp_literal(start)
-    return (
-        syncs.groupBy("synced_at")
-        .agg(F.max("updated_at").alias("newest"))
-        .select(
-            "synced_at",
-            F.greatest(first, F.max("newest").over(earlier)).alias("cursor_before"),
-            F.greatest(first, F.max("newest").over(so_far)).alias("cursor_after"),
-        )
-    )
+def _land_all(landing: Landing, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+    if not landing.is_needless():
+        landing.store(to_rows(landing.elements))
+        landing.finish()

@@ -42,7 +42,7 @@ def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
     requoted = requote_strings(elements, body, feed.array_key)
     texts = F.when(may_hold_quoted_object, requoted).otherwise(elements)
     return (
-        _parse(pages, feed.array_key)
+        _parse(pages.dropDuplicates(["page_id"]), feed.array_key)
         .select(
             "page_id",
             "synced_at",
@@ -113,7 +113,8 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
         record(token="next_token", is_own=F.lit(False)),
     ]
     return (
-        pages.select(*sync, "size", one_row_each(mentions))
+        pages.dropDuplicates(["page_id"])
+        .select(*sync, "size", one_row_each(mentions))
         .groupBy(*sync, "token")
         .agg(
             F.expr("count_if(is_own AND size IS NOT NULL) AS good"),
@@ -135,9 +136,9 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
 
 
 def _parse(pages: DataFrame, array_key: str) -> DataFrame:
-    """Each page once, with its ``next_link`` and its ``elements``, which are null if it is bad."""
+    """Add each page's ``next_link`` and its ``elements``, which are null if the page is bad."""
     page_type = f"struct<`{array_key}`: array<string>, `{_NEXT_LINK}`: string>"
-    parsed = with_json_object(pages.dropDuplicates(["page_id"]), "body", page_type, "page")
+    parsed = with_json_object(pages, "body", page_type, "page")
     return parsed.selectExpr(
         *pages.columns, f"page.`{array_key}` AS elements", f"page.`{_NEXT_LINK}` AS next_link"
     )

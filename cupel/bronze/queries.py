@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import catalog
-from cupel.bronze import landing, pages
+from cupel.bronze import cursor, landing, listings, pages
 from cupel.bronze.pages import GROUPS, TICKETS, USERS
 from cupel.bronze.views import ticket_view, user_view, versions_of_ticket, with_ticket_id_text
 from cupel.identity.staff import with_manager_id
@@ -37,8 +37,8 @@ def sync_tickets_incremental(
 ) -> DataFrame:
     """Land the fetched tickets that are newer than all landed before, and return them."""
     warehouse, raw = Warehouse(spark, warehouse_dir), raw_tables(spark, data_dir)
-    landing.land_tickets_past_cursor(warehouse, raw("ticket_pages"), raw("raw_tickets"))
-    landed = with_ticket_id_text(landing.with_updated_at(warehouse[catalog.RAW_TICKETS].read()))
+    cursor.land_past_cursor(warehouse, raw("ticket_pages"), raw("raw_tickets"))
+    landed = with_ticket_id_text(cursor.with_updated_at(warehouse[catalog.RAW_TICKETS].read()))
     return landed.select(
         "page_id", "element_index", "ticket_id", "updated_at", *raw("raw_tickets").columns
     )
@@ -49,7 +49,7 @@ def sync_directory_full_refresh(
 ) -> DataFrame:
     """Replace the listed users and groups by the newest complete syncs, and return both."""
     warehouse = Warehouse(spark, warehouse_dir)
-    landing.refresh_listings(warehouse, read_raw(spark, data_dir, "directory_pages"))
+    listings.refresh_listings(warehouse, read_raw(spark, data_dir, "directory_pages"))
     shown = "page_id element_index id displayName mail createdDateTime _airbyte_extracted_at"
     return union_all(
         warehouse[table].read().select(F.lit(feed.name).alias("stream_name"), *shown.split())

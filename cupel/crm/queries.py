@@ -8,7 +8,7 @@ from cupel import catalog
 from cupel.crm import deals
 from cupel.crm.contacts import merge_new_contacts
 from cupel.identity.xref import CRM, describe_staff
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.plans.two_loads import both_loads
 from cupel.run_times import AS_OF
 from cupel.sources.raw import read_raw
@@ -30,9 +30,9 @@ def silver_deals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Merge the deals into silver by staff key, and show them with the owner's directory id."""
-    load, table = FullLoad(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.DEALS]
-    people = load.staff_keys()
-    table.merge(deals.silver_deals(load.raw("raw_deals"), load.mappings(people, [CRM]), as_of))
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.DEALS]
+    people = inputs.staff_keys()
+    table.merge(deals.silver_deals(inputs.raw("raw_deals"), inputs.mappings(people, [CRM]), as_of))
     shown = describe_staff(table.read(), people, "owner", {"owner_ms_graph_id": "ms_graph_id"})
     owner = ["owner_staff_id", "owner_ms_graph_id"]
     return shown.select(*deals.DEAL_COLUMNS, *owner, "_source_updated_at", "_loaded_at")
@@ -49,7 +49,7 @@ def deals_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = FullLoad(spark, data_dir)
-    people = load.people()
-    current = deals.current_deals(load.raw("raw_deals"))
-    return deals.sales_deals(deals.link_owners(current, load.mappings(people, [CRM])), people)
+    inputs = Inputs(spark, data_dir)
+    people = inputs.people()
+    current = deals.current_deals(inputs.raw("raw_deals"))
+    return deals.sales_deals(deals.link_owners(current, inputs.mappings(people, [CRM])), people)

@@ -8,7 +8,7 @@ from cupel import catalog
 from cupel.desk import dashboards, history, loads, marts
 from cupel.identity.xref import DESK
 from cupel.plans import two_loads
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF
 from cupel.sources.raw import read_raw
 from cupel.sources.tables import Warehouse
@@ -36,7 +36,7 @@ def ticket_summary(
 ) -> DataFrame:
     """Replace the gold table of tickets with their age, open flag and missed deadlines."""
     table = Warehouse(spark, warehouse_dir)[catalog.TICKET_SUMMARY]
-    tickets = FullLoad(spark, data_dir).stored_tickets(*marts.SUMMARY_INPUTS)
+    tickets = Inputs(spark, data_dir).stored_tickets(*marts.SUMMARY_INPUTS)
     return loads.publish_ticket_summary(table, tickets, as_of)
 
 
@@ -45,7 +45,7 @@ def daily_metrics(
 ) -> DataFrame:
     """Replace the gold table with the figures of every calendar day."""
     table = Warehouse(spark, warehouse_dir)[catalog.DAILY_METRICS]
-    tickets = FullLoad(spark, data_dir).tickets(*marts.DAILY_INPUTS)
+    tickets = Inputs(spark, data_dir).tickets(*marts.DAILY_INPUTS)
     return loads.publish_daily_metrics(table, tickets, as_of)
 
 
@@ -54,7 +54,7 @@ def sla_performance(
 ) -> DataFrame:
     """Replace the gold table of SLA compliance per week and month, group and category."""
     table = Warehouse(spark, warehouse_dir)[catalog.SLA_PERFORMANCE]
-    tickets = FullLoad(spark, data_dir).tickets(*marts.SLA_INPUTS)
+    tickets = Inputs(spark, data_dir).tickets(*marts.SLA_INPUTS)
     return loads.publish_sla_performance(table, tickets, as_of)
 
 
@@ -62,51 +62,51 @@ def support_tickets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the gold table that names each ticket's group, requester and agent."""
-    load = FullLoad(spark, data_dir)
-    dim_staff, xref = load.staff_lookups([DESK], AS_OF)
-    tickets = load.tickets(*marts.SUPPORT_INPUTS)
-    rows = marts.support_tickets(tickets, xref, dim_staff, load.raw("desk_groups"))
+    inputs = Inputs(spark, data_dir)
+    dim_staff, xref = inputs.staff_lookups([DESK], AS_OF)
+    tickets = inputs.tickets(*marts.SUPPORT_INPUTS)
+    rows = marts.support_tickets(tickets, xref, dim_staff, inputs.raw("desk_groups"))
     return Warehouse(spark, warehouse_dir)[catalog.SUPPORT_TICKETS].replace(rows)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Open tickets, mean resolution time, SLA compliance and today's new tickets."""
     columns = ("status_label", "created_at", "updated_at", "due_by")
-    return dashboards.kpi_cards(FullLoad(spark, data_dir).tickets(*columns), as_of)
+    return dashboards.kpi_cards(Inputs(spark, data_dir).tickets(*columns), as_of)
 
 
 def open_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open tickets per priority, largest first."""
-    tickets = FullLoad(spark, data_dir).tickets("status_label", "priority_label")
+    tickets = Inputs(spark, data_dir).tickets("status_label", "priority_label")
     return dashboards.open_by_priority(tickets)
 
 
 def open_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open tickets by priority and category, and by priority and group."""
     columns = ("status_label", "priority_label", "category", "group_id")
-    return dashboards.open_breakdown(FullLoad(spark, data_dir).tickets(*columns))
+    return dashboards.open_breakdown(Inputs(spark, data_dir).tickets(*columns))
 
 
 def status_priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the current tickets spread over status and priority."""
-    tickets = FullLoad(spark, data_dir).tickets("status_label", "priority_label")
+    tickets = Inputs(spark, data_dir).tickets("status_label", "priority_label")
     return dashboards.status_priority_counts(tickets)
 
 
 def agent_group_workload(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Assigned, open and overdue tickets per agent and per group."""
     columns = ("responder_id", "group_id", "status_label", "due_by")
-    return dashboards.workload(FullLoad(spark, data_dir).tickets(*columns), as_of)
+    return dashboards.workload(Inputs(spark, data_dir).tickets(*columns), as_of)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories that bring the most tickets."""
-    return dashboards.top_categories(FullLoad(spark, data_dir).tickets("category"))
+    return dashboards.top_categories(Inputs(spark, data_dir).tickets("category"))
 
 
 def most_overdue_tickets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten open tickets that are furthest past their resolution deadline."""
-    tickets = FullLoad(spark, data_dir).tickets(*marts.SUMMARY_INPUTS)
+    tickets = Inputs(spark, data_dir).tickets(*marts.SUMMARY_INPUTS)
     return dashboards.most_overdue(marts.ticket_summary(tickets, as_of))
 
 
@@ -127,7 +127,7 @@ def yesterday_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def backlog_historical(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily backlog that also counts tickets which were finished later."""
-    return marts.backlog_history(FullLoad(spark, data_dir).tickets(*marts.BACKLOG_INPUTS), as_of)
+    return marts.backlog_history(Inputs(spark, data_dir).tickets(*marts.BACKLOG_INPUTS), as_of)
 
 
 def sla_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -143,24 +143,24 @@ def sla_report_sorted(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def worst_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five groups and five categories with the lowest resolution SLA compliance."""
     columns = ("status_label", "group_id", "category", "updated_at", "due_by")
-    return dashboards.worst_sla(FullLoad(spark, data_dir).tickets(*columns))
+    return dashboards.worst_sla(Inputs(spark, data_dir).tickets(*columns))
 
 
 def approx_monthly_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people use the service desk each month, and have used it so far."""
-    tickets = FullLoad(spark, data_dir).tickets("requester_id", "created_at")
+    tickets = Inputs(spark, data_dir).tickets("requester_id", "created_at")
     return dashboards.monthly_requesters(tickets)
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail resolution times per priority and category, which the mean hides."""
     columns = ("status_label", "priority_label", "category", "created_at", "updated_at")
-    return dashboards.resolution_percentiles(FullLoad(spark, data_dir).tickets(*columns))
+    return dashboards.resolution_percentiles(Inputs(spark, data_dir).tickets(*columns))
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each ticket stayed in each status, and when it was reopened."""
-    versions = FullLoad(spark, data_dir).ticket_versions("status_label", "updated_at")
+    versions = Inputs(spark, data_dir).ticket_versions("status_label", "updated_at")
     return history.status_spans(versions)
 
 
@@ -168,19 +168,19 @@ def backlog_snapshots_by_group(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Each group's backlog at the end of every day, as the tickets stood then."""
-    versions = FullLoad(spark, data_dir).ticket_versions("status_label", "group_id", "updated_at")
+    versions = Inputs(spark, data_dir).ticket_versions("status_label", "group_id", "updated_at")
     return history.group_backlog_snapshots(versions, as_of)
 
 
 def time_to_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """An upper estimate of the mean time until the desk takes up a ticket."""
-    versions = FullLoad(spark, data_dir).ticket_versions(*history.RESPONSE_INPUTS)
+    versions = Inputs(spark, data_dir).ticket_versions(*history.RESPONSE_INPUTS)
     return history.first_response_times(versions)
 
 
 def _daily(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return marts.daily_metrics(FullLoad(spark, data_dir).tickets(*marts.DAILY_INPUTS), as_of)
+    return marts.daily_metrics(Inputs(spark, data_dir).tickets(*marts.DAILY_INPUTS), as_of)
 
 
 def _sla(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return marts.sla_performance(FullLoad(spark, data_dir).tickets(*marts.SLA_INPUTS), as_of)
+    return marts.sla_performance(Inputs(spark, data_dir).tickets(*marts.SLA_INPUTS), as_of)

@@ -9,7 +9,7 @@ from cupel import catalog
 from cupel.functions.times import timestamp_literal
 from cupel.identity import clusters, loads, org, staff, xref
 from cupel.plans import two_loads
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF, FIRST_LOAD
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Warehouse
@@ -20,7 +20,7 @@ def staff_golden_record(
 ) -> DataFrame:
     """Build the silver staff table in one load: a clean row per person, with a key of our own."""
     table = Warehouse(spark, warehouse_dir)[catalog.STAFF]
-    return loads.rebuild_staff(table, FullLoad(spark, data_dir).users(), as_of)
+    return loads.rebuild_staff(table, Inputs(spark, data_dir).users(), as_of)
 
 
 def staff_incremental_merge(
@@ -40,7 +40,7 @@ def dim_staff(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Replace the gold staff dimension, which spells out names and managers."""
-    people = materialize(FullLoad(spark, data_dir).people())
+    people = materialize(Inputs(spark, data_dir).people())
     dimension = staff.staff_dimension(staff.golden_record(people, as_of))
     return Warehouse(spark, warehouse_dir)[catalog.DIM_STAFF].replace(dimension)
 
@@ -49,9 +49,9 @@ def xref_all_systems(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Map the user ids of every connected system to staff, in the silver cross-reference."""
-    load, table = FullLoad(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.XREF]
-    people = load.people()
-    mappings = xref.directory_mappings(people).unionByName(load.mappings(people, xref.SYSTEMS))
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.XREF]
+    people = inputs.people()
+    mappings = xref.directory_mappings(people).unionByName(inputs.mappings(people, xref.SYSTEMS))
     return loads.rebuild_mappings(table, mappings, as_of).drop("_updated_at")
 
 
@@ -62,9 +62,9 @@ def xref_owners_incremental(
 
     An owner whose new email matches nobody keeps the stored mapping.
     """
-    load, table = FullLoad(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.XREF]
-    people = load.staff_keys()
-    owners = xref.account_versions(load.raw, [xref.CRM])
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.XREF]
+    people = inputs.staff_keys()
+    owners = xref.account_versions(inputs.raw, [xref.CRM])
     is_early = F.col("_airbyte_extracted_at") <= timestamp_literal(FIRST_LOAD)
     for is_new, run_time in ((is_early, FIRST_LOAD), (~is_early, AS_OF)):
         mappings = xref.match_by_email(xref.latest_emails(owners.where(is_new)), people)
@@ -74,41 +74,41 @@ def xref_owners_incremental(
 
 def staff_erp_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden record with the fields that the ERP knows better."""
-    load = FullLoad(spark, data_dir)
-    return staff.enrich_from_erp(load.people(), load.raw("erp_employees"))
+    inputs = Inputs(spark, data_dir)
+    return staff.enrich_from_erp(inputs.people(), inputs.raw("erp_employees"))
 
 
 def service_account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which golden records are service accounts or shared mailboxes."""
-    return staff.flag_service_accounts(FullLoad(spark, data_dir).people())
+    return staff.flag_service_accounts(Inputs(spark, data_dir).people())
 
 
 def staff_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each directory account that the golden record lacks was left out."""
-    return staff.exclusions(staff.directory_accounts(FullLoad(spark, data_dir).users()))
+    return staff.exclusions(staff.directory_accounts(Inputs(spark, data_dir).users()))
 
 
 def identity_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails that merging has stored twice, and people with two accounts in one system."""
-    load = FullLoad(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     merged = two_loads.merged_staff(Warehouse(spark), data_dir)
-    return xref.key_conflicts(merged, xref.current_accounts(load.raw), load.people())
+    return xref.key_conflicts(merged, xref.current_accounts(inputs.raw), inputs.people())
 
 
 def staff_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department and system, the active staff mapped and the accounts that leavers kept."""
-    load = FullLoad(spark, data_dir)
-    people = load.people()
-    return xref.system_coverage(people, load.mappings(people, xref.SYSTEMS))
+    inputs = Inputs(spark, data_dir)
+    people = inputs.people()
+    return xref.system_coverage(people, inputs.mappings(people, xref.SYSTEMS))
 
 
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top and length of every person's manager chain, or the loop that it runs into."""
-    people = FullLoad(spark, data_dir).people()
+    people = Inputs(spark, data_dir).people()
     return org.reporting_lines(staff.resolve_managers(people, people))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by every email they ever had, to trace renames and rehires."""
-    load = FullLoad(spark, data_dir)
-    return clusters.identity_clusters(load.users(), xref.account_versions(load.raw))
+    inputs = Inputs(spark, data_dir)
+    return clusters.identity_clusters(inputs.users(), xref.account_versions(inputs.raw))

@@ -9,7 +9,7 @@ from cupel import catalog
 from cupel.functions.times import timestamp_literal
 from cupel.ml import breach, category, features, forecast
 from cupel.ml.registry import publish_model, report_quality
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.run_times import FORECAST_FROM, TRAIN_BEFORE
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Warehouse
@@ -19,7 +19,7 @@ def ticket_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the gold table of each ticket's timing, preceding demand and SLA outcome."""
-    tickets = FullLoad(spark, data_dir).stored_tickets(*features.FEATURE_INPUTS)
+    tickets = Inputs(spark, data_dir).stored_tickets(*features.FEATURE_INPUTS)
     table = Warehouse(spark, warehouse_dir)[catalog.TICKET_FEATURES]
     return table.replace(features.ticket_features(tickets))
 
@@ -31,7 +31,7 @@ def predict_sla_breach(
     train_before: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier tickets how likely each later one is to miss its deadline."""
-    tickets = FullLoad(spark, data_dir).stored_tickets(*breach.INPUTS)
+    tickets = Inputs(spark, data_dir).stored_tickets(*breach.INPUTS)
     is_early = F.col("created_at") < timestamp_literal(train_before)
     warehouse = Warehouse(spark, warehouse_dir)
     model = publish_model(warehouse, breach.MODEL_NAME, breach.train(tickets.where(is_early)))
@@ -47,7 +47,7 @@ def predict_ticket_category(
     train_before: datetime = TRAIN_BEFORE,
 ) -> DataFrame:
     """Learn from earlier tickets with a category, and suggest one for all others."""
-    tickets = FullLoad(spark, data_dir).stored_tickets(*category.INPUTS)
+    tickets = Inputs(spark, data_dir).stored_tickets(*category.INPUTS)
     is_early = F.col("created_at") < timestamp_literal(train_before)
     is_training = F.coalesce(is_early & F.isnotnull("category"), F.lit(False))
     warehouse, training = Warehouse(spark, warehouse_dir), tickets.where(is_training)
@@ -64,7 +64,7 @@ def forecast_ticket_volume(
     start: date = FORECAST_FROM,
 ) -> DataFrame:
     """Forecast each group's daily tickets for four weeks, and store how far off that was."""
-    tickets = FullLoad(spark, data_dir).tickets(*forecast.INPUTS)
+    tickets = Inputs(spark, data_dir).tickets(*forecast.INPUTS)
     volumes = materialize(forecast.forecast_volume(tickets, start))
     report_quality(Warehouse(spark, warehouse_dir), forecast.MODEL_NAME, forecast.quality(volumes))
     return volumes

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.sizing import fits_broadcast, input_bytes, is_cheap_to_reread
+from cupel.operators.sizing import fits_broadcast, for_rereading, input_bytes
 from cupel.sources.scratch import materialize
 
 # Session settings: the input size from which hot keys are sought, and the rows that make one hot.
@@ -35,8 +35,7 @@ def lookup(
         return rows.join(F.broadcast(dimension), list(keys), how)
     if input_bytes(rows) < _setting(rows, SALT_FROM_BYTES):
         return rows.join(dimension, list(keys), how)
-    stored = rows if is_cheap_to_reread(rows) else materialize(rows)
-    return _salted_join(stored, dimension, keys, how)
+    return _salted_join(for_rereading(rows), dimension, keys, how)
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

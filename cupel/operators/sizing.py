@@ -3,8 +3,10 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from cupel.sources.scratch import materialize
+
 # Spark gives a scan task at least 4 MB, and compressed JSON swells about tenfold.
-_SPREAD_FROM_BYTES = 1024**2
+_SPREAD_BYTES_PER_TASK = 512 * 1024
 _SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024**2
 
 _CHEAP_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
@@ -26,15 +28,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def is_cheap_to_reread(rows: DataFrame) -> bool:
-    """Whether a frame only picks rows and columns of stored tables."""
+def for_rereading(rows: DataFrame) -> DataFrame:
+    """The frame itself if it only picks rows and columns of stored tables, else a stored copy."""
     pending = [rows._jdf.queryExecution().analyzed()]
     while pending:
         step = pending.pop()
         if step.nodeName() not in _CHEAP_STEPS:
-            return False
+            return materialize(rows)
         pending += _items(step.children())
-    return True
+    return rows
 
 
 def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -42,9 +44,10 @@ def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
 
     That pays before costly work per row. Larger inputs are returned as they are, unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SPREAD_FROM_BYTES <= input_bytes(rows) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, unique_key)
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
+    if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return rows.repartition(tasks, unique_key)
     return rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import catalog
-from cupel.bronze import landing
+from cupel.bronze import cursor, landing
 from cupel.bronze.views import ticket_view, user_view
 from cupel.crm import deals
 from cupel.crm.contacts import merge_contacts
@@ -112,8 +112,7 @@ class DailyBuild:
     def raw_tickets(self) -> None:
         """Land the fetched tickets that lie past the cursor."""
         self._take_over_history(catalog.RAW_TICKETS)
-        pages, history = self.raw("ticket_pages"), self.raw("raw_tickets")
-        landing.land_tickets_past_cursor(self.warehouse, pages, history)
+        cursor.land_past_cursor(self.warehouse, self.raw("ticket_pages"), self.raw("raw_tickets"))
 
     def staff_golden_record(self) -> None:
         """Merge the people of all bronze rows, so that late managers are resolved too."""

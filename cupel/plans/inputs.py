@@ -1,26 +1,39 @@
-"""The silver models straight from raw tables, for reports that have no warehouse to read."""
+"""The rows that the named queries start from."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel import catalog
 from cupel.bronze.views import user_view
 from cupel.crm.deals import current_deals
 from cupel.desk.tickets import current_tickets, ticket_versions
 from cupel.identity import xref
 from cupel.identity.staff import directory_accounts, golden_record, people_among, staff_dimension
+from cupel.operators.sizing import for_rereading
 from cupel.sources.raw import raw_tables
 from cupel.sources.scratch import materialize
+from cupel.sources.tables import TableName, Warehouse
 from cupel.workforce import roles
 from cupel.workforce.issues import current_issues
 
 
-class FullLoad:
-    """What a first load of the raw tables in ``data_dir`` would give."""
+class Inputs:
+    """The raw tables of a folder, and the silver models that a first load of them would give.
+
+    The folder may also be a warehouse of the daily build. Its bronze tables are then the raw
+    ones, and its silver tickets are read as they are, which spares a report all JSON parsing.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.raw = raw_tables(spark, data_dir)
+        self._stored = Warehouse(spark, data_dir)
+        self._given = raw_tables(spark, data_dir)
+
+    def raw(self, name: str) -> DataFrame:
+        """A raw table."""
+        bronze = self._stored[TableName("bronze", name)]
+        return bronze.read() if bronze.exists() else self._given(name)
 
     def users(self) -> DataFrame:
         """The bronze view of the directory."""
@@ -47,11 +60,14 @@ class FullLoad:
 
     def tickets(self, *columns: str) -> DataFrame:
         """Silver tickets with ``ticket_id`` and the named columns."""
-        return current_tickets(self.raw("raw_tickets"), columns)
+        tickets = self._stored[catalog.TICKETS].read_if_exists()
+        if tickets is None:
+            tickets = current_tickets(self.raw("raw_tickets"), columns)
+        return tickets.select("ticket_id", *columns)
 
     def stored_tickets(self, *columns: str) -> DataFrame:
-        """The same, parsed now, for callers that read them several times."""
-        return materialize(self.tickets(*columns).select("ticket_id", *columns))
+        """The same, parsed at most once, for callers that read them several times."""
+        return for_rereading(self.tickets(*columns))
 
     def ticket_versions(self, *columns: str) -> DataFrame:
         """All landed ticket versions with ``ticket_id`` and the named columns."""

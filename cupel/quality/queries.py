@@ -16,7 +16,7 @@ from cupel.desk.tickets import TICKET_COLUMNS, loaded_at, unfit_payloads
 from cupel.identity import staff
 from cupel.operators.shapes import union_all
 from cupel.plans import two_loads
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.quality import audits, profiles, suites
 from cupel.quality.rules import Suite, columns_read, failing_rows, store_report
 from cupel.run_times import AS_OF
@@ -35,7 +35,7 @@ def staff_quality_report(
 ) -> DataFrame:
     """Test bronze users, the merged staff table and its cross-reference; store the verdicts."""
     merged, xref = two_loads.merged_staff_and_xref(Warehouse(spark), data_dir)
-    models = {"bronze_users": FullLoad(spark, data_dir).users(), "staff": merged, "xref": xref}
+    models = {"bronze_users": Inputs(spark, data_dir).users(), "staff": merged, "xref": xref}
     table = Warehouse(spark, warehouse_dir)[catalog.STAFF_QUALITY]
     return store_report(table, models, rules, AS_OF)
 
@@ -47,13 +47,13 @@ def ticket_quality_report(
     rules: Suite = suites.TICKET_RULES,
 ) -> DataFrame:
     """Test bronze and silver tickets; store the verdicts."""
-    load = FullLoad(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     tested = columns_read([rule for listed in rules.values() for rule in listed])
     texts = [name for name in TICKET_TEXT_COLUMNS if name in tested]
     typed = [name for name in TICKET_COLUMNS if name in tested]
     models = {
-        "bronze_tickets": ticket_view(load.raw("raw_tickets"), texts),
-        "silver_tickets": loaded_at(load.tickets(*typed), AS_OF),
+        "bronze_tickets": ticket_view(inputs.raw("raw_tickets"), texts),
+        "silver_tickets": loaded_at(inputs.tickets(*typed), AS_OF),
     }
     table = Warehouse(spark, warehouse_dir)[catalog.TICKET_QUALITY]
     return store_report(table, models, rules, AS_OF)
@@ -66,7 +66,7 @@ def gold_quality_report(
     rules: Suite = suites.GOLD_RULES,
 ) -> DataFrame:
     """Test the three gold ticket tables; store the verdicts."""
-    models = _gold_models(FullLoad(spark, data_dir).stored_tickets(*marts.SUMMARY_INPUTS))
+    models = _gold_models(Inputs(spark, data_dir).stored_tickets(*marts.SUMMARY_INPUTS))
     table = Warehouse(spark, warehouse_dir)[catalog.GOLD_QUALITY]
     return store_report(table, models, rules, AS_OF)
 
@@ -74,14 +74,14 @@ def gold_quality_report(
 def ticket_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that lack a required value or carry an unknown code, for someone to fix."""
     rules = suites.FIXABLE_TICKET_RULES
-    tickets = FullLoad(spark, data_dir).tickets(*columns_read(rules))
+    tickets = Inputs(spark, data_dir).tickets(*columns_read(rules))
     failures = failing_rows(tickets, "ticket_id", rules)
     return failures.selectExpr("ticket_id", "column_name", "rule", "int(value) AS bad_code")
 
 
 def ticket_time_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed ticket versions whose times lie in the future or in an impossible order."""
-    versions = FullLoad(spark, data_dir).ticket_versions("created_at", "updated_at", "due_by")
+    versions = Inputs(spark, data_dir).ticket_versions("created_at", "updated_at", "due_by")
     return audits.impossible_times(versions)
 
 
@@ -96,25 +96,25 @@ def ticket_cast_violations(
 
 def staff_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden record values that are longer than their declared column."""
-    people = FullLoad(spark, data_dir).people()
+    people = Inputs(spark, data_dir).people()
     return audits.overlong_values(people, "ms_graph_id", suites.STAFF_MAX_LENGTHS)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requesters, agents, groups and managers that are named but do not exist."""
-    load = FullLoad(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     return audits.dangling_keys(
-        load.tickets("requester_id", "responder_id", "group_id"),
-        load.raw("raw_desk_users"),
-        load.raw("desk_groups"),
-        staff.with_claimed_manager(load.people()),
+        inputs.tickets("requester_id", "responder_id", "group_id"),
+        inputs.raw("raw_desk_users"),
+        inputs.raw("desk_groups"),
+        staff.with_claimed_manager(inputs.people()),
     )
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, priority and source codes that have no label yet."""
     columns = (f"{field}_{part}" for field in audits.CODED_FIELDS for part in ("code", "label"))
-    return audits.unlabelled_codes(FullLoad(spark, data_dir).tickets(*columns))
+    return audits.unlabelled_codes(Inputs(spark, data_dir).tickets(*columns))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -125,31 +125,31 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def date_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Missing days in the daily metrics, in ticket creation and in the syncs."""
-    load = FullLoad(spark, data_dir)
-    daily = materialize(marts.daily_metrics(load.tickets(*marts.DAILY_INPUTS), as_of))
+    inputs = Inputs(spark, data_dir)
+    daily = materialize(marts.daily_metrics(inputs.tickets(*marts.DAILY_INPUTS), as_of))
     series = {
         "metric_days": daily.select("metric_date"),
         "creation_days": daily.where("tickets_created > 0").select("metric_date"),
-        "sync_days": load.raw("raw_tickets").select("_airbyte_emitted_at"),
+        "sync_days": inputs.raw("raw_tickets").select("_airbyte_emitted_at"),
     }
     return audits.day_coverage(series, as_of)
 
 
 def sla_report_extent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size, periods and percentage ranges of the SLA report, as a glance after a build."""
-    tickets = FullLoad(spark, data_dir).tickets(*marts.SLA_INPUTS)
+    tickets = Inputs(spark, data_dir).tickets(*marts.SLA_INPUTS)
     return audits.sla_extent(marts.sla_performance(tickets, as_of))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tickets or people are lost or doubled between the layers."""
-    load = FullLoad(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     tickets, (merged_staff, xref) = run_together(
         spark,
-        lambda: load.stored_tickets(*marts.SUMMARY_INPUTS),
+        lambda: inputs.stored_tickets(*marts.SUMMARY_INPUTS),
         lambda: two_loads.merged_staff_and_xref(Warehouse(spark), data_dir),
     )
-    gold, users = _gold_models(tickets), load.users()
+    gold, users = _gold_models(tickets), inputs.users()
     landed_ids = _bronze_tickets(spark, data_dir, ["ticket_id"]).dropna().distinct()
     monthly = gold["sla_performance"].where(f"period_type = 'monthly' AND {OVERALL}")
     accounts = staff.directory_accounts(users)
@@ -171,13 +171,13 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the merged ticket and staff tables differ from a full rebuild."""
-    load, warehouse = FullLoad(spark, data_dir), Warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
     merged_tickets, merged_staff = run_together(
         spark,
         lambda: two_loads.merged_tickets(warehouse, data_dir),
         lambda: two_loads.merged_staff(warehouse, data_dir),
     )
-    tickets, people = load.tickets(*TICKET_COLUMNS), staff.golden_record(load.people(), AS_OF)
+    tickets, people = inputs.tickets(*TICKET_COLUMNS), staff.golden_record(inputs.people(), AS_OF)
     uncompared = ("ms_graph_id", "staff_id", "manager_staff_id", "_source_updated_at")
     facts = [name for name in staff.STAFF_COLUMNS if name not in uncompared]
     return union_all(
@@ -246,7 +246,7 @@ def bronze_column_dictionary(
 
 
 def _bronze_tickets(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return ticket_view(read_raw(spark, data_dir, "raw_tickets"), columns).select(*columns)
+    return ticket_view(Inputs(spark, data_dir).raw("raw_tickets"), columns).select(*columns)
 
 
 def _gold_models(tickets: DataFrame) -> dict[str, DataFrame]:

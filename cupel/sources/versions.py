@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder while it reads it, and an overwrite that stops midway loses the
 table. So every write goes to a new folder, which counts only once a marker file is put there.
-Nothing is renamed or removed, which suits object stores. There is one writer at a time.
+No folder is ever moved or removed, which suits object stores. There is one writer at a time.
 """
 
 from collections.abc import Iterator

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.bronze.landing import land_tickets
 from cupel.bronze.views import user_view
 from cupel.identity.xref import CRM
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.sources.raw import stream_raw
 from cupel.sources.scratch import materialize, scratch_scope
 from cupel.sources.tables import Warehouse
@@ -57,9 +57,9 @@ class Streams:
 
     def sales_deals(self) -> StreamingQuery:
         """Keep the live gold deals current, with staff and owners as they are at the start."""
-        load = FullLoad(self.warehouse.spark, self.data_dir)
-        staff = materialize(load.people())
-        xref = materialize(load.mappings(staff, [CRM]))
+        inputs = Inputs(self.warehouse.spark, self.data_dir)
+        staff = materialize(inputs.people())
+        xref = materialize(inputs.mappings(staff, [CRM]))
         return self._start(
             "sales_deals",
             "raw_deals",

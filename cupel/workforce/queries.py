@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel import catalog
 from cupel.identity.staff import resolve_managers
 from cupel.identity.xref import CRM, DESK, TRACKER, current_accounts, describe_staff
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF
 from cupel.sources.tables import Warehouse
 from cupel.workforce import issues, reports, roles
@@ -17,9 +17,9 @@ def silver_issues(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the issues into silver by staff keys, and show each role's directory id too."""
-    load, table = FullLoad(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.ISSUES]
-    people = load.staff_keys()
-    table.merge(issues.silver_issues(load.raw("raw_issues"), load.mappings(people, [TRACKER])))
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.ISSUES]
+    people = inputs.staff_keys()
+    table.merge(issues.silver_issues(inputs.raw("raw_issues"), inputs.mappings(people, [TRACKER])))
     shown, role_columns = table.read(), []
     for role in issues.ISSUE_ROLES:
         shown = describe_staff(shown, people, role, {f"{role}_ms_graph_id": "ms_graph_id"})
@@ -29,36 +29,36 @@ def silver_issues(
 
 def mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids on tickets, deals and issues that lead to no staff record, and why."""
-    load = FullLoad(spark, data_dir)
-    accounts = current_accounts(load.raw, _WORK_SYSTEMS)
-    return reports.mapping_gaps(load.people(), accounts, load.roles())
+    inputs = Inputs(spark, data_dir)
+    accounts = current_accounts(inputs.raw, _WORK_SYSTEMS)
+    return reports.mapping_gaps(inputs.people(), accounts, inputs.roles())
 
 
 def staff_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's tickets, deals and issues in one row."""
-    load = FullLoad(spark, data_dir)
-    people = load.people()
-    return reports.staff_activity(people, load.mappings(people, _WORK_SYSTEMS), load.roles())
+    inputs = Inputs(spark, data_dir)
+    people = inputs.people()
+    return reports.staff_activity(people, inputs.mappings(people, _WORK_SYSTEMS), inputs.roles())
 
 
 def inactive_staff_open_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfinished work that deactivated staff still hold, with their manager."""
-    load = FullLoad(spark, data_dir)
-    dim_staff, xref = load.staff_lookups(_WORK_SYSTEMS, AS_OF)
-    return reports.work_of_inactive_staff(dim_staff, xref, load.roles())
+    inputs = Inputs(spark, data_dir)
+    dim_staff, xref = inputs.staff_lookups(_WORK_SYSTEMS, AS_OF)
+    return reports.work_of_inactive_staff(dim_staff, xref, inputs.roles())
 
 
 def sla_by_requester_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ticket demand and SLA compliance of each department."""
-    load = FullLoad(spark, data_dir)
-    people, tickets = load.people(), load.tickets(*reports.DEPARTMENT_SLA_INPUTS)
-    return reports.sla_by_requester_department(people, load.mappings(people, [DESK]), tickets)
+    inputs = Inputs(spark, data_dir)
+    people, tickets = inputs.people(), inputs.tickets(*reports.DEPARTMENT_SLA_INPUTS)
+    return reports.sla_by_requester_department(people, inputs.mappings(people, [DESK]), tickets)
 
 
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and open tickets of each manager's whole organisation."""
-    load = FullLoad(spark, data_dir)
-    people = load.people()
-    ticket_roles = roles.ticket_roles(load.tickets(*roles.TICKET_INPUTS))
-    staff, xref = resolve_managers(people, people), load.mappings(people, [DESK])
+    inputs = Inputs(spark, data_dir)
+    people = inputs.people()
+    ticket_roles = roles.ticket_roles(inputs.tickets(*roles.TICKET_INPUTS))
+    staff, xref = resolve_managers(people, people), inputs.mappings(people, [DESK])
     return reports.manager_rollup(staff, xref, ticket_roles)

@@ -9,16 +9,19 @@ from cupel.sources.tables import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+JVM_FOR_SHORT_JOBS = (
+    "-XX:+UseParallelGC -Xms2g -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "cupel-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_FOR_SHORT_JOBS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -3,6 +3,7 @@
 import pytest
 
 from cupel import catalog, cli
+from cupel.desk import queries as desk
 from cupel.plans.daily import TABLES, run_daily_build
 from cupel.plans.gated import run_gated_staff_build
 from cupel.plans.queries import staff_build_gated
@@ -78,6 +79,11 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
     shown = rows_of(warehouse[catalog.SUPPORT_TICKETS].read(), "status_label", "requester_name")
     assert shown == [("Closed", "Later")]
 
+    report = desk.status_priority_counts(spark, warehouse.root)
+    assert rows_of(report, "status_label", "cnt") == [("Closed", 1)]
+    assert all("/silver/" in path for path in report.inputFiles())
+    assert desk.ticket_status_history(spark, warehouse.root).count() == 2
+
 
 def test_a_gate_that_closes_in_the_second_run(spark, tmp_path, warehouse):
     users = [user("a"), user("b", "2025-06-01", mail="a@corp.example", displayName=None)]

@@ -3,7 +3,7 @@
 import pytest
 
 from cupel import catalog
-from cupel.bronze import landing, queries
+from cupel.bronze import cursor, landing, listings, queries
 from cupel.bronze.views import user_view, versions_of_ticket
 from cupel.sources.raw import read_raw
 from tests.builders import at, frame, page, raw_ticket, ticket, user
@@ -60,10 +60,19 @@ def test_a_stopped_landing_is_completed_even_if_more_pages_came(spark, warehouse
     assert warehouse[catalog.RAW_USERS].writes() == writes
 
 
+def test_pages_of_a_stopped_landing_may_return_only_later(spark, warehouse):
+    early, other = (frame(spark, "directory_pages", [user_page(n, members("a"))]) for n in (1, 2))
+    with stopped_at(catalog.landed_pages("users")):
+        landing.land_users(warehouse, early)
+    landing.land_users(warehouse, other)
+    landing.land_users(warehouse, early)
+    assert rows_of(warehouse[catalog.RAW_USERS].read(), "page_id") == [(1,), (2,)]
+
+
 def test_a_first_sync_starts_at_the_start_date(spark, warehouse):
     pages = [page(1, updates("2022-12-31T23:59:59Z", "2023-01-01T00:00:00Z", None))]
     nothing = frame(spark, "raw_tickets", [])
-    landing.land_tickets_past_cursor(warehouse, frame(spark, "ticket_pages", pages), nothing)
+    cursor.land_past_cursor(warehouse, frame(spark, "ticket_pages", pages), nothing)
     assert rows_of(warehouse[catalog.RAW_TICKETS].read(), "element_index") == [(1,)]
 
 
@@ -81,8 +90,8 @@ def test_the_cursor_moves_with_each_sync_across_a_stop(spark, warehouse, table):
     ]
     first_two = frame(spark, "ticket_pages", pages[:2])
     with stopped_at(table):
-        landing.land_tickets_past_cursor(warehouse, first_two, history)
-    landing.land_tickets_past_cursor(warehouse, frame(spark, "ticket_pages", pages), history)
+        cursor.land_past_cursor(warehouse, first_two, history)
+    cursor.land_past_cursor(warehouse, frame(spark, "ticket_pages", pages), history)
 
     landed = rows_of(warehouse[catalog.RAW_TICKETS].read(), "page_id", "element_index")
     assert landed == [(1, 1), (1, 2), (2, 1), (3, 1)]
@@ -99,7 +108,7 @@ def test_only_a_newer_complete_listing_replaces_the_table(spark, warehouse):
         (user_page(4, members("c"), "2025-07-10"), [("b",)]),
         (user_page(5, unfinished, "2025-07-21"), [("b",)]),
     ]:
-        landing.refresh_listings(warehouse, frame(spark, "directory_pages", [fetched]))
+        listings.refresh_listings(warehouse, frame(spark, "directory_pages", [fetched]))
         assert rows_of(warehouse[catalog.LISTED_USERS].read(), "id") == expected
 
 

@@ -10,7 +10,7 @@ from cupel.desk.tickets import current_tickets
 from cupel.ml import breach, category, forecast, queries
 from cupel.ml.registry import load_model
 from cupel.operators.shapes import literal_rows
-from cupel.plans.full_load import FullLoad
+from cupel.plans.inputs import Inputs
 from cupel.run_times import FORECAST_FROM
 from tests.builders import at, frame, ticket
 from tests.support import by_key, rows_of
@@ -36,7 +36,7 @@ def test_breach_risk_ranks_and_is_calibrated(spark, request, warehouse, tables,
 
 def test_stored_breach_model_ignores_what_changes_after_creation(spark, awkward_dir, warehouse):
     scored = queries.predict_sla_breach(spark, awkward_dir, warehouse.root)
-    tickets = FullLoad(spark, awkward_dir).tickets(*breach.INPUTS)
+    tickets = Inputs(spark, awkward_dir).tickets(*breach.INPUTS)
     reopened = tickets.withColumns({"status_label": F.lit("Open"), "updated_at": F.col("due_by")})
     again = breach.score(load_model(warehouse, breach.MODEL_NAME), reopened)
     columns = ("ticket_id", "breach_probability")
@@ -73,7 +73,7 @@ def test_a_single_training_ticket(spark):
 
 def test_forecast_beats_a_flat_one(spark, large_dir, warehouse):
     volumes = queries.forecast_ticket_volume(spark, large_dir, warehouse.root).toPandas()
-    tickets = FullLoad(spark, large_dir).tickets(*forecast.INPUTS).dropna()
+    tickets = Inputs(spark, large_dir).tickets(*forecast.INPUTS).dropna()
     age = F.datediff(F.lit(FORECAST_FROM), "created_at")
     flat = tickets.where(age.between(1, 28)).count() / 28
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cupel.named import named_queries
-from cupel.operators.sizing import input_bytes, is_cheap_to_reread, spread_if_small
+from cupel.operators.sizing import for_rereading, input_bytes, spread_if_small
 from cupel.plans.two_loads import both_loads
 from cupel.sources.raw import read_raw
 from tests.support import AS_IF_LARGE, assert_same_rows, defined_rows
@@ -56,10 +56,10 @@ def test_only_inputs_too_small_for_all_cores_are_spread(spark):
         assert (spread_if_small(rows, "id") is not rows) == is_spread
 
 
-def test_only_plain_reads_count_as_cheap(spark, sample_dir):
+def test_only_frames_that_cost_work_are_stored_for_rereading(spark, sample_dir):
     deals = read_raw(spark, sample_dir, "raw_deals").where("amount > 0").select("stage")
-    assert is_cheap_to_reread(deals)
-    assert not is_cheap_to_reread(deals.distinct())
+    assert for_rereading(deals) is deals
+    assert for_rereading(deals.distinct()).inputFiles() != deals.inputFiles()
 
 
 @pytest.mark.parametrize(
