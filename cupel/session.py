@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build has several hundred generated classes, and many recur from model to model.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds code of its own, so streams and builds can share those compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JVM_FOR_SHORT_JOBS,
             "spark.buffer.pageSize": "1m",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that depends on the session's zone.
