@@ -27,15 +27,23 @@ def lookup(
     The sizes of the inputs decide how that is met:
 
     - A dimension within the broadcast threshold is broadcast, and ``rows`` are not shuffled.
+    - A batch within it broadcasts its keys, so that only the wanted dimension rows are shuffled.
     - Moderate inputs get a plain join, whose skewed partitions Spark splits at run time.
     - Large inputs pay for a pass that counts the keys, and the hot ones are salted. Spark's own
-      splitting does not apply to every plan, and at that size one straggler costs hours.
+      splitting does not apply to every plan, and at that size a straggler is costly.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    if input_bytes(rows) < _setting(rows, SALT_FROM_BYTES):
+    salt_from = _setting(rows, SALT_FROM_BYTES)
+    if input_bytes(rows) >= salt_from:
+        # Once stored, rows that were reduced from a large input may turn out to be few.
+        rows = for_rereading(rows)
+    if fits_broadcast(rows):
+        wanted = dimension.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        return rows.join(wanted, list(keys), how)
+    if input_bytes(rows) < salt_from:
         return rows.join(dimension, list(keys), how)
-    return _salted_join(for_rereading(rows), dimension, keys, how)
+    return _salted_join(rows, dimension, keys, how)
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

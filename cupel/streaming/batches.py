@@ -80,7 +80,8 @@ def _revise_staff(staff: Table, before: DataFrame, changed: DataFrame) -> None:
     unaffected = new_keys_only(stored, emails, ["email"]).select(*key, "staff_id")
     managers = materialize(left.unionByName(joined).toDF("manager_id"))
     reports = lookup(with_claimed_manager(accounts), managers, ["manager_id"], "inner")
-    revised = winners.unionByName(reports.drop("manager_id").join(unaffected, key))
+    reports = lookup(materialize(reports.drop("manager_id")), unaffected, key, "inner")
+    revised = materialize(winners.unionByName(reports))
     members = unaffected.unionByName(winners.select(*unaffected.columns))
     staff.merge(resolve_managers(revised, members).select(*STAFF_COLUMNS), gone=left)
 
@@ -91,11 +92,12 @@ def count_open_backlog(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: i
     before = states.read_if_exists()
     columns = [*_BACKLOG_KEYS, "status_label", "is_escalated"]
     changed = materialize(current_tickets(raw_tickets, columns))
-    moves = changed.withColumn("change", F.lit(1))
+    replaced = changed.limit(0)
     if before is not None:
         changed = materialize(newer_versions(changed, before, states.keys, EMISSION_ORDER))
-        replaced = matching(before, changed, states.keys).withColumn("change", F.lit(-1))
-        moves = changed.withColumn("change", F.lit(1)).unionByName(replaced)
+        replaced = matching(before, changed, states.keys)
+    moves = changed.withColumn("change", F.lit(1))
+    moves = moves.unionByName(replaced.withColumn("change", F.lit(-1)))
     increments = moves.where(terms.is_open()).selectExpr(
         *_BACKLOG_KEYS, "change AS open_tickets", "if(is_escalated, change, 0) AS escalated_tickets"
     )

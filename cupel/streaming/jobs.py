@@ -7,15 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel import catalog
 from cupel.bronze.landing import land_tickets
 from cupel.bronze.views import user_view
 from cupel.identity.xref import CRM
 from cupel.plans.inputs import Inputs
+from cupel.sources import files
 from cupel.sources.raw import stream_raw
 from cupel.sources.scratch import materialize, scratch_scope
-from cupel.sources.tables import Warehouse
+from cupel.sources.tables import TableName, Warehouse
 from cupel.streaming import batches
 
+# Applies the rows of a batch, given its number.
+BatchJob = Callable[[DataFrame, int], None]
+
 # The methods of Streams that start a job.
 JOB_NAMES = "land_tickets upsert_tickets upsert_staff sales_deals open_backlog sync_volume".split()
 
@@ -69,16 +74,24 @@ class Streams:
     def open_backlog(self) -> StreamingQuery:
         """Keep the open tickets per group and priority current."""
         count = partial(batches.count_open_backlog, self.warehouse)
-        return self._start("open_backlog", "raw_tickets", count)
+        return self._start_counting("open_backlog", catalog.LIVE_OPEN_BACKLOG, count)
 
     def sync_volume(self) -> StreamingQuery:
         """Keep the landed rows and tickets per sync day current."""
         count = partial(batches.count_sync_volume, self.warehouse)
-        return self._start("sync_volume", "raw_tickets", count)
+        return self._start_counting("sync_volume", catalog.LIVE_SYNC_VOLUME, count)
+
+    def _start_counting(self, job: str, counts: TableName, count: BatchJob) -> StreamingQuery:
+        """Counts know batches by number, and those would start anew without the checkpoint."""
+        has_checkpoint = files.find(self.warehouse.spark, self._checkpoint(job))
+        if self.warehouse[counts].exists() and not has_checkpoint:
+            raise RuntimeError(f"{counts.name} cannot be continued without {self._checkpoint(job)}")
+        return self._start(job, "raw_tickets", count)
+
+    def _checkpoint(self, job: str) -> str:
+        return self.warehouse.path("checkpoints", job)
 
-    def _start(
-        self, job: str, table: str, apply_batch: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def _start(self, job: str, table: str, apply_batch: BatchJob) -> StreamingQuery:
         def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 apply_batch(batch, batch_id)
@@ -87,7 +100,7 @@ class Streams:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             arrivals.writeStream.foreachBatch(in_own_scratch)
-            .option("checkpointLocation", self.warehouse.path("checkpoints", job))
+            .option("checkpointLocation", self._checkpoint(job))
             .trigger(**trigger)
             .start()
         )

@@ -39,6 +39,15 @@ def test_salted_lookup_equals_a_plain_join(spark, settings, how):
     assert_same_rows(joins.lookup(rows, dimension, ["key"], how), rows.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_small_batch_is_looked_up_in_a_large_dimension(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    batch = literal_rows(spark, [(1,), (1,), (None,), (-1,)], "key bigint")
+    dimension = spark.range(5000).selectExpr("id AS key", "id * 2 AS value")
+    expected = batch.join(dimension, "key", how)
+    assert_same_rows(joins.lookup(batch, dimension, ["key"], how), expected)
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, settings, hot_key):
     settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"})

@@ -83,3 +83,9 @@ def test_a_running_backlog_falls_and_empty_pairs_go(tmp_path, warehouse):
         assert rows_of(counts.read()) == [(None, "Unknown", 1, 0)]
     finally:
         running.stop()
+
+
+def test_counts_are_not_continued_without_their_checkpoint(spark, awkward_dir, warehouse):
+    batches.count_sync_volume(warehouse, frame(spark, "raw_tickets", [ticket(1)]), batch_id=0)
+    with pytest.raises(RuntimeError, match="cannot be continued"):
+        Streams(warehouse, awkward_dir).sync_volume()
