@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import landed_row_uuid
-from cupel.operators.payloads import requote_strings, with_json_object
+from cupel.operators.payloads import exact_objects, with_json_object
 from cupel.operators.shapes import one_row_each, record
 
 
@@ -38,9 +38,6 @@ def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
     whose whole body is not a JSON object with that array; it keeps its text in ``bad_body``.
     """
     body, elements = F.col("body"), F.col("elements")
-    may_hold_quoted_object = body.contains('"{')
-    requoted = requote_strings(elements, body, feed.array_key)
-    texts = F.when(may_hold_quoted_object, requoted).otherwise(elements)
     return (
         _parse(pages.dropDuplicates(["page_id"]), feed.array_key)
         .select(
@@ -48,7 +45,7 @@ def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
             "synced_at",
             F.isnull(elements).alias("is_bad_page"),
             F.when(F.isnull(elements), body).alias("bad_body"),
-            texts.alias("texts"),
+            exact_objects(elements, body, feed.array_key).alias("texts"),
         )
         .select("*", F.posexplode_outer("texts").alias("element_index", "element"))
         .withColumn("is_record", F.expr("coalesce(startswith(element, '{'), false)"))

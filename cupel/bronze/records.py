@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.bronze.pages import GROUPS, TICKETS, USERS, Feed, page_records
-from cupel.operators.payloads import requote_strings, with_json_object
+from cupel.operators.payloads import exact_json, with_json_object
 from cupel.sources.raw import USER_FIELDS, as_schema
 
 _SERVICE_ERRORS = (
@@ -57,7 +57,7 @@ def group_rows(elements: DataFrame) -> DataFrame:
     """The fetched groups. On-premises errors have no fixed shape, so each stays JSON text."""
     untyped, typed = "onPremisesProvisioningErrors", "serviceProvisioningErrors"
     errors = {
-        untyped: requote_strings(F.col(untyped), "element", untyped),
+        untyped: exact_json(F.col(untyped), F.col("element"), untyped),
         typed: F.col(typed).cast(_SERVICE_ERRORS.format("odata_type")),
     }
     return _typed_records(elements, GROUPS, GROUP_FIELDS).withColumns(errors).drop("element")

@@ -1,15 +1,6 @@
 -- The staff table after a first load and a merge of the rows past its newest one.
--- uses: cleaned_users
-WITH first_load AS (
-    SELECT *, TIMESTAMP '2025-05-01 07:00:00' AS load_time
-    FROM (
-        SELECT * FROM cleaned_users
-        WHERE _source_updated_at <= TIMESTAMP '2025-05-01 07:00:00'
-        QUALIFY recency = max(recency) OVER (PARTITION BY ms_graph_id)
-    )
-    WHERE exclusion IS NULL
-    QUALIFY recency = max(recency) OVER (PARTITION BY email)
-),
+-- uses: cleaned_users, first_staff_load
+WITH first_load AS (FROM first_staff_load),
 second_load AS (
     SELECT *, TIMESTAMP '2025-06-30 07:00:00' AS load_time
     FROM (

@@ -9,6 +9,9 @@ from cupel.operators.shapes import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A fraction with more digits than a double holds has at least eight on one side of its point.
+_LONG_FRACTION = r"\.(?:\d{8}|(?<=\d{8}\.)\d)"
+
 
 def text_fields(keys: Iterable[str]) -> str:
     """The type that reads each key as text: strings unescaped, other values as their JSON."""
@@ -28,15 +31,23 @@ def with_json_object(rows: DataFrame, source: str, object_type: str, name: str)
     return rows.withColumn("_pair", parsed).withColumn(name, computed_once(whole)).drop("_pair")
 
 
-def requote_strings(elements: Column, document: Column | str, key: str) -> Column:
-    """Make JSON text of all ``elements``, the array ``key`` of ``document`` read as strings.
+def exact_json(elements: Column, document: Column, key: str) -> Column:
+    """Make faithful JSON text of ``elements``, the array ``key`` of ``document`` read as strings.
 
     Reading as strings takes the quotes off the elements that really are strings, so the string
-    ``"{}"`` could pass for an object.
+    ``"{}"`` could pass for an object, and it cuts long fractions down to doubles. Reading as
+    variants does neither, but is slower and sorts keys, so it only mends those two cases.
     """
     typed = F.try_variant_get(F.try_parse_json(document), f"$.{key}", "array<variant>")
 
     def as_json(text: Column, value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+        is_altered = (F.schema_of_variant(value) == "STRING") | document.rlike(_LONG_FRACTION)
+        return F.when(F.isnotnull(text) & is_altered, F.to_json(value)).otherwise(text)
 
     return F.coalesce(F.zip_with(elements, typed, as_json), elements)
+
+
+def exact_objects(elements: Column, document: Column, key: str) -> Column:
+    """``exact_json`` where only objects matter, which spares nearly all documents the work."""
+    is_at_risk = document.contains('"{') | document.rlike(_LONG_FRACTION)
+    return F.when(is_at_risk, exact_json(elements, document, key)).otherwise(elements)

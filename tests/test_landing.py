@@ -69,6 +69,14 @@ def test_pages_of_a_stopped_landing_may_return_only_later(spark, warehouse):
     assert rows_of(warehouse[catalog.RAW_USERS].read(), "page_id") == [(1,), (2,)]
 
 
+def test_a_landed_ticket_keeps_every_digit(spark, warehouse):
+    payloads = ['{"cost":12345678901234567.89}', '{"rate":0.10000000000000000001}', '{"n":1.5}']
+    pages = [page(n, f'{{"tickets": [null, {it}]}}') for n, it in enumerate(payloads)]
+    landing.land_tickets(warehouse, frame(spark, "ticket_pages", pages))
+    landed = by_key(warehouse[catalog.RAW_TICKETS].read(), "page_id", "_airbyte_data")
+    assert landed == dict(enumerate(payloads))
+
+
 def test_a_first_sync_starts_at_the_start_date(spark, warehouse):
     pages = [page(1, updates("2022-12-31T23:59:59Z", "2023-01-01T00:00:00Z", None))]
     nothing = frame(spark, "raw_tickets", [])
