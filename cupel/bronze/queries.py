@@ -9,6 +9,7 @@ from cupel.bronze.pages import GROUPS, TICKETS, USERS
 from cupel.bronze.views import ticket_view, user_view, versions_of_ticket, with_ticket_id_text
 from cupel.identity.staff import with_manager_id
 from cupel.operators.shapes import union_all
+from cupel.plans.inputs import Inputs
 from cupel.sources.csv_export import export_csv
 from cupel.sources.raw import raw_tables, read_raw
 from cupel.sources.tables import Warehouse
@@ -77,21 +78,21 @@ def sync_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw directory users under stable names, also offered to SQL as view ``bronze_users``."""
-    view = user_view(read_raw(spark, data_dir, "raw_users"))
+    view = user_view(Inputs(spark, data_dir).raw("raw_users"))
     view.createOrReplaceTempView("bronze_users")
     return view
 
 
 def bronze_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ticket fields as text, also offered to SQL as view ``bronze_tickets``."""
-    view = ticket_view(read_raw(spark, data_dir, "raw_tickets"))
+    view = ticket_view(Inputs(spark, data_dir).raw("raw_tickets"))
     view.createOrReplaceTempView("bronze_tickets")
     return view
 
 
 def raw_ticket_lookup(spark: SparkSession, data_dir: str, ticket_id: int = 1) -> DataFrame:
     """Every landed version of one ticket, to trace a figure back to what the API sent."""
-    raw_tickets = read_raw(spark, data_dir, "raw_tickets")
+    raw_tickets = Inputs(spark, data_dir).raw("raw_tickets")
     return versions_of_ticket(raw_tickets, ticket_id, ["subject", "status", "created_at"])
 
 
@@ -100,4 +101,4 @@ def export_users_csv(
 ) -> DataFrame:
     """Export the raw users as CSV, and return what the files give when read back."""
     folder = Warehouse(spark, warehouse_dir).path("exports", "raw_users")
-    return export_csv(read_raw(spark, data_dir, "raw_users"), folder)
+    return export_csv(Inputs(spark, data_dir).raw("raw_users"), folder)

@@ -1,16 +1,19 @@
 """The tables of the warehouse, by layer."""
 
+from collections.abc import Sequence
+
 from cupel.sources import files
 from cupel.sources.tables import TableName, Warehouse
+from cupel.sources.versions import VersionedFolder
 
 LAYERS = ("bronze", "silver", "gold", "state", "audit")
 
 _MAPPING_KEY = ("source_system", "source_user_id")
 
 # Bronze: records as they were fetched.
-RAW_USERS = TableName("bronze", "raw_users")
-RAW_GROUPS = TableName("bronze", "raw_groups")
-RAW_TICKETS = TableName("bronze", "raw_tickets")
+RAW_USERS = TableName("bronze", "raw_users", ("_airbyte_raw_id",))
+RAW_GROUPS = TableName("bronze", "raw_groups", ("_airbyte_raw_id",))
+RAW_TICKETS = TableName("bronze", "raw_tickets", ("_airbyte_ab_id",))
 LISTED_USERS = TableName("bronze", "listed_users")
 LISTED_GROUPS = TableName("bronze", "listed_groups")
 
@@ -66,8 +69,7 @@ def rejects(feed: str) -> TableName:
 def stored_tables(warehouse: Warehouse) -> list[TableName]:
     """The tables that a warehouse has folders for."""
     declared = {(it.layer, it.name): it for it in globals().values() if isinstance(it, TableName)}
-    folders = files.find(warehouse.spark, warehouse.path("{" + ",".join(LAYERS) + "}", "*"))
-    found = (tuple(folder.split("/")[-2:]) for folder in folders)
+    found = (tuple(folder.split("/")[-2:]) for folder in _folders(warehouse, LAYERS))
     return [declared.get(name) or TableName(*name) for name in found]
 
 
@@ -79,6 +81,11 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
-    """The folders that no table needs any more, for the storage's owner to expire."""
-    tables = (warehouse[table] for table in stored_tables(warehouse))
-    return [folder for table in tables for folder in table.superseded_folders()]
+    """The folders that no table, export or model needs any more, for their owner to expire."""
+    stores = _folders(warehouse, (*LAYERS, "exports", "models"))
+    versions = (VersionedFolder(warehouse.spark, store) for store in stores)
+    return [folder for store in versions for folder in store.superseded_folders()]
+
+
+def _folders(warehouse: Warehouse, areas: Sequence[str]) -> list[str]:
+    return [it for area in areas for it in files.find(warehouse.spark, warehouse.path(area, "*"))]

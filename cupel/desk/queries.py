@@ -10,7 +10,6 @@ from cupel.identity.xref import DESK
 from cupel.plans import two_loads
 from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF
-from cupel.sources.raw import read_raw
 from cupel.sources.tables import Warehouse
 
 
@@ -19,7 +18,7 @@ def silver_tickets(
 ) -> DataFrame:
     """Build the silver table of typed, current tickets, and set unusable payloads aside."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loads.load_tickets(warehouse, read_raw(spark, data_dir, "raw_tickets"), as_of)
+    loads.load_tickets(warehouse, Inputs(spark, data_dir).raw("raw_tickets"), as_of)
     return warehouse[catalog.TICKETS].read().drop("_airbyte_ab_id")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
+# A cast that fails costs as much as parsing a whole payload, so the shape is checked first.
+_INTEGER = r"^\s*[-+]?\d+\s*$"
+
 # ISO 8601 in its extended format. The zone is only looked at, so the match leaves it out.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
@@ -16,12 +19,12 @@ _LOCAL_TIMESTAMP = rf"^{_DATE}(?:\z|{_TIME}(?={_ZONE}?\z))"
 
 def read_int(text: Column) -> Column:
     """A 32-bit integer; words, fractions and overflows give null."""
-    return text.try_cast("int")
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def read_long(text: Column) -> Column:
     """A 64-bit integer; words, fractions and overflows give null."""
-    return text.try_cast("bigint")
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def read_boolean(text: Column) -> Column:

@@ -42,8 +42,6 @@ TABLES = (
     catalog.SUPPORT_TICKETS,
 )
 
-_HISTORY = "history"
-
 
 def run_daily_build(
     spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime
@@ -101,8 +99,8 @@ class DailyBuild:
         ]
 
     def raw_users(self) -> None:
-        """Land the new pages of directory users."""
-        self._take_over_history(catalog.RAW_USERS)
+        """Take over the users landed elsewhere, and land the new pages."""
+        landing.take_over(self.warehouse[catalog.RAW_USERS], self.raw("raw_users"))
         landing.land_users(self.warehouse, self.raw("directory_pages"))
 
     def raw_groups(self) -> None:
@@ -110,8 +108,8 @@ class DailyBuild:
         landing.land_groups(self.warehouse, self.raw("directory_pages"))
 
     def raw_tickets(self) -> None:
-        """Land the fetched tickets that lie past the cursor."""
-        self._take_over_history(catalog.RAW_TICKETS)
+        """Take over the tickets landed elsewhere, and land the fetched ones past the cursor."""
+        landing.take_over(self.warehouse[catalog.RAW_TICKETS], self.raw("raw_tickets"))
         cursor.land_past_cursor(self.warehouse, self.raw("ticket_pages"), self.raw("raw_tickets"))
 
     def staff_golden_record(self) -> None:
@@ -211,9 +209,3 @@ class DailyBuild:
         label = run_name(self.run_time)
         if not self.warehouse[table].labelled(label):
             store_report(self.warehouse[table], models, suite, self.run_time, label)
-
-    def _take_over_history(self, table: TableName) -> None:
-        """Start a bronze table, once, with the rows that were landed before this warehouse."""
-        if not self.warehouse[table].labelled(_HISTORY):
-            no_page = {"page_id": F.expr("bigint(NULL)"), "element_index": F.expr("int(NULL)")}
-            self.warehouse[table].append(self.raw(table.name).withColumns(no_page), _HISTORY)

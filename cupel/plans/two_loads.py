@@ -8,8 +8,9 @@ from cupel import catalog
 from cupel.bronze.views import user_view
 from cupel.desk.loads import merge_recent_tickets
 from cupel.identity.loads import insert_directory_mappings, merge_new_staff
+from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF, FIRST_LOAD
-from cupel.sources.raw import known_at, read_raw
+from cupel.sources.raw import known_at
 from cupel.sources.tables import Warehouse
 
 
@@ -20,7 +21,7 @@ def both_loads(raw: DataFrame, landed_at: str) -> list[tuple[DataFrame, datetime
 
 def user_loads(warehouse: Warehouse, data_dir: str) -> list[tuple[DataFrame, datetime]]:
     """The two loads of raw directory users."""
-    return both_loads(read_raw(warehouse.spark, data_dir, "raw_users"), "_airbyte_extracted_at")
+    return both_loads(Inputs(warehouse.spark, data_dir).raw("raw_users"), "_airbyte_extracted_at")
 
 
 def merged_staff(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def merged_staff_and_xref(warehouse: Warehouse, data_dir: str) -> tuple[DataFram
 def merged_tickets(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The stored silver tickets after both loads."""
     tickets = warehouse[catalog.TICKETS]
-    raw_tickets = read_raw(warehouse.spark, data_dir, "raw_tickets")
+    raw_tickets = Inputs(warehouse.spark, data_dir).raw("raw_tickets")
     for visible, run_time in both_loads(raw_tickets, "_airbyte_emitted_at"):
         merge_recent_tickets(tickets, visible, run_time)
     return tickets.read()

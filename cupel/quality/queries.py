@@ -90,7 +90,7 @@ def ticket_cast_violations(
 ) -> DataFrame:
     """Quarantine the landed tickets that do not fit the silver types, and list their faults."""
     quarantine = Warehouse(spark, warehouse_dir)[catalog.QUARANTINED_TICKETS]
-    quarantine.insert_new(unfit_payloads(read_raw(spark, data_dir, "raw_tickets")))
+    quarantine.insert_new(unfit_payloads(Inputs(spark, data_dir).raw("raw_tickets")))
     return quarantine.read().select("_airbyte_ab_id", F.inline("violations"))
 
 

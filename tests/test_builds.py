@@ -72,10 +72,11 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
     for page_id, status in ((10, 5), (9, 4)):
         update = {"id": 1, "status": status, "requester_id": 9, "updated_at": "2025-07-06"}
         deliver(data_dir, "ticket_pages", [page(page_id, {"tickets": [update]})])
+    deliver(data_dir, "raw_users", [user("landed_late", "2025-01-01")])
     counts = run_daily_build(spark, data_dir, warehouse.root, at("2025-07-07T07:00"))
 
     rows = by_key(counts, "table_name", "row_count")
-    assert (rows["raw_users"], rows["staff_golden_record"], rows["raw_tickets"]) == (3, 2, 3)
+    assert (rows["raw_users"], rows["staff_golden_record"], rows["raw_tickets"]) == (4, 3, 3)
     shown = rows_of(warehouse[catalog.SUPPORT_TICKETS].read(), "status_label", "requester_name")
     assert shown == [("Closed", "Later")]
 
