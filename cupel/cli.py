@@ -13,8 +13,9 @@ from cupel.named import named_queries
 from cupel.plans.daily import run_daily_build
 from cupel.plans.gated import run_gated_staff_build
 from cupel.quality.rules import ERROR
-from cupel.session import build_session
+from cupel.session import build_session, size_shuffles
 from cupel.sources.csv_export import export_csv
+from cupel.sources.files import size_in_bytes
 from cupel.sources.raw import read_raw
 from cupel.sources.tables import Warehouse
 from cupel.streaming.jobs import JOB_NAMES, Streams
@@ -27,7 +28,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("cupel").setLevel(logging.INFO)
-    return options.run(spark or build_session(), options) or 0
+    spark = spark or build_session(settings=dict(options.conf))
+    if options.run in (_daily_build, _staff_build, _query):
+        size_shuffles(spark, size_in_bytes(spark, options.input))
+    return options.run(spark, options) or 0
 
 
 def _daily_build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        added.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, key=value"
+        )
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
         return added
@@ -114,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

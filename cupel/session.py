@@ -23,8 +23,24 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 128 * 1024**2
+# Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
+_MAX_PARTITIONS = 50_000
+
 
 def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` override the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input, unless the session says how many.
+
+    Spark merges small partitions at run time, but it never adds any to an aggregation or window.
+    """
+    wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    is_unset = spark.conf.get(INITIAL_PARTITIONS, None) is None
+    if is_unset and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, wanted)

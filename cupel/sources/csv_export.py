@@ -65,7 +65,8 @@ class CsvTable(Table):
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export ``rows`` in place of any earlier export, and return what the files hold.
 
-    Nothing is written for an empty table.
+    Nothing is written for an empty table. CSV has no line for a row that is a single null, so a
+    table of one nullable column needs a second column to be exported whole.
     """
     if rows.isEmpty():
         return rows

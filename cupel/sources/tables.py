@@ -1,5 +1,6 @@
 """Stored tables on plain Parquet, which readers never see half written."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -31,7 +32,8 @@ class Table(VersionedFolder):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self._known_schemas: dict[Write, StructType] = {}
+        # Reading a write whose schema is known needs no job to look into its files.
+        self._recent_schemas: deque[tuple[Write, StructType]] = deque(maxlen=2 * MAX_PENDING_MERGES)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -46,7 +48,7 @@ class Table(VersionedFolder):
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of some writes, as they were written."""
-        schema = self._known_schemas.get(writes[-1])
+        schema = dict(self._recent_schemas.copy()).get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
@@ -123,7 +125,7 @@ class Table(VersionedFolder):
     def _publish(self, rows: DataFrame, mode: str, label: str, check: Check | None = None) -> Write:
         with self.publishing(mode, label) as write:
             self._save(rows, write.folder)
-            self._known_schemas[write] = rows.schema
+            self._recent_schemas.append((write, rows.schema))
             if check:
                 check(self.read_writes([write]))
         return write

@@ -24,6 +24,7 @@ def updates(*times):
 
 
 def test_faults_are_set_aside_and_members_land_in_all_raw_columns(spark, warehouse):
+    # Made-up pages; the second stands for a gateway's error page.
     body = {"value": [None, {"userType": "Member"}, {"id": "g", "userType": "Guest"}]}
     body["value"] += members("a")["value"]
     pages = [user_page(1, body), user_page(2, "<html>"), user_page(3, members())]

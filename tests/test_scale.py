@@ -5,6 +5,7 @@ import pytest
 from cupel.named import named_queries
 from cupel.operators.sizing import for_rereading, input_bytes, spread_if_small
 from cupel.plans.two_loads import both_loads
+from cupel.session import INITIAL_PARTITIONS, size_shuffles
 from cupel.sources.raw import read_raw
 from tests.support import AS_IF_LARGE, assert_same_rows, defined_rows
 
@@ -56,6 +57,17 @@ def test_only_inputs_too_small_for_all_cores_are_spread(spark):
         assert (spread_if_small(rows, "id") is not rows) == is_spread
 
 
+def test_shuffles_are_sized_by_the_input_unless_set(spark, settings):
+    settings({INITIAL_PARTITIONS: "7"})
+    size_shuffles(spark, 1024**4)
+    assert spark.conf.get(INITIAL_PARTITIONS) == "7"
+    spark.conf.unset(INITIAL_PARTITIONS)
+    size_shuffles(spark, 1024**2)
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    size_shuffles(spark, 1024**4)
+    assert spark.conf.get(INITIAL_PARTITIONS) == "8192"
+
+
 def test_only_frames_that_cost_work_are_stored_for_rereading(spark, sample_dir):
     deals = read_raw(spark, sample_dir, "raw_deals").where("amount > 0").select("stage")
     assert for_rereading(deals) is deals

@@ -24,6 +24,7 @@ def versions(spark, *rows):
 
 
 def test_unusable_payloads_are_set_aside_once(spark, warehouse):
+    # Made-up payloads, corrupted on purpose.
     unusable = [raw_ticket(None), raw_ticket('{"id": 2'), ticket("INC-3")]
     raw = frame(spark, "raw_tickets", [ticket(1), *unusable])
     for _ in range(2):
