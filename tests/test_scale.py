@@ -3,6 +3,7 @@
 import pytest
 
 from cupel.named import named_queries
+from cupel.operators.joins import lookup
 from cupel.operators.sizing import for_rereading, input_bytes, spread_if_small
 from cupel.plans.two_loads import both_loads
 from cupel.session import INITIAL_PARTITIONS, size_shuffles
@@ -57,6 +58,21 @@ def test_only_inputs_too_small_for_all_cores_are_spread(spark):
         assert (spread_if_small(rows, "id") is not rows) == is_spread
 
 
+def test_a_moderate_lookup_lets_spark_split_its_hot_key(spark, settings, plan_of):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    joined = lookup(rows, spark.range(1000).selectExpr("id AS key", "1 AS one"), ["key"])
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_shuffles_are_sized_by_the_input_unless_set(spark, settings):
     settings({INITIAL_PARTITIONS: "7"})
     size_shuffles(spark, 1024**4)
