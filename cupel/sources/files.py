@@ -11,6 +11,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelled out, for readers and writers other than Spark's."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a path is a single file rather than a folder."""
     system, path = _locate(spark, location)
