@@ -152,7 +152,7 @@ def _find_splitters(
             place = bisect_right(sizes_below, goal.size) - 1
             cell = cells[place]
             error, edge = min((abs(sizes_below[at] - goal.size), at) for at in (place, place + 1))
-            stays_whole = cell.is_one_group and cell.size <= goal.whole_group
+            stays_whole = _is_whole_group(cells, place) and cell.size <= goal.whole_group
             if error <= goal.slack or stays_whole or cell.least == cell.most:
                 found[goal] = _Splitter(cells[edge - 1].most if edge else -1, rows_below[edge])
             else:
@@ -163,6 +163,13 @@ def _find_splitters(
     return found
 
 
+def _is_whole_group(cells: Sequence[_Cell], place: int) -> bool:
+    """Whether a cell holds all rows of one text and nothing else."""
+    before, cell, after = cells[max(place - 1, 0) : place], cells[place], cells[place + 1 : place + 2]
+    neighbours = [*(other.most for other in before), *(other.least for other in after)]
+    return cell.is_one_group and cell.least >> _ID_BITS not in {key >> _ID_BITS for key in neighbours}
+
+
 def _refine(keyed: DataFrame, cells: Iterable[_Cell]) -> list[_Cell]:
     """One round: the histogram inside some cells, which every task counts for its own rows."""
     edges = sorted(edge for cell in cells for edge in (cell.least - 1, cell.most))
