@@ -50,12 +50,12 @@ class KeyFilter:
         self._bitmap = materialize(bitmap)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key is surely not."""
+        """The rows whose key may be in the filter, and those whose key is null or surely not."""
         word_name, set_name = spare_names(rows, "word", "set")
         word, bits = self._place(key)
         bitmap = F.broadcast(self._bitmap.toDF(word_name, set_name))
         marked = rows.join(bitmap, word == F.col(word_name), "left")
-        maybe = F.coalesce(set_name, F.lit(0)).bitwiseAND(bits) == bits
+        maybe = F.isnotnull(key) & (F.coalesce(set_name, F.lit(0)).bitwiseAND(bits) == bits)
         return tuple(marked.where(side).drop(word_name, set_name) for side in (maybe, ~maybe))
 
     def _place(self, key: Column) -> tuple[Column, Column]:
