@@ -1,10 +1,12 @@
 """The standard settings, which the reports and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.llm.abuse_model import AbuseModel
 from cupel.llm.frames import whole_text
 from cupel.llm.mixing import mix_sources, prose_share
+from cupel.llm.toxicity import fit_toxicity
 from cupel.operators.ranking import number_rows
 
 SHARDS = 8
@@ -13,6 +15,16 @@ SHARDS = 8
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the third of the documents whose labels are kept for evaluation."""
+    return F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false)")
+
+
+def standard_abuse_model(docs: DataFrame, labels: DataFrame) -> AbuseModel:
+    """The toxicity model, fitted on the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(~is_held_out()))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Mix to 150% of the corpus in at most two epochs of any source, preferring plain prose.
 
