@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm import recipes
+from cupel.llm.cross_entropy import cross_entropy_difference
 from cupel.llm.decontamination import find_contamination
 from cupel.llm.encoding import Encoder
+from cupel.llm.frames import KeyFilter
+from cupel.llm.minhash import MinHash
+from cupel.llm.near_duplicates import near_duplicate_groups
+from cupel.llm.neighbours import nearest_neighbours
 from cupel.llm.secret_ledger import BASE_RULES, scan_versions
 from cupel.llm.sharding import assign_shards
 from cupel.llm.tables import read_table, tokenizer_file
 from cupel.llm.token_records import read_token_records, write_token_records
+from cupel.llm.toxicity import score_toxicity
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import Table
 
@@ -41,6 +47,12 @@ def token_records(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of texts linked at a similarity of 0.85, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, MinHash(threshold=0.85)).drop("digest")
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Per document: the spans that look like secrets. A kept ledger spares later runs their scans."""
     ledger = Table(spark, ledger_dir or scratch_folder(spark))
@@ -70,6 +82,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, by a model that has not seen the ``held_out`` labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_toxicity(docs, recipes.standard_abuse_model(docs, labels)).select(
+        "doc_id",
+        recipes.is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place among shards of near-equal bytes, and the checksum of what arrived."""
     sharded = assign_shards(read_table(spark, data_dir, "documents"), recipes.SHARDS)
@@ -82,3 +112,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its cross-entropy difference, with all documents labelled good as the target."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
+    maybe_good, _ = KeyFilter(good, "doc_id").split(docs, F.col("doc_id").cast("long"))
+    return cross_entropy_difference(docs, maybe_good.join(good, "doc_id", "left_semi"))
