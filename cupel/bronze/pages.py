@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import landed_row_uuid
-from cupel.operators.payloads import exact_objects, with_json_object
+from cupel.operators.payloads import JSON_TEXT, with_json_object
 from cupel.operators.shapes import one_row_each, record
 
 
@@ -32,7 +32,7 @@ def pages_of(directory_pages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
-    """One row per ``element`` of each page's array, as text; ``is_record`` marks the objects.
+    """One row per ``element`` of each page's array, as JSON; ``is_record`` marks the objects.
 
     A page without elements has one row with a null ``element_index``. That includes a bad page,
     whose whole body is not a JSON object with that array; it keeps its text in ``bad_body``.
@@ -45,11 +45,11 @@ def page_elements(pages: DataFrame, feed: Feed) -> DataFrame:
             "synced_at",
             F.isnull(elements).alias("is_bad_page"),
             F.when(F.isnull(elements), body).alias("bad_body"),
-            exact_objects(elements, body, feed.array_key).alias("texts"),
+            "elements",
         )
-        .select("*", F.posexplode_outer("texts").alias("element_index", "element"))
+        .select("*", F.posexplode_outer("elements").alias("element_index", "element"))
         .withColumn("is_record", F.expr("coalesce(startswith(element, '{'), false)"))
-        .drop("texts")
+        .drop("elements")
     )
 
 
@@ -134,7 +134,7 @@ def listing_completeness(directory_pages: DataFrame) -> DataFrame:
 
 def _parse(pages: DataFrame, array_key: str) -> DataFrame:
     """Add each page's ``next_link`` and its ``elements``, which are null if the page is bad."""
-    page_type = f"struct<`{array_key}`: array<string>, `{_NEXT_LINK}`: string>"
+    page_type = f"struct<`{array_key}`: array<{JSON_TEXT}>, `{_NEXT_LINK}`: string>"
     parsed = with_json_object(pages, "body", page_type, "page")
     return parsed.selectExpr(
         *pages.columns, f"page.`{array_key}` AS elements", f"page.`{_NEXT_LINK}` AS next_link"

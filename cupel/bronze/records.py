@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.bronze.pages import GROUPS, TICKETS, USERS, Feed, page_records
-from cupel.operators.payloads import exact_json, with_json_object
+from cupel.operators.payloads import JSON_TEXT, with_json_object
 from cupel.sources.raw import USER_FIELDS, as_schema
 
 _SERVICE_ERRORS = (
@@ -41,25 +41,23 @@ GROUP_FIELDS = {
     "proxyAddresses": "array<string>",
     "resourceBehaviorOptions": "array<string>",
     "resourceProvisioningOptions": "array<string>",
-    "onPremisesProvisioningErrors": "array<string>",
+    "onPremisesProvisioningErrors": f"array<{JSON_TEXT}>",
     "serviceProvisioningErrors": _SERVICE_ERRORS.format("@odata.type"),
 }
 
 
 def user_rows(elements: DataFrame) -> DataFrame:
     """The members among the fetched users, with all columns of ``raw_users``."""
-    members = _typed_records(elements, USERS, USER_FIELDS).where("userType = 'Member'")
+    fields = USER_FIELDS | {"manager": JSON_TEXT}
+    members = _typed_records(elements, USERS, fields).where("userType = 'Member'")
     origin = F.to_json(F.struct("page_id", "element_index"))
     return members.withColumn("_airbyte_meta", origin).drop("element")
 
 
 def group_rows(elements: DataFrame) -> DataFrame:
     """The fetched groups. On-premises errors have no fixed shape, so each stays JSON text."""
-    untyped, typed = "onPremisesProvisioningErrors", "serviceProvisioningErrors"
-    errors = {
-        untyped: exact_json(F.col(untyped), F.col("element"), untyped),
-        typed: F.col(typed).cast(_SERVICE_ERRORS.format("odata_type")),
-    }
+    name = "serviceProvisioningErrors"
+    errors = {name: F.col(name).cast(_SERVICE_ERRORS.format("odata_type"))}
     return _typed_records(elements, GROUPS, GROUP_FIELDS).withColumns(errors).drop("element")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions.casts import read_long
 from cupel.operators.payloads import text_fields, with_json_object
-from cupel.operators.sizing import spread_if_small
 
 # The raw user columns in the order of the view: lineage, names, work, contact, account.
 _USER_COLUMNS = """
@@ -41,7 +40,6 @@ def user_view(raw_users: DataFrame) -> DataFrame:
 
 def with_ticket_payload(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``payload``: the text of some keys, or null if the data is no whole JSON object."""
-    rows = spread_if_small(rows, "_airbyte_ab_id")
     return with_json_object(rows, "_airbyte_data", text_fields(keys), "payload")
 
 

@@ -1,16 +1,37 @@
-"""Strict parsing of JSON payloads, once per row."""
+"""Strict and faithful parsing of JSON payloads, once per row.
 
-from collections.abc import Iterable
+Spark's parser alone has three faults. It ignores whatever follows the first value. Where it reads a
+value as text, numbers pass through a double. And it takes the quotes off strings, so that ``"{}"``
+passes for an object. Each is met by a random mark, which no payload can supply: marks are put into
+the text before it is parsed, and taken out of the result.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Mapping
+from secrets import token_hex
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from cupel.operators.shapes import computed_once
 
+# The declared type of a value that is to be kept as its JSON text, strings in their quotes.
+JSON_TEXT = "variant"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK, _NUMBER_MARK, _STRING_MARK = (kind + token_hex(8) for kind in "ENS")
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_BEFORE_VALUE = r"[:,\[]\s*+"
+# The first characters of the values that are not strings.
+_OTHER_VALUE = r"[{\[\dtf-]"
 
-# A fraction with more digits than a double holds has at least eight on one side of its point.
-_LONG_FRACTION = r"\.(?:\d{8}|(?<=\d{8}\.)\d)"
+# A quick test that may also match inside a string, and the exact pattern that steps over strings.
+_MAY_HOLD_FRAGILE_NUMBER = f"{_BEFORE_VALUE}(?!{_PLAIN_INTEGER}){_NUMBER}"
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+_LOOKALIKE_STRING = rf'{_BEFORE_VALUE}"(?={_OTHER_VALUE}|\\u)'
 
 
 def text_fields(keys: Iterable[str]) -> str:
@@ -19,35 +40,66 @@ def text_fields(keys: Iterable[str]) -> str:
 
 
 def with_json_object(rows: DataFrame, source: str, object_type: str, name: str) -> DataFrame:
-    """Add ``name``: column ``source`` read as a struct or map, or null if it is no whole object.
+    """Add ``name``: column ``source`` read as a struct, or null if it is no whole object.
 
-    ``from_json`` alone ignores whatever follows the first value and cannot tell broken text from
-    an object without the wanted keys. Read as the first of two array elements, the text has to be
-    exactly one value.
+    Numbers keep their spelling. A field or an array element of the wrong JSON type is null, and the
+    others stay. Read as a map instead, the object is good for its keys only.
     """
-    pair = F.concat(F.lit("["), source, F.lit(",null]"))
-    parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)
-    whole = F.expr("if(size(_pair) = 2 AND get(_pair, 1) IS NULL, get(_pair, 0), NULL)")
-    return rows.withColumn("_pair", parsed).withColumn(name, computed_once(whole)).drop("_pair")
-
-
-def exact_json(elements: Column, document: Column, key: str) -> Column:
-    """Make faithful JSON text of ``elements``, the array ``key`` of ``document`` read as strings.
-
-    Reading as strings takes the quotes off the elements that really are strings, so the string
-    ``"{}"`` could pass for an object, and it cuts long fractions down to doubles. Reading as
-    variants does neither, but is slower and sorts keys, so it only mends those two cases.
-    """
-    typed = F.try_variant_get(F.try_parse_json(document), f"$.{key}", "array<variant>")
-
-    def as_json(text: Column, value: Column) -> Column:
-        is_altered = (F.schema_of_variant(value) == "STRING") | document.rlike(_LONG_FRACTION)
-        return F.when(F.isnotnull(text) & is_altered, F.to_json(value)).otherwise(text)
-
-    return F.coalesce(F.zip_with(elements, typed, as_json), elements)
-
-
-def exact_objects(elements: Column, document: Column, key: str) -> Column:
-    """``exact_json`` where only objects matter, which spares nearly all documents the work."""
-    is_at_risk = document.contains('"{') | document.rlike(_LONG_FRACTION)
-    return F.when(is_at_risk, exact_json(elements, document, key)).otherwise(elements)
+    declared = DataType.fromDDL(object_type)
+    parsed_type, restored = _as_parsed(declared), _restored("it", declared)
+    quoted = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    marked = F.when(F.col("_is_fragile"), quoted).otherwise(F.col(source))
+    if parsed_type != declared:
+        marked = F.regexp_replace(marked, _LOOKALIKE_STRING, f"$0{_STRING_MARK}")
+    elif isinstance(declared, StructType):
+        plain = _struct("it", {field: f"it.`{field}`" for field in declared.names})
+        restored = f"if(_is_fragile, {restored}, {plain})"
+
+    # Only exactly one value leaves the end mark as the second of two array elements.
+    if isinstance(parsed_type, StructType):
+        parsed_type.add(_END_MARK, StringType())
+    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{_END_MARK}":""}}]'))
+    is_whole = f"size(_pair) = 2 AND get(_pair, 1)['{_END_MARK}'] IS NOT NULL"
+    first = f"get(transform(slice(_pair, 1, 1), it -> {restored}), 0)"
+    return (
+        rows.withColumn("_is_fragile", F.col(source).rlike(_MAY_HOLD_FRAGILE_NUMBER))
+        .withColumn("_pair", F.from_json(pair, ArrayType(parsed_type), _STRICT))
+        .withColumn("_object", F.expr(f"if({is_whole}, {first}, NULL)"))
+        .withColumn(name, computed_once(F.col("_object")))
+        .drop("_is_fragile", "_pair", "_object")
+    )
+
+
+def _as_parsed(declared: DataType) -> DataType:
+    """What the parser is asked for. Objects in arrays stay text, lest one misfit null them all."""
+    if isinstance(declared, StructType):
+        return StructType([StructField(it.name, _as_parsed(it.dataType)) for it in declared])
+    if isinstance(declared, ArrayType):
+        return ArrayType(StringType())
+    return StringType() if isinstance(declared, VariantType) else declared
+
+
+def _restored(value: str, declared: DataType) -> str:
+    """SQL that gives a parsed value in its declared type and without marks."""
+    text = f"""regexp_replace(replace({value}, '{_STRING_MARK}'), '"?{_NUMBER_MARK}"?', '')"""
+    match declared:
+        case StringType():
+            return text
+        case VariantType():
+            was_string = f"{value} NOT RLIKE r'^(?:{_OTHER_VALUE}|{_NUMBER_MARK})'"
+            return f"if({was_string}, btrim(to_json(array({text})), '[]'), {text})"
+        case StructType():
+            fields = {it.name: _restored(f"{value}.`{it.name}`", it.dataType) for it in declared}
+            return _struct(value, fields)
+        case ArrayType(elementType=kind):
+            if isinstance(kind, StructType):
+                read = f"from_json(it, '{_as_parsed(kind).toDDL()}')"
+                value = f"transform({value}, it -> if(startswith(it, '{{'), {read}, NULL))"
+            return f"transform({value}, it -> {_restored('it', kind)})"
+    return value
+
+
+def _struct(value: str, fields: Mapping[str, str]) -> str:
+    """SQL for a struct of expressions, which is null if ``value`` is."""
+    listed = ", ".join(f"'{name}', {expression}" for name, expression in fields.items())
+    return f"if({value} IS NULL, NULL, named_struct({listed}))"

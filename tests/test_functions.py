@@ -54,9 +54,15 @@ def test_only_whole_json_objects_are_parsed(spark):
         '{"id": 1, "id": 2}': "2",
         '{"ID": 1, "nested": {"id": 2}}': None,
         "{}": None,
+        '{"id": 12345678.9}': "12345678.9",
+        '{"a": "\\" 2.50,", "id": 1.50 }': "1.50",
+        '{"id": 1e2, "b": -0}': "1e2",
+        '{"id": [1e400, "x", 1e-400, -0, 7]}': '[1e400,"x",1e-400,-0,7]',
+        '{"id": "[1.50]", "b": 2.0}': "[1.50]",
     }
     broken = [None, "", "null", "4", '"{}"', '[{"id": 1}]', '{"id": 1', '{"id": 1}}', '{"id": 1}]']
     broken += ['{"id": 1} x', '{"id": 1},{"id": 2}', '{"id": 1},null', "{'id': 1}", '{"id": NaN}']
+    broken += ['{"id":2},null]', '{"id":2},{}]', '{"id": 01.5}', '{"id": 1.}', '{1.5: 2, "a": 1.5}']
     parsed = with_json_object(texts(spark, [*whole, *broken]), "given", text_fields(["id"]), "read")
     expected = {given: (value,) for given, value in whole.items()} | dict.fromkeys(broken)
     assert by_key(parsed, "given", "read") == expected
