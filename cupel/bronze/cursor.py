@@ -13,9 +13,10 @@ from cupel.bronze.views import with_ticket_payload
 from cupel.functions.casts import read_timestamp
 from cupel.functions.times import timestamp_literal
 from cupel.operators.joins import lookup
-from cupel.operators.merge import high_water_mark, new_keys_only
+from cupel.operators.merge import high_water_mark
+from cupel.operators.shapes import union_all
 from cupel.sources.scratch import materialize
-from cupel.sources.tables import Table, Warehouse
+from cupel.sources.tables import Warehouse
 from cupel.threads import run_together
 
 # A first sync, with nothing landed before it, takes the tickets updated from this time on.
@@ -25,22 +26,30 @@ SYNC_START = datetime(2023, 1, 1)
 def land_past_cursor(warehouse: Warehouse, ticket_pages: DataFrame, history: DataFrame) -> None:
     """Append, sync by sync, the tickets that were updated after anything landed earlier.
 
-    ``history`` is the raw tickets landed before; it is only read while no cursor is stored.
+    ``history`` is the raw tickets landed before; it is only read while no cursor is stored. A page
+    is judged by the cursor from before its own sync, however late it arrives.
     """
     cursors = warehouse[catalog.TICKET_CURSOR]
+    stored = cursors.read_if_exists()
     landing, start = run_together(
         warehouse.spark,
         lambda: Landing(warehouse, TICKETS, ticket_pages, catalog.RAW_TICKETS),
-        lambda: _current_cursor(cursors, history),
+        lambda: _newest_update(history) if stored is None else _first_cursor(stored),
     )
     if landing.is_needless():
         return
     fetched = with_updated_at(ticket_rows(landing.elements))
-    syncs = materialize(_cursor_per_sync(page_list(landing.elements), fetched, start))
+    updates = [
+        page_list(landing.elements).select("synced_at"),
+        fetched.selectExpr("_airbyte_emitted_at AS synced_at", "updated_at"),
+    ]
+    if stored is not None:
+        updates.append(stored.selectExpr("synced_at", "cursor_after AS updated_at"))
+    syncs = materialize(_cursor_per_sync(union_all(updates), start or _newest_update(history)))
     limits = syncs.selectExpr("synced_at AS _airbyte_emitted_at", "cursor_before")
     past = lookup(fetched, limits, ["_airbyte_emitted_at"]).where("updated_at > cursor_before")
     landing.store(past.select(*fetched.columns).drop("updated_at"))
-    _record(cursors, syncs)
+    cursors.replace(syncs)
     landing.finish()
 
 
@@ -51,26 +60,25 @@ def with_updated_at(raw_tickets: DataFrame) -> DataFrame:
     return parsed.withColumn("updated_at", updated_at).drop("payload")
 
 
-def _current_cursor(cursors: Table, history: DataFrame) -> datetime:
-    stored = cursors.read_if_exists()
-    if stored is not None and not stored.isEmpty():
-        return high_water_mark(stored, "cursor_after")
+def _first_cursor(cursors: DataFrame) -> datetime | None:
+    return cursors.agg(F.min("cursor_before")).first()[0]
+
+
+def _newest_update(history: DataFrame) -> datetime:
     just_before_start = SYNC_START - timedelta(microseconds=1)
     return high_water_mark(with_updated_at(history), "updated_at", just_before_start)
 
 
-def _cursor_per_sync(pages: DataFrame, fetched: DataFrame, start: datetime) -> DataFrame:
+def _cursor_per_sync(updates: DataFrame, start: datetime) -> DataFrame:
     """The cursor before and after each sync.
 
     It is the running maximum of what the syncs fetched, so they need not run one by one.
     """
-    updates = fetched.selectExpr("_airbyte_emitted_at AS synced_at", "updated_at")
-    syncs = updates.unionByName(pages.select("synced_at"), allowMissingColumns=True)
     so_far = Window.orderBy("synced_at")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     first = timestamp_literal(start)
     return (
-        syncs.groupBy("synced_at")
+        updates.groupBy("synced_at")
         .agg(F.max("updated_at").alias("newest"))
         .select(
             "synced_at",
@@ -78,10 +86,3 @@ def _cursor_per_sync(pages: DataFrame, fetched: DataFrame, start: datetime) -> D
             F.greatest(first, F.max("newest").over(so_far)).alias("cursor_after"),
         )
     )
-
-
-def _record(cursors: Table, syncs: DataFrame) -> None:
-    """Store the syncs' cursors. A sync that is stored already counts only if it moved further."""
-    moved = F.expr("cursor_after > cursor_before")
-    unrecorded = new_keys_only(syncs.where(~moved), cursors.read_if_exists(), ["synced_at"])
-    cursors.append(syncs.where(moved).unionByName(unrecorded).coalesce(1))
