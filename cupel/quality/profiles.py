@@ -16,6 +16,8 @@ from cupel.operators.shapes import literal_rows, one_row_each, record, union_all
 
 # 2**14 registers keep the standard error of a distinct count below 1%.
 _SKETCH_BITS = 14
+# Sketches are merged in two levels. Even of a million scan tasks, each level takes a thousand.
+_MERGERS = 1024
 
 _DECLARED_COLUMNS = (
     "table_name string, column_name string, ordinal_position int, data_type string, "
@@ -69,32 +71,44 @@ def cardinalities(rows: DataFrame) -> DataFrame:
     """Estimated distinct values per column. Only sketches of a fixed size are shuffled."""
     # The sketch would ignore the empty string, so it is given hashes.
     hashes = rows.withColumns({it: F.when(F.isnotnull(it), F.xxhash64(it)) for it in rows.columns})
+    sketches = (
+        record(rows=F.count(name), sketch=F.hll_sketch_agg(name, _SKETCH_BITS)).alias(name)
+        for name in rows.columns
+    )
+    partial = _with_merger(hashes).groupBy("merger").agg(*sketches)
     estimates = (
         record(
             column_name=F.lit(name),
-            non_null_rows=F.count(name),
-            approx_distinct=F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS)),
+            non_null_rows=F.zeroifnull(F.sum(f"{name}.rows")),
+            approx_distinct=F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")),
         )
         for name in rows.columns
     )
-    return hashes.select(one_row_each(estimates))
+    return partial.select(one_row_each(estimates))
 
 
 def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Every value that fills at least ``share`` of a column's non-null rows, and maybe near ones.
 
-    The sketch is sized so that no count is off by more than a twentieth of the share. Cutting at
+    The sketch is sized so that no count is off by more than a fifth of the share. Cutting at
     three quarters of the share therefore loses none of those values.
     """
-    cut = 0.75 * share
-    top = F.expr(f"approx_top_k(field_value, {int(2 / share)}, {int(100 / share)})")
+    tracked, top = int(15 / share), f"approx_top_k_estimate(sketch, {int(2 / share)})"
+    values = rows.unpivot([], rows.columns, "field", "field_value").where("field_value IS NOT NULL")
     return (
-        rows.unpivot([], rows.columns, "field", "field_value")
-        .where("field_value IS NOT NULL")
+        _with_merger(values)
+        .groupBy("field", "merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(field_value, {tracked}) AS sketch"),
+            F.count("*").alias("non_null_rows"),
+        )
         .groupBy("field")
-        .agg(top.alias("top"), F.count("*").alias("non_null_rows"))
-        .select("field", F.inline("top").alias("field_value", "approx_count"), "non_null_rows")
-        .where(F.col("approx_count") >= cut * F.col("non_null_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("non_null_rows").alias("non_null_rows"),
+        )
+        .selectExpr("field", f"inline({top}) AS (field_value, approx_count)", "non_null_rows")
+        .where(F.col("approx_count") >= 0.75 * share * F.col("non_null_rows"))
     )
 
 
@@ -134,3 +148,7 @@ def column_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = literal_rows(measured[0].sparkSession, declared, _DECLARED_COLUMNS)
     joined = union_all(measured).join(F.broadcast(columns), ["table_name", "ordinal_position"])
     return joined.select(*columns.columns, "row_count", "non_null_count", "max_length")
+
+
+def _with_merger(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merger", F.spark_partition_id() % _MERGERS)
