@@ -11,7 +11,7 @@ from cupel.functions.times import hours_between, mean_hours, seconds_between
 from cupel.operators.days import fill_days, total_to_date
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import one_row_each, record
-from cupel.operators.timelines import along_timeline
+from cupel.operators.timelines import value_runs
 from cupel.sources.raw import EMISSION_ORDER
 
 RESPONSE_INPUTS = """
@@ -21,29 +21,17 @@ RESPONSE_INPUTS = """
 
 def status_spans(versions: DataFrame) -> DataFrame:
     """One row per stretch of time that a ticket spent in one status."""
-    ticket = ["ticket_id"]
     dated = versions.where("updated_at IS NOT NULL")
-    states = latest_per_key(dated, [*ticket, "updated_at"], EMISSION_ORDER).selectExpr(
-        "ticket_id", "status_label", "updated_at AS valid_from"
-    )
-    is_reopen = terms.is_open() & terms.is_finished("previous_status_label")
-    changes = (
-        along_timeline(states, ticket, "valid_from", previous=["status_label"])
-        .where("previous_status_label IS DISTINCT FROM status_label")
-        .withColumns({"is_reopen": F.coalesce(is_reopen, F.lit(False)), "spans": F.lit(1)})
-    )
-    spans = along_timeline(
-        changes, ticket, "valid_from", following=["valid_from"], running=["spans"]
-    )
-    valid_to = F.col("following_valid_from")
+    spans = value_runs(dated, ["ticket_id"], "updated_at", "status_label", EMISSION_ORDER)
+    is_reopen = F.coalesce(terms.is_open() & terms.is_finished("previous"), F.lit(False))
     return spans.select(
         "ticket_id",
-        F.expr("int(running_spans) AS span_no"),
+        F.expr("int(run_no) AS span_no"),
         "status_label",
-        "valid_from",
-        valid_to.alias("valid_to"),
-        hours_between(F.col("valid_from"), valid_to).alias("hours_in_status"),
-        "is_reopen",
+        F.expr("updated_at AS valid_from"),
+        F.col("until").alias("valid_to"),
+        hours_between(F.col("updated_at"), F.col("until")).alias("hours_in_status"),
+        is_reopen.alias("is_reopen"),
     )
 
 
@@ -82,29 +70,40 @@ def first_response_times(versions: DataFrame) -> DataFrame:
     """Estimated hours to the first response, per priority and for ``All`` tickets.
 
     The API has no time of the first response. In its place stands the first landed update that
-    shows the ticket in hand: with an agent, or Pending or finished. A sync sees only the latest
-    of a day's updates, so the desk took up the ticket no later than this says.
+    shows the ticket in hand: with an agent, or Pending. A sync sees only the latest of a day's
+    updates, so the desk took up the ticket no later than this says.
+
+    A ticket that was already finished when first seen in hand tells only how long its resolution
+    took. Those tickets are counted and timed apart.
     """
     in_hand = F.expr("responder_id IS NOT NULL OR status_label = 'Pending'") | terms.is_finished()
     after_creation = F.expr("updated_at > created_at")
+    sighting = record(seen_at="updated_at", was_finished=terms.is_finished())
     facts = F.struct("priority_label", "created_at", "first_response_due_by")
     tickets = versions.groupBy("ticket_id").agg(
         F.max_by(facts, F.struct(*EMISSION_ORDER)).alias("latest"),
-        F.min(F.when(in_hand & after_creation, F.col("updated_at"))).alias("responded_at"),
+        F.min(F.when(in_hand & after_creation, sighting)).alias("first"),
     )
-    waited = seconds_between(F.col("created_at"), F.col("responded_at"))
-    deadline = F.when(F.isnotnull("waited"), F.col("first_response_due_by"))
-    in_time = percentage(F.count_if(F.col("responded_at") <= deadline), F.count(deadline))
+    waited = seconds_between(F.col("created_at"), F.col("seen_at"))
+    kinds = {
+        "responded": F.when((waited > 0) & ~F.col("was_finished"), waited),
+        "finished": F.when((waited > 0) & F.col("was_finished"), waited),
+    }
+    means = {name: mean_hours(F.sum(name), F.count(name)) for name in kinds}
+    deadline = F.when(F.isnotnull("responded"), F.col("first_response_due_by"))
+    in_time = percentage(F.count_if(F.col("seen_at") <= deadline), F.count(deadline))
     return (
-        tickets.select("latest.*", "responded_at")
+        tickets.select("latest.*", "first.*")
         .where("created_at IS NOT NULL")
-        .withColumn("waited", F.when(waited > 0, waited))
+        .withColumns(kinds)
         .rollup("priority_label")
         .agg(
             F.count("*").alias("tickets"),
-            F.count("waited").alias("responded_tickets"),
-            mean_hours(F.sum("waited"), F.count("waited")).alias("est_avg_hours_to_first_response"),
+            F.count("responded").alias("responded_tickets"),
+            means["responded"].alias("est_avg_hours_to_first_response"),
             in_time.alias("est_pct_within_deadline"),
+            F.count("finished").alias("first_seen_finished_tickets"),
+            means["finished"].alias("avg_hours_until_seen_finished"),
         )
         .fillna({"priority_label": "All"})
     )

@@ -6,57 +6,62 @@ Each slice is handled alone, and only its first and last row meet those of the o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.operators.shapes import one_row_each, record
 
 
-def along_timeline(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
-    running: Sequence[str] = (),
+def running_sum(rows: DataFrame, keys: Sequence[str], time: str, column: str) -> DataFrame:
+    """Add the cumulative sum ``running_<column>``. ``time`` is non-null and unique within a key."""
+    in_slice, name = Window.partitionBy(*keys, "_slice").orderBy(time), f"running_{column}"
+    edges = Window.partitionBy(*keys, "_inside").orderBy(time)
+    slice_total = F.when(F.col("_is_last"), F.col(name)).otherwise(0)
+    return (
+        _with_edges(_sliced(rows, time), in_slice, time)
+        .withColumn(name, F.sum(column).over(in_slice))
+        .withColumn("_before", F.sum(slice_total).over(edges) - slice_total)
+        .withColumn(name, F.col(name) + F.first("_before").over(in_slice))
+        .drop("_slice", "_inside", "_is_last", "_before")
+    )
+
+
+def value_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, tie_order: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous_x``, ``following_x`` and the cumulative sum ``running_x`` of columns.
+    """One row per stretch in which a key keeps one non-null ``value``, from ``time`` ``until``.
 
-    ``time`` must be non-null and unique within a key.
+    Runs also have a ``run_no`` from 1 and the ``previous`` value. Of rows with the same time, the
+    last by ``tie_order`` counts. Only a slice's changes and first row go beyond the first shuffle.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    sliced = rows.withColumn("_slice", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
-    result = sliced.withColumns(
-        {
-            "_is_first": F.isnull(F.lag(time).over(in_slice)),
-            "_is_last": F.isnull(F.lead(time).over(in_slice)),
-            **{f"previous_{name}": F.lag(name).over(in_slice) for name in previous},
-            **{f"following_{name}": F.lead(name).over(in_slice) for name in following},
-            **{f"running_{name}": F.sum(name).over(in_slice) for name in running},
-        }
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *tie_order)
+    local = (
+        _sliced(rows, time)
+        .withColumn("_next", F.lead(time).over(in_slice))
+        .where(~F.col("_next").eqNullSafe(F.col(time)))
+        .withColumn("previous", F.lag(value).over(in_slice))
+        .where(~F.col("previous").eqNullSafe(F.col(value)))
     )
+    in_slice, edges = (Window.partitionBy(*keys, it).orderBy(time) for it in ("_slice", "_inside"))
+    numbered = {"until": F.lead(time).over(in_slice), "run_no": F.row_number().over(in_slice)}
 
-    # The edge rows of a key share one partition; inner rows stay in that of their slice.
-    is_first, is_last = F.col("_is_first"), F.col("_is_last")
-    edges = Window.partitionBy(*keys, F.when(~is_first & ~is_last, F.col("_slice"))).orderBy(time)
-    earlier_edges = edges.rowsBetween(Window.unboundedPreceding, -1)
-    across_slices = {}
-    for name in previous:
-        from_edge = F.when(is_first, F.lag(name).over(edges))
-        across_slices[f"previous_{name}"] = F.coalesce(f"previous_{name}", from_edge)
-    for name in following:
-        from_edge = F.when(is_last, F.lead(name).over(edges))
-        across_slices[f"following_{name}"] = F.coalesce(f"following_{name}", from_edge)
-    for name in running:
-        slice_total = F.when(is_last, F.col(f"running_{name}"))
-        across_slices[f"_before_{name}"] = F.zeroifnull(F.sum(slice_total).over(earlier_edges))
-    result = result.withColumns(across_slices)
-
-    for name in running:
-        total = F.col(f"running_{name}") + F.first(f"_before_{name}").over(in_slice)
-        result = result.withColumn(f"running_{name}", total).drop(f"_before_{name}")
-    return result.drop("_slice", "_is_first", "_is_last")
+    # A slice's first row may merely go on with the value that the slice before it ended in.
+    goes_on = F.col("previous").eqNullSafe(F.col(value))
+    first_change = F.when(goes_on, F.col("until")).otherwise(F.col(time))
+    over_edges = f"PARTITION BY {', '.join(keys)}, _inside ORDER BY {time}"
+    next_change = F.expr(f"lead(_first_change) IGNORE NULLS OVER ({over_edges})")
+    slice_runs = F.when(F.col("_is_last"), F.col("run_no")).otherwise(0)
+    runs_before = F.sum(slice_runs - goes_on.cast("int")).over(edges) - slice_runs
+    return (
+        _with_edges(local, in_slice, time)
+        .withColumns(numbered)
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(edges)))
+        .withColumn("_first_change", first_change)
+        .withColumns({"until": F.coalesce("until", next_change), "_before": runs_before})
+        .withColumn("run_no", F.col("run_no") + F.first("_before").over(in_slice))
+        .where(~goes_on)
+        .select(*keys, "run_no", value, time, "until", "previous")
+    )
 
 
 def recent_counts(rows: DataFrame, key: str, time: str, hours: int, name: str) -> DataFrame:
@@ -74,7 +79,18 @@ def recent_counts(rows: DataFrame, key: str, time: str, hours: int, name: str) -
         .agg(F.sum("change").alias("change"), F.expr("bool_or(change > 0) AS occurs"))
     )
     return (
-        along_timeline(changes, [key], "at", running=["change"])
+        running_sum(changes, [key], "at", "change")
         .where("occurs")
         .select(key, F.col("at").alias(time), F.expr("running_change - change").alias(name))
     )
+
+
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_slice", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+
+
+def _with_edges(rows: DataFrame, in_slice: WindowSpec, time: str) -> DataFrame:
+    """Add ``_inside``: null for all edge rows of a key, which thus meet, else the row's slice."""
+    is_first, is_last = (F.isnull(step(time).over(in_slice)) for step in (F.lag, F.lead))
+    inside = F.when(~is_first & ~is_last, F.col("_slice"))
+    return rows.withColumns({"_is_last": is_last, "_inside": inside})

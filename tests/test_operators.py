@@ -13,7 +13,7 @@ from cupel.operators.days import fill_days
 from cupel.operators.hierarchy import sum_descendants, trace_to_top
 from cupel.operators.ranking import latest_per_key, number_rows
 from cupel.operators.shapes import count_rows, literal_rows
-from cupel.operators.timelines import along_timeline, recent_counts
+from cupel.operators.timelines import recent_counts, running_sum, value_runs
 from tests.builders import at
 from tests.support import AS_IF_LARGE, assert_same_rows, by_key, rows_of
 
@@ -84,19 +84,26 @@ def test_missing_days_are_filled(spark):
 def test_sliced_timeline_equals_one_window_per_key(spark):
     dice, start = Random(1), at("2025-03-08T20:00")
     given = [
-        (key, start + timedelta(minutes=minute), dice.randint(-3, 3), dice.choice(["a", "b", None]))
+        (key, start + timedelta(minutes=minute), dice.randint(-3, 3), dice.choice("aaaaab"))
         for key, size in (("hot", 400), (None, 30), ("single", 1))
         for minute in dice.sample(range(1500), size)
     ]
     rows = literal_rows(spark, given, "key string, time timestamp_ntz, n int, tag string")
     window = "OVER (PARTITION BY key ORDER BY time)"
     assert_same_rows(
-        along_timeline(rows, ["key"], "time", previous=["tag"], following=["tag"], running=["n"]),
-        rows.selectExpr(
-            "*",
-            f"lag(tag) {window} AS previous_tag",
-            f"lead(tag) {window} AS following_tag",
-            f"sum(n) {window} AS running_n",
+        running_sum(rows, ["key"], "time", "n"), rows.selectExpr("*", f"sum(n) {window} running_n")
+    )
+    changes = rows.selectExpr("*", f"lag(tag) {window} AS previous").where("NOT tag <=> previous")
+    overruled = rows.withColumns({"n": F.lit(-9), "tag": F.lit("c")})
+    assert_same_rows(
+        value_runs(rows.union(overruled), ["key"], "time", "tag", ["n"]),
+        changes.selectExpr(
+            "key",
+            f"row_number() {window} AS run_no",
+            "tag",
+            "time",
+            f"lead(time) {window} AS until",
+            "previous",
         ),
     )
 
