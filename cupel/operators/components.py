@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
 from cupel.operators.shapes import one_row_each, record
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import repeat_until
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,9 +17,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ordered = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    links = materialize(ordered.distinct())
-    while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = repeat_until(ordered.distinct(), lambda it: _small_star(_large_star(it)), _is_stars)
     return links.selectExpr("high AS node", "low AS root")
 
 

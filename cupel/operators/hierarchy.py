@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, repeat_until
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:
@@ -75,10 +75,7 @@ def _follow_chains(parents: DataFrame, sums: Sequence[str]) -> DataFrame:
         "least_seen": F.col("node"),
     }
     chains = materialize(lookup(parents, grandparents, ["parent"]).withColumns(after_one_step))
-    while True:
-        chains = materialize(_jump(chains, sums))
-        if _is_settled(chains):
-            return chains
+    return repeat_until(_jump(chains, sums), lambda it: _jump(it, sums), _is_settled)
 
 
 def _jump(chains: DataFrame, sums: Sequence[str]) -> DataFrame:

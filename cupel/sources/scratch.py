@@ -1,7 +1,7 @@
 """Working space that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -24,10 +24,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the cluster's shared checkpoint folder."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if removals := _scope.get():
-        removals.callback(folder.remove)
-    return folder.location
+    return _new_folder(spark).location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +43,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a cache it survives lost executors, later readers can prune
     columns, and Spark chooses their joins from the true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_folder(rows.sparkSession))
+
+
+def repeat_until(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Materialize ``start``, and then each ``step`` from the last, whose copy is then freed."""
+    folder = _new_folder(start.sparkSession)
+    rows = _store(start, folder)
+    while not is_done(rows):
+        spent, folder = folder, _new_folder(rows.sparkSession)
+        rows = _store(step(rows), folder)
+        spent.remove()
+    return rows
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    location = f"{folder.location}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
