@@ -10,7 +10,7 @@ from cupel.functions.ratios import percentage
 from cupel.functions.times import mean_hours, rounded_hours, seconds_between, timestamp_literal
 from cupel.identity.xref import DESK, mappings_of, person_columns
 from cupel.operators.days import fill_days, total_to_date
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, lookups
 from cupel.operators.shapes import one_row_each, record
 
 # The silver columns that each table is built from.
@@ -181,9 +181,9 @@ def support_tickets(
     holders = lookup(accounts, dim_staff, ["staff_id"], "inner")
     ids_as_text = {name: F.expr(f"string({name})") for name in ("group_id", *shown)}
     rows = tickets.select("ticket_id", *SUPPORT_INPUTS).withColumns(ids_as_text)
-    rows = lookup(rows, desk_groups, ["group_id"])
+    dimensions = [(desk_groups, ["group_id"])]
     for id_column, columns in shown.items():
         details = (f"{source} AS {name}" for name, source in columns.items())
         people = holders.selectExpr(f"source_user_id AS {id_column}", *details)
-        rows = lookup(rows, people, [id_column])
-    return rows.drop(*ids_as_text)
+        dimensions.append((people, [id_column]))
+    return lookups(rows, dimensions).drop(*ids_as_text)

@@ -1,10 +1,11 @@
-"""The many-to-one join that all models use, with salting for hot keys."""
+"""The many-to-one join that all models use, which no hot key can stall."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.shapes import computed_once
 from cupel.operators.sizing import fits_broadcast, for_rereading, input_bytes
 from cupel.sources.scratch import materialize
 
@@ -15,13 +16,21 @@ _DEFAULTS = {SALT_FROM_BYTES: 2 * 1024**3, ROWS_PER_SALT: 1_000_000}
 
 # Bounds the broadcast. A key beyond these holds under a ten-thousandth of the rows; it is joined
 # as usual.
-_MAX_SALTED_KEYS = 10_000
+_MAX_HOT_KEYS = 10_000
+
+# A table with one row per key, and its key columns.
+Dimension = tuple[DataFrame, Sequence[str]]
 
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` that has one row per key; ``how`` is left or inner.
+    """Join ``rows`` to a ``dimension`` that has one row per key; ``how`` is left or inner."""
+    return lookups(rows, [(dimension, keys)], how)
+
+
+def lookups(rows: DataFrame, dimensions: Sequence[Dimension], how: str = "left") -> DataFrame:
+    """Join ``rows`` to several dimensions in turn, each by columns that ``rows`` already have.
 
     One requester, manager or filler email may hold a large share of the rows, and so may null.
     The sizes of the inputs decide how that is met:
@@ -29,45 +38,60 @@ def lookup(
     - A dimension within the broadcast threshold is broadcast, and ``rows`` are not shuffled.
     - A batch within it broadcasts its keys, so that only the wanted dimension rows are shuffled.
     - Moderate inputs get a plain join, whose skewed partitions Spark splits at run time.
-    - Large inputs pay for a pass that counts the keys, and the hot ones are salted. Spark's own
+    - Large inputs pay for one narrow pass that finds the hot keys of all the joins. Spark's own
       splitting does not apply to every plan, and at that size a straggler is costly.
     """
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    salt_from = _setting(rows, SALT_FROM_BYTES)
-    if input_bytes(rows) >= salt_from:
+    shuffled = [keys for dimension, keys in dimensions if not fits_broadcast(dimension)]
+    if shuffled and _is_large(rows):
         # Once stored, rows that were reduced from a large input may turn out to be few.
         rows = for_rereading(rows)
-    if fits_broadcast(rows):
-        wanted = dimension.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-        return rows.join(wanted, list(keys), how)
-    if input_bytes(rows) < salt_from:
-        return rows.join(dimension, list(keys), how)
-    return _salted_join(rows, dimension, keys, how)
-
-
-def _salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Scatter each hot key's rows over salts, and repeat only those keys' dimension rows."""
-    hot = _hot_keys(rows, keys)
-    salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
-    every_salt = F.explode(F.expr("sequence(0L, _salts - 1)"))
-    scattered = _with_salts(rows, hot, keys).withColumn("_salt", salt).drop("_salts")
-    repeated = _with_salts(dimension, hot, keys).withColumn("_salt", every_salt).drop("_salts")
-    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one task, and how many."""
-    salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT))
-    counted = rows.groupBy(F.struct(*keys).alias("_hot_key")).agg(salts.alias("_salts"))
-    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)
-    return materialize(hottest)
-
-
-def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each key's number of salts. Structs compare nulls as equal, so null can be hot too."""
-    marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.drop("_hot_key").fillna({"_salts": 1})
+    is_batch = bool(shuffled) and fits_broadcast(rows)
+    hot = _hot_hashes(rows, shuffled) if shuffled and not is_batch and _is_large(rows) else None
+
+    joined = rows
+    for dimension, keys in dimensions:
+        if keys not in shuffled:
+            dimension = F.broadcast(dimension)
+        elif is_batch:
+            dimension = dimension.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        elif hot is not None:
+            joined = _join_around(hot, joined, dimension, keys, how)
+            continue
+        joined = joined.join(dimension, list(keys), how)
+    return joined
+
+
+def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """The hashes of the keys that are too much for one task."""
+    hashes = rows.select(F.explode(F.array(*(F.xxhash64(*it) for it in key_sets))).alias("_hot"))
+    counted = hashes.groupBy("_hot").count().where(F.col("count") > _setting(rows, ROWS_PER_SALT))
+    return materialize(counted.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_hot"))
+
+
+def _join_around(
+    hot: DataFrame, rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Match hot keys by broadcast. In the shuffle, they and null keys are scattered unmatched."""
+    is_hot = F.xxhash64(*keys) == F.col("_hot")
+    dimension = dimension.select(*keys, F.struct("*").alias("_match"))
+    hot_rows = dimension.join(F.broadcast(hot), is_hot, "left_semi").toDF(*keys, "_hot_match")
+    is_settled = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"`{it}` IS NULL" for it in keys)]))
+    joined = (
+        rows.join(F.broadcast(hot), is_hot, "left")
+        .join(F.broadcast(hot_rows), list(keys), "left")
+        .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(-1))
+        .join(dimension.withColumn("_salt", computed_once(F.lit(-1))), [*keys, "_salt"], "left")
+        .withColumn("_match", F.coalesce("_hot_match", "_match"))
+    )
+    if how == "inner":
+        joined = joined.where("_match IS NOT NULL")
+    added = (name for name in dimension.schema["_match"].dataType.names if name not in keys)
+    details = (F.col("_match")[name].alias(name) for name in added)
+    return joined.select("*", *details).drop("_hot", "_hot_match", "_salt", "_match")
+
+
+def _is_large(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= _setting(rows, SALT_FROM_BYTES)
 
 
 def _setting(rows: DataFrame, name: str) -> int:
