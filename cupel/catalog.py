@@ -6,7 +6,7 @@ from cupel.sources import files
 from cupel.sources.tables import TableName, Warehouse
 from cupel.sources.versions import VersionedFolder
 
-LAYERS = ("bronze", "silver", "gold", "state", "audit")
+LAYERS = ("bronze", "silver", "gold", "reports", "state", "audit")
 
 _MAPPING_KEY = ("source_system", "source_user_id")
 
@@ -26,6 +26,10 @@ CONTACTS = TableName("silver", "silver_contacts", ("contact_id",))
 DEALS = TableName("silver", "silver_deals", ("deal_id",))
 ISSUES = TableName("silver", "silver_issues", ("issue_id",))
 
+# The same deals and issues with the user ids of their own systems, by which they are linked anew.
+CURRENT_DEALS = TableName("silver", "current_deals", ("deal_id",))
+CURRENT_ISSUES = TableName("silver", "current_issues", ("issue_id",))
+
 # Gold: report-ready tables, replaced whole.
 DIM_STAFF = TableName("gold", "dim_staff")
 TICKET_SUMMARY = TableName("gold", "ticket_summary")
@@ -35,6 +39,8 @@ SALES_DEALS = TableName("gold", "sales_deals")
 SUPPORT_TICKETS = TableName("gold", "support_tickets")
 TICKET_FEATURES = TableName("gold", "ticket_features")
 
+CATEGORY_MODEL = TableName("models", "ticket_category")
+
 # Tables that streams keep current, and what they remember in order to do so.
 LIVE_TICKETS = TableName("silver", "live_tickets", ("ticket_id",))
 LIVE_STAFF = TableName("silver", "live_staff", ("ms_graph_id",))
@@ -44,18 +50,40 @@ LIVE_SYNC_VOLUME = TableName("gold", "live_sync_volume")
 ACCOUNT_STATES = TableName("state", "directory_accounts", ("ms_graph_id",))
 TICKET_STATES = TableName("state", "backlog_tickets", ("ticket_id",))
 TICKETS_SEEN = TableName("state", "tickets_seen_per_day", ("sync_date", "ticket_id"))
+
+# What the daily build remembers so as not to parse old payloads again.
 TICKET_CURSOR = TableName("state", "ticket_cursor")
+LANDED_TICKET_IDS = TableName("state", "landed_ticket_ids", ("_airbyte_ab_id",))
 
 # Test results and rows that were set aside.
 STAFF_QUALITY = TableName("audit", "staff_quality_report")
 TICKET_QUALITY = TableName("audit", "ticket_quality_report")
 GOLD_QUALITY = TableName("audit", "gold_quality_report")
 GATE_RESULTS = TableName("audit", "staff_gate_results")
+TICKET_GATE_RESULTS = TableName("audit", "ticket_gate_results")
+STALE_MAPPINGS = TableName("audit", "stale_mappings")
 MODEL_QUALITY = TableName("audit", "model_quality")
 SKIPPED_TICKETS = TableName("audit", "skipped_tickets", ("_airbyte_ab_id",))
 QUARANTINED_TICKETS = TableName("audit", "quarantined_tickets", ("_airbyte_ab_id",))
 
 
+def bronze(source: str) -> TableName:
+    """The bronze table of an input table. Landed rows are keyed by their loader's row id."""
+    if source == RAW_TICKETS.name:
+        return RAW_TICKETS
+    return TableName("bronze", source, RAW_USERS.keys if source.startswith("raw_") else ())
+
+
+def loaded_files(source: str) -> TableName:
+    """The ledger of the files of an input table whose rows are all in bronze."""
+    return TableName("state", f"loaded_{source}_files", ("path", "length", "modificationTime"))
+
+
+def report(name: str) -> TableName:
+    """The stored rows of a report."""
+    return TableName("reports", name)
+
+
 def landed_pages(feed: str) -> TableName:
     """The ledger of the pages of an API feed that were dealt with."""
     return TableName("state", f"landed_{feed}_pages", ("page_id",))
@@ -81,8 +109,8 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
-    """The folders that no table, export or model needs any more, for their owner to expire."""
-    stores = _folders(warehouse, (*LAYERS, "exports", "models"))
+    """The folders that no table or model needs any more, for their owner to expire."""
+    stores = _folders(warehouse, (*LAYERS, "models"))
     versions = (VersionedFolder(warehouse.spark, store) for store in stores)
     return [folder for store in versions for folder in store.superseded_folders()]
 

@@ -1,51 +1,61 @@
 """Which category a ticket's wording suggests: naive Bayes over the words that occur in it.
 
 Categories differ greatly in size, so it is the complement variant (Rennie et al., 2003), which
-does not favour the large ones.
+does not favour the large ones. The model is a table with a row for each word and category that
+were seen together, and scoring is a join, so there may be any number of either.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import lookups
+from cupel.operators.ranking import top_per_key
+from cupel.operators.sizing import fits_broadcast
+from cupel.sources.scratch import materialize
+
 MODEL_NAME = "ticket_category"
 INPUTS = ("subject", "description", "category", "created_at")
 
-# Words are hashed, so no vocabulary is gathered. The model has a weight per category and hash
-# value; with very many categories there are fewer hash values, which holds it to 64 MB.
-_HASHED_WORDS = 2**14
-_MAX_WEIGHTS = 2**23
+# Every ticket holds this word. It has no weight, but makes the commonest category a candidate.
+_ANY_TICKET = ""
 
 _MARKUP = r"<[^<>]*>|&#?\w+;"
 _WORD = r"(\p{L}{2,})"
 
 
-def train(tickets: DataFrame) -> PipelineModel | None:
-    """Fit on the tickets that have a category; None if there are none."""
-    known = _with_words(tickets.where("category IS NOT NULL"))
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(known)
-    categories = indexer.labels
-    if not categories:
-        return None
-    hashed_words = max(1, min(_HASHED_WORDS, _MAX_WEIGHTS // len(categories)))
-    # Counting a word once per ticket keeps a pasted log from outweighing the complaint.
-    hasher = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True
+def train(tickets: DataFrame) -> DataFrame:
+    """The model of the tickets that have a category; it is empty if there are none.
+
+    A category scores its ``base`` for each word of a ticket, plus the ``weight`` of those it knows.
+    """
+    known = tickets.where("category IS NOT NULL").withColumn("word", F.explode(_words()))
+    counts = materialize(known.groupBy("word", "category").count())
+    is_real = F.col("word") != _ANY_TICKET
+    uses = F.sum(F.when(is_real, F.col("count")).otherwise(0))
+    by_word = counts.groupBy("word").agg(uses.alias("of_word"))
+    by_category = counts.groupBy("category").agg(uses.alias("of_category"))
+    smoothed_total = by_word.agg(F.expr("sum(of_word + 1)")).first()[0] or 0
+    commonest = counts.where(~is_real).orderBy(F.desc("count"), "category").limit(1)
+    pairs = counts.where(is_real).union(commonest.withColumn("count", F.lit(0)))
+    return lookups(pairs, [(by_word, ["word"]), (by_category, ["category"])]).select(
+        "word",
+        F.col("category").alias("predicted_category"),
+        _as_integer(F.expr("ln((of_word + 1) / (of_word - count + 1))")).alias("weight"),
+        _as_integer(F.log(smoothed_total - F.col("of_category"))).alias("base"),
     )
-    bayes = NaiveBayes(modelType="complement").fit(hasher.transform(indexer.transform(known)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([hasher, bayes, names])
 
 
-def score(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
-    """Each ticket's own and ``predicted_category``, which is null without a model."""
-    if model:
-        predicted = model.transform(_with_words(tickets))
-    else:
-        predicted = tickets.withColumn("predicted_category", F.lit(None).cast("string"))
-    return predicted.select("ticket_id", "category", "predicted_category")
+def score(model: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each ticket's own and ``predicted_category``, which is null if the model is empty."""
+    ticket = ["ticket_id", "category"]
+    worded = tickets.select(*ticket, _words().alias("words"))
+    words = worded.selectExpr(*ticket, "size(words) AS n_words", "explode_outer(words) AS word")
+    votes = words.join(F.broadcast(model) if fits_broadcast(model) else model, "word", "left")
+    scores = votes.groupBy(*ticket, "predicted_category").agg(
+        F.expr("sum(weight) + max(n_words * base) AS score")
+    )
+    best = top_per_key(scores, ticket, [F.desc("score"), "predicted_category"], 1)
+    return best.select(*ticket, "predicted_category")
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
@@ -54,6 +64,13 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     return scored.agg(F.count("category").alias("tickets"), accuracy).first().asDict()
 
 
-def _with_words(tickets: DataFrame) -> DataFrame:
+def _words() -> Column:
+    """A ticket's words, once each, which keeps a pasted log from outweighing the complaint."""
     text = F.concat_ws(" ", "subject", F.regexp_replace("description", _MARKUP, " "))
-    return tickets.withColumn("words", F.regexp_extract_all(F.lower(text), F.lit(_WORD)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD)))
+    return F.array_append(words, _ANY_TICKET)
+
+
+def _as_integer(weight: Column) -> Column:
+    """Integers add up alike in any order, so equal texts get equal scores."""
+    return F.round(weight * 2**32).cast("long")

@@ -51,7 +51,7 @@ def predict_ticket_category(
     is_early = F.col("created_at") < timestamp_literal(train_before)
     is_training = F.coalesce(is_early & F.isnotnull("category"), F.lit(False))
     warehouse, training = Warehouse(spark, warehouse_dir), tickets.where(is_training)
-    model = publish_model(warehouse, category.MODEL_NAME, category.train(training))
+    model = warehouse[catalog.CATEGORY_MODEL].replace(category.train(training))
     scored = materialize(category.score(model, tickets.where(~is_training)))
     report_quality(warehouse, category.MODEL_NAME, category.quality(scored))
     return scored

@@ -63,6 +63,14 @@ def test_the_end_of_a_long_description_counts(spark):
     assert by_key(scored, "ticket_id", "predicted_category") == {0: "Print", 1: "Net"}
 
 
+def test_thousands_of_categories_are_told_apart(spark):
+    word = "translate(string(id + 100), '0123456789', 'abcdefghij')"
+    tickets = spark.range(3000).selectExpr(
+        "id AS ticket_id", "string(id) AS category", f"{word} AS subject", "'' AS description"
+    )
+    assert category.quality(category.score(category.train(tickets), tickets))["accuracy"] == 1
+
+
 def test_a_single_training_ticket(spark):
     times = {"created_at": "2025-01-01", "updated_at": "2025-01-03", "due_by": "2025-01-02"}
     late = ticket(1, status=4, category="A", **times)
