@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel import catalog
 from cupel.bronze.pages import (
@@ -17,8 +16,7 @@ from cupel.bronze.pages import (
     pages_of,
 )
 from cupel.bronze.records import group_rows, ticket_rows, user_rows
-from cupel.operators.merge import matching, new_keys_only
-from cupel.operators.sizing import input_bytes
+from cupel.operators.merge import new_keys_only
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, TableName, Warehouse
 from cupel.threads import run_together
@@ -66,7 +64,8 @@ class Landing:
         if self._in_target is not None:
             landed = landed.union(self._in_target).distinct()
         self._ledger.append(landed, self._label)
-        self._ledger.gather_appends()
+        for table in (self._ledger, self._target, self._rejects):
+            table.gather_appends()
 
     def _left_by_attempts(self, table: Table) -> DataFrame | None:
         attempts = table.labelled(self._label)
@@ -90,21 +89,6 @@ def land_tickets(warehouse: Warehouse, ticket_pages: DataFrame) -> None:
     _land_all(Landing(warehouse, TICKETS, ticket_pages, catalog.RAW_TICKETS), ticket_rows)
 
 
-def take_over(table: Table, raw: DataFrame) -> None:
-    """Copy into bronze the rows that it lacks of a raw table that another loader fills.
-
-    Such a table only grows, so as long as its size is the same there is nothing to look for.
-    """
-    label = f"input-of-{input_bytes(raw)}-bytes"
-    if table.labelled(label):
-        return
-    if table.exists():
-        lacking = materialize(new_keys_only(raw.select(*table.keys), table.read(), table.keys))
-        raw = matching(raw, lacking, table.keys)
-    no_page = {"page_id": F.expr("bigint(NULL)"), "element_index": F.expr("int(NULL)")}
-    table.append(raw.withColumns(no_page), label)
-
-
 def _land_all(landing: Landing, to_rows: Callable[[DataFrame], DataFrame]) -> None:
     if not landing.is_needless():
         landing.store(to_rows(landing.elements))

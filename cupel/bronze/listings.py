@@ -26,7 +26,7 @@ def refresh_listings(warehouse: Warehouse, directory_pages: DataFrame) -> None:
     def refresh(feed: Feed, table: Table, to_rows: Callable[[DataFrame], DataFrame]) -> None:
         synced_at = newest.get(feed.name)
         label = f"sync-{synced_at:%Y%m%dT%H%M%S%f}" if synced_at else "sync"
-        if any(write.label >= label for write in table.writes()):
+        if any(write.label >= label for write in table.live_writes()):
             return
         in_sync = F.col("synced_at") == timestamp_literal(synced_at) if synced_at else F.lit(False)
         pages = pages_of(directory_pages, feed).where(in_sync)

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cupel import catalog
 from cupel.bronze import cursor, landing, listings, pages
+from cupel.bronze.exports import export_tables
 from cupel.bronze.pages import GROUPS, TICKETS, USERS
+from cupel.bronze.sources import load_sources
 from cupel.bronze.views import ticket_view, user_view, versions_of_ticket, with_ticket_id_text
+from cupel.functions.text import as_cells
 from cupel.identity.staff import with_manager_id
 from cupel.operators.shapes import union_all
 from cupel.plans.inputs import Inputs
+from cupel.run_times import AS_OF, FIRST_LOAD
 from cupel.sources.csv_export import export_csv
 from cupel.sources.raw import raw_tables, read_raw
 from cupel.sources.tables import Warehouse
@@ -58,6 +63,18 @@ def sync_directory_full_refresh(
     )
 
 
+def bronze_load_all_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land every input table in a back-dated and then a full run, with counts and freshness."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    runs = [
+        load_sources(warehouse, data_dir, FIRST_LOAD, until=FIRST_LOAD),
+        load_sources(warehouse, data_dir, AS_OF),
+    ]
+    return union_all(run.selectExpr(f"{no} AS run_no", "*") for no, run in enumerate(runs, start=1))
+
+
 def sync_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each directory sync fetched all its pages, and so is a full listing."""
     return pages.listing_completeness(read_raw(spark, data_dir, "directory_pages"))
@@ -102,3 +119,24 @@ def export_users_csv(
     """Export the raw users as CSV, and return what the files give when read back."""
     folder = Warehouse(spark, warehouse_dir).path("exports", "raw_users")
     return export_csv(Inputs(spark, data_dir).raw("raw_users"), folder)
+
+
+def export_bronze_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = "raw_"
+) -> DataFrame:
+    """Export all tables whose name starts with ``prefix``, and give the files' rows as text."""
+    folder = Warehouse(spark, warehouse_dir).path("exports")
+    export = export_tables(spark, Inputs(spark, data_dir).find(prefix), folder)
+    if not export.tables:
+        raise next(iter(export.failures.values()))
+    listed = []
+    for name, rows in sorted(export.tables.items()):
+        arrays = [field for field in rows.schema if isinstance(field.dataType, ArrayType)]
+        shown = {
+            "table_name": F.lit(name),
+            "row_id": rows[0].cast("string"),
+            "cells": as_cells(field for field in rows.schema if field not in arrays),
+            "array_cells": as_cells(arrays),
+        }
+        listed.append(rows.select(*shown.values()).toDF(*shown))
+    return union_all(listed)

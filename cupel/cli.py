@@ -8,15 +8,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.bronze.exports import export_tables
 from cupel.catalog import register_views, superseded_folders
 from cupel.named import named_queries
 from cupel.plans.daily import run_daily_build
-from cupel.plans.gated import run_gated_staff_build
+from cupel.plans.gated import ModelOutcome, run_gated_staff_build, run_gated_ticket_build
+from cupel.plans.inputs import Inputs
+from cupel.plans.reports import refresh_reports
 from cupel.quality.rules import ERROR
-from cupel.session import build_session, size_shuffles
+from cupel.session import build_session
 from cupel.sources.csv_export import export_csv
-from cupel.sources.files import size_in_bytes
-from cupel.sources.raw import read_raw
 from cupel.sources.tables import Warehouse
 from cupel.streaming.jobs import JOB_NAMES, Streams
 
@@ -29,8 +30,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig()
     logging.getLogger("cupel").setLevel(logging.INFO)
     spark = spark or build_session(settings=dict(options.conf))
-    if options.run in (_daily_build, _staff_build, _query):
-        size_shuffles(spark, size_in_bytes(spark, options.input))
     return options.run(spark, options) or 0
 
 
@@ -41,14 +40,36 @@ def _daily_build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _staff_build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build staff and its cross-reference, stopping at the first model that fails a test."""
-    raw_users = read_raw(spark, options.input, "raw_users")
+    raw_users = Inputs(spark, options.input).raw("raw_users")
     warehouse = Warehouse(spark, options.warehouse)
-    outcomes = run_gated_staff_build(warehouse, raw_users, options.run_time)
+    return _show_gates(run_gated_staff_build(warehouse, raw_users, options.run_time))
+
+
+def _ticket_build(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Build silver and gold tickets, leaving gold as it is if silver fails a test."""
+    raw_tickets = Inputs(spark, options.input).raw("raw_tickets")
+    warehouse = Warehouse(spark, options.warehouse)
+    return _show_gates(run_gated_ticket_build(warehouse, raw_tickets, options.run_time))
+
+
+def _show_gates(outcomes: Sequence[ModelOutcome]) -> int:
     for outcome in outcomes:
         print(f"{outcome.model}: {outcome.status}, {outcome.row_count} rows")
     return int(any(outcome.status == ERROR for outcome in outcomes))
 
 
+def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh the standing reports from a built warehouse."""
+    print("Refreshed", *refresh_reports(Warehouse(spark, options.warehouse), options.run_time))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Export input or bronze tables as CSV, with a dictionary of their columns."""
+    export = export_tables(spark, Inputs(spark, options.input).find(options.prefix), options.output)
+    print("Exported", *sorted(export.tables))
+    return int(bool(export.failures))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -99,10 +120,16 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
         return added
 
-    for name, run in (("daily-build", _daily_build), ("staff-build", _staff_build)):
-        build = command(name, run, "input", "warehouse")
+    for name, run in (("daily", _daily_build), ("staff", _staff_build), ("ticket", _ticket_build)):
+        build = command(f"{name}-build", run, "input", "warehouse")
         build.add_argument("--run-time", required=True, type=_utc_time, help="an ISO 8601 time")
 
+    reports = command("reports", _reports, "warehouse")
+    reports.add_argument("--run-time", required=True, type=_utc_time, help="an ISO 8601 time")
+
+    export = command("export", _export, "input", "output")
+    export.add_argument("--prefix", default="", help="of the tables' names; by default, all")
+
     stream = command("stream", _stream, "input", "warehouse")
     stream.add_argument("job", choices=JOB_NAMES)
     stream.add_argument("--every", help='such as "1 minute"; without it, stop once caught up')

@@ -30,12 +30,15 @@ def current_contacts(raw_contacts: DataFrame) -> DataFrame:
         F.expr("LastName AS last_name"),
         read_timestamp(F.col("CreatedDate")).alias("created_at"),
         read_timestamp(F.col("LastModifiedDate")).alias("updated_at"),
+        *EXTRACTION_ORDER,
     )
 
 
-def merge_contacts(table: Table, raw_contacts: DataFrame, run_time: datetime) -> None:
-    """Replace the stored row of every contact among the raw rows."""
-    table.merge(current_contacts(raw_contacts).withColumn(_LOADED_AT, timestamp_literal(run_time)))
+def load_landed_contacts(table: Table, bronze: Table, run_time: datetime) -> None:
+    """Load the bronze writes that silver has not seen. The result equals a full load's."""
+    if unseen := bronze.unseen_by(table):
+        rows, label = unseen
+        table.merge_newer(_loaded(rows, run_time), EXTRACTION_ORDER, label)
 
 
 def merge_new_contacts(table: Table, raw_contacts: DataFrame, run_time: datetime) -> None:
@@ -43,4 +46,8 @@ def merge_new_contacts(table: Table, raw_contacts: DataFrame, run_time: datetime
     if table.exists():
         mark = high_water_mark(table.read(), _LOADED_AT)
         raw_contacts = raw_contacts.where(F.col("_airbyte_extracted_at") > timestamp_literal(mark))
-    merge_contacts(table, raw_contacts, run_time)
+    table.merge(_loaded(raw_contacts, run_time))
+
+
+def _loaded(raw_contacts: DataFrame, run_time: datetime) -> DataFrame:
+    return current_contacts(raw_contacts).withColumn(_LOADED_AT, timestamp_literal(run_time))

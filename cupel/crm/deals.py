@@ -25,9 +25,9 @@ def link_owners(deals: DataFrame, xref: DataFrame) -> DataFrame:
     return link_staff(deals, xref, CRM, DEAL_ROLES)
 
 
-def silver_deals(raw_deals: DataFrame, xref: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows of the silver table, which names the owner by staff key only."""
-    return link_owners(current_deals(raw_deals), xref).select(
+def silver_deals(current: DataFrame, xref: DataFrame, run_time: datetime) -> DataFrame:
+    """Current deals as rows of the silver table, which names the owner by staff key only."""
+    return link_owners(current, xref).select(
         *DEAL_COLUMNS,
         "owner_staff_id",
         F.expr("_airbyte_extracted_at AS _source_updated_at"),
@@ -38,7 +38,7 @@ def silver_deals(raw_deals: DataFrame, xref: DataFrame, run_time: datetime) -> D
 def sales_deals(linked: DataFrame, staff: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Linked deals with their owner's details, which only ever come from the staff record."""
     deals = linked.select(*DEAL_COLUMNS, *keep, "owner_staff_id")
-    described = describe_staff(deals, staff, "owner", person_columns("deal_owner"))
+    described = describe_staff(deals, staff, owner=person_columns("deal_owner"))
     return described.drop("owner_staff_id")
 
 

@@ -11,7 +11,7 @@ from cupel.identity.xref import CRM, describe_staff
 from cupel.plans.inputs import Inputs
 from cupel.plans.two_loads import both_loads
 from cupel.run_times import AS_OF
-from cupel.sources.raw import read_raw
+from cupel.sources.raw import EXTRACTION_ORDER
 from cupel.sources.tables import Warehouse
 
 
@@ -20,10 +20,10 @@ def silver_contacts(
 ) -> DataFrame:
     """Load the typed contacts, replace those extracted since, and return the table."""
     table = Warehouse(spark, warehouse_dir)[catalog.CONTACTS]
-    raw_contacts = read_raw(spark, data_dir, "raw_contacts")
+    raw_contacts = Inputs(spark, data_dir).raw("raw_contacts")
     for visible, run_time in both_loads(raw_contacts, "_airbyte_loaded_at"):
         merge_new_contacts(table, visible, run_time)
-    return table.read()
+    return table.read().drop(*EXTRACTION_ORDER)
 
 
 def silver_deals(
@@ -32,24 +32,18 @@ def silver_deals(
     """Merge the deals into silver by staff key, and show them with the owner's directory id."""
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.DEALS]
     people = inputs.staff_keys()
-    table.merge(deals.silver_deals(inputs.raw("raw_deals"), inputs.mappings(people, [CRM]), as_of))
-    shown = describe_staff(table.read(), people, "owner", {"owner_ms_graph_id": "ms_graph_id"})
+    table.merge(deals.silver_deals(inputs.deals(), inputs.mappings(people, [CRM]), as_of))
+    shown = describe_staff(table.read(), people, owner={"owner_ms_graph_id": "ms_graph_id"})
     owner = ["owner_staff_id", "owner_ms_graph_id"]
     return shown.select(*deals.DEAL_COLUMNS, *owner, "_source_updated_at", "_loaded_at")
 
 
 def sales_deals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of deals with their owner's name, email and department."""
-    return Warehouse(spark, warehouse_dir)[catalog.SALES_DEALS].replace(_sales(spark, data_dir))
+    table = Warehouse(spark, warehouse_dir)[catalog.SALES_DEALS]
+    return table.replace(Inputs(spark, data_dir).sales_deals())
 
 
 def deals_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal counts and amounts per owner department, closing month and stage."""
-    return deals.by_department(_sales(spark, data_dir))
-
-
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    people = inputs.people()
-    current = deals.current_deals(inputs.raw("raw_deals"))
-    return deals.sales_deals(deals.link_owners(current, inputs.mappings(people, [CRM])), people)
+    return deals.by_department(Inputs(spark, data_dir).sales_deals())

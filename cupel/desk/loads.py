@@ -7,16 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel import catalog
 from cupel.desk import marts
-from cupel.desk.tickets import (
-    current_tickets,
-    latest_versions,
-    loaded_at,
-    skipped_payloads,
-    ticket_texts,
-    typed,
-)
-from cupel.functions.casts import read_timestamp
-from cupel.functions.times import date_literal
+from cupel.desk.tickets import current_and_skipped, current_tickets, loaded_at, updated_since
 from cupel.operators.merge import high_water_mark
 from cupel.operators.shapes import count_rows
 from cupel.quality.rules import InRange, QualityError, Unique, enforce
@@ -35,28 +26,21 @@ def load_tickets(
     warehouse: Warehouse, raw_tickets: DataFrame, run_time: datetime, label: str = "rows"
 ) -> None:
     """Merge raw rows into silver, where the version fetched last wins; set unusable ones aside."""
-    tickets = loaded_at(current_tickets(raw_tickets), run_time)
+    current, skipped = current_and_skipped(raw_tickets)
+    tickets = loaded_at(current, run_time)
     run_together(
         warehouse.spark,
         lambda: warehouse[catalog.TICKETS].merge_newer(tickets, EMISSION_ORDER, label),
-        lambda: warehouse[catalog.SKIPPED_TICKETS].insert_new(skipped_payloads(raw_tickets), label),
+        lambda: warehouse[catalog.SKIPPED_TICKETS].insert_new(skipped, label),
     )
 
 
 def load_landed_tickets(warehouse: Warehouse, run_time: datetime) -> None:
-    """Load the bronze writes that silver has not seen. The result equals a full load's.
-
-    Each load is labelled with the last bronze write that it took. Going by writes and not by
-    times, it reads no old row again and misses no late one.
-    """
-    bronze = warehouse[catalog.RAW_TICKETS]
+    """Load the bronze writes that silver has not seen. The result equals a full load's."""
     targets = [warehouse[catalog.TICKETS], warehouse[catalog.SKIPPED_TICKETS]]
-    finished = set.intersection(*({write.label for write in table.writes()} for table in targets))
-    unseen = []
-    for write in bronze.live_writes():
-        unseen = [] if f"bronze-{write.number}" in finished else [*unseen, write]
-    if unseen:
-        load_tickets(warehouse, bronze.read_writes(unseen), run_time, f"bronze-{unseen[-1].number}")
+    if unseen := warehouse[catalog.RAW_TICKETS].unseen_by(*targets):
+        rows, label = unseen
+        load_tickets(warehouse, rows, run_time, label)
 
 
 def merge_recent_tickets(table: Table, raw_tickets: DataFrame, run_time: datetime) -> None:
@@ -64,12 +48,9 @@ def merge_recent_tickets(table: Table, raw_tickets: DataFrame, run_time: datetim
 
     This needs nothing but the silver table to find its place, and misses versions that land late.
     """
-    versions = ticket_texts(raw_tickets)
     if table.exists():
-        mark = high_water_mark(table.read(), "updated_at")
-        updated_on = F.to_date(read_timestamp(F.col("updated_at")))
-        versions = versions.where(updated_on >= date_literal(mark))
-    table.merge(loaded_at(typed(latest_versions(versions)), run_time))
+        raw_tickets = updated_since(raw_tickets, high_water_mark(table.read(), "updated_at"))
+    table.merge(loaded_at(current_tickets(raw_tickets), run_time))
 
 
 def publish_ticket_summary(table: Table, tickets: DataFrame, run_time: datetime) -> DataFrame:

@@ -111,17 +111,17 @@ def most_overdue_tickets(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def volume_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tickets created and resolved in the latest twelve days, weeks and months."""
-    return dashboards.volume_trend(_daily(spark, data_dir, as_of))
+    return dashboards.volume_trend(Inputs(spark, data_dir).daily_metrics(as_of))
 
 
 def weekly_key_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Weekly volumes, their change, and how unusual each week is."""
-    return dashboards.weekly_key_metrics(_daily(spark, data_dir, as_of))
+    return dashboards.weekly_key_metrics(Inputs(spark, data_dir).daily_metrics(as_of))
 
 
 def yesterday_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily figures of the last full day, for the morning's spot check."""
-    return dashboards.day_before(_daily(spark, data_dir, as_of), as_of)
+    return dashboards.day_before(Inputs(spark, data_dir).daily_metrics(as_of), as_of)
 
 
 def backlog_historical(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -131,12 +131,12 @@ def backlog_historical(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def sla_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Overall SLA compliance in the latest twelve months and ten weeks."""
-    return dashboards.sla_trend(_sla(spark, data_dir, as_of), as_of)
+    return dashboards.sla_trend(Inputs(spark, data_dir).sla_performance(as_of), as_of)
 
 
 def sla_report_sorted(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The whole SLA report, numbered in its reading order."""
-    return dashboards.sla_in_reading_order(_sla(spark, data_dir, as_of))
+    return dashboards.sla_in_reading_order(Inputs(spark, data_dir).sla_performance(as_of))
 
 
 def worst_sla(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +175,3 @@ def time_to_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """An upper estimate of the mean time until the desk takes up a ticket."""
     versions = Inputs(spark, data_dir).ticket_versions(*history.RESPONSE_INPUTS)
     return history.first_response_times(versions)
-
-
-def _daily(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return marts.daily_metrics(Inputs(spark, data_dir).tickets(*marts.DAILY_INPUTS), as_of)
-
-
-def _sla(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return marts.sla_performance(Inputs(spark, data_dir).tickets(*marts.SLA_INPUTS), as_of)

@@ -14,10 +14,11 @@ from cupel.bronze.views import with_ticket_payload
 from cupel.desk.terms import PRIORITY_LABELS, SOURCE_LABELS, STATUS_LABELS
 from cupel.functions.casts import label_code, read_boolean, read_int, read_long, read_timestamp
 from cupel.functions.text import clean
-from cupel.functions.times import timestamp_literal
+from cupel.functions.times import date_literal, timestamp_literal
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import computed_once, record
 from cupel.sources.raw import EMISSION_ORDER
+from cupel.sources.scratch import materialize
 
 Reader = Callable[[Column], Column]
 
@@ -73,11 +74,10 @@ def current_tickets(raw_tickets: DataFrame, columns: Sequence[str] = TICKET_COLU
 
 def ticket_texts(raw_tickets: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """Versions with a readable ``ticket_id``, and the still untyped keys behind ``columns``."""
-    keys = list(dict.fromkeys(_SOURCES[name][0] for name in columns))
-    ticket_id = read_long(F.col("payload.id")).alias("ticket_id")
+    keys = _keys_of(columns)
     return (
         with_ticket_payload(raw_tickets, ["id", *keys])
-        .select(ticket_id, *(f"payload.{key}" for key in keys), *EMISSION_ORDER)
+        .select(_ticket_id(), *(f"payload.{key}" for key in keys), *EMISSION_ORDER)
         .where("ticket_id IS NOT NULL")
     )
 
@@ -102,12 +102,36 @@ def loaded_at(tickets: DataFrame, run_time: datetime) -> DataFrame:
 def with_ticket_id(raw_tickets: DataFrame) -> DataFrame:
     """Add ``ticket_id`` to raw rows; it is null for those that silver has to skip."""
     parsed = with_ticket_payload(raw_tickets, ["id"])
-    return parsed.withColumn("ticket_id", read_long(F.col("payload.id"))).drop("payload")
+    return parsed.withColumn("ticket_id", _ticket_id()).drop("payload")
+
+
+def current_and_skipped(raw_tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``current_tickets``, and the raw rows that are no whole JSON object with a readable id.
+
+    One parse, which runs now, serves both: each skipped row passes as a ticket of its own.
+    """
+    keys = _keys_of(TICKET_COLUMNS)
+    versions = with_ticket_payload(raw_tickets, ["id", *keys]).withColumn("ticket_id", _ticket_id())
+    versions = versions.selectExpr(
+        "ticket_id",
+        *(f"payload.{key}" for key in keys),
+        *EMISSION_ORDER,
+        "if(ticket_id IS NULL, _airbyte_ab_id, NULL) AS skipped_row",
+        "if(ticket_id IS NULL, _airbyte_data, NULL) AS _airbyte_data",
+    )
+    latest = materialize(latest_per_key(versions, ["ticket_id", "skipped_row"], EMISSION_ORDER))
+    skipped = latest.where("ticket_id IS NULL")
+    return (
+        typed(latest.where("ticket_id IS NOT NULL")),
+        skipped.select("_airbyte_ab_id", "_airbyte_data", "_airbyte_emitted_at"),
+    )
 
 
-def skipped_payloads(raw_tickets: DataFrame) -> DataFrame:
-    """The raw rows that are no whole JSON object with a readable id."""
-    return with_ticket_id(raw_tickets).where("ticket_id IS NULL").drop("ticket_id")
+def updated_since(raw_tickets: DataFrame, day: datetime) -> DataFrame:
+    """The raw rows updated on a day or later, for which only that one key is decoded."""
+    parsed = with_ticket_payload(raw_tickets, ["updated_at"])
+    updated_on = F.to_date(read_timestamp(F.col("payload.updated_at")))
+    return parsed.where(updated_on >= date_literal(day)).drop("payload")
 
 
 def unfit_payloads(raw_tickets: DataFrame) -> DataFrame:
@@ -134,3 +158,11 @@ def unfit_payloads(raw_tickets: DataFrame) -> DataFrame:
         .where(lacks_id | F.isnotnull(F.coalesce(*texts.values())))
         .select(*raw_tickets.columns, F.array_compact(violations).alias("violations"))
     )
+
+
+def _keys_of(columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(_SOURCES[name][0] for name in columns))
+
+
+def _ticket_id() -> Column:
+    return read_long(F.col("payload.id")).alias("ticket_id")

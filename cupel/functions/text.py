@@ -1,7 +1,10 @@
 """Cleaning of free text and email addresses."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, TimestampNTZType
 
 
 def clean(text: Column | str) -> Column:
@@ -12,3 +15,25 @@ def clean(text: Column | str) -> Column:
 def email_address(text: Column | str) -> Column:
     """The form in which emails are compared across systems: cleaned and in lower case."""
     return F.lower(clean(text))
+
+
+def as_cells(fields: Iterable[StructField], places: int | None = None) -> Column:
+    """Some columns as an array of texts, so that rows of unlike tables can be listed together.
+
+    Times show their microseconds and arrays are JSON. Doubles get ``places`` decimals, if given.
+    """
+
+    def cell(field: StructField) -> Column:
+        value = F.col(field.name)
+        match field.dataType:
+            case ArrayType():
+                return F.to_json(value, {"ignoreNullFields": "false"})
+            case TimestampNTZType():
+                # Formatting functions would pass through the session's zone; a cast does not.
+                text = value.cast("string")
+                return F.concat(text, F.substr(F.lit(".000000"), F.length(text) - 18))
+            case DoubleType() if places is not None:
+                value = value.cast(f"decimal(38, {places})")
+        return value.cast("string")
+
+    return F.array(*map(cell, fields)).cast("array<string>")

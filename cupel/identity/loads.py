@@ -16,10 +16,12 @@ from cupel.identity.staff import (
     resolve_managers,
     stamped,
 )
-from cupel.operators.merge import high_water_mark, keep_stored_values, replace_by_key
+from cupel.operators.merge import high_water_mark, keep_stored_values, new_keys_only, replace_by_key
+from cupel.operators.ranking import latest_per_key
 from cupel.quality.rules import Unique, enforce
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table
+from cupel.threads import run_together
 
 _MAX_SOURCE_USER_ID = 500
 
@@ -77,6 +79,29 @@ def merge_mappings(table: Table, mappings: DataFrame, run_time: datetime) -> Non
     table.merge(rows, check=_one_person_per_account)
 
 
+def rematch_accounts(
+    table: Table, stale: Table, accounts: DataFrame, staff: DataFrame, run_time: datetime
+) -> None:
+    """Match all accounts to staff anew, and store the mappings that are new or have changed.
+
+    An email that a leaver's row still holds goes to its present owner. A stored mapping whose
+    account matches nobody now is kept, so that old records keep their person, and listed in
+    ``stale`` for someone to judge.
+    """
+    owners = latest_per_key(staff, ["email"], ["_source_updated_at", "_updated_at", "ms_graph_id"])
+    matched = xref.directory_mappings(staff).unionByName(xref.match_by_email(accounts, owners))
+    rows = matched.withColumn("_updated_at", timestamp_literal(run_time))
+    unmatched = rows.limit(0)
+    if table.exists():
+        rows = materialize(rows)
+        unmatched = new_keys_only(table.read(), rows, table.keys)
+    run_together(
+        table.spark,
+        lambda: table.merge_changed(rows, ["_updated_at"], check=_one_person_per_account),
+        lambda: stale.replace(unmatched),
+    )
+
+
 def _keyed_people(users: DataFrame, stored: DataFrame | None, run_time: datetime) -> DataFrame:
     """The people of a load. Stored keys are taken over before any manager is pointed at."""
     people = stamped(people_among(directory_accounts(users)), run_time)

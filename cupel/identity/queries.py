@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel import catalog
 from cupel.functions.times import timestamp_literal
-from cupel.identity import clusters, loads, org, staff, xref
+from cupel.identity import clusters, loads, movements, org, staff, xref
+from cupel.operators.sizing import for_rereading
 from cupel.plans import two_loads
 from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF, FIRST_LOAD
-from cupel.sources.scratch import materialize
 from cupel.sources.tables import Warehouse
 
 
@@ -40,8 +40,7 @@ def dim_staff(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Replace the gold staff dimension, which spells out names and managers."""
-    people = materialize(Inputs(spark, data_dir).people())
-    dimension = staff.staff_dimension(staff.golden_record(people, as_of))
+    dimension = staff.staff_dimension(for_rereading(Inputs(spark, data_dir).staff(as_of)))
     return Warehouse(spark, warehouse_dir)[catalog.DIM_STAFF].replace(dimension)
 
 
@@ -88,6 +87,11 @@ def staff_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.exclusions(staff.directory_accounts(Inputs(spark, data_dir).users()))
 
 
+def staff_joiners_movers_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined, changed or left from each full directory listing to the next."""
+    return movements.listing_changes(Inputs(spark, data_dir).users())
+
+
 def identity_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails that merging has stored twice, and people with two accounts in one system."""
     inputs = Inputs(spark, data_dir)
@@ -104,8 +108,7 @@ def staff_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top and length of every person's manager chain, or the loop that it runs into."""
-    people = Inputs(spark, data_dir).people()
-    return org.reporting_lines(staff.resolve_managers(people, people))
+    return org.reporting_lines(Inputs(spark, data_dir).staff())
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The staff golden record: one clean row per internal person, from the user directory."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,10 +34,11 @@ _CLEANED_FROM = {
 }
 
 
-def directory_accounts(users: DataFrame) -> DataFrame:
+def directory_accounts(users: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest version of every account, cleaned, with the ``exclusion`` that bars it if any.
 
-    The version is chosen first, so a member who has become a guest is a guest.
+    The version is chosen first, so a member who has become a guest is a guest. With ``per``,
+    there is a version for each value of those columns.
     """
     by_id = users.withColumn("ms_graph_id", F.trim("user_id"))
     login = F.col("user_principal_name")
@@ -45,8 +47,9 @@ def directory_accounts(users: DataFrame) -> DataFrame:
         .when(login.contains("#EXT#"), "external")
         .when(F.col("user_type") == "Guest", "guest")
     )
-    return latest_per_key(by_id, ["ms_graph_id"], EXTRACTION_ORDER).select(
+    return latest_per_key(by_id, ["ms_graph_id", *per], EXTRACTION_ORDER).select(
         "ms_graph_id",
+        *per,
         "user_principal_name",
         exclusion.alias("exclusion"),
         F.lower(F.coalesce(clean("mail"), F.trim(login))).alias("email"),
@@ -66,6 +69,13 @@ def people_among(accounts: DataFrame) -> DataFrame:
     return winners.withColumn("staff_id", named_uuid("staff", "ms_graph_id"))
 
 
+def source_accounts(staff: DataFrame, users: DataFrame) -> DataFrame:
+    """The account version that each stored staff row was made from."""
+    versions = staff.selectExpr("ms_graph_id", "_source_updated_at AS _airbyte_extracted_at")
+    by_id = users.withColumn("ms_graph_id", F.trim("user_id"))
+    return directory_accounts(lookup(by_id, versions, versions.columns, "inner"))
+
+
 def with_manager_id(rows: DataFrame) -> DataFrame:
     """Add ``manager_id``, the id inside the ``manager`` JSON, as it is written there."""
     parsed = with_json_object(rows, "manager", text_fields(["id"]), "manager_id")

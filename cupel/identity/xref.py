@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from cupel.functions.keys import mapping_key
 from cupel.functions.ratios import percentage
 from cupel.functions.text import email_address
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, lookups
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import union_all
 from cupel.sources.raw import EXTRACTION_ORDER, RawTables
+from cupel.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -85,21 +86,23 @@ def link_staff(
 ) -> DataFrame:
     """Swap the native id column of each role for ``<role>_staff_id``, null if it is unmapped."""
     mappings = mappings_of(xref, system)
-    for role, column in roles.items():
-        people = mappings.selectExpr(f"source_user_id AS {column}", f"staff_id AS {role}_staff_id")
-        facts = facts.withColumn(column, F.col(column).cast("string"))
-        facts = lookup(facts, people, [column]).drop(column)
-    return facts
+    people = [
+        (mappings.selectExpr(f"source_user_id AS {it}", f"staff_id AS {role}_staff_id"), [it])
+        for role, it in roles.items()
+    ]
+    facts = facts.withColumns({column: F.col(column).cast("string") for column in roles.values()})
+    return lookups(facts, people).drop(*roles.values())
 
 
-def describe_staff(
-    facts: DataFrame, staff: DataFrame, role: str, columns: Mapping[str, str]
-) -> DataFrame:
-    """Add details of the person in a linked role; ``columns`` maps new names to staff columns."""
-    key = f"{role}_staff_id"
-    details = (f"{source} AS {name}" for name, source in columns.items())
-    people = staff.selectExpr(f"staff_id AS {key}", *details)
-    return lookup(facts, people, [key]).select(*facts.columns, *columns)
+def describe_staff(facts: DataFrame, staff: DataFrame, **roles: Mapping[str, str]) -> DataFrame:
+    """Add details of the people in linked roles; each role maps new names to staff columns."""
+    people = []
+    for role, columns in roles.items():
+        key = f"{role}_staff_id"
+        details = (f"{source} AS {name}" for name, source in columns.items())
+        people.append((staff.selectExpr(f"staff_id AS {key}", *details), [key]))
+    added = (name for columns in roles.values() for name in columns)
+    return lookups(facts, people).select(*facts.columns, *added)
 
 
 def person_columns(prefix: str) -> dict[str, str]:
@@ -118,15 +121,10 @@ def key_conflicts(stored_staff: DataFrame, accounts: DataFrame, staff: DataFrame
         F.lit(DIRECTORY).alias("source_system"), F.expr("ms_graph_id AS source_user_id"), "email"
     )
     mapped = lookup(accounts, staff.select("email"), ["email"], "inner")
-    return (
-        directory.unionByName(mapped)
-        .groupBy("source_system", "email")
-        .agg(
-            F.count("*").alias("id_count"),
-            F.sort_array(F.collect_list("source_user_id")).alias("source_user_ids"),
-        )
-        .where("id_count > 1")
-    )
+    ids, key = materialize(directory.unionByName(mapped)), ["source_system", "email"]
+    conflicts = ids.groupBy(*key).agg(F.count("*").alias("id_count")).where("id_count > 1")
+    listed = F.sort_array(F.collect_list("source_user_id")).alias("source_user_ids")
+    return lookup(ids, conflicts, key, "inner").groupBy(*key, "id_count").agg(listed)
 
 
 def system_coverage(staff: DataFrame, xref: DataFrame) -> DataFrame:

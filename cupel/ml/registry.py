@@ -33,7 +33,7 @@ def publish_model(
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
     """The newest model of a name, or None if none was trained."""
-    writes = _versions(warehouse, name).writes()
+    writes = _versions(warehouse, name).live_writes()
     return PipelineModel.load(writes[-1].folder) if writes else None
 
 

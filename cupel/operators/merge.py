@@ -53,3 +53,14 @@ def newer_versions(
     rivals = matching(stored, batch, keys).select(*keys, F.struct(*order).alias("_rival"))
     wins = F.isnull("_rival") | (F.struct(*order) > F.col("_rival"))
     return batch.join(rivals, list(keys), "left").where(wins).select(*batch.columns)
+
+
+def changed_rows(
+    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], ignoring: Sequence[str] = ()
+) -> DataFrame:
+    """The batch rows that are not stored with the same values; nulls count as equal."""
+    if stored is None:
+        return batch
+    values = F.struct(*(name for name in batch.columns if name not in ignoring)).alias("_values")
+    batch, stored = batch.select("*", values), stored.select(*keys, values)
+    return new_keys_only(batch, stored, [*keys, "_values"]).drop("_values")

@@ -3,12 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from cupel.session import size_shuffles
 from cupel.sources.scratch import materialize
 
-# Spark gives a scan task at least 4 MB, and compressed JSON swells about tenfold.
-_SPREAD_BYTES_PER_TASK = 512 * 1024
-_SPREAD_BELOW_BYTES_PER_CORE = 2 * 1024**2
-
 _CHEAP_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
 
 
@@ -39,16 +36,10 @@ def for_rereading(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out an input, such as one day's sync, whose scan would leave most cores idle.
-
-    That pays before costly work per row. Larger inputs are returned as they are, unshuffled.
-    """
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    if tasks > 1 and size < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(tasks, unique_key)
-    return rows
+def with_sized_shuffles(table: DataFrame) -> DataFrame:
+    """A table that was just opened, once its session's shuffles have enough partitions for it."""
+    size_shuffles(table.sparkSession, input_bytes(table))
+    return table
 
 
 def _items(scala_sequence: JavaObject) -> list[JavaObject]:

@@ -1,26 +1,28 @@
-"""The scheduled run: land new API pages, then build and test silver and gold."""
+"""The scheduled run: land what is new, then build and test silver and gold."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import catalog
 from cupel.bronze import cursor, landing
-from cupel.bronze.views import ticket_view, user_view
-from cupel.crm import deals
-from cupel.crm.contacts import merge_contacts
+from cupel.bronze.sources import SYNC_MODES, load_source
+from cupel.bronze.views import user_view, with_ticket_id_text
+from cupel.crm import contacts, deals
 from cupel.desk import loads as desk
 from cupel.desk import marts
 from cupel.identity import loads as identity
 from cupel.identity import xref
 from cupel.identity.staff import staff_dimension
-from cupel.operators.ranking import latest_per_key
-from cupel.operators.shapes import count_rows, literal_rows
+from cupel.operators.shapes import count_rows, literal_rows, union_all
 from cupel.plans.steps import Step, run_name, run_steps
 from cupel.quality import suites
 from cupel.quality.rules import Suite, store_report
-from cupel.sources.raw import raw_tables
+from cupel.sources.raw import EXTRACTION_ORDER, read_raw
 from cupel.sources.tables import TableName, Warehouse
 from cupel.workforce import issues
 
@@ -42,106 +44,167 @@ TABLES = (
     catalog.SUPPORT_TICKETS,
 )
 
+# The column that says whom a row is about: directly, or as the staff key of a role.
+_PERSON_COLUMNS = {
+    catalog.STAFF: "ms_graph_id",
+    catalog.DIM_STAFF: "ms_graph_id",
+    catalog.XREF: "ms_graph_id",
+    catalog.SALES_DEALS: "deal_owner_email",
+    catalog.SUPPORT_TICKETS: "requester_email",
+}
+_PERSON_ROLES = {catalog.DEALS: "owner", catalog.ISSUES: "assignee"}
+
 
 def run_daily_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    run_time: datetime,
+    *,
+    back_dated: bool = False,
+    by_marks: bool = False,
 ) -> DataFrame:
     """Bring the warehouse in ``output_dir`` up to date and return the row count of each table.
 
     With the same ``run_time`` again, only the steps that have not succeeded are run. Failing
     quality tests are stored in the audit layer and stop nothing.
+
+    A ``back_dated`` run leaves the rows fetched after its run time, and all API pages, to later
+    runs. Silver takes whatever bronze has gained; ``by_marks`` it takes only the staff, tickets and
+    contacts past its own newest times, and so misses rows that land late.
     """
     warehouse = Warehouse(spark, output_dir)
-    run_steps(warehouse, DailyBuild(warehouse, input_dir, run_time).steps(), run_time)
+    build = DailyBuild(warehouse, input_dir, run_time, back_dated, by_marks)
+    run_steps(warehouse, build.steps(), run_time)
     counts = count_rows({table.name: warehouse[table].read() for table in TABLES}, "table_name")
     layers = [(table.name, table.layer) for table in TABLES]
     listed = literal_rows(spark, layers, "table_name string, layer string")
     return F.broadcast(listed).join(counts, "table_name")
 
 
+def rows_per_person(warehouse: Warehouse) -> DataFrame:
+    """How many stored rows of each built table are about each person, or about nobody."""
+    counted = []
+    for table in TABLES:
+        rows, person = warehouse[table].read(), _PERSON_COLUMNS.get(table, "string(NULL)")
+        if role := _PERSON_ROLES.get(table):
+            staff, person = warehouse[catalog.STAFF].read(), "ms_graph_id"
+            rows = xref.describe_staff(rows, staff, **{role: {person: person}})
+        counted.append(rows.selectExpr(f"'{table.name}' AS table_name", f"{person} AS person"))
+    return union_all(counted).groupBy("table_name", "person").agg(F.count("*").alias("row_count"))
+
+
+@dataclass(frozen=True)
 class DailyBuild:
     """The steps of one run. Each is named after the table it writes and reads stored tables."""
 
-    def __init__(self, warehouse: Warehouse, input_dir: str, run_time: datetime) -> None:
-        self.warehouse = warehouse
-        self.raw = raw_tables(warehouse.spark, input_dir)
-        self.run_time = run_time
+    warehouse: Warehouse
+    input_dir: str
+    run_time: datetime
+    back_dated: bool = False
+    by_marks: bool = False
 
     def steps(self) -> list[Step]:
         """All steps, each listed after those that it needs."""
+        accounts = " ".join(system.accounts_table for system in xref.SYSTEMS)
         needs = {
-            self.raw_users: [],
-            self.raw_groups: [],
-            self.raw_tickets: [],
-            self.staff_golden_record: [self.raw_users],
-            self.xref_all_systems: [self.staff_golden_record],
-            self.silver_tickets: [self.raw_tickets],
-            self.silver_contacts: [],
-            self.silver_deals: [self.xref_all_systems],
-            self.silver_issues: [self.xref_all_systems],
-            self.dim_staff: [self.staff_golden_record],
-            self.ticket_summary: [self.silver_tickets],
-            self.daily_metrics: [self.silver_tickets],
-            self.sla_performance: [self.silver_tickets],
-            self.sales_deals: [self.silver_deals, self.dim_staff],
-            self.support_tickets: [self.silver_tickets, self.xref_all_systems, self.dim_staff],
-            self.staff_quality_report: [self.xref_all_systems],
-            self.ticket_quality_report: [self.silver_tickets],
-            self.gold_quality_report: [
-                self.ticket_summary,
-                self.daily_metrics,
-                self.sla_performance,
-            ],
+            self.raw_users: "",
+            self.raw_groups: "",
+            self.raw_tickets: "",
+            self.staff_golden_record: "raw_users",
+            self.xref_all_systems: f"staff_golden_record {accounts}",
+            self.silver_tickets: "raw_tickets",
+            self.landed_ticket_ids: "raw_tickets",
+            self.silver_contacts: "raw_contacts",
+            self.current_deals: "raw_deals",
+            self.current_issues: "raw_issues",
+            self.silver_deals: "current_deals xref_all_systems",
+            self.silver_issues: "current_issues xref_all_systems",
+            self.dim_staff: "staff_golden_record",
+            self.ticket_summary: "silver_tickets",
+            self.daily_metrics: "silver_tickets",
+            self.sla_performance: "silver_tickets",
+            self.sales_deals: "silver_deals dim_staff",
+            self.support_tickets: "silver_tickets xref_all_systems dim_staff desk_groups",
+            self.staff_quality_report: "xref_all_systems",
+            self.ticket_quality_report: "silver_tickets landed_ticket_ids",
+            self.gold_quality_report: "ticket_summary daily_metrics sla_performance",
         }
-        return [
-            Step(work.__name__, work, [earlier.__name__ for earlier in needed])
-            for work, needed in needs.items()
-        ]
+        built = [Step(work.__name__, work, needed.split()) for work, needed in needs.items()]
+        copied = SYNC_MODES.keys() - {step.name for step in built}
+        return [*(Step(name, partial(self._load_source, name)) for name in sorted(copied)), *built]
 
     def raw_users(self) -> None:
         """Take over the users landed elsewhere, and land the new pages."""
-        landing.take_over(self.warehouse[catalog.RAW_USERS], self.raw("raw_users"))
-        landing.land_users(self.warehouse, self.raw("directory_pages"))
+        self._load_source("raw_users")
+        landing.land_users(self.warehouse, self._pages("directory_pages"))
 
     def raw_groups(self) -> None:
         """Land the new pages of directory groups."""
-        landing.land_groups(self.warehouse, self.raw("directory_pages"))
+        landing.land_groups(self.warehouse, self._pages("directory_pages"))
 
     def raw_tickets(self) -> None:
         """Take over the tickets landed elsewhere, and land the fetched ones past the cursor."""
-        landing.take_over(self.warehouse[catalog.RAW_TICKETS], self.raw("raw_tickets"))
-        cursor.land_past_cursor(self.warehouse, self.raw("ticket_pages"), self.raw("raw_tickets"))
+        self._load_source("raw_tickets")
+        history = self._read(catalog.RAW_TICKETS).where("page_id IS NULL")
+        cursor.land_past_cursor(self.warehouse, self._pages("ticket_pages"), history)
 
     def staff_golden_record(self) -> None:
         """Merge the people of all bronze rows, so that late managers are resolved too."""
+        merge = identity.merge_new_staff if self.by_marks else identity.merge_staff
         users = user_view(self._read(catalog.RAW_USERS))
-        identity.merge_staff(self.warehouse[catalog.STAFF], users, self.run_time)
+        merge(self.warehouse[catalog.STAFF], users, self.run_time)
 
     def xref_all_systems(self) -> None:
-        """Map all accounts. An email that a leaver's row still holds goes to its present owner."""
-        staff = self._read(catalog.STAFF)
-        owners = latest_per_key(staff, ["email"], ["_updated_at", "ms_graph_id"])
-        matched = xref.match_by_email(xref.current_accounts(self.raw), owners)
-        mappings = xref.directory_mappings(staff).unionByName(matched)
-        identity.merge_mappings(self.warehouse[catalog.XREF], mappings, self.run_time)
+        """Match all accounts anew, and list the stored mappings that no longer match."""
+        accounts = xref.current_accounts(lambda name: self._read(catalog.bronze(name)))
+        tables = self.warehouse[catalog.XREF], self.warehouse[catalog.STALE_MAPPINGS]
+        identity.rematch_accounts(*tables, accounts, self._read(catalog.STAFF), self.run_time)
 
     def silver_tickets(self) -> None:
-        """Merge the tickets landed since the last run."""
-        desk.load_landed_tickets(self.warehouse, self.run_time)
+        """Merge the tickets landed since the last run, and leave them cheap to read."""
+        table = self.warehouse[catalog.TICKETS]
+        if self.by_marks and table.exists():
+            desk.merge_recent_tickets(table, self._read(catalog.RAW_TICKETS), self.run_time)
+        else:
+            desk.load_landed_tickets(self.warehouse, self.run_time)
+        table.settle()
+
+    def landed_ticket_ids(self) -> None:
+        """Note the id in each newly landed payload, which is all that the bronze tests need."""
+        table = self.warehouse[catalog.LANDED_TICKET_IDS]
+        if unseen := self.warehouse[catalog.RAW_TICKETS].unseen_by(table):
+            rows, label = unseen
+            table.gather_appends()
+            table.insert_new(with_ticket_id_text(rows).select(*table.keys, "ticket_id"), label)
 
     def silver_contacts(self) -> None:
-        """Merge the latest version of every contact."""
-        merge_contacts(self.warehouse[catalog.CONTACTS], self.raw("raw_contacts"), self.run_time)
+        """Merge the contacts landed since the last run."""
+        table = self.warehouse[catalog.CONTACTS]
+        bronze = self.warehouse[catalog.bronze("raw_contacts")]
+        if self.by_marks:
+            contacts.merge_new_contacts(table, bronze.read(), self.run_time)
+        else:
+            contacts.load_landed_contacts(table, bronze, self.run_time)
+
+    def current_deals(self) -> None:
+        """Merge the deal versions landed since the last run."""
+        self._merge_landed(catalog.CURRENT_DEALS, "raw_deals", deals.current_deals)
+
+    def current_issues(self) -> None:
+        """Merge the issue versions landed since the last run."""
+        self._merge_landed(catalog.CURRENT_ISSUES, "raw_issues", issues.current_issues)
 
     def silver_deals(self) -> None:
-        """Merge all deals, since a new mapping can give an old deal its owner."""
-        rows = deals.silver_deals(self.raw("raw_deals"), self._read(catalog.XREF), self.run_time)
-        self.warehouse[catalog.DEALS].merge(rows)
+        """Link all deals, since a new mapping can give an old one its owner; store the changes."""
+        stored = map(self._read, [catalog.CURRENT_DEALS, catalog.XREF])
+        rows = deals.silver_deals(*stored, self.run_time)
+        self.warehouse[catalog.DEALS].merge_changed(rows, ignoring=["_loaded_at"])
 
     def silver_issues(self) -> None:
-        """Merge all issues, for the same reason."""
-        rows = issues.silver_issues(self.raw("raw_issues"), self._read(catalog.XREF))
-        self.warehouse[catalog.ISSUES].merge(rows)
+        """Link all issues, for the same reason, and store the changes."""
+        rows = issues.silver_issues(*map(self._read, [catalog.CURRENT_ISSUES, catalog.XREF]))
+        self.warehouse[catalog.ISSUES].merge_changed(rows)
 
     def dim_staff(self) -> None:
         """Replace the staff dimension."""
@@ -169,8 +232,8 @@ class DailyBuild:
 
     def support_tickets(self) -> None:
         """Replace the tickets with their people and groups."""
-        stored = map(self._read, [catalog.TICKETS, catalog.XREF, catalog.DIM_STAFF])
-        rows = marts.support_tickets(*stored, self.raw("desk_groups"))
+        tables = [catalog.TICKETS, catalog.XREF, catalog.DIM_STAFF, catalog.bronze("desk_groups")]
+        rows = marts.support_tickets(*map(self._read, tables))
         self.warehouse[catalog.SUPPORT_TICKETS].replace(rows)
 
     def staff_quality_report(self) -> None:
@@ -188,7 +251,7 @@ class DailyBuild:
         self._report(
             catalog.TICKET_QUALITY,
             suites.TICKET_RULES,
-            bronze_tickets=ticket_view(self._read(catalog.RAW_TICKETS), ["ticket_id"]),
+            bronze_tickets=self._read(catalog.LANDED_TICKET_IDS),
             silver_tickets=self._read(catalog.TICKETS),
         )
 
@@ -202,6 +265,22 @@ class DailyBuild:
             sla_performance=self._read(catalog.SLA_PERFORMANCE),
         )
 
+    def _load_source(self, name: str) -> None:
+        until = self.run_time if self.back_dated else None
+        load_source(self.warehouse, self.input_dir, name, SYNC_MODES[name], until)
+
+    def _pages(self, name: str) -> DataFrame:
+        pages = read_raw(self.warehouse.spark, self.input_dir, name)
+        return pages.limit(0) if self.back_dated else pages
+
+    def _merge_landed(
+        self, target: TableName, source: str, latest: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        table = self.warehouse[target]
+        if unseen := self.warehouse[catalog.bronze(source)].unseen_by(table):
+            rows, label = unseen
+            table.merge_newer(latest(rows), EXTRACTION_ORDER, label)
+
     def _read(self, table: TableName) -> DataFrame:
         return self.warehouse[table].read()
 

@@ -1,73 +1,122 @@
-"""The staff build with gates: a model that fails its tests keeps later ones from being built."""
+"""Builds with gates: a model that fails its tests keeps those that depend on it from being built.
 
-from collections.abc import Mapping, Sequence
+A model with errors keeps what was just built, so that it can be examined. The models after it keep
+the rows of their last build. Warnings hold nothing back.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cupel import catalog
-from cupel.bronze.views import user_view
+from cupel.bronze.views import TICKET_TEXT_COLUMNS, ticket_view, user_view
+from cupel.desk import marts
+from cupel.desk.loads import merge_recent_tickets
 from cupel.identity.loads import insert_directory_mappings, merge_new_staff
+from cupel.operators.shapes import count_rows
 from cupel.plans.steps import SKIPPED
-from cupel.quality.rules import ERROR, PASS, Rule, Suite, store_report
-from cupel.quality.suites import STAFF_RULES
-from cupel.sources.tables import Warehouse
+from cupel.quality.rules import ERROR, PASS, WARN, Suite, columns_read, store_report
+from cupel.quality.suites import STAFF_RULES, TICKET_GATES
+from cupel.sources.tables import Table, Warehouse
 from cupel.threads import run_together
 
 
 class ModelOutcome(NamedTuple):
-    """How a model fared. ``failed_rules`` is None if it was not tested."""
+    """How a model fared. The numbers of rules are None if it was not tested."""
 
     model: str
     status: str
-    failed_rules: int | None
+    errors: int | None
+    warnings: int | None
     row_count: int
 
 
+@dataclass(frozen=True)
+class Model:
+    """How to build a model, and how to read it; the latter gives None if it was never built."""
+
+    build: Callable[[], object]
+    read: Callable[[], DataFrame | None]
+
+
 def run_gated_staff_build(
     warehouse: Warehouse, raw_users: DataFrame, run_time: datetime, rules: Suite = STAFF_RULES
 ) -> list[ModelOutcome]:
-    """Build and test bronze users, staff and the cross-reference in turn.
-
-    A model with errors keeps what was just built, so that it can be examined. The models after it
-    keep the rows of their last build. Warnings hold nothing back.
-    """
+    """Build and test bronze users, staff and the cross-reference in turn."""
     users = user_view(raw_users)
     staff, xref = warehouse[catalog.STAFF], warehouse[catalog.STAFF_XREF]
-    models = {
-        "bronze_users": (lambda: None, lambda: users),
-        "staff": (lambda: merge_new_staff(staff, users, run_time), staff.read_if_exists),
-        "xref": (
-            lambda: insert_directory_mappings(xref, staff.read(), run_time),
-            xref.read_if_exists,
-        ),
-    }
+
+    def map_staff() -> None:
+        insert_directory_mappings(xref, staff.read(), run_time)
+
+    layers = [
+        {"bronze_users": Model(lambda: None, lambda: users)},
+        {"staff": Model(partial(merge_new_staff, staff, users, run_time), staff.read_if_exists)},
+        {"xref": Model(map_staff, xref.read_if_exists)},
+    ]
+    return run_gated(layers, rules, warehouse[catalog.GATE_RESULTS], run_time)
+
+
+def run_gated_ticket_build(
+    warehouse: Warehouse, raw_tickets: DataFrame, run_time: datetime, rules: Suite = TICKET_GATES
+) -> list[ModelOutcome]:
+    """Build and test bronze and silver tickets in turn, and then the three gold ticket tables."""
+    tested = columns_read(rules["bronze_tickets"])
+    view = ticket_view(raw_tickets, [name for name in TICKET_TEXT_COLUMNS if name in tested])
+    silver = warehouse[catalog.TICKETS]
+    merge = partial(merge_recent_tickets, silver, raw_tickets, run_time)
+
+    def gold(table: Table, mart: Callable[[DataFrame, datetime], DataFrame]) -> Model:
+        return Model(lambda: table.replace(mart(silver.read(), run_time)), table.read_if_exists)
+
+    layers = [
+        {"bronze_tickets": Model(lambda: None, lambda: view)},
+        {"silver_tickets": Model(merge, silver.read_if_exists)},
+        {
+            "ticket_summary": gold(warehouse[catalog.TICKET_SUMMARY], marts.ticket_summary),
+            "daily_metrics": gold(warehouse[catalog.DAILY_METRICS], marts.daily_metrics),
+            "sla_performance": gold(warehouse[catalog.SLA_PERFORMANCE], marts.sla_performance),
+        },
+    ]
+    return run_gated(layers, rules, warehouse[catalog.TICKET_GATE_RESULTS], run_time)
+
+
+def run_gated(
+    layers: Sequence[Mapping[str, Model]], rules: Suite, results: Table, run_time: datetime
+) -> list[ModelOutcome]:
+    """Build and test layer after layer, each of models that do not depend on each other."""
     built: dict[str, DataFrame] = {}
     outcomes: list[ModelOutcome] = []
-    for model, (build, read) in models.items():
+    for layer in layers:
         if any(outcome.status == ERROR for outcome in outcomes):
-            kept = read()
-            outcomes.append(ModelOutcome(model, SKIPPED, None, 0 if kept is None else kept.count()))
+            outcomes += (_skipped(name, model.read()) for name, model in layer.items())
             continue
-        build()
-        built[model] = read()
-        outcomes.append(_test(warehouse, built, model, rules[model], run_time))
+        run_together(results.spark, *(model.build for model in layer.values()))
+        built |= {name: model.read() for name, model in layer.items()}
+        outcomes += _test(results, built, {name: rules[name] for name in layer}, run_time)
     return outcomes
 
 
+def _skipped(model: str, kept: DataFrame | None) -> ModelOutcome:
+    return ModelOutcome(model, SKIPPED, None, None, 0 if kept is None else kept.count())
+
+
 def _test(
-    warehouse: Warehouse,
-    built: Mapping[str, DataFrame],
-    model: str,
-    rules: Sequence[Rule],
-    run_time: datetime,
-) -> ModelOutcome:
-    results = warehouse[catalog.GATE_RESULTS]
-    verdicts, row_count = run_together(
-        warehouse.spark,
-        lambda: store_report(results, built, {model: rules}, run_time).collect(),
-        built[model].count,
+    results: Table, built: Mapping[str, DataFrame], suite: Suite, run_time: datetime
+) -> list[ModelOutcome]:
+    verdicts, counts = run_together(
+        results.spark,
+        lambda: store_report(results, built, suite, run_time).collect(),
+        lambda: dict(count_rows({model: built[model] for model in suite}, "model").collect()),
     )
-    failed = sum(verdict.status == ERROR for verdict in verdicts)
-    return ModelOutcome(model, ERROR if failed else PASS, failed, row_count)
+    outcomes = []
+    for model in suite:
+        statuses = [verdict.status for verdict in verdicts if verdict.model == model]
+        errors, warnings = statuses.count(ERROR), statuses.count(WARN)
+        worst = ERROR if errors else WARN if warnings else PASS
+        outcomes.append(ModelOutcome(model, worst, errors, warnings, counts[model]))
+    return outcomes

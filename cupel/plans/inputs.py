@@ -1,68 +1,101 @@
 """The rows that the named queries start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel import catalog
 from cupel.bronze.views import user_view
-from cupel.crm.deals import current_deals
+from cupel.crm import deals
+from cupel.desk import marts
 from cupel.desk.tickets import current_tickets, ticket_versions
-from cupel.identity import xref
-from cupel.identity.staff import directory_accounts, golden_record, people_among, staff_dimension
+from cupel.identity import staff, xref
 from cupel.operators.sizing import for_rereading
-from cupel.sources.raw import raw_tables
-from cupel.sources.scratch import materialize
+from cupel.run_times import AS_OF
+from cupel.sources.raw import find_tables, read_raw
 from cupel.sources.tables import TableName, Warehouse
 from cupel.workforce import roles
 from cupel.workforce.issues import current_issues
 
 
 class Inputs:
-    """The raw tables of a folder, and the silver models that a first load of them would give.
+    """The raw tables of a folder, and the silver and gold models that a first load would give.
 
-    The folder may also be a warehouse of the daily build. Its bronze tables are then the raw
-    ones, and its silver tickets are read as they are, which spares a report all JSON parsing.
+    The folder may also be a warehouse. Each model that is stored there is then read as it is, as of
+    its last build, which spares a report all parsing and matching.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
         self._stored = Warehouse(spark, data_dir)
-        self._given = raw_tables(spark, data_dir)
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
-        bronze = self._stored[TableName("bronze", name)]
-        return bronze.read() if bronze.exists() else self._given(name)
+        given = partial(read_raw, self._spark, self._data_dir, name)
+        return self._stored_or(catalog.bronze(name), given)
+
+    def find(self, prefix: str) -> dict[str, Callable[[], DataFrame]]:
+        """A reader for each raw table whose name starts with ``prefix``, declared or not."""
+        paths = find_tables(self._spark, self._data_dir, prefix)
+        found = {name: partial(self._spark.read.parquet, path) for name, path in paths.items()}
+        for table in catalog.stored_tables(self._stored):
+            if table.layer == "bronze" and table.name.startswith(prefix):
+                found[table.name] = self._stored[table].read
+        if not found:
+            raise FileNotFoundError(f"No table in {self._data_dir} starts with {prefix}")
+        return found
 
     def users(self) -> DataFrame:
         """The bronze view of the directory."""
         return user_view(self.raw("raw_users"))
 
     def people(self) -> DataFrame:
-        """The golden record without its manager columns, which cost a join."""
-        return people_among(directory_accounts(self.users()))
+        """The golden record, maybe without its manager columns, which cost a join."""
+        return self._stored_or(catalog.STAFF, self._people_of_bronze)
+
+    def staff(self, run_time: datetime = AS_OF) -> DataFrame:
+        """The whole golden record."""
+        return self._stored_or(catalog.STAFF, lambda: staff.golden_record(self.people(), run_time))
 
     def staff_keys(self) -> DataFrame:
         """Each person's email and ids, computed now, for callers that need them in several jobs."""
-        return materialize(self.people().select("email", "staff_id", "ms_graph_id"))
-
-    def mappings(self, staff: DataFrame, systems: Sequence[xref.System]) -> DataFrame:
-        """The cross-reference of some systems to ``staff``."""
-        return xref.match_by_email(xref.current_accounts(self.raw, systems), staff)
+        return for_rereading(self.people().select("email", "staff_id", "ms_graph_id"))
+
+    def claimed_managers(self) -> DataFrame:
+        """Each person with the ``manager_id`` in the directory row behind their record."""
+        people = self.people()
+        if "manager" not in people.columns:
+            people = staff.source_accounts(people, self.users())
+        return staff.with_claimed_manager(people)
+
+    def mappings(self, people: DataFrame, systems: Sequence[xref.System]) -> DataFrame:
+        """The cross-reference of some systems to ``people``."""
+        every = self._stored_or(
+            catalog.XREF,
+            lambda: xref.match_by_email(xref.current_accounts(self.raw, systems), people),
+        )
+        return every.where(F.col("source_system").isin([system.name for system in systems]))
 
     def staff_lookups(
         self, systems: Sequence[xref.System], run_time: datetime
     ) -> tuple[DataFrame, DataFrame]:
         """The staff dimension and the systems' cross-reference, from one pass over the users."""
-        people = materialize(self.people())
-        return staff_dimension(golden_record(people, run_time)), self.mappings(people, systems)
+        if self._stored[catalog.STAFF].exists():
+            people = whole = self.staff()
+        else:
+            people = for_rereading(self.people())
+            whole = staff.golden_record(people, run_time)
+        dimension = self._stored_or(catalog.DIM_STAFF, lambda: staff.staff_dimension(whole))
+        return dimension, self.mappings(people, systems)
 
     def tickets(self, *columns: str) -> DataFrame:
         """Silver tickets with ``ticket_id`` and the named columns."""
-        tickets = self._stored[catalog.TICKETS].read_if_exists()
-        if tickets is None:
-            tickets = current_tickets(self.raw("raw_tickets"), columns)
+        tickets = self._stored_or(
+            catalog.TICKETS, lambda: current_tickets(self.raw("raw_tickets"), columns)
+        )
         return tickets.select("ticket_id", *columns)
 
     def stored_tickets(self, *columns: str) -> DataFrame:
@@ -73,10 +106,48 @@ class Inputs:
         """All landed ticket versions with ``ticket_id`` and the named columns."""
         return ticket_versions(self.raw("raw_tickets"), columns)
 
+    def daily_metrics(self, as_of: datetime) -> DataFrame:
+        """The figures of every calendar day."""
+        return self._stored_or(
+            catalog.DAILY_METRICS,
+            lambda: marts.daily_metrics(self.tickets(*marts.DAILY_INPUTS), as_of),
+        )
+
+    def sla_performance(self, as_of: datetime) -> DataFrame:
+        """SLA compliance per period, group and category."""
+        return self._stored_or(
+            catalog.SLA_PERFORMANCE,
+            lambda: marts.sla_performance(self.tickets(*marts.SLA_INPUTS), as_of),
+        )
+
+    def deals(self) -> DataFrame:
+        """The latest version of each deal."""
+        return self._stored_or(
+            catalog.CURRENT_DEALS, lambda: deals.current_deals(self.raw("raw_deals"))
+        )
+
+    def issues(self) -> DataFrame:
+        """The latest version of each issue."""
+        return self._stored_or(
+            catalog.CURRENT_ISSUES, lambda: current_issues(self.raw("raw_issues"))
+        )
+
+    def sales_deals(self) -> DataFrame:
+        """Deals with their owner's details."""
+
+        def build() -> DataFrame:
+            people = self.people()
+            linked = deals.link_owners(self.deals(), self.mappings(people, [xref.CRM]))
+            return deals.sales_deals(linked, people)
+
+        return self._stored_or(catalog.SALES_DEALS, build)
+
     def roles(self) -> DataFrame:
         """Who holds which role on the current tickets, deals and issues."""
-        return roles.all_roles(
-            self.tickets(*roles.TICKET_INPUTS),
-            current_deals(self.raw("raw_deals")),
-            current_issues(self.raw("raw_issues")),
-        )
+        return roles.all_roles(self.tickets(*roles.TICKET_INPUTS), self.deals(), self.issues())
+
+    def _people_of_bronze(self) -> DataFrame:
+        return staff.people_among(staff.directory_accounts(self.users()))
+
+    def _stored_or(self, table: TableName, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._stored[table].read() if self._stored[table].exists() else build()

@@ -3,12 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.operators.shapes import literal_rows
-from cupel.plans.daily import run_daily_build
-from cupel.plans.gated import run_gated_staff_build
-from cupel.plans.two_loads import user_loads
-from cupel.run_times import DAILY_RUN
+from cupel.functions.text import as_cells
+from cupel.operators.shapes import literal_rows, union_all
+from cupel.plans.daily import rows_per_person, run_daily_build
+from cupel.plans.gated import ModelOutcome, run_gated_staff_build, run_gated_ticket_build
+from cupel.plans.reports import refresh_reports
+from cupel.plans.two_loads import ticket_loads, user_loads
+from cupel.quality.rules import only_warning
+from cupel.quality.suites import TICKET_GATES
+from cupel.run_times import DAILY_RUN, FIRST_LOAD
 from cupel.sources.tables import Warehouse
 
 
@@ -22,15 +27,58 @@ def daily_build(
     return run_daily_build(spark, data_dir, warehouse_dir, run_time)
 
 
+def daily_build_next_day(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each table's rows per person after a back-dated build and then one that goes by marks.
+
+    Leavers stay, and so do mappings that no longer match; ``stale_mappings`` lists those.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_daily_build(spark, data_dir, warehouse.root, FIRST_LOAD, back_dated=True)
+    run_daily_build(spark, data_dir, warehouse.root, DAILY_RUN, by_marks=True)
+    return rows_per_person(warehouse)
+
+
+def warehouse_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DAILY_RUN,
+) -> DataFrame:
+    """Run the daily build, refresh the standing reports from it, and give their rows as text."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_daily_build(spark, data_dir, warehouse.root, run_time)
+    return union_all(
+        rows.select(F.lit(name).alias("report"), as_cells(rows.schema, places=1).alias("cells"))
+        for name, rows in refresh_reports(warehouse, run_time).items()
+    )
+
+
 def staff_build_gated(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """How each model fares in two runs of the gated staff build over one warehouse."""
+    """Whether each model passes its gate in two runs of the staff build over one warehouse."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    runs = [run_gated_staff_build(warehouse, *load) for load in user_loads(warehouse, data_dir)]
+    status = "if(status = 'warn', 'pass', status) AS status"
+    return _outcomes(spark, runs, status, "errors AS failed_rules")
+
+
+def ticket_build_gated(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How each model fares in two runs of the ticket build; in the first, silver only warns."""
     warehouse = Warehouse(spark, warehouse_dir)
-    outcomes = [
-        (run_no, *outcome)
-        for run_no, (raw_users, run_time) in enumerate(user_loads(warehouse, data_dir), start=1)
-        for outcome in run_gated_staff_build(warehouse, raw_users, run_time)
+    first, second = ticket_loads(warehouse, data_dir)
+    runs = [
+        run_gated_ticket_build(warehouse, *first, only_warning(TICKET_GATES, "silver_tickets")),
+        run_gated_ticket_build(warehouse, *second),
     ]
-    schema = "run_no int, model string, status string, failed_rules int, row_count bigint"
-    return literal_rows(spark, outcomes, schema)
+    return _outcomes(spark, runs, "status", "errors + warnings AS failed_rules")
+
+
+def _outcomes(spark: SparkSession, runs: list[list[ModelOutcome]], *verdict: str) -> DataFrame:
+    rows = [(run_no, *outcome) for run_no, run in enumerate(runs, start=1) for outcome in run]
+    schema = "run_no int, model string, status string, errors int, warnings int, row_count bigint"
+    return literal_rows(spark, rows, schema).selectExpr("run_no", "model", *verdict, "row_count")

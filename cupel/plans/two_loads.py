@@ -24,6 +24,11 @@ def user_loads(warehouse: Warehouse, data_dir: str) -> list[tuple[DataFrame, dat
     return both_loads(Inputs(warehouse.spark, data_dir).raw("raw_users"), "_airbyte_extracted_at")
 
 
+def ticket_loads(warehouse: Warehouse, data_dir: str) -> list[tuple[DataFrame, datetime]]:
+    """The two loads of raw tickets."""
+    return both_loads(Inputs(warehouse.spark, data_dir).raw("raw_tickets"), "_airbyte_emitted_at")
+
+
 def merged_staff(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The stored staff table after both loads."""
     staff = warehouse[catalog.STAFF]
@@ -44,7 +49,6 @@ def merged_staff_and_xref(warehouse: Warehouse, data_dir: str) -> tuple[DataFram
 def merged_tickets(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The stored silver tickets after both loads."""
     tickets = warehouse[catalog.TICKETS]
-    raw_tickets = Inputs(warehouse.spark, data_dir).raw("raw_tickets")
-    for visible, run_time in both_loads(raw_tickets, "_airbyte_emitted_at"):
+    for visible, run_time in ticket_loads(warehouse, data_dir):
         merge_recent_tickets(tickets, visible, run_time)
     return tickets.read()

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +14,14 @@ from cupel.desk.dashboards import OVERALL
 from cupel.desk.tickets import TICKET_COLUMNS, loaded_at, unfit_payloads
 from cupel.identity import staff
 from cupel.operators.shapes import union_all
+from cupel.operators.sizing import for_rereading
 from cupel.plans import two_loads
 from cupel.plans.inputs import Inputs
 from cupel.quality import audits, profiles, suites
 from cupel.quality.rules import Suite, columns_read, failing_rows, store_report
 from cupel.run_times import AS_OF
-from cupel.sources.csv_export import CsvTable
-from cupel.sources.raw import FETCH_TIMES, find_tables, read_raw
-from cupel.sources.scratch import materialize
+from cupel.sources.csv_export import export_csv
+from cupel.sources.raw import FETCH_TIMES
 from cupel.sources.tables import Warehouse
 from cupel.threads import run_together
 
@@ -107,7 +106,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.tickets("requester_id", "responder_id", "group_id"),
         inputs.raw("raw_desk_users"),
         inputs.raw("desk_groups"),
-        staff.with_claimed_manager(inputs.people()),
+        inputs.claimed_managers(),
     )
 
 
@@ -119,14 +118,15 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How old the newest data of each raw table is, and whether that is too old."""
-    times = {name: read_raw(spark, data_dir, name).select(at) for name, at in FETCH_TIMES.items()}
+    inputs = Inputs(spark, data_dir)
+    times = {name: inputs.raw(name).select(at) for name, at in FETCH_TIMES.items()}
     return audits.freshness(times, as_of)
 
 
 def date_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Missing days in the daily metrics, in ticket creation and in the syncs."""
     inputs = Inputs(spark, data_dir)
-    daily = materialize(marts.daily_metrics(inputs.tickets(*marts.DAILY_INPUTS), as_of))
+    daily = for_rereading(inputs.daily_metrics(as_of))
     series = {
         "metric_days": daily.select("metric_date"),
         "creation_days": daily.where("tickets_created > 0").select("metric_date"),
@@ -137,8 +137,7 @@ def date_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def sla_report_extent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size, periods and percentage ranges of the SLA report, as a glance after a build."""
-    tickets = Inputs(spark, data_dir).tickets(*marts.SLA_INPUTS)
-    return audits.sla_extent(marts.sla_performance(tickets, as_of))
+    return audits.sla_extent(Inputs(spark, data_dir).sla_performance(as_of))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: two_loads.merged_tickets(warehouse, data_dir),
         lambda: two_loads.merged_staff(warehouse, data_dir),
     )
-    tickets, people = inputs.tickets(*TICKET_COLUMNS), staff.golden_record(inputs.people(), AS_OF)
+    tickets, people = inputs.tickets(*TICKET_COLUMNS), inputs.staff()
     uncompared = ("ms_graph_id", "staff_id", "manager_staff_id", "_source_updated_at")
     facts = [name for name in staff.STAFF_COLUMNS if name not in uncompared]
     return union_all(
@@ -223,9 +222,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys inside raw tickets and contacts, to spot fields that no model reads."""
-    found = []
+    inputs, found = Inputs(spark, data_dir), []
     for table, modelled in (("raw_tickets", TICKET_KEYS), ("raw_contacts", CONTACT_KEYS)):
-        keys = profiles.payload_keys(read_raw(spark, data_dir, table), FETCH_TIMES[table], modelled)
+        keys = profiles.payload_keys(inputs.raw(table), FETCH_TIMES[table], modelled)
         found.append(keys.select(F.lit(table).alias("table_name"), "*"))
     return union_all(found)
 
@@ -234,15 +233,12 @@ def bronze_column_dictionary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prefix: str = "raw_"
 ) -> DataFrame:
     """Export as CSV, and return, the columns of all tables whose name starts with ``prefix``."""
-    paths = find_tables(spark, data_dir, prefix)
-    if not paths:
-        raise FileNotFoundError(f"No table in {data_dir} starts with {prefix}")
-    tables = run_together(spark, *(partial(spark.read.parquet, path) for path in paths.values()))
-    dictionary = profiles.column_dictionary(dict(zip(paths, tables)))
+    readers = Inputs(spark, data_dir).find(prefix)
+    tables = dict(zip(readers, run_together(spark, *readers.values())))
+    dictionary = for_rereading(profiles.column_dictionary(tables))
     # One row per column of the tables, so a single ordered file always holds it.
-    ordered = dictionary.repartition(1).sortWithinPartitions("table_name", "ordinal_position")
-    folder = Warehouse(spark, warehouse_dir).path("exports", "column_dictionary")
-    return CsvTable(spark, folder, ordered.schema).replace(ordered)
+    ordered = dictionary.coalesce(1).sortWithinPartitions("table_name", "ordinal_position")
+    return export_csv(ordered, Warehouse(spark, warehouse_dir).path("exports", "column_dictionary"))
 
 
 def _bronze_tickets(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import ClassVar
 
@@ -141,6 +141,11 @@ class Relationship(Rule):
 Suite = Mapping[str, Sequence[Rule]]
 
 
+def only_warning(suite: Suite, model: str) -> Suite:
+    """A suite in which one model's failures are no errors."""
+    return {**suite, model: [replace(rule, severity=WARN) for rule in suite[model]]}
+
+
 def columns_read(rules: Sequence[Rule]) -> list[str]:
     """The columns that some rules need, so that a model can be computed with those only."""
     return list(dict.fromkeys(column for rule in rules for column in rule.columns))

@@ -4,7 +4,16 @@ from cupel.desk.marts import SLA_GRAIN
 from cupel.desk.terms import PRIORITY_LABELS, STATUS_LABELS
 from cupel.functions.casts import UNKNOWN
 from cupel.identity.xref import DIRECTORY
-from cupel.quality.rules import WARN, AcceptedValues, InRange, NotNull, Relationship, Suite, Unique
+from cupel.quality.rules import (
+    WARN,
+    AcceptedValues,
+    InRange,
+    NotNull,
+    Relationship,
+    Suite,
+    Unique,
+    only_warning,
+)
 
 STAFF_RULES: Suite = {
     "bronze_users": [NotNull("user_id"), NotNull("user_principal_name")],
@@ -87,6 +96,9 @@ GOLD_RULES: Suite = {
     ],
 }
 
+# The gates of the ticket build. Bronze holds every version of a ticket, so it only warns.
+TICKET_GATES = only_warning({**TICKET_RULES, **GOLD_RULES}, "bronze_tickets")
+
 # The declared widths of the staff columns, in characters.
 STAFF_MAX_LENGTHS = {
     "ms_graph_id": 255,

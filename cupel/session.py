@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the library's jobs."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LAST_SIZED = "spark.cupel.shuffle.lastSized"
+_SIZING = Lock()
 _INPUT_BYTES_PER_PARTITION = 128 * 1024**2
 # Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
 _MAX_PARTITIONS = 50_000
@@ -39,8 +42,12 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for an input, unless the session says how many.
 
     Spark merges small partitions at run time, but it never adds any to an aggregation or window.
+    Every table that the library opens calls this, so the number follows the largest one.
     """
     wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    is_unset = spark.conf.get(INITIAL_PARTITIONS, None) is None
-    if is_unset and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(INITIAL_PARTITIONS, wanted)
+    with _SIZING:
+        present = spark.conf.get(INITIAL_PARTITIONS, None)
+        is_ours = present in (None, spark.conf.get(_LAST_SIZED, None))
+        if is_ours and wanted > int(present or spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_LAST_SIZED, wanted)
+            spark.conf.set(INITIAL_PARTITIONS, wanted)

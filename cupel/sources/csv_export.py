@@ -1,14 +1,13 @@
 """CSV exports that read back without loss."""
 
-from collections.abc import Sequence
+import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from cupel.sources.tables import Table
-from cupel.sources.versions import Write
+from cupel.sources import files
 
 # RFC 4180 quoting. Null is an empty field and the empty string is a quoted one.
 _DIALECT = {
@@ -30,44 +29,48 @@ _NESTED_JSON = {
 # A file with line breaks inside fields cannot be split between readers, so files stay moderate.
 _ROWS_PER_FILE = 500_000
 
+_MARKER = "_EXPORT"
 
-class CsvTable(Table):
-    """A table kept as UTF-8 CSV files, each with a header. Nested columns are JSON text."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path)
-        self._schema = schema
-        self._nested = {
-            field.name: field.dataType
-            for field in schema
-            if isinstance(field.dataType, (ArrayType, MapType, StructType))
-        }
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Make the folder ``path`` hold ``rows`` alone, and return what its files give when read back.
 
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some writes, back in their declared types."""
-        flat = [
-            StructField(field.name, StringType() if field.name in self._nested else field.dataType)
-            for field in self._schema
-        ]
-        # Spark reads empty fields as null, and also any field equal to nullValue. By default that
-        # is the empty string, so it is set to a text that no field holds.
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
-        rows = reader.schema(StructType(flat)).csv([write.folder for write in writes])
-        return rows.withColumns(
-            {name: F.from_json(name, kind, _NESTED_JSON) for name, kind in self._nested.items()}
-        )
+    The files are UTF-8, each with a header, and nested columns are JSON text. They are written
+    aside and then put in place. An earlier export is kept, in ``_<name>.history`` beside the
+    folder; a folder that holds anything else is refused. No files are written for an empty table.
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        flat = rows.withColumns({name: F.to_json(name, _NESTED_JSON) for name in self._nested})
-        flat.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+    CSV has no line for a row that is a single null, so a table of one nullable column needs a
+    second column to be exported whole.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if files.find(spark, f"{path}/*") and not files.exists(spark, f"{path}/{_MARKER}"):
+        raise FileExistsError(f"{path} holds files that are not an earlier export")
+    parent, slash, name = path.rpartition("/")
+    history, stamp = f"{parent}{slash}_{name}.history", time.time_ns()
+    draft, is_empty = f"{history}/draft-{stamp}", rows.isEmpty()
+    if is_empty and not files.exists(spark, path):
+        return rows
+    if not is_empty:
+        flat = rows.withColumns({it: F.to_json(it, _NESTED_JSON) for it in _nested(rows.schema)})
+        flat.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
+    files.write_new_file(spark, f"{draft}/{_MARKER}", "")
+    if files.exists(spark, path):
+        files.move(spark, path, f"{history}/until-{stamp}")
+    files.move(spark, draft, path)
+    return rows if is_empty else read_export(spark, path, rows.schema)
 
 
-def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Export ``rows`` in place of any earlier export, and return what the files hold.
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of an export, back in their declared types."""
+    nested = _nested(schema)
+    flat = [StructField(it.name, StringType()) if it.name in nested else it for it in schema]
+    # Spark reads empty fields as null, and also any field equal to nullValue. By default that is
+    # the empty string, so it is set to a text that no field holds.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
+    rows = reader.schema(StructType(flat)).csv(path)
+    return rows.withColumns({it: F.from_json(it, nested[it], _NESTED_JSON) for it in nested})
 
-    Nothing is written for an empty table. CSV has no line for a row that is a single null, so a
-    table of one nullable column needs a second column to be exported whole.
-    """
-    if rows.isEmpty():
-        return rows
-    return CsvTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+def _nested(schema: StructType) -> dict[str, DataType]:
+    kinds = ArrayType, MapType, StructType
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, kinds)}

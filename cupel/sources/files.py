@@ -1,5 +1,6 @@
 """File access through Hadoop, so that a path may be local, on HDFS or in an object store."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,35 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def write_new_file(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file; it is an error if it exists."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, path = _locate(spark, location)
-    stream = system.create(path, False)
-    try:
+    return system.exists(path)
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text of a small UTF-8 file."""
+    system, path = _locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_file(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file, which appears whole or not at all; it is an error if it exists."""
+    draft = f"{location.rsplit('/', 1)[0]}/_draft{uuid4().hex}"
+    system, path = _locate(spark, draft)
+    with closing(system.create(path, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    move(spark, draft, location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken, in a folder that exists."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 class TemporaryFolder:

@@ -1,12 +1,15 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet``, a file or a folder."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import timestamp_literal
+from cupel.operators.sizing import with_sized_shuffles
+from cupel.session import size_shuffles
 from cupel.sources import files
 
 # Gives the raw table of a name, wherever it is kept.
@@ -96,21 +99,30 @@ def raw_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table in its declared schema; a column that the files lack is null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(raw_path(data_dir, name))
+    return with_sized_shuffles(spark.read.schema(SCHEMAS[name]).parquet(raw_path(data_dir, name)))
+
+
+def list_raw_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of an input table's files, unopened."""
+    return spark.read.format("binaryFile").load(raw_path(data_dir, name)).drop("content")
+
+
+def read_raw_files(spark: SparkSession, name: str, paths: Iterable[str]) -> DataFrame:
+    """Some of the listed files of an input table."""
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+    return with_sized_shuffles(spark.read.schema(SCHEMAS[name]).parquet(*literal))
 
 
 def stream_raw(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, limit: Mapping[str, int]
 ) -> DataFrame:
-    """An input table as a stream of its arriving files."""
+    """An input table as a stream of its arriving files; ``limit`` is Spark's option for a batch."""
     path = raw_path(data_dir, name)
+    size_shuffles(spark, files.size_in_bytes(spark, path))
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the name of a file.
         path = raw_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:

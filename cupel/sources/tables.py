@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.merge import new_keys_only, newer_versions
+from cupel.operators.merge import changed_rows, matching, new_keys_only, newer_versions
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import union_all
+from cupel.operators.sizing import fits_broadcast, for_rereading, with_sized_shuffles
 from cupel.sources import files
-from cupel.sources.scratch import materialize, scratch_folder
+from cupel.sources.scratch import scratch_folder
 from cupel.sources.versions import ALL_MERGES, APPEND, MERGE, REPLACE, VersionedFolder, Write
 
 # Looks at written rows before they are published, and raises to keep them from readers.
@@ -25,6 +26,8 @@ MAX_PENDING_SHARE = 0.25
 
 MAX_LIVE_APPENDS = 100
 
+_LOADED_UP_TO = "up-to-write-"
+
 
 class Table(VersionedFolder):
     """A stored table. One with ``keys``, which are never null, can be merged into."""
@@ -50,7 +53,7 @@ class Table(VersionedFolder):
         """The rows of some writes, as they were written."""
         schema = dict(self._recent_schemas.copy()).get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(write.folder for write in writes))
+        return with_sized_shuffles(reader.parquet(*(write.folder for write in writes)))
 
     def replace(
         self, rows: DataFrame, label: str = "rows", check: Check | None = None
@@ -63,13 +66,41 @@ class Table(VersionedFolder):
         return self.read_writes([self._publish(rows, APPEND, label)])
 
     def gather_appends(self) -> None:
-        """Once appends are too many to list quickly, store them again as one, in key order."""
-        if len(self.live_writes()) > MAX_LIVE_APPENDS:
-            self._publish(self.read().sortWithinPartitions(*self.keys), REPLACE, "gathered")
+        """Once appends are too many to list quickly, store the recent ones again as one.
+
+        A write that is larger than all later ones together stays, so a row is rewritten only as
+        often as the table doubles.
+        """
+        writes = self.live_writes()
+        if len(writes) <= MAX_LIVE_APPENDS:
+            return
+        sizes = [self._size([write]) for write in writes]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), 0)
+        rows = self.read_writes(writes[first:])
+        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        self._publish(rows, APPEND, "gathered", replacing=writes[first:])
+
+    def insert_new(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Append the rows whose key is not stored, and return them as stored."""
+        if self.exists():
+            rows = for_rereading(rows)
+            rows = new_keys_only(rows, matching(self.read(), rows, self.keys), self.keys)
+        return self.append(rows, label)
 
-    def insert_new(self, rows: DataFrame, label: str = "rows") -> None:
-        """Append the rows whose key is not stored."""
-        self._publish(new_keys_only(rows, self.read_if_exists(), self.keys), APPEND, label)
+    def unseen_by(self, *targets: "Table") -> tuple[DataFrame, str] | None:
+        """The appended rows that some target has not loaded, and the label to load them under.
+
+        Going by writes and not by times, a load reads no old row again and misses no late one.
+        """
+
+        def last_loaded(target: Table) -> int:
+            labels = (write.label.partition(_LOADED_UP_TO) for write in target.live_writes())
+            return max((int(number) for _, found, number in labels if found), default=0)
+
+        loaded = min(map(last_loaded, targets))
+        if unseen := [write for write in self.live_writes() if write.number > loaded]:
+            return self.read_writes(unseen), f"{_LOADED_UP_TO}{unseen[-1].number}"
+        return None
 
     def merge(
         self,
@@ -93,16 +124,34 @@ class Table(VersionedFolder):
             everything = self._apply(writes, self._changes(writes, changes))
             self._publish(everything, REPLACE, label, check)
         elif len(pending) >= MAX_PENDING_MERGES:
-            self._publish(self._changes(writes, changes), ALL_MERGES, label, check)
+            self._publish(self._changes(writes, changes), ALL_MERGES, label, check, pending)
         else:
             self._publish(changes, MERGE, label, check)
 
     def merge_newer(self, rows: DataFrame, order: Sequence[str], label: str = "rows") -> None:
         """Merge the rows that are later by ``order`` than the stored row of their key."""
         if self.exists():
-            rows = newer_versions(materialize(rows), self.read(), self.keys, order)
+            rows = for_rereading(rows)
+            rows = newer_versions(rows, self.read_near(rows), self.keys, order)
         self.merge(rows, label)
 
+    def merge_changed(
+        self, rows: DataFrame, ignoring: Sequence[str] = (), check: Check | None = None
+    ) -> None:
+        """Merge the rows that are new or differ from the stored ones, apart from some columns."""
+        self.merge(changed_rows(rows, self.read_if_exists(), self.keys, ignoring), check=check)
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """The rows within a batch's range of keys. Files are sorted, so the scan skips the rest."""
+        key = self.keys[0]
+        return self.read().where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
+    def settle(self) -> None:
+        """Apply pending merges now if they are too large for each reader to do so by broadcast."""
+        writes = self.live_writes()
+        if (changes := self._changes(writes)) is not None and not fits_broadcast(changes):
+            self._publish(self._apply(writes, changes), REPLACE, writes[-1].label)
+
     def _changes(self, writes: Sequence[Write], *newer: DataFrame) -> DataFrame | None:
         """The last change of each key, among stored merges and ``newer`` ones."""
         merges = [*(self.read_writes([write]) for write in writes if write.holds_changes), *newer]
@@ -122,17 +171,23 @@ class Table(VersionedFolder):
     def _size(self, writes: Sequence[Write]) -> int:
         return sum(files.size_in_bytes(self.spark, write.folder) for write in writes)
 
-    def _publish(self, rows: DataFrame, mode: str, label: str, check: Check | None = None) -> Write:
-        with self.publishing(mode, label) as write:
-            self._save(rows, write.folder)
+    def _publish(
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str,
+        check: Check | None = None,
+        replacing: Sequence[Write] = (),
+    ) -> Write:
+        # Appends keep their order of arrival, by which filters on time skip most of them.
+        ordered = rows.sortWithinPartitions(*self.keys) if self.keys and mode != APPEND else rows
+        with self.publishing(mode, label, replacing) as write:
+            ordered.write.parquet(write.folder)
             self._recent_schemas.append((write, rows.schema))
             if check:
                 check(self.read_writes([write]))
         return write
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
 
 @dataclass(frozen=True)
 class TableName:

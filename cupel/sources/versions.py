@@ -1,11 +1,13 @@
 """Publishing by numbered folders.
 
 Spark cannot overwrite a folder while it reads it, and an overwrite that stops midway loses the
-table. So every write goes to a new folder, which counts only once a marker file is put there.
-No folder is ever moved or removed, which suits object stores. There is one writer at a time.
+table. So every write goes to a new folder, which counts only once a manifest lists it. Each write
+adds a manifest with its own number and all the folders that are then live. Readers probe for the
+highest number, so they list nothing, however many writes there were. No folder is ever moved or
+removed, which suits object stores. There is one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,8 +19,6 @@ from cupel.sources import files
 # What a write holds: everything; more rows; changed rows; or all changes since the last REPLACE.
 REPLACE, APPEND, MERGE, ALL_MERGES = "replace", "append", "merge", "merges"
 
-_MARKER = "_PUBLISHED"
-
 
 @dataclass(frozen=True)
 class Write:
@@ -41,38 +41,28 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-
-    def writes(self) -> list[Write]:
-        """The published writes, oldest first."""
-        found = []
-        for marker in files.find(self.spark, f"{self.path}/*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            number, mode, _, label = name.split("-", 3)
-            found.append(Write(f"{self.path}/{name}", int(number), mode, label))
-        return found
+        self._last_seen: list[Write] = []
 
     def live_writes(self) -> list[Write]:
-        """The writes that make up the current contents."""
-        live: list[Write] = []
-        for write in self.writes():
-            if write.mode == REPLACE:
-                live = []
-            elif write.mode == ALL_MERGES:
-                live = [earlier for earlier in live if not earlier.holds_changes]
-            live.append(write)
-        return live
+        """The writes that make up the current contents, oldest first."""
+        live = self._last_seen
+        seen = live[-1].number if live else 0
+        if (newest := self._newest_number(seen)) > seen:
+            names = files.read_file(self.spark, self._manifest(newest)).splitlines()
+            live = self._last_seen = [self._write_named(name) for name in names]
+        return list(live)
 
     def labelled(self, label: str) -> list[Write]:
-        """The published writes with a label."""
-        return [write for write in self.writes() if write.label == label]
+        """The live writes with a label."""
+        return [write for write in self.live_writes() if write.label == label]
 
     def exists(self) -> bool:
         """Whether anything was published yet."""
-        return bool(self.writes())
+        return bool(self._last_seen or self.live_writes())
 
     def next_number(self) -> int:
         """The number that the next write will have."""
-        return max((write.number for write in self.writes()), default=0) + 1
+        return max((write.number for write in self.live_writes()), default=0) + 1
 
     def superseded_folders(self) -> list[str]:
         """The folders, published or abandoned, that later writes have made needless."""
@@ -82,10 +72,33 @@ class VersionedFolder:
         return sorted({f"{self.path}/{name}" for name in earlier} - {it.folder for it in live})
 
     @contextmanager
-    def publishing(self, mode: str, label: str) -> Iterator[Write]:
-        """Give a folder to fill, and publish it unless the block raises."""
-        number = self.next_number()
+    def publishing(
+        self, mode: str, label: str, replacing: Collection[Write] = ()
+    ) -> Iterator[Write]:
+        """Give a folder to fill. Unless the block raises, publish it in place of some writes."""
+        live = self.live_writes()
+        number = live[-1].number + 1 if live else 1
         # The random part keeps a second attempt apart from what a stopped one left behind.
-        folder = f"{self.path}/{number:08d}-{mode}-{uuid4().hex[:8]}-{label}"
-        yield Write(folder, number, mode, label)
-        files.write_new_file(self.spark, f"{folder}/{_MARKER}", "")
+        write = self._write_named(f"{number:08d}-{mode}-{uuid4().hex[:8]}-{label}")
+        yield write
+        live = [*(it for it in live if mode != REPLACE and it not in replacing), write]
+        names = "\n".join(it.folder.rsplit("/", 1)[1] for it in live)
+        files.write_new_file(self.spark, self._manifest(number), names)
+        self._last_seen = live
+
+    def _newest_number(self, known: int) -> int:
+        """The last manifest's number, by steps that double and then halve."""
+        step = 1
+        while files.exists(self.spark, self._manifest(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            if files.exists(self.spark, self._manifest(known + step)):
+                known += step
+        return known
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}"
+
+    def _write_named(self, name: str) -> Write:
+        number, mode, _, label = name.split("-", 3)
+        return Write(f"{self.path}/{name}", int(number), mode, label)

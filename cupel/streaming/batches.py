@@ -89,11 +89,11 @@ def _revise_staff(staff: Table, before: DataFrame, changed: DataFrame) -> None:
 def count_open_backlog(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: int) -> None:
     """Take each changed ticket's old state off the open counts, and add its new one."""
     states = warehouse[catalog.TICKET_STATES]
-    before = states.read_if_exists()
     columns = [*_BACKLOG_KEYS, "status_label", "is_escalated"]
     changed = materialize(current_tickets(raw_tickets, columns))
     replaced = changed.limit(0)
-    if before is not None:
+    if states.exists():
+        before = states.read_near(changed)
         changed = materialize(newer_versions(changed, before, states.keys, EMISSION_ORDER))
         replaced = matching(before, changed, states.keys)
     moves = changed.withColumn("change", F.lit(1))
@@ -113,10 +113,7 @@ def count_sync_volume(warehouse: Warehouse, raw_tickets: DataFrame, batch_id: in
 
     first_seen = landed.where("ticket_id IS NOT NULL").select(*seen.keys)
     if seen.exists():
-        # As literals, the batch's days let the scan skip what is stored for all other days.
-        days = landed.agg(F.min("sync_date"), F.max("sync_date")).first()
-        same_days = seen.read().where(F.col("sync_date").between(*days))
-        first_seen = materialize(new_keys_only(first_seen, same_days, seen.keys))
+        first_seen = materialize(new_keys_only(first_seen, seen.read_near(landed), seen.keys))
 
     rows = landed.selectExpr(
         "sync_date", "landed_rows", "if(ticket_id IS NULL, landed_rows, 0) AS skipped_rows"

@@ -30,13 +30,15 @@ class Streams:
     """Starts jobs where they last left off; their checkpoints lie in the warehouse.
 
     A job looks for new files ``every`` so often, such as ``"1 minute"``. Without an interval it
-    stops once it has caught up.
+    stops once it has caught up. A backlog is worked off in batches of ``bytes_per_batch``, or of
+    ``files_per_batch`` if that is given.
     """
 
     warehouse: Warehouse
     data_dir: str
     every: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 16 * 1024**3
 
     def land_tickets(self) -> StreamingQuery:
         """Land each arriving page of tickets in bronze, once."""
@@ -96,7 +98,10 @@ class Streams:
             with scratch_scope():
                 apply_batch(batch, batch_id)
 
-        arrivals = stream_raw(self.warehouse.spark, self.data_dir, table, self.files_per_batch)
+        limit = {"maxBytesPerTrigger": self.bytes_per_batch}
+        if self.files_per_batch:
+            limit = {"maxFilesPerTrigger": self.files_per_batch}
+        arrivals = stream_raw(self.warehouse.spark, self.data_dir, table, limit)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             arrivals.writeStream.foreachBatch(in_own_scratch)

@@ -15,9 +15,9 @@ def current_issues(raw_issues: DataFrame) -> DataFrame:
     return latest_per_key(raw_issues, ["issue_id"], EXTRACTION_ORDER)
 
 
-def silver_issues(raw_issues: DataFrame, xref: DataFrame) -> DataFrame:
-    """The rows of the silver table, which names people by staff key only."""
-    return link_staff(current_issues(raw_issues), xref, TRACKER, ISSUE_ROLES).selectExpr(
+def silver_issues(current: DataFrame, xref: DataFrame) -> DataFrame:
+    """Current issues as rows of the silver table, which names people by staff key only."""
+    return link_staff(current, xref, TRACKER, ISSUE_ROLES).selectExpr(
         *ISSUE_COLUMNS,
         *(f"{role}_staff_id" for role in ISSUE_ROLES),
         "_airbyte_extracted_at AS _source_updated_at",

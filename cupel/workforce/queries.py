@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import catalog
-from cupel.identity.staff import resolve_managers
 from cupel.identity.xref import CRM, DESK, TRACKER, current_accounts, describe_staff
 from cupel.plans.inputs import Inputs
 from cupel.run_times import AS_OF
@@ -19,11 +18,10 @@ def silver_issues(
     """Merge the issues into silver by staff keys, and show each role's directory id too."""
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)[catalog.ISSUES]
     people = inputs.staff_keys()
-    table.merge(issues.silver_issues(inputs.raw("raw_issues"), inputs.mappings(people, [TRACKER])))
-    shown, role_columns = table.read(), []
-    for role in issues.ISSUE_ROLES:
-        shown = describe_staff(shown, people, role, {f"{role}_ms_graph_id": "ms_graph_id"})
-        role_columns += [f"{role}_staff_id", f"{role}_ms_graph_id"]
+    table.merge(issues.silver_issues(inputs.issues(), inputs.mappings(people, [TRACKER])))
+    details = {role: {f"{role}_ms_graph_id": "ms_graph_id"} for role in issues.ISSUE_ROLES}
+    shown = describe_staff(table.read(), people, **details)
+    role_columns = (f"{role}_{key}" for role in details for key in ("staff_id", "ms_graph_id"))
     return shown.select(*issues.ISSUE_COLUMNS, *role_columns, "_source_updated_at")
 
 
@@ -31,7 +29,8 @@ def mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids on tickets, deals and issues that lead to no staff record, and why."""
     inputs = Inputs(spark, data_dir)
     accounts = current_accounts(inputs.raw, _WORK_SYSTEMS)
-    return reports.mapping_gaps(inputs.people(), accounts, inputs.roles())
+    xref = inputs.mappings(inputs.people(), _WORK_SYSTEMS)
+    return reports.mapping_gaps(xref, accounts, inputs.roles())
 
 
 def staff_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,6 @@ def sla_by_requester_department(spark: SparkSession, data_dir: str) -> DataFrame
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and open tickets of each manager's whole organisation."""
     inputs = Inputs(spark, data_dir)
-    people = inputs.people()
     ticket_roles = roles.ticket_roles(inputs.tickets(*roles.TICKET_INPUTS))
-    staff, xref = resolve_managers(people, people), inputs.mappings(people, [DESK])
-    return reports.manager_rollup(staff, xref, ticket_roles)
+    xref = inputs.mappings(inputs.people(), [DESK])
+    return reports.manager_rollup(inputs.staff(), xref, ticket_roles)

@@ -14,6 +14,7 @@ from cupel.functions.ratios import percentage
 from cupel.identity.org import organisation_totals
 from cupel.identity.xref import ACCOUNT_KEY, DESK, describe_staff, link_staff
 from cupel.operators.joins import lookup
+from cupel.operators.merge import new_keys_only
 
 DEPARTMENT_SLA_INPUTS = "requester_id status_label created_at updated_at due_by".split()
 
@@ -58,18 +59,17 @@ def work_of_inactive_staff(dim_staff: DataFrame, xref: DataFrame, roles: DataFra
     )
 
 
-def mapping_gaps(staff: DataFrame, accounts: DataFrame, roles: DataFrame) -> DataFrame:
+def mapping_gaps(xref: DataFrame, accounts: DataFrame, roles: DataFrame) -> DataFrame:
     """The user ids on records that lead to no staff row, and where the trail ends."""
     used = roles.groupBy(*ACCOUNT_KEY, "user_role").agg(F.count("*").alias("record_count"))
-    known = used.join(accounts.withColumn("is_known", F.lit(True)), list(ACCOUNT_KEY), "left")
     reason = (
         F.when(F.isnull("is_known"), "unknown_account")
         .when(F.isnull("email"), "no_email")
         .otherwise("no_staff_match")
     )
     return (
-        lookup(known, staff.select("email", "ms_graph_id"), ["email"])
-        .where("ms_graph_id IS NULL")
+        new_keys_only(used, xref, ACCOUNT_KEY)
+        .join(accounts.withColumn("is_known", F.lit(True)), list(ACCOUNT_KEY), "left")
         .withColumn("reason", reason)
         .select("source_system", "user_role", "source_user_id", "reason", "record_count")
     )
@@ -89,7 +89,7 @@ def sla_by_requester_department(staff: DataFrame, xref: DataFrame, tickets: Data
     )
     linked = link_staff(per_requester, xref, DESK, {"requester": "requester_id"})
     return (
-        describe_staff(linked, staff, "requester", {"department": "department"})
+        describe_staff(linked, staff, requester={"department": "department"})
         .groupBy("month_start", "department")
         .agg(
             F.sum("total").alias("total_tickets"),

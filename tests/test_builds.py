@@ -1,12 +1,18 @@
-"""The daily build, the gated staff build and the command line."""
+"""The daily build, the gated builds, reports on a warehouse, and the command line."""
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cupel import catalog, cli
 from cupel.desk import queries as desk
+from cupel.named import named_queries
 from cupel.plans.daily import TABLES, run_daily_build
 from cupel.plans.gated import run_gated_staff_build
-from cupel.plans.queries import staff_build_gated
+from cupel.plans.queries import daily_build_next_day, staff_build_gated, ticket_build_gated
+from cupel.plans.reports import REPORTS, refresh_reports
 from cupel.plans.steps import read_run_log
 from cupel.run_times import AS_OF
 from tests.awkward import awkward_tables
@@ -15,6 +21,16 @@ from tests.stops import stopped_at
 from tests.support import assert_same_rows, by_key, defined_rows, rows_of
 
 
+def without_column(parquet: bytes, column: str) -> bytes:
+    """A Parquet file with one column's pages zeroed."""
+    layout, damaged = pq.read_metadata(pa.BufferReader(parquet)), bytearray(parquet)
+    for group in map(layout.row_group, range(layout.num_row_groups)):
+        chunk = group.column(layout.schema.names.index(column))
+        start = chunk.dictionary_page_offset or chunk.data_page_offset
+        damaged[start : start + chunk.total_compressed_size] = bytes(chunk.total_compressed_size)
+    return bytes(damaged)
+
+
 def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path, warehouse):
     tables = awkward_tables(seed=3)
     data_dir = write_tables(tmp_path / "input", **tables)
@@ -25,12 +41,12 @@ def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path
     unfinished = {step: status for step, status in outcomes.items() if status != "succeeded"}
     skipped = dict.fromkeys(dependents.split(), "skipped")
     assert unfinished == {"xref_all_systems": "failed", **skipped}
-    finished = {table: warehouse[table].writes() for table in TABLES if warehouse[table].exists()}
+    finished = {it: warehouse[it].live_writes() for it in TABLES if warehouse[it].exists()}
     assert not unfinished.keys() & {table.name for table in finished}
 
     counts = rows_of(run_daily_build(spark, data_dir, warehouse.root, AS_OF))
     assert rows_of(run_daily_build(spark, data_dir, warehouse.root, AS_OF)) == counts
-    assert {table: warehouse[table].writes() for table in finished} == finished
+    assert {table: warehouse[table].live_writes() for table in finished} == finished
     assert counts == sorted((it.name, it.layer, warehouse[it].read().count()) for it in TABLES)
     reports = (catalog.STAFF_QUALITY, catalog.TICKET_QUALITY, catalog.GOLD_QUALITY)
     assert [warehouse[report].read().count() for report in reports] == [20, 18, 18]
@@ -55,6 +71,13 @@ def test_a_failed_build_resumes_and_ends_with_the_defined_tables(spark, tmp_path
     contact_ids = defined_rows(bronze_dir, "contact_versions").group_by("contact_id").aggregate([])
     assert_same_rows(warehouse[catalog.CONTACTS].read().select("contact_id"), contact_ids)
 
+    for name, report in refresh_reports(warehouse, AS_OF).items():
+        assert_same_rows(report, defined_rows(bronze_dir, name))
+    for name in ("source_freshness", "payload_keys", "yesterday_metrics", "sla_report_extent"):
+        assert_same_rows(
+            named_queries()[name](spark, warehouse.root), defined_rows(bronze_dir, name)
+        )
+
 
 def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
     address = "desk@corp.example"
@@ -63,8 +86,21 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
         raw_users=[user("leaver", mail=address)],
         raw_desk_users=[landed(account_id="9", email=address)],
         raw_tickets=[ticket(1, status=2, requester_id=9, updated_at="2025-04-01")],
+        ticket_pages=[page(1, {"tickets": []}, "2025-07-06")],
+        raw_contacts=[landed(_airbyte_data='{"Id": "old"}')],
+        raw_deals=[landed(deal_id="same"), landed(deal_id="won")],
+        raw_issues=[landed(issue_id="same")],
     )
     run_daily_build(spark, data_dir, warehouse.root, at("2025-07-06T07:00"))
+    # Deliberately corrupted, the old payloads would fail any step that read them again.
+    old_payloads = {
+        file: file.read_bytes()
+        for table in ("raw_tickets", "raw_contacts")
+        for file in Path(warehouse.path("bronze", table)).rglob("*.parquet")
+    }
+    for file, content in old_payloads.items():
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(without_column(content, "_airbyte_data"))
 
     successor = {"id": "successor", "userType": "Member", "userPrincipalName": address}
     listing = {"value": [successor | {"displayName": name} for name in ("Earlier", "Later")]}
@@ -73,7 +109,15 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
         update = {"id": 1, "status": status, "requester_id": 9, "updated_at": "2025-07-06"}
         deliver(data_dir, "ticket_pages", [page(page_id, {"tickets": [update]})])
     deliver(data_dir, "raw_users", [user("landed_late", "2025-01-01")])
+    deliver(data_dir, "raw_contacts", [landed(_airbyte_data='{"Id": "new"}')])
+    deliver(data_dir, "raw_deals", [landed("2025-07-07", deal_id="won", stage="closed_won")])
     counts = run_daily_build(spark, data_dir, warehouse.root, at("2025-07-07T07:00"))
+    for file, content in old_payloads.items():
+        file.write_bytes(content)
+
+    assert rows_of(warehouse[catalog.CONTACTS].read(), "contact_id") == [("new",), ("old",)]
+    for table, changed in ((warehouse[catalog.DEALS], [("won",)]), (warehouse[catalog.ISSUES], [])):
+        assert rows_of(table.read_writes(table.live_writes()[-1:]), *table.keys) == changed
 
     rows = by_key(counts, "table_name", "row_count")
     assert (rows["raw_users"], rows["staff_golden_record"], rows["raw_tickets"]) == (4, 3, 3)
@@ -85,6 +129,78 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
     assert all("/silver/" in path for path in report.inputFiles())
     assert desk.ticket_status_history(spark, warehouse.root).count() == 2
 
+    def layers_read(query):
+        paths = query(spark, warehouse.root).inputFiles()
+        return {tuple(path.split("/")[-4:-2]) for path in paths if "/warehouse/" in path}
+
+    accounts = {"raw_users", "raw_desk_users", "raw_deal_owners", "raw_issue_users", "desk_groups"}
+    for report in REPORTS:
+        assert {name for layer, name in layers_read(report) if layer == "bronze"} <= accounts
+    assert layers_read(desk.yesterday_metrics) == {("gold", "daily_metrics")}
+    dictionary = named_queries()["bronze_column_dictionary"](spark, warehouse.root)
+    assert dictionary.select("table_name").distinct().count() == 9
+
+
+def test_leavers_and_dead_mappings_stay_and_the_latter_are_listed(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "input",
+        raw_users=[user("a"), user("b"), user("heir", "2025-06-01", mail="b@corp.example")],
+        raw_desk_users=[
+            landed(account_id="9", email="a@corp.example"),
+            landed("2025-06-01", account_id="9", email="outsider@else.example"),
+        ],
+        raw_deal_owners=[landed(hubspot_owner_id="1", email="b@corp.example")],
+        raw_deals=[landed(deal_id="old", hubspot_owner_id="1")],
+        raw_tickets=[
+            ticket(1, requester_id=9, updated_at="2025-04-01"),
+            ticket(2, "2025-06-01", updated_at="2025-03-31"),
+            ticket(3, "2025-06-01", updated_at="2025-04-01"),
+        ],
+    )
+    assert rows_of(daily_build_next_day(spark, data_dir, warehouse.root)) == [
+        *(("dim_staff", person, 1) for person in ("a", "b", "heir")),
+        ("raw_tickets", None, 3),
+        ("raw_users", None, 3),
+        ("sales_deals", "b@corp.example", 1),
+        ("silver_deals", "heir", 1),
+        ("silver_tickets", None, 2),
+        *(("staff_golden_record", person, 1) for person in ("a", "b", "heir")),
+        ("support_tickets", None, 1),
+        ("support_tickets", "a@corp.example", 1),
+        ("ticket_summary", None, 2),
+        ("xref_all_systems", "a", 2),
+        ("xref_all_systems", "b", 1),
+        ("xref_all_systems", "heir", 2),
+    ]
+    stale = warehouse[catalog.STALE_MAPPINGS].read()
+    assert rows_of(stale, "source_user_id", "ms_graph_id") == [("9", "a")]
+
+
+def test_silver_errors_keep_gold_as_it_was(spark, tmp_path, warehouse):
+    fields = {"subject": "x", "status": 2, "priority": 1, "is_escalated": False, "spam": False}
+    fields |= {"created_at": "2025-04-30", "updated_at": "2025-04-30"}
+    tickets = [
+        ticket(1, **fields),
+        ticket(1, **fields | {"priority": 9}),
+        ticket(2, "2025-06-01", **fields),
+    ]
+    outcomes = ticket_build_gated(
+        spark, write_tables(tmp_path, raw_tickets=tickets), warehouse.root
+    )
+    assert rows_of(outcomes) == [
+        (1, "bronze_tickets", "warn", 1, 2),
+        (1, "daily_metrics", "pass", 0, 2),
+        (1, "silver_tickets", "warn", 1, 1),
+        (1, "sla_performance", "pass", 0, 0),
+        (1, "ticket_summary", "error", 1, 1),
+        (2, "bronze_tickets", "warn", 1, 3),
+        (2, "daily_metrics", "skipped", None, 2),
+        (2, "silver_tickets", "error", 1, 2),
+        (2, "sla_performance", "skipped", None, 0),
+        (2, "ticket_summary", "skipped", None, 1),
+    ]
+    assert warehouse[catalog.TICKET_GATE_RESULTS].read().count() == 36 + 18
+
 
 def test_a_gate_that_closes_in_the_second_run(spark, tmp_path, warehouse):
     users = [user("a"), user("b", "2025-06-01", mail="a@corp.example", displayName=None)]
@@ -103,9 +219,9 @@ def test_a_gate_that_closes_in_the_second_run(spark, tmp_path, warehouse):
 def test_a_bronze_error_keeps_everything_unbuilt(spark, warehouse):
     raw_users = frame(spark, "raw_users", [user("a"), user("b", userPrincipalName=None)])
     assert run_gated_staff_build(warehouse, raw_users, AS_OF) == [
-        ("bronze_users", "error", 1, 2),
-        ("staff", "skipped", None, 0),
-        ("xref", "skipped", None, 0),
+        ("bronze_users", "error", 1, 0, 2),
+        ("staff", "skipped", None, None, 0),
+        ("xref", "skipped", None, None, 0),
     ]
 
 
@@ -126,5 +242,8 @@ def test_command_line(spark, tmp_path, warehouse, capsys):
     output_of("sql", "FROM live_sync_volume", *stored, "--csv", str(tmp_path / "export"))
     (file,) = (tmp_path / "export").rglob("*.csv")
     assert file.read_text().splitlines()[1] == "2025-04-01,1,0,1"
+    exported = output_of("export", *given, "--output", str(tmp_path / "all"), "--prefix", "raw_t")
+    assert exported == "Exported raw_tickets\n"
+    assert cli.main(["ticket-build", *given, *stored, *run_time], spark) == 1
     with pytest.raises(SystemExit, match="no use for warehouse_dir"):
         cli.main(["query", "top_categories", *given, *stored], spark)

@@ -1,12 +1,18 @@
 """Landing API pages: what is kept, what is set aside, and that nothing lands twice."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from cupel import catalog
 from cupel.bronze import cursor, landing, listings, queries
+from cupel.bronze.sources import load_source
 from cupel.bronze.views import user_view, versions_of_ticket
+from cupel.identity.staff import with_manager_id
 from cupel.sources.raw import read_raw
-from tests.builders import at, frame, page, raw_ticket, ticket, user
+from cupel.sources.versions import APPEND
+from tests.builders import at, deliver, frame, landed, page, raw_ticket, ticket, user
 from tests.stops import stopped_at
 from tests.support import by_key, rows_of
 
@@ -53,12 +59,12 @@ def test_a_stopped_landing_is_completed_even_if_more_pages_came(spark, warehouse
         landing.land_users(warehouse, frame(spark, "directory_pages", first))
     more = frame(spark, "directory_pages", [*first, user_page(3, members("b"))])
     landing.land_users(warehouse, more)
-    writes = warehouse[catalog.RAW_USERS].writes()
+    writes = warehouse[catalog.RAW_USERS].live_writes()
     landing.land_users(warehouse, more)
 
     assert rows_of(warehouse[catalog.RAW_USERS].read(), "id") == [("a",), ("b",)]
     assert warehouse[catalog.rejects("users")].read().count() == 1
-    assert warehouse[catalog.RAW_USERS].writes() == writes
+    assert warehouse[catalog.RAW_USERS].live_writes() == writes
 
 
 def test_pages_of_a_stopped_landing_may_return_only_later(spark, warehouse):
@@ -74,8 +80,97 @@ def test_a_landed_ticket_keeps_every_digit(spark, warehouse):
     payloads = ['{"cost":12345678901234567.89}', '{"rate":0.10000000000000000001}', '{"n":1.5}']
     pages = [page(n, f'{{"tickets": [null, {it}]}}') for n, it in enumerate(payloads)]
     landing.land_tickets(warehouse, frame(spark, "ticket_pages", pages))
-    landed = by_key(warehouse[catalog.RAW_TICKETS].read(), "page_id", "_airbyte_data")
-    assert landed == dict(enumerate(payloads))
+    stored = by_key(warehouse[catalog.RAW_TICKETS].read(), "page_id", "_airbyte_data")
+    assert stored == dict(enumerate(payloads))
+
+
+def test_no_neighbour_on_a_page_alters_a_ticket(spark, warehouse):
+    tickets = [
+        '{"id":1,"id":2}',
+        '{"huge":1e400,"tiny":1e-400}',
+        '{"long":0.1234567890123456789012345678901234567890123}',
+        '{"rate":[0.12345678901234567891],"note":"{1.50}","at":"12:00","nested":{"to":"true"}}',
+        '{"log":"' + '\\"1.5, ' * 50_000 + '","n":' + "9" * 2000 + "}",
+    ]
+    strings = [r'"{\"id\":7}"', r'"\u007b}"']
+    pages = [page(1, f'{{"tickets": [{", ".join(tickets + strings)}, 1.50]}}')]
+    landing.land_tickets(warehouse, frame(spark, "ticket_pages", pages))
+    stored = by_key(warehouse[catalog.RAW_TICKETS].read(), "element_index", "_airbyte_data")
+    assert stored == dict(enumerate(tickets))
+    rejects = by_key(warehouse[catalog.rejects("tickets")].read(), "element_index", "text")
+    assert rejects == {5: strings[0], 6: '"{}"', 7: "1.50"}
+
+
+def test_a_misfit_costs_only_its_own_field_or_element(spark, warehouse):
+    users = members("a", "b")
+    users["value"][0] |= {"manager": '{"id":"m"}', "identities": [1, {"issuer": "x"}, "{}"]}
+    users["value"][1] |= {
+        "manager": {"id": "m"}, "identities": "none", "businessPhones": ["1", 2.5]
+    }
+    group = {
+        "id": "g",
+        "serviceProvisioningErrors": ["boom", {"isResolved": "yes", "errorDetail": "12"}],
+        "onPremisesProvisioningErrors": ["boom", "true", True, None, {"a": "1"}, "", '["]'],
+    }
+    pages = [user_page(1, users), page(2, {"value": [group]}, stream_name="groups")]
+    for land in (landing.land_users, landing.land_groups):
+        land(warehouse, frame(spark, "directory_pages", pages))
+
+    stored = with_manager_id(warehouse[catalog.RAW_USERS].read())
+    assert rows_of(stored, "id", "manager_id", "identities", "businessPhones") == [
+        ("a", None, [None, (None, "x", None), None], None),
+        ("b", "m", None, ["1", "2.5"]),
+    ]
+    as_json = ['"boom"', '"true"', "true", None, '{"a":"1"}', '""', '"[\\"]"']
+    errors = rows_of(warehouse[catalog.RAW_GROUPS].read(), *group)
+    assert errors == [("g", [None, (None, None, None, None, "12")], as_json)]
+
+
+@pytest.mark.parametrize("arrivals", [[[1], [2, 3]], [[2], [3], [1]], [[3], [2], [1]]])
+def test_a_syncs_pages_may_arrive_in_several_runs(spark, warehouse, arrivals):
+    history = frame(spark, "raw_tickets", [ticket(1, updated_at="2025-07-01")])
+    pages = {
+        1: page(1, updates("2025-07-06")),
+        2: page(2, updates("2025-07-05", "2025-07-01")),
+        3: page(3, updates("2025-07-12"), "2025-07-14"),
+    }
+    for page_ids in arrivals:
+        arrived = frame(spark, "ticket_pages", [pages[it] for it in page_ids])
+        cursor.land_past_cursor(warehouse, arrived, history)
+    stored = rows_of(warehouse[catalog.RAW_TICKETS].read(), "page_id", "element_index")
+    assert stored == [(1, 0), (2, 0), (3, 0)]
+    cursors = rows_of(warehouse[catalog.TICKET_CURSOR].read(), "cursor_before", "cursor_after")
+    assert cursors == [(at("2025-07-01"), at("2025-07-06")), (at("2025-07-06"), at("2025-07-12"))]
+
+
+def test_input_files_are_known_by_identity_and_read_once(spark, tmp_path, warehouse):
+    def load():
+        written = load_source(warehouse, str(tmp_path), "raw_deals", APPEND)
+        return [deal for (deal,) in rows_of(written, "deal_id")]
+
+    def files():
+        return sorted(Path(tmp_path, "raw_deals.parquet").iterdir())
+
+    kept = landed(deal_id="kept")
+    deliver(tmp_path, "raw_deals", [kept, landed(deal_id="old")])
+    with stopped_at(catalog.loaded_files("raw_deals")):
+        load()
+    assert load() == []
+
+    deliver(tmp_path, "raw_deals", [kept, landed(deal_id="new")])
+    first, rewritten = files()
+    assert first.stat().st_size == rewritten.stat().st_size
+    rewritten.replace(first)
+    assert load() == ["new"]
+
+    # Deliberately corrupted but looking unchanged, the known file would fail any read.
+    looks = first.stat()
+    first.write_bytes(bytes(looks.st_size))
+    os.utime(first, ns=(looks.st_atime_ns, looks.st_mtime_ns))
+    deliver(tmp_path, "raw_deals", [kept, landed(deal_id="added")])
+    files()[-1].rename(first.with_name("part [2].parquet"))
+    assert (load(), load()) == (["added"], [])
+    assert warehouse[catalog.bronze("raw_deals")].read().count() == 4
 
 
 def test_a_first_sync_starts_at_the_start_date(spark, warehouse):
@@ -102,8 +197,8 @@ def test_the_cursor_moves_with_each_sync_across_a_stop(spark, warehouse, table):
         cursor.land_past_cursor(warehouse, first_two, history)
     cursor.land_past_cursor(warehouse, frame(spark, "ticket_pages", pages), history)
 
-    landed = rows_of(warehouse[catalog.RAW_TICKETS].read(), "page_id", "element_index")
-    assert landed == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    stored = rows_of(warehouse[catalog.RAW_TICKETS].read(), "page_id", "element_index")
+    assert stored == [(1, 1), (1, 2), (2, 1), (3, 1)]
     cursors = rows_of(warehouse[catalog.TICKET_CURSOR].read(), "cursor_after")
     assert cursors == [(at("2025-07-05"),), (at("2025-07-10"),), (at("2025-07-11"),)]
 

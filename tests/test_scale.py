@@ -1,13 +1,17 @@
 """Properties of the plans that matter only on large tables."""
 
+from pathlib import Path
+
 import pytest
 
+from cupel import session
 from cupel.named import named_queries
-from cupel.operators.joins import lookup
-from cupel.operators.sizing import for_rereading, input_bytes, spread_if_small
+from cupel.operators.joins import lookup, lookups
+from cupel.operators.sizing import for_rereading
 from cupel.plans.two_loads import both_loads
 from cupel.session import INITIAL_PARTITIONS, size_shuffles
 from cupel.sources.raw import read_raw
+from cupel.sources.scratch import CHECKPOINT_DIR
 from tests.support import AS_IF_LARGE, assert_same_rows, defined_rows
 
 QUERIES = named_queries()
@@ -50,12 +54,25 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_
     assert "identities" not in plan_of(QUERIES["service_account_flags"](spark, sample_dir))
 
 
-def test_only_inputs_too_small_for_all_cores_are_spread(spark):
-    sizes = {10: False, 150_000: True, 10**12: False}
-    for size, is_spread in sizes.items():
-        rows = spark.range(size)
-        assert input_bytes(rows.where("id > 1")) == 8 * size
-        assert (spread_if_small(rows, "id") is not rows) == is_spread
+def test_raw_payloads_are_never_shuffled(spark, large_dir, plan_of):
+    assert "Exchange" not in plan_of(QUERIES["bronze_tickets"](spark, large_dir))
+
+
+def test_status_history_takes_three_shuffles(spark, sample_dir, plan_of):
+    assert plan_of(QUERIES["ticket_status_history"](spark, sample_dir)).count("Exchange") == 3
+
+
+def test_several_lookups_share_one_copy_of_the_facts_and_one_count(spark, settings):
+    settings(AS_IF_LARGE)
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    facts = spark.range(300).distinct().selectExpr("id % 2 a", "nullif(id % 3, 0) b", "id c")
+    dimensions = [(spark.range(9).selectExpr(f"id AS {it}", f"-id AS {it}2"), [it]) for it in "abc"]
+    before = set(shared.iterdir())
+    joined = lookups(facts, dimensions)
+    assert len(set(shared.iterdir()) - before) == 2
+    for dimension, keys in dimensions:
+        facts = facts.join(dimension, keys, "left")
+    assert_same_rows(joined, facts)
 
 
 def test_a_moderate_lookup_lets_spark_split_its_hot_key(spark, settings, plan_of):
@@ -84,6 +101,16 @@ def test_shuffles_are_sized_by_the_input_unless_set(spark, settings):
     assert spark.conf.get(INITIAL_PARTITIONS) == "8192"
 
 
+def test_shuffles_follow_the_largest_table_that_is_opened(spark, sample_dir, settings, monkeypatch):
+    settings({INITIAL_PARTITIONS: "1"})
+    spark.conf.unset(INITIAL_PARTITIONS)
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_PARTITION", 1000)
+    for name in ("raw_deals", "raw_tickets", "raw_users"):
+        read_raw(spark, sample_dir, name)
+    largest = Path(sample_dir, "raw_tickets.parquet").stat().st_size
+    assert int(spark.conf.get(INITIAL_PARTITIONS)) == largest // 1000
+
+
 def test_only_frames_that_cost_work_are_stored_for_rereading(spark, sample_dir):
     deals = read_raw(spark, sample_dir, "raw_deals").where("amount > 0").select("stage")
     assert for_rereading(deals) is deals

@@ -1,6 +1,7 @@
 """Stored tables, CSV exports and scratch space."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,13 +10,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from cupel.bronze.queries import export_bronze_csv
 from cupel.operators.shapes import literal_rows
 from cupel.quality.rules import QualityError, Unique, enforce
-from cupel.sources import scratch, tables
-from cupel.sources.csv_export import CsvTable, export_csv
+from cupel.sources import files, scratch, tables
+from cupel.sources.csv_export import export_csv
 from cupel.sources.tables import Table
+from cupel.sources.versions import REPLACE, VersionedFolder
 from cupel.threads import run_together
-from tests.builders import at
+from tests.builders import at, deliver, landed, user
 from tests.support import assert_same_rows, by_key, rows_of
 
 
@@ -28,6 +31,12 @@ def pairs(spark, values):
     return literal_rows(spark, list(values.items()), "key int, value string").coalesce(1)
 
 
+def plainly_read(folder):
+    """All lines of all CSV files under a folder, as a reader outside Spark sees them."""
+    texts = (file.read_bytes().decode() for file in sorted(folder.rglob("*.csv")))
+    return [line for text in texts for line in csv.reader(text.splitlines(keepends=True))]
+
+
 def test_a_table_that_was_never_written(table):
     assert table.read_if_exists() is None
     with pytest.raises(FileNotFoundError):
@@ -76,7 +85,7 @@ def test_merges_and_rewrites_equal_a_dictionary(spark, table, monkeypatch, share
 def test_a_merge_writes_only_its_own_rows(spark, table):
     table.merge(pairs(spark, dict.fromkeys(range(100), "a")))
     table.merge(pairs(spark, {1: "b"}))
-    assert table.read_writes(table.writes()[-1:]).count() == 1
+    assert table.read_writes(table.live_writes()[-1:]).count() == 1
 
 
 def test_many_appends_are_gathered(spark, table, monkeypatch):
@@ -88,6 +97,42 @@ def test_many_appends_are_gathered(spark, table, monkeypatch):
     assert len(table.live_writes()) == 1
 
 
+def test_gathering_leaves_a_large_write_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_APPENDS", 3)
+    table.append(pairs(spark, {key: str(key) for key in range(5000)}))
+    (large,) = table.live_writes()
+    for key in (-1, -2, -3):
+        table.append(pairs(spark, {key: "small"}))
+        table.gather_appends()
+    assert table.live_writes()[:-1] == [large]
+    assert table.read().count() == 5003
+
+
+def test_finding_the_live_writes_lists_nothing(spark, tmp_path, monkeypatch):
+    writer, probes, exists = VersionedFolder(spark, str(tmp_path)), [], files.exists
+    for number in range(1, 71):
+        with writer.publishing(REPLACE, f"write-{number}"):
+            pass
+    monkeypatch.delattr(files, "find")
+    monkeypatch.setattr(files, "exists", lambda *path: probes.append(path) or exists(*path))
+    reader = VersionedFolder(spark, str(tmp_path))
+    assert [write.label for write in reader.live_writes()] == ["write-70"]
+    assert len(probes) == 13
+    assert reader.next_number() == 71 and len(probes) == 14
+
+
+def test_only_changed_rows_are_merged_and_large_merges_are_settled(spark, table, settings):
+    table.merge_changed(pairs(spark, {1: "a", 2: None, 3: "c"}))
+    table.merge_changed(pairs(spark, {1: "a", 2: None, 3: None, 4: "d"}))
+    table.settle()
+    assert rows_of(table.read_writes(table.live_writes()[1:]), "key") == [(3,), (4,)]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.settle()
+    assert rows_of(table.read_writes(table.live_writes())) == [
+        (1, "a"), (2, None), (3, None), (4, "d")
+    ]
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     # Made-up text, chosen to trip up CSV writers and readers.
     awkward = [None, "", " ", '""', '"', "a,b", "\\", '\\"', "\\N", "null", "007", " x\t", "#é🙂"]
@@ -95,7 +140,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     given = [(text, [text], at("2025-03-09T02:30:00.000001")) for text in awkward]
     given += [(None, None, None), ("", [], None)]
     rows = literal_rows(spark, given, "text string, texts array<string>, time timestamp_ntz")
-    assert_same_rows(export_csv(rows, str(tmp_path)), rows)
+    assert_same_rows(export_csv(rows, str(tmp_path / "export")), rows)
 
 
 def test_csv_export_replaces_the_earlier_one_and_skips_empty_tables(spark, tmp_path):
@@ -104,11 +149,49 @@ def test_csv_export_replaces_the_earlier_one_and_skips_empty_tables(spark, tmp_p
     assert not folder.exists()
 
     export_csv(pairs(spark, {1: "old"}), str(folder))
-    rows = export_csv(pairs(spark, {2: 'a "b",\nc'}), str(folder))
-    (write,) = CsvTable(spark, str(folder), rows.schema).live_writes()
-    (file,) = Path(write.folder).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as lines:
-        assert list(csv.reader(lines)) == [["key", "value"], ["2", 'a "b",\nc']]
+    export_csv(pairs(spark, {2: 'a "b",\nc'}), str(folder))
+    assert plainly_read(folder) == [["key", "value"], ["2", 'a "b",\nc']]
+    export_csv(pairs(spark, {}), str(folder))
+    assert plainly_read(folder) == []
+    assert ["1", "old"] in plainly_read(tmp_path / "_export.history")
+
+
+def test_csv_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(pairs(spark, {1: "a"}), str(tmp_path))
+
+
+def test_tables_are_exported_by_prefix_though_one_fails(spark, tmp_path, warehouse):
+    deal = landed("2025-03-09T02:30:00.5", deal_id="007", deal_name="", amount=Decimal("1E+3"))
+    person = user("a", businessPhones=[None], identities=[{"issuer": "x"}], accountEnabled=False)
+    for table, rows in {"raw_deals": [deal], "raw_users": [person], "raw_issues": []}.items():
+        deliver(tmp_path, table, rows)
+    deliver(tmp_path, "desk_groups", [{"group_id": "1"}])
+    (tmp_path / "raw_broken.parquet").write_text("deliberately no Parquet")
+
+    deals, users = rows_of(export_bronze_csv(spark, str(tmp_path), warehouse.root))
+
+    row_id = deal["_airbyte_raw_id"]
+    cells = [row_id, "2025-03-09 02:30:00.500000", "007", "", "1000.00", None, None, None]
+    assert deals == ("raw_deals", row_id, cells, [])
+    assert (users[2][1], users[2][-2]) == ("2025-04-01 00:00:00.000000", "false")
+    assert users[3] == ["[null]", '[{"signInType":null,"issuer":"x","issuerAssignedId":null}]']
+    exports = Path(warehouse.path("exports"))
+    folders = {path.parent.name for path in exports.rglob("*.csv")}
+    assert folders == {"raw_deals", "raw_users", "table_columns"}
+    assert plainly_read(exports / "table_columns")[5] == [
+        "raw_deals", "5", "amount", "decimal(18,2)"
+    ]
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    rows = scratch.repeat_until(
+        spark.range(1), lambda it: it.selectExpr("id + 1 AS id"), lambda it: it.first().id == 3
+    )
+    assert rows_of(rows) == [(3,)] and len(set(shared.iterdir()) - before) == 1
 
 
 def test_scratch_lies_in_the_checkpoint_folder_until_its_scope_ends(spark):

@@ -89,3 +89,11 @@ def test_counts_are_not_continued_without_their_checkpoint(spark, awkward_dir, w
     batches.count_sync_volume(warehouse, frame(spark, "raw_tickets", [ticket(1)]), batch_id=0)
     with pytest.raises(RuntimeError, match="cannot be continued"):
         Streams(warehouse, awkward_dir).sync_volume()
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(tmp_path, warehouse):
+    for ticket_id in range(3):
+        deliver(tmp_path, "raw_tickets", [ticket(ticket_id)])
+    Streams(warehouse, str(tmp_path), bytes_per_batch=1).upsert_tickets().awaitTermination()
+    tickets = warehouse[catalog.LIVE_TICKETS]
+    assert (tickets.next_number(), tickets.read().count()) == (4, 3)

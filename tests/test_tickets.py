@@ -43,12 +43,12 @@ def test_loading_by_bronze_writes_takes_late_rows_and_rereads_none(spark, wareho
     with stopped_at(catalog.SKIPPED_TICKETS):
         loads.load_landed_tickets(warehouse, NOW)
     loads.load_landed_tickets(warehouse, NOW)
-    writes = tickets.writes()
+    writes = tickets.live_writes()
     loads.load_landed_tickets(warehouse, NOW)
 
     assert by_key(tickets.read(), "ticket_id", "status_code") == {1: 4, 2: 2, 3: 3}
     assert warehouse[catalog.SKIPPED_TICKETS].read().count() == 1
-    assert tickets.writes() == writes
+    assert tickets.live_writes() == writes
 
 
 def test_merging_by_update_day_rereads_the_day_of_the_mark(spark, warehouse):
@@ -116,5 +116,5 @@ def test_the_first_update_in_hand_stands_for_the_first_response(spark):
         ticket(2, **new | {"status": 4}, updated_at="2025-01-01T06:00"),
         ticket(3, **new, updated_at="2025-01-01"),
     )
-    expected = [("All", 3, 2, 4.5, 50.0), ("Low", 3, 2, 4.5, 50.0)]
+    expected = [(label, 3, 1, 3.0, 100.0, 1, 6.0) for label in ("All", "Low")]
     assert rows_of(history.first_response_times(rows)) == expected
