@@ -86,8 +86,9 @@ class CountTable:
 def losses(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, weight: float) -> np.ndarray:
     """A row for each model of the bits that some bigrams of the background cost.
 
-    A model interpolates its bigram frequencies, at ``weight``, with its add-one unigram frequencies;
-    after an unseen word it has only the latter. The background leaves out the token being scored.
+    A model interpolates its bigram frequencies, at ``weight``, with its add-one unigram
+    frequencies; after an unseen word it has only the latter. The background leaves out the token
+    being scored.
     """
     own = np.array([[0], [1]])
     size = unigrams.shape[1]

@@ -21,7 +21,7 @@ _FORMATTED = pa.schema(
     {**_PLACE, "input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
 )
 _DECODED = pa.schema(
-    {**_PLACE, "n_turns": pa.int64(), "turns": pa.string(), "loss": pa.string(), "chars": pa.int64()}
+    dict(_PLACE, n_turns=pa.int64(), turns=pa.string(), loss=pa.string(), chars=pa.int64())
 )
 _DIGESTS = pa.schema(
     {
@@ -53,7 +53,7 @@ class ChatFormatter:
         section_turns: int = 256,
         piece_chars: int = 2**17,
     ) -> DataFrame:
-        """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``input_ids`` and ``loss_mask``.
+        """Make ``input_ids`` and ``loss_mask`` from ``conv_id``, ``turn``, ``role`` and ``text``.
 
         The mask covers the assistant's texts and, with ``train_on_end``, their end markers.
 
@@ -81,9 +81,9 @@ class ChatFormatter:
             template = ChatTemplate(encoding.value)
             sections = groupby(_rows(batches), itemgetter("conv_id", "section", "begins"))
             formatted = (
-                (conv_id, number, piece, *template.assemble(some, begins and not piece, train_on_end))
+                (conv_id, number, at, *template.assemble(some, begins and not at, train_on_end))
                 for (conv_id, number, begins), own in sections
-                for piece, some in enumerate(_pieces(own, piece_chars))
+                for at, some in enumerate(_pieces(own, piece_chars))
             )
             return _batches(formatted, _FORMATTED)
 

@@ -54,7 +54,9 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     reserved = {name: rank for rank, name in enumerate(CONTROL_STRINGS, max(ranks.values()) + 1)}
-    return tiktoken.Encoding("chat", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=reserved)
+    return tiktoken.Encoding(
+        "chat", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=reserved
+    )
 
 
 class ChatTemplate:

@@ -68,7 +68,7 @@ def cross_entropy_difference(
 
     vocabulary = spark.sparkContext.broadcast(_vocabulary(target, min_frequency))
     size = len(vocabulary.value) + bigrams.RESERVED
-    both = target.withColumn("model", F.lit(TARGET)).union(corpus.withColumn("model", F.lit(BACKGROUND)))
+    both = target.withColumn("model", F.lit(TARGET)).union(corpus.select("*", F.lit(BACKGROUND)))
     encoded = materialize(
         both.mapInArrow(
             lambda batches: _encode(batches, vocabulary.value),

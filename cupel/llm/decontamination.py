@@ -60,9 +60,9 @@ def find_contamination(
     - ``spans``: the runs of hit words, in code points of the original text and in words;
     - ``contaminated``: whether there are hits and they are at least ``min_share`` of the words.
 
-    Each of the ``item_fields``, such as a question and its answer, has windows of its own. A null or
-    empty text or field has no words. An item without an id causes hits but is not listed. Every row
-    is judged by itself, repeated or not and however long; an empty benchmark hits nothing.
+    Each of the ``item_fields``, such as a question and its answer, has windows of its own. A null
+    or empty text or field has no words. An item without an id causes hits but is not listed. Every
+    row is judged by itself, repeated or not and however long; an empty benchmark hits nothing.
 
     The automaton is broadcast and takes about fifty times its items' size in memory. A benchmark of
     more than ``automaton_bytes`` is dealt over several, with a pass for each and the same result.

@@ -48,7 +48,7 @@ class FuzzyLexicon:
         self._forget_states()
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """The fewest edits that make a word a term, and that term's number; ties go to the first."""
+        """The fewest edits that make a word a term, and the number of the first such term."""
         if self._transitions > _MAX_TRANSITIONS:
             self._forget_states()
         state = self._start
@@ -92,7 +92,7 @@ class FuzzyLexicon:
         return reached
 
     def _state(self, reached: list[tuple[_Node, int]]) -> tuple | None:
-        """Add what deletions reach, and give the state: its moves, its places and its best match."""
+        """Add what deletions reach, and give the state: its moves, places and best match."""
         least: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()

@@ -36,7 +36,7 @@ class MinHash:
         seed: int = 0,
     ) -> None:
         if not (0.5 <= threshold < 1 and 0 < miss_probability < 1):
-            raise ValueError("The threshold must be in [0.5, 1) and the miss probability in (0, 1).")
+            raise ValueError("The threshold must be in [0.5, 1), the miss probability in (0, 1).")
         self.threshold = threshold
         self.shingle_words = shingle_words
         agreement = _byte_agreement(threshold)
@@ -67,7 +67,8 @@ class MinHash:
 
     def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """A row of bytes for each set; that of an empty set means nothing."""
-        values = (np.concatenate([*sets, np.zeros(1, np.uint64)]) >> np.uint64(32)).astype(np.uint32)
+        hashes = np.concatenate([*sets, np.zeros(1, np.uint64)])
+        values = (hashes >> np.uint64(32)).astype(np.uint32)
         starts = np.cumsum([0, *map(len, sets)])
         permuted = np.empty_like(values)
         least = [
@@ -79,7 +80,7 @@ class MinHash:
     def survivors(
         self, signatures: np.ndarray, bands: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Compare pairs of rows batch by batch, and drop each as soon as it is too unlikely to link.
+        """Compare pairs of rows batch by batch, and drop each once it is too unlikely to link.
 
         ``bands`` says for each row in which band it met the others. A pair that also agrees on an
         earlier band is left to that band, so no pair survives twice.
@@ -109,7 +110,7 @@ def _byte_agreement(similarity: float | np.ndarray) -> float | np.ndarray:
 
 
 def _least_matches(compared: int, threshold: float, cut: float) -> int:
-    """The fewest matches with P(similarity >= threshold | matches) >= cut, under a uniform prior."""
+    """The fewest matches with P(similarity >= threshold | matches) >= cut; the prior is flat."""
     similarity = (np.arange(4000) + 0.5) / 4000
     agreement = _byte_agreement(similarity)
     for matches in range(compared):

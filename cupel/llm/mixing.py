@@ -48,9 +48,10 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
-    ``weights`` has the ``source`` column and a ``weight``. The sources share a ``budget`` of tokens,
-    by default ``budget_share`` of all. No target exceeds ``max_epochs`` times the source's size; the
-    excess is shared again by weight. ``size`` counts a document's tokens, by default its words.
+    ``weights`` has the ``source`` column and a ``weight``. The sources share a ``budget`` of
+    tokens, by default ``budget_share`` of all. No target exceeds ``max_epochs`` times the source's
+    size; the excess is shared again by weight. ``size`` counts a document's tokens, by default its
+    words.
 
     Adds, or replaces, ``size``, ``source_size``, the source's ``target``, and ``copies``. The words
     taken of a source are within half a document of its target. Neither partitioning nor reruns
@@ -58,8 +59,8 @@ def mix_sources(
 
     Null is a source like any other. A source with no positive weight or no tokens is not taken, and
     one with several weights has their greatest. A null or empty text has size 0, as has a null or
-    negative ``size``; no text is too long. A null, NaN or non-positive quality comes last. Rows equal
-    in id, text and quality tie, and are taken or left together. An empty table gives no rows.
+    negative ``size``; no text is too long. A null, NaN or non-positive quality comes last. Rows
+    equal in id, text and quality tie, and are taken or left together. An empty table gives no rows.
     """
     size = word_count(whole_text(text)) if size is None else F.greatest(size.cast("long"), F.lit(0))
     key = _exponential_key(F.xxhash64(F.lit(seed), doc_id, text), quality)
@@ -143,7 +144,7 @@ def _cutoffs(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     """
     bins_per_unit = math.isqrt(keyed.count()) // 8 + 1
     binned = keyed.withColumn("bin", F.floor(F.log("key") * bins_per_unit))
-    bins = binned.groupBy("group", "bin").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
+    bins = binned.groupBy("group", "bin").agg(F.expr("sum(size) size"), F.expr("max(key) key"))
     rests = targets.where("rest > 0").select("group", "rest")
     reached = _spend(lookup(bins, rests, ["group"], "inner")).where("rest > 0")
     reached = materialize(reached)

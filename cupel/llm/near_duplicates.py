@@ -36,7 +36,7 @@ def near_duplicate_groups(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Per row: its integer id, the ``digest`` of its text, ``n_shingles``, ``component_id``, ``kept``.
+    """Per row: its integer id, a ``digest``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Texts link if their shingle sets reach the threshold of ``minhash``, by default 0.8 on five
     words. A component is named by its least id, and that document is kept.
@@ -125,8 +125,8 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash, block_size: int) -> Data
     entries = materialize(KeyFilter(shared, "bucket").split(entries, F.col("bucket"))[0])
     buckets = (
         entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"), F.sum("places").alias("load"))
-        .where("size > 1")
+        .agg(F.min("node").alias("leader"), F.count("*").alias("n"), F.sum("places").alias("load"))
+        .where("n > 1")
         .select("bucket", "leader", _blocks(F.col("load"), block_size).alias("blocks"))
     )
     return materialize(lookup(entries, materialize(buckets), ["bucket"], "inner"))

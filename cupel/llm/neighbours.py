@@ -1,9 +1,9 @@
 """Approximate nearest neighbours along shifted space-filling curves.
 
 Every vector is sorted along several Hilbert curves, in range partitions. A query looks at a window
-of positions around its own on each curve; the windows' best are merged and ranked by exact distance.
-How wide a window must be depends on the data, so it is measured: brute force finds the true
-neighbours of some queries, and the window is the least that holds the wanted share of them.
+of positions around its own on each curve; the windows' best are merged and ranked by exact
+distance. How wide a window must be depends on the data, so it is measured: brute force finds the
+true neighbours of some queries, and the window is the least that holds the wanted share of them.
 """
 
 import math
@@ -140,8 +140,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    once = found.repartition("query_id").groupBy("query_id", "vec_id")
-    ranked = top_per_key(once.agg(F.min("score").alias("score")), ["query_id"], ["score", "vec_id"], k)
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    once = pairs.agg(F.min("score").alias("score"))
+    ranked = top_per_key(once, ["query_id"], ["score", "vec_id"], k)
     return ranked.selectExpr("query_id", "row_no AS rank", "vec_id", "score")
 
 

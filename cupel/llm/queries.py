@@ -37,7 +37,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token records, and give the place and checksum of each as read back."""
+    """Write all documents as token records, and read back the place and checksum of each."""
     folder = folder or scratch_folder(spark)
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     encoder = Encoder(spark, vocabulary, end_id=2, by_word=True)
@@ -54,7 +54,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Per document: the spans that look like secrets. A kept ledger spares later runs their scans."""
+    """Per document: the spans that look like secrets. A kept ledger spares later scans."""
     ledger = Table(spark, ledger_dir or scratch_folder(spark))
     scanned = scan_versions(read_table(spark, data_dir, "documents"), ledger)
     kinds = [rule.kind for rule in BASE_RULES]
@@ -63,7 +63,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
 
     def spelled(findings: Column) -> Column:
-        each = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        each = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(each, ",")
 
     return scanned.select(
@@ -101,7 +101,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its place among shards of near-equal bytes, and the checksum of what arrived."""
+    """Per document: its place among shards of near-equal bytes, and its checksum there."""
     sharded = assign_shards(read_table(spark, data_dir, "documents"), recipes.SHARDS)
     return sharded.selectExpr(
         "doc_id",
@@ -115,7 +115,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its cross-entropy difference, with all documents labelled good as the target."""
+    """Per document: its cross-entropy difference, with all those labelled good as target."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
     maybe_good, _ = KeyFilter(good, "doc_id").split(docs, F.col("doc_id").cast("long"))

@@ -3,8 +3,8 @@
 A text is addressed by its SHA-256, its *blob id*, and a rule by a digest of its definition, its
 *version*. An append-only ledger lists the pairs that were scanned and what they gave. A run scans
 the pairs that the ledger lacks, and joins the findings back to every row that holds the blob. So a
-copy, a revert or a rerun costs no scan, and a changed rule is rerun alone. The ledger holds offsets,
-never the secrets themselves.
+copy, a revert or a rerun costs no scan, and a changed rule is rerun alone. The ledger holds
+offsets, never the secrets themselves.
 """
 
 import hashlib
@@ -79,8 +79,9 @@ def scan_versions(
     """Bring the ledger up to date, and give every row its ``blob_id`` and ``findings``.
 
     The rows may be any texts, such as each path at each revision; columns of those two names are
-    replaced. A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Findings
-    are in order of start, ties in the order of ``rules``, and only those rules' findings are shown.
+    replaced. A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points.
+    Findings are in order of start, ties in the order of ``rules``, and only those rules' findings
+    are shown.
 
     A null text is the empty blob, which has no findings. Texts are scanned whole at any length.
     Repeated rows each get the findings; no other column is read. An empty table gives no rows.

@@ -46,7 +46,7 @@ class _Cell:
         return self.least >> _ID_BITS == self.most >> _ID_BITS
 
     def probes(self) -> set[int]:
-        """Evenly spaced keys inside. They part equal texts only if there is nothing else to part."""
+        """Evenly spaced keys inside. They part equal texts only if nothing else is left."""
         shift = 0 if self.is_one_group else _ID_BITS
         low, span = self.least >> shift, (self.most >> shift) - (self.least >> shift)
         steps = range(_PROBES_PER_CELL)
@@ -83,8 +83,8 @@ def assign_shards(
     """Add, or replace, each row's ``size``, its ``shard`` and its gapless ``slot`` there, from 0.
 
     The size is the UTF-8 bytes of the text plus one for a separator; a null text counts as empty.
-    The order is pseudo-random and independent of the input's layout. Each partition of the result is
-    a run of slots of one shard, in order, of at most about ``range_bytes``.
+    The order is pseudo-random and independent of the input's layout. Each partition of the result
+    is a run of slots of one shard, in order, of at most about ``range_bytes``.
 
     Each boundary lies within ``tolerance`` of a shard's bytes from its ideal place, or else at the
     nearer end of what cannot be parted: one text, however long, or a group of equal texts of up to
@@ -165,9 +165,10 @@ def _find_splitters(
 
 def _is_whole_group(cells: Sequence[_Cell], place: int) -> bool:
     """Whether a cell holds all rows of one text and nothing else."""
-    before, cell, after = cells[max(place - 1, 0) : place], cells[place], cells[place + 1 : place + 2]
-    neighbours = [*(other.most for other in before), *(other.least for other in after)]
-    return cell.is_one_group and cell.least >> _ID_BITS not in {key >> _ID_BITS for key in neighbours}
+    group = cells[place].least >> _ID_BITS
+    began_before = place > 0 and cells[place - 1].most >> _ID_BITS == group
+    goes_on = place + 1 < len(cells) and cells[place + 1].least >> _ID_BITS == group
+    return cells[place].is_one_group and not (began_before or goes_on)
 
 
 def _refine(keyed: DataFrame, cells: Iterable[_Cell]) -> list[_Cell]:

@@ -1,6 +1,7 @@
 """Token ids as length-delimited, checksummed binary records, with an offset index.
 
-A folder holds ``records/part-*.records`` and the Parquet table ``index``. A file is a run of frames::
+A folder holds ``records/part-*.records`` and the Parquet table ``index``. A file is a run of
+frames::
 
     uint64 length | uint32 checksum of the length | payload | uint32 checksum of the payload
 
@@ -85,10 +86,10 @@ def read_token_records(
     """
     index = spark.read.schema(_WRITTEN).parquet(f"{folder}/index")
     tasks = max(index.select("file").distinct().count(), 1)
-    order = ["start"] if shuffle_seed is None else [F.xxhash64("start", F.lit(shuffle_seed)), "start"]
-    wanted = index.select("file", "offset", "size", "start").repartitionByRange(tasks, *order)
+    order = "start" if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
+    wanted = index.select("file", "offset", "size", "start").repartitionByRange(tasks, order)
     location = files.as_uri(spark, f"{folder}/records")
-    return wanted.sortWithinPartitions(*order).mapInArrow(
+    return wanted.sortWithinPartitions(order).mapInArrow(
         lambda batches: _read(batches, location, packed),
         f"doc_id long, start long, tokens {'binary' if packed else 'array<int>'}",
     )
@@ -189,5 +190,5 @@ def _read(batches: Iterator[pa.RecordBatch], location: str, packed: bool) -> Ite
                 tokens = pa.array([sequence.astype("<u4").tobytes() for sequence in sequences])
             else:
                 tokens = pa.array([sequence.astype(np.int32) for sequence in sequences])
-            columns = {"doc_id": pa.array(ids, pa.int64()), "start": rows["start"], "tokens": tokens}
-            yield pa.record_batch(columns)
+            columns = [pa.array(ids, pa.int64()), rows["start"], tokens]
+            yield pa.record_batch(columns, ["doc_id", "start", "tokens"])

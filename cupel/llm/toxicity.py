@@ -32,6 +32,7 @@ _STEM_LETTERS = range(4, 9)
 _MIN_TOXIC_TEXTS = 3
 _MIN_RELIABILITY = 0.3
 _VOTES_PER_TEXT, _MIN_VOTES = 3, 2
+_SHORTLISTED_PER_TERM = 20
 _MAX_INNOCENT_WORDS = 50_000
 _RIDGE = 0.3
 
@@ -44,6 +45,7 @@ _HIT = pa.struct(
         "weight": pa.float64(),
     }
 )
+_USES = pa.list_(pa.struct({"word": pa.string(), "edits": pa.int64(), "term": pa.int64()}))
 _VERDICT = pa.struct({"score": pa.float64(), "hits": pa.list_(_HIT)})
 
 
@@ -92,9 +94,9 @@ def fit_toxicity(
 ) -> AbuseModel:
     """Learn terms, their weights and the logistic model from documents labelled 0 or 1.
 
-    It uses at most ``max_labelled_rows``, chosen by a hash of the id, and copies count once. Null ids
-    and labels are ignored; an id with both labels is toxic. Without both classes there is nothing to
-    learn, and the model is the ``seed_terms`` with their presumed weights.
+    It uses at most ``max_labelled_rows``, chosen by a hash of the id, and copies count once. Null
+    ids and labels are ignored; an id with both labels is toxic. Without both classes there is
+    nothing to learn, and the model is the ``seed_terms`` with their presumed weights.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     chosen = (
@@ -152,7 +154,9 @@ def _mine_terms(sample: DataFrame, base_rate: float, max_terms: int) -> list[str
     suspects = counts.where(F.col("toxic") >= _MIN_TOXIC_TEXTS)
     suspects = suspects.where(_reliability(base_rate) >= _MIN_RELIABILITY)
     strength = [F.desc("surprise"), F.desc(F.length(F.btrim("term", F.lit(ANY_ENDING)))), "term"]
-    shortlist = suspects.select("term", _surprise(base_rate)).orderBy(*strength).limit(20 * max_terms)
+    # The limit bounds the broadcast below.
+    shortlist = suspects.select("term", _surprise(base_rate)).orderBy(*strength)
+    shortlist = shortlist.limit(_SHORTLISTED_PER_TERM * max_terms)
 
     used = worded.where("label = 1").select("family", F.explode_outer("words").alias("word"))
     offered = used.withColumn("term", F.explode(_entries(F.col("word"))))
@@ -174,14 +178,13 @@ def _entries(word: Column) -> Column:
 
 def _weigh(sample: DataFrame, model: AbuseModel, base_rate: float) -> AbuseModel:
     """Excuse the matching words that are ordinary, and weigh each term and distance by the rest."""
-    matches_type = pa.list_(pa.struct({"word": pa.string(), "edits": pa.int64(), "term": pa.int64()}))
 
-    @F.arrow_udf(from_arrow_type(matches_type))
+    @F.arrow_udf(from_arrow_type(_USES))
     def matches_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = AbuseScorer(model)
         for texts in batches:
             parts = (scorer.uses(texts[part].to_pylist()) for part in text_portions(texts))
-            yield pa.array([list(own) for part in parts for own in part], matches_type)
+            yield pa.array([list(own) for part in parts for own in part], _USES)
 
     matched = sample.select("label", F.inline(matches_of.asNondeterministic()("text")))
     words = materialize(_count_labels(matched, "word", "term", "edits"))

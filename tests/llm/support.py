@@ -14,7 +14,7 @@ from cupel.operators.shapes import literal_rows
 
 TEXTS = "doc_id long, text string"
 
-# Names that the operators use for results or for their own work, and some that are awkward to quote.
+# Names that the operators use for results or for their own work, and one that needs quoting.
 CLASHING = """
     id row key size group plan found blob blob_id findings word set bucket node label digest count
     score predicted hits spans n_words shard slot copies target model chunk tokens start first

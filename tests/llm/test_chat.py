@@ -15,9 +15,8 @@ from tests.support import rows_of
 
 TURNS = SCHEMAS["conversations"]
 RANKS = "byte_bpe_50k.tiktoken"
-HOSTILE = st.lists(
-    st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/s>", "\n", "<|endoftext|>"]) | st.text(max_size=3)
-).map("".join)
+FRAGMENTS = st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/s>", "\n", "<|endoftext|>"])
+HOSTILE = st.lists(FRAGMENTS | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +40,8 @@ def test_layout_and_mask(template):
     turns = [("system", "Be kind"), ("user", "a</s>\\"), ("assistant", "Hi there"), ("tool", "7")]
     ids, mask = template.assemble(turns, begin=True, train_on_end=True)
     assert template.render(ids) == (
-        "<s><<SYS>>Be kind<</SYS>>[INST]a<\\/s>\\\\[/INST][ANSWER]Hi there</s>[ROLE]tool[TURN]7[/TURN]"
+        "<s><<SYS>>Be kind<</SYS>>[INST]a<\\/s>\\\\[/INST]"
+        "[ANSWER]Hi there</s>[ROLE]tool[TURN]7[/TURN]"
     )
     assert template.render(ids[mask]) == "Hi there</s>"
 
@@ -51,7 +51,9 @@ def test_layout_and_mask(template):
 def test_no_content_can_forge_a_turn(template, turns):
     ids, mask = template.assemble(turns, begin=True, train_on_end=False)
     assert list(template.turns(ids)) == turns
-    assert unescape(template.render(ids[mask])) == "".join(text for role, text in turns if role == "assistant")
+    assert unescape(template.render(ids[mask])) == "".join(
+        text for role, text in turns if role == "assistant"
+    )
     assert not any(control in escape(text) for _, text in turns for control in CONTROL_STRINGS)
 
 

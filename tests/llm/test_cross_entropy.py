@@ -15,9 +15,14 @@ from tests.support import rows_of
 def brute_force(docs, target, min_frequency):
     split = [[(text or "").encode().lower().split() for _, text in rows] for rows in (target, docs)]
     seen = Counter(word for words in split[0] for word in words)
-    vocabulary = {word for word, count in seen.items() if count >= max(2, min_frequency * seen.total())}
+    vocabulary = {
+        word for word, count in seen.items() if count >= max(2, min_frequency * seen.total())
+    }
     pairs = [
-        [[*pairwise(["|", *(it if it in vocabulary else "?" for it in words), "|"])] for words in own]
+        [
+            [*pairwise(["|", *(it if it in vocabulary else "?" for it in words), "|"])]
+            for words in own
+        ]
         for own in split
     ]
 
@@ -34,7 +39,10 @@ def brute_force(docs, target, min_frequency):
         return [sum(bits(*pair) for pair in text) / len(text) for text in pairs[1]]
 
     rows = zip(docs, pairs[1], entropies(pairs[0], 0), entropies(pairs[1], 1))
-    return [(key, len(text), inside, outside, inside - outside) for (key, _), text, inside, outside in rows]
+    return [
+        (key, len(text), inside, outside, inside - outside)
+        for (key, _), text, inside, outside in rows
+    ]
 
 
 @pytest.mark.parametrize("target_rows, min_frequency", [(40, 1e-6), (40, 0.02), (0, 1e-6)])
@@ -46,9 +54,13 @@ def test_scores_equal_brute_force(spark, settings, target_rows, min_frequency):
     docs += [(key, prose(chance, chance.randrange(60), 90)) for key in range(100)]
     docs.append((100, prose(chance, 40_000, 90)))
 
-    scores = cross_entropy_difference(texts(spark, docs), texts(spark, target), min_frequency=min_frequency)
+    scores = cross_entropy_difference(
+        texts(spark, docs), texts(spark, target), min_frequency=min_frequency
+    )
 
-    assert rows_of(scores) == [pytest.approx(row) for row in brute_force(docs, target, min_frequency)]
+    assert rows_of(scores) == [
+        pytest.approx(row) for row in brute_force(docs, target, min_frequency)
+    ]
 
 
 def test_held_out_texts_in_the_word_order_of_the_target_score_lowest(spark):

@@ -40,11 +40,15 @@ def test_hits_equal_brute_force(spark, window, automaton_bytes):
     for doc_id in range(150):
         cut = (chance.choice(items)[1] or "").split()[chance.randrange(9) :][: chance.randrange(30)]
         gap = chance.choice([" ", ", ", "_\n"])
-        docs.append((doc_id, f"{prose(chance, 30, 9)} {gap.join(cut).upper()} {prose(chance, 9, 9)}"))
+        docs.append(
+            (doc_id, f"{prose(chance, 30, 9)} {gap.join(cut).upper()} {prose(chance, 9, 9)}")
+        )
     docs += [docs[-1], (500, prose(chance, 30_000) + " " + items[3][1])]
 
     found = find_contamination(
-        texts(spark, docs), texts(spark, items, ITEMS), window=window, automaton_bytes=automaton_bytes
+        texts(spark, docs), texts(
+            spark, items, ITEMS
+        ), window=window, automaton_bytes=automaton_bytes
     )
 
     actual = rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -55,10 +59,16 @@ def test_hits_equal_brute_force(spark, window, automaton_bytes):
 
 def test_spans_point_into_the_original_text(spark):
     text = "😀 Größe: WHAT is   two-plus-two? Naïve. It is four!"
-    items = literal_rows(spark, [("q1", "What is two plus two", "it is four")], "n string, q string, a string")
-    found = find_contamination(texts(spark, [(1, text)]), items, item_id="n", item_fields=["q", "a"])
+    items = literal_rows(
+        spark, [("q1", "What is two plus two", "it is four")], "n string, q string, a string"
+    )
+    found = find_contamination(
+        texts(spark, [(1, text)]), items, item_id="n", item_fields=["q", "a"]
+    )
     row = found.first()
-    assert [text[span.start : span.end] for span in row.spans] == ["WHAT is   two-plus-two", "It is four"]
+    assert [text[span.start : span.end] for span in row.spans] == [
+        "WHAT is   two-plus-two", "It is four"
+    ]
     assert (row.item_ids, row["_found"], row["a.b"]) == (["q1"], "own", "own")
     assert "Exchange" not in physical_plan(found)
 
@@ -73,5 +83,6 @@ def test_a_twentieth_of_the_words_is_enough_to_drop(spark):
 
 def test_empty_tables(spark):
     nothing = literal_rows(spark, [], ITEMS)
-    assert rows_of(find_contamination(texts(spark, [(1, "a b")]), nothing), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(texts(spark, [(1, "a b")]), nothing)
+    assert rows_of(found, "n_words", "n_hit") == [(2, 0)]
     assert find_contamination(texts(spark, []), literal_rows(spark, [(1, "a")], ITEMS)).count() == 0

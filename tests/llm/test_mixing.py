@@ -20,7 +20,9 @@ def weights(spark, given):
 
 def test_the_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     sizes = {"B": 10, "a": 100, "é": 400, "😀": 290, None: 1200}
-    rows = [(None, f"{n} b\tc\nd d e", name, 1.0) for name in sizes for n in range(sizes[name] // 5)]
+    rows = [
+        (None, f"{n} b\tc\nd d e", name, 1.0) for name in sizes for n in range(sizes[name] // 5)
+    ]
     mixed = standard_mix(texts(spark, [*rows, (1, None, "B", 1.0), (2, " ", "a", 1.0)], DOCS))
     totals = mixed.groupBy("source", "source_size", "target").agg(F.expr("sum(copies * size)"))
     # Weights 5, 2, 1, 5, 2 share 3,000 words. B, a and the fourth stop at 20, 200 and 580.
@@ -35,7 +37,12 @@ def test_the_choice_equals_a_plain_sort_by_exponential_keys(spark):
     chance = random.Random(4)
     qualities = [None, math.nan, -1.0, 0.2, 1.0, 1.0, 5.0, math.inf]
     rows = [
-        (key, prose(chance, chance.randrange(1, 30)), chance.choice("aaaab"), chance.choice(qualities))
+        (
+            key,
+            prose(chance, chance.randrange(1, 30)),
+            chance.choice("aaaab"),
+            chance.choice(qualities),
+        )
         for key in range(1500)
     ]
     docs = texts(spark, [*rows, *rows[:200], (-1, prose(chance, 20_000), "b", 1.0)], DOCS)
@@ -59,7 +66,9 @@ def test_the_choice_equals_a_plain_sort_by_exponential_keys(spark):
 def test_better_documents_are_likelier_and_unweighted_sources_are_left_out(spark):
     rows = [(key, "word", "a", [1.0, 4.0][key % 2]) for key in range(4000)]
     docs = texts(spark, [*rows, (1, "word", "unlisted", 9.0), (2, "", "blank", 9.0)], DOCS)
-    mixed = mix_sources(docs, weights(spark, {"a": 1.0, "blank": 1.0}), budget=400, quality=F.col("worth"))
+    mixed = mix_sources(
+        docs, weights(spark, {"a": 1.0, "blank": 1.0}), budget=400, quality=F.col("worth")
+    )
     taken = Counter(worth for (worth,) in rows_of(repeat_rows(mixed), "worth"))
     assert taken.total() == 400 and set(taken) == {1.0, 4.0}
     assert 2.7 < taken[4.0] / taken[1.0] < 5.2

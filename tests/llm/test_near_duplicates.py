@@ -27,7 +27,9 @@ def brute_force(docs, threshold):
         if shared and shared >= least * (len(sets[one]) + len(sets[other]) - shared):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
-    return sorted((key, len(sets[key]), min(groups[key]), key == min(groups[key])) for key, _ in docs)
+    return sorted(
+        (key, len(sets[key]), min(groups[key]), key == min(groups[key])) for key, _ in docs
+    )
 
 
 def corpus():
@@ -96,7 +98,9 @@ def test_signatures_estimate_similarity_and_unlike_pairs_are_pruned():
     signatures = minhash.signatures([row[:size] for size in (400, 340, 200) for row in values])
     assert (signatures[:200] == signatures[200:400]).mean() == pytest.approx(0.85, abs=0.01)
     first, bands = np.arange(200), np.zeros(600, int)
-    survivors = [len(minhash.survivors(signatures, bands, first, first + gap)[0]) for gap in (200, 400)]
+    survivors = [
+        len(minhash.survivors(signatures, bands, first, first + gap)[0]) for gap in (200, 400)
+    ]
     assert survivors == [200, 0]
     assert len(minhash.survivors(signatures, bands + 1, first, first)[0]) == 0
 

@@ -23,7 +23,12 @@ def brute_force(points, queries, k):
 
 
 def recall(found, truth):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    pairs = {(query, other) for query, _, other, _ in found}
+    return sum((query, other) in pairs for query, _, other, _ in truth) / len(truth)
+
+
+def numbered(spark, points):
+    return texts(spark, list(enumerate(points.tolist())), VECTORS)
 
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (5, 2)])
@@ -37,15 +42,17 @@ def test_the_curve_visits_every_cell_by_unit_steps(dimensions, bits):
 def test_a_whole_window_is_brute_force_with_ties_to_the_smaller_id(spark):
     points = np.random.default_rng(1).integers(1, 4, (300, 4)).astype(np.float32)
     points[::3] = points[0]
-    index = CurveIndex(texts(spark, list(enumerate(points.tolist())), VECTORS), F.expr("vec_id % 20 = 0"), curves=2)
-    assert rows_of(index.search(5, window=300, block_rows=64)) == brute_force(points, range(0, 300, 20), 5)
+    index = CurveIndex(numbered(spark, points), F.expr("vec_id % 20 = 0"), curves=2)
+    assert rows_of(index.search(5, window=300, block_rows=64)) == brute_force(
+        points, range(0, 300, 20), 5
+    )
 
 
 def test_clustered_vectors_need_a_narrow_window_also_for_untried_queries(spark):
     chance = np.random.default_rng(2)
-    centres = chance.normal(size=(150, 32))
-    points = (centres[chance.integers(150, size=4000)] + 0.15 * chance.normal(size=(4000, 32))).astype(np.float32)
-    index = CurveIndex(texts(spark, list(enumerate(points.tolist())), VECTORS), F.expr("vec_id % 10 = 0"))
+    centres = chance.normal(size=(150, 32))[chance.integers(150, size=4000)]
+    points = (centres + 0.15 * chance.normal(size=(4000, 32))).astype(np.float32)
+    index = CurveIndex(numbered(spark, points), F.expr("vec_id % 10 = 0"))
     tried = index.calibrate(10, trial_queries=100)
     assert tried.recall >= 0.95 and tried.window < 60
     found = rows_of(index.search(10, tried.window, block_rows=500))

@@ -17,12 +17,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
         103: f"{prose(chance, 100)} {item}",
         104: None,
     }
-    docs = [(key, text, "en", ["a", "b", None][key % 3], None) for key, text in [*enumerate(clean), *planted.items()]]
+    docs = [
+        (key, text, "en", ["a", "b", None][key % 3], None)
+        for key, text in [*enumerate(clean), *planted.items()]
+    ]
     folder = write_corpus(tmp_path, documents=[*docs, docs[0]], benchmark=[(1, item)])
 
     sharded = corpus_pipeline.run(spark, folder, f"{folder}/out")
 
-    stored = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    stored = {
+        name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES
+    }
     ids = {name: [key for (key,) in rows_of(rows, "doc_id")] for name, rows in stored.items()}
     assert ids["toxicity"] == [0, *range(40), 101, 102, 103, 104]
     assert ids["near_duplicates"] == [*range(40), 103, 104]

@@ -59,7 +59,9 @@ def test_odd_tables(spark, rows):
 
 
 def test_rows_are_exchanged_once_and_written_as_runs_of_slots(spark, tmp_path):
-    sharded = assign_shards(texts(spark, [(key, str(key)) for key in range(900)]), 2, range_bytes=600)
+    sharded = assign_shards(
+        texts(spark, [(key, str(key)) for key in range(900)]), 2, range_bytes=600
+    )
     plan = physical_plan(sharded)
     assert plan.count("Exchange") == 1 and "Python" not in plan
     write_shards(sharded, str(tmp_path / "out"))

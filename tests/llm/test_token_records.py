@@ -32,7 +32,10 @@ ODD_TEXTS = [
 
 def plain_ids(name, rows, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [(key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for key, text in rows]
+    return [
+        (key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id])
+        for key, text in rows
+    ]
 
 
 def test_frame_layout():
@@ -49,7 +52,8 @@ def test_any_flipped_or_missing_byte_is_noticed():
     assert [bytes(it) for it in unframe(data + frame(b""))] == [b"payload", b""]
     for place in range(len(data)):
         # Deliberately corrupted.
-        for damaged in data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :], data[: place or 1]:
+        flipped = data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
+        for damaged in (flipped, data[: place or 1]):
             with pytest.raises(CorruptRecord):
                 list(unframe(damaged))
 
@@ -62,7 +66,9 @@ def test_round_trip_in_id_order(spark, tmp_path, name, end_id):
     rows.append((9, prose(chance, 20_000)))
     folder = tmp_path / "with space"
 
-    write_token_records(texts(spark, rows), str(folder), Encoder(spark, tokenizer_file(name), end_id, name == WORDS))
+    write_token_records(
+        texts(spark, rows), str(folder), Encoder(spark, tokenizer_file(name), end_id, name == WORDS)
+    )
 
     read = read_token_records(spark, str(folder)).collect()
     pairs = [(row.doc_id, row.tokens) for row in read]
@@ -83,7 +89,9 @@ def test_only_indexed_files_count_and_damage_fails_the_read(spark, tmp_path):
     write_token_records(docs, str(tmp_path), encoder)
     [file] = (tmp_path / "records").iterdir()
     (tmp_path / "records" / "part-000000-lost.records").write_bytes(b"left by a lost executor")
-    assert read_token_records(spark, str(tmp_path), packed=True).first().tokens == struct.pack("<2I", 320, 2)
+    assert read_token_records(spark, str(tmp_path), packed=True).first().tokens == struct.pack(
+        "<2I", 320, 2
+    )
     with pytest.raises(FileExistsError):
         write_token_records(docs, str(tmp_path), encoder)
     file.write_bytes(b"")

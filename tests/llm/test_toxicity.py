@@ -51,7 +51,9 @@ def test_stems_and_look_alikes_cost_no_edit():
 
 
 @pytest.mark.parametrize(
-    "text", ["You idiot.", "you stuupid idi0t", "what a patethic, worthles looser", '"Hi" you moron']
+    "text", [
+        "You idiot.", "you stuupid idi0t", "what a patethic, worthles looser", '"Hi" you moron'
+    ]
 )
 def test_abuse_is_caught_however_it_is_spelled(text):
     assert score(text) >= 0.7
@@ -89,9 +91,13 @@ def test_terms_are_learned_from_labels_and_found_in_unlabelled_texts(spark):
 
     assert "losers" in model.innocent
     scored = score_toxicity(docs, model).distinct()
-    assert by_key(scored, "doc_id", "predicted") == {key: int(key in range(0, 609, 8)) for key, _ in rows}
+    assert by_key(scored, "doc_id", "predicted") == {
+        key: int(key in range(0, 609, 8)) for key, _ in rows
+    }
     hits = scored.where("doc_id = 600").first().hits
-    assert [hit[:4] for hit in hits] == [(0, 8, "zorblat", 1), (13, 20, "quenfish", 1), (25, 32, "drabnix", 0)]
+    assert [hit[:4] for hit in hits] == [
+        (0, 8, "zorblat", 1), (13, 20, "quenfish", 1), (25, 32, "drabnix", 0)
+    ]
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert rows_of(kept.groupBy("score", "predicted").count()) == [("own", "own", 528)]
