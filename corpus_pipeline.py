@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or blank, a ``size``, ``shard`` and ``slot``, replacing namesakes."""
+    """Add, or replace, the ``size``, ``shard`` and ``slot`` of every row, repeated or blank."""
     return assign_shards(docs, recipes.SHARDS)
 
 
@@ -57,8 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return the last one's rows.
 
-    Each stage is stored in ``<output_dir>/<name>``, by default in scratch space, and read from there
-    by the next. Its working files are freed as soon as it is stored.
+    Each stage is stored in ``<output_dir>/<name>``, by default in scratch space, and read from
+    there by the next. Its working files are freed as soon as it is stored.
     """
     output_dir = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
