@@ -85,7 +85,8 @@ class AbuseScorer:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The probability of abuse for rows of features."""
-        return logistic(features @ np.array(self._model.coefficients))
+        # A matrix product could round a row differently in another batch.
+        return logistic((features * self._model.coefficients).sum(axis=1))
 
     def _scan(self, texts: Sequence[str]) -> Iterator[tuple[int, list[_Hit]]]:
         """Each text's number of words and its hits. A word is matched once for all the texts."""

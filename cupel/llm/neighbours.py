@@ -6,6 +6,7 @@ distance. How wide a window must be depends on the data, so it is measured: brut
 true neighbours of some queries, and the window is the least that holds the wanted share of them.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from cupel.llm.hilbert import ShiftedCurves
 from cupel.operators.ranking import number_rows, top_per_key
 from cupel.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
 
@@ -128,7 +131,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Build a ``CurveIndex`` with the ``options``, calibrate its window, and search it."""
     index = CurveIndex(vectors, is_query, **options)
-    return index.search(k, index.calibrate(k, recall).window)
+    calibration = index.calibrate(k, recall)
+    logger.info("Searching with %s", calibration)
+    return index.search(k, calibration.window)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shards of near-equal bytes by histogram sort, in Spark's own functions.
 
-Each round counts the exact rows and bytes below some probe keys, and new probes go only where a
-wanted splitter is not yet within tolerance. The rounds read keys and sizes alone. Once the
+Each pass counts the exact rows and bytes below some probe keys, and new probes go only where a
+wanted splitter is not yet within tolerance. The passes read keys and sizes alone. Once the
 splitters stand, the rows are exchanged once.
 
 A shard is too large for one task, so further splitters cut it into ranges. The histogram says how
@@ -172,7 +172,7 @@ def _is_whole_group(cells: Sequence[_Cell], place: int) -> bool:
 
 
 def _refine(keyed: DataFrame, cells: Iterable[_Cell]) -> list[_Cell]:
-    """One round: the histogram inside some cells, which every task counts for its own rows."""
+    """One pass: the histogram inside some cells, which every task counts for its own rows."""
     edges = sorted(edge for cell in cells for edge in (cell.least - 1, cell.most))
     probes = sorted({*edges, *(probe - 1 for cell in cells for probe in cell.probes())})
     counts = (

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.operators.sizing import with_sized_shuffles
 from cupel.sources.raw import raw_path
 
 # The columns that the jobs rely on. A table may have more.
@@ -18,7 +19,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table with all the columns that its files have."""
-    return spark.read.parquet(raw_path(data_dir, name))
+    return with_sized_shuffles(spark.read.parquet(raw_path(data_dir, name)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
