@@ -9,7 +9,6 @@ counted and then to be looked up. These travel as packed arrays, at a few bytes
 the most frequent bigram is sent only once by a chunk.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 from cupel.llm import bigrams
 from cupel.llm.batches import as_bytes, run_edges, runs, text_portions, whole_groups
 from cupel.llm.bigrams import BACKGROUND, TARGET, pack, pack_sorted, unpack, unpack_sorted
-from cupel.llm.frames import shuffle_partitions, whole_text
+from cupel.llm.frames import task_count, whole_text
 from cupel.operators.sizing import for_rereading, input_bytes
 from cupel.sources.scratch import materialize
 
 _CHUNK_BYTES = 6 * 2**20
-_INPUT_BYTES_PER_SHARD = 64 * 2**20
-_MAX_SHARDS = 50_000
+_ENCODED_BYTES_PER_TASK = 64 * 2**20
+# With more shards, a chunk's messages would be too short to pack well.
+_MAX_SHARDS = 4096
 
 # Messages to a shard are sorted by phase: the counts of either model, and then the lookups.
 _LOOKUP = 2
@@ -77,8 +77,8 @@ def cross_entropy_difference(
     )
     unigrams = spark.sparkContext.broadcast(_unigrams(encoded, size))
 
-    wanted = math.ceil(input_bytes(encoded) / _INPUT_BYTES_PER_SHARD)
-    shards = min(max(wanted, shuffle_partitions(spark)), _MAX_SHARDS)
+    tasks = task_count(spark, input_bytes(encoded) / _ENCODED_BYTES_PER_TASK)
+    shards = min(tasks, _MAX_SHARDS)
     answers = (
         encoded.drop("doc_id")
         .mapInArrow(
@@ -92,7 +92,7 @@ def cross_entropy_difference(
     scored = encoded.where(F.col("model") == BACKGROUND).drop("model")
     return (
         scored.unionByName(answers, allowMissingColumns=True)
-        .repartition(shards, "chunk")
+        .repartition(tasks, "chunk")
         .sortWithinPartitions("chunk")
         .mapInArrow(lambda batches: _score(batches, unigrams, bigram_weight), _SCORES)
         .withColumnRenamed("doc_id", doc_id)

@@ -1,10 +1,15 @@
 """Helpers for operators that work on frames of whole texts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.sources.scratch import materialize
 
+# Also bounds whatever an operator keeps per task, such as splitters or the sizes of files.
+_MAX_TASKS = 50_000
+
 _FILTER_BITS_PER_KEY = 32
 # Bounds the broadcast of a filter: a million rows of two longs.
 _MAX_FILTER_WORDS = 2**20
@@ -32,9 +37,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """The partitions for a shuffle: at least as many as the session gives one, and bounded."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.ceil(wanted), usual), _MAX_TASKS)
 
 
 class KeyFilter:
@@ -44,13 +50,15 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, column: str) -> None:
-        self._words = min(keys.count() * _FILTER_BITS_PER_KEY // 64 + 1, _MAX_FILTER_WORDS)
+        self._words = min(math.ceil(keys.count() * _FILTER_BITS_PER_KEY / 64), _MAX_FILTER_WORDS)
         word, bits = self._place(F.col(column))
         bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set"))
-        self._bitmap = materialize(bitmap)
+        self._bitmap = materialize(bitmap) if self._words else None
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is null or surely not."""
+        if self._bitmap is None:
+            return rows.limit(0), rows
         word_name, set_name = spare_names(rows, "word", "set")
         word, bits = self._place(key)
         bitmap = F.broadcast(self._bitmap.toDF(word_name, set_name))

@@ -175,7 +175,7 @@ def _links(placed: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHa
     once_each = top_per_key(maybe.select("*", _digest(F.col("text"))), ["id", "digest"], ["id"], 1)
     fetched = once_each.join(wanted, ["id", "digest"]).select("node", "id", "text")
     return materialize(
-        screened.join(fetched, "node")
+        lookup(screened, fetched, ["node"], "inner")
         .repartition(*tiles.TILE)
         .sortWithinPartitions(*tiles.TILE, "id")
         .mapInArrow(lambda batches: tiles.verify(batches, minhash), tiles.LINKS)

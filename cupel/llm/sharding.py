@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.frames import shuffle_partitions, spare_names
+from cupel.llm.frames import spare_names, task_count
 from cupel.sources.scratch import materialize
 
 # A key is a hash of the text followed by this many bits of a hash of the id. Equal texts are thus
@@ -27,8 +27,6 @@ _ID_BITS = 23
 _KEY_BITS = 63
 
 _PROBES_PER_CELL = 32
-# Bounds the splitters, and with them the probes and the histogram.
-_MAX_RANGES = 50_000
 _RANGE_TOLERANCE = 0.25
 
 
@@ -102,8 +100,8 @@ def assign_shards(
     keyed = materialize(docs.select(key.alias("key"), size.alias("size")))
     cells = _refine(keyed, [_Cell(0, 2**_KEY_BITS - 1, 0, 0)])
     total = sum(cell.size for cell in cells)
-    ranges = min(max(total / range_bytes, shuffle_partitions(docs.sparkSession)), _MAX_RANGES)
-    parts = math.ceil(ranges / shards)
+    # This bounds the splitters, and with them the probes and the histogram.
+    parts = math.ceil(task_count(docs.sparkSession, total / range_bytes) / shards)
     per_shard, per_range = total / shards, total / shards / parts
     between_shards = [
         _Goal(place * per_shard, tolerance * per_shard, max_group_share * per_shard)

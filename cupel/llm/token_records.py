@@ -13,7 +13,6 @@ The index has a row per record: its ``doc_id``, ``file``, byte ``offset`` and ``
 the files. Every attempt of a task writes a file of its own, so lost executors corrupt nothing.
 """
 
-import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.batches import as_bytes, portions, run_edges, text_portions
 from cupel.llm.encoding import Encoder
-from cupel.llm.frames import shuffle_partitions, whole_text
+from cupel.llm.frames import task_count, whole_text
 from cupel.operators.sizing import input_bytes
 from cupel.sources import files
 from cupel.sources.scratch import materialize
@@ -40,8 +39,6 @@ _HEADER = "<?qB"
 _MASK_DELTA = 0xA282EAD8
 
 _INPUT_BYTES_PER_FILE = 256 * 2**20
-# Bounds the table of files, whose running sum is taken in one task and broadcast.
-_MAX_FILES = 50_000
 _READ_BYTES = 4 * 2**20
 
 _WRITTEN = "doc_id long, file string, offset long, size long, n_tokens long, start long"
@@ -61,14 +58,14 @@ def write_token_records(
     No other column is read. An empty table gives an empty index and no files.
     """
     spark = docs.sparkSession
-    if files.find(spark, f"{folder}/index"):
+    if files.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token records")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    wanted = max(math.ceil(input_bytes(docs) / _INPUT_BYTES_PER_FILE), shuffle_partitions(spark))
     location = files.as_uri(spark, f"{folder}/records")
-    ordered = _in_ranges(rows, min(wanted, _MAX_FILES))
+    ordered = _in_ranges(rows, task_count(spark, input_bytes(docs) / _INPUT_BYTES_PER_FILE))
     written = materialize(ordered.mapInArrow(lambda it: _write(it, location, encoder), _WRITTEN))
 
+    # There is one row for each task, however many documents there are.
     sizes = written.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
     firsts = sizes.selectExpr("file", "sum(tokens) OVER (ORDER BY file) - tokens AS before")
     index = written.join(F.broadcast(firsts), "file").withColumn("start", F.expr("start + before"))

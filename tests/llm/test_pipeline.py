@@ -3,7 +3,9 @@
 import random
 
 import corpus_pipeline
-from tests.llm.support import edited, prose, write_corpus
+from cupel.llm.tables import SCHEMAS
+from cupel.sources.scratch import materialize
+from tests.llm.support import edited, prose, texts, write_corpus
 from tests.support import rows_of
 
 
@@ -40,5 +42,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows_of(sharded.where("slot = 0"), "shard") == [(shard,) for shard in range(8)]
 
 
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path):
+    long = prose(random.Random(10), 50_000)
+    rows = [(None,) * 5, (None,) * 5, (1, "", "", None, 0), *[(2, long, None, None, -1)] * 2]
+    docs = given = texts(spark, rows, SCHEMAS["documents"])
+    folder = write_corpus(tmp_path, labels=[(None, None, None)], benchmark=[(None, None)])
+    kept = []
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        assert rows_of(docs.select("size", "row", "`a.b`").distinct()) == [("own",) * 3]
+        docs = materialize(stage(spark, docs, folder))
+        kept.append(docs.count())
+    # The only source is taken one and a half times, and half a document counts as a whole one.
+    assert kept[:3] == [5, 4, 4] and 5 <= kept[3] == kept[4] <= 8
+    assert rows_of(docs.where("doc_id = 2"), "text", "size") == [(long, len(long) + 1)] * 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
