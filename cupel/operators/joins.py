@@ -76,10 +76,12 @@ def _join_around(
     dimension = dimension.select(*keys, F.struct("*").alias("_match"))
     hot_rows = dimension.join(F.broadcast(hot), is_hot, "left_semi").toDF(*keys, "_hot_match")
     is_settled = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"`{it}` IS NULL" for it in keys)]))
+    # A salt that comes from the row is the same again when a lost task is repeated.
+    salt = F.shiftrightunsigned(F.hash(F.struct("*").cast("string")), 1)
     joined = (
         rows.join(F.broadcast(hot), is_hot, "left")
         .join(F.broadcast(hot_rows), list(keys), "left")
-        .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(-1))
+        .withColumn("_salt", F.when(is_settled, salt).otherwise(-1))
         .join(dimension.withColumn("_salt", computed_once(F.lit(-1))), [*keys, "_salt"], "left")
         .withColumn("_match", F.coalesce("_hot_match", "_match"))
     )

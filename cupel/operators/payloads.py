@@ -31,7 +31,8 @@ _OTHER_VALUE = r"[{\[\dtf-]"
 # A quick test that may also match inside a string, and the exact pattern that steps over strings.
 _MAY_HOLD_FRAGILE_NUMBER = f"{_BEFORE_VALUE}(?!{_PLAIN_INTEGER}){_NUMBER}"
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
-_LOOKALIKE_STRING = rf'{_BEFORE_VALUE}"(?={_OTHER_VALUE}|\\u)'
+# The opening quote of a string that is no key, and could pass for another value without its quotes.
+_LOOKALIKE_STRING = rf'{_BEFORE_VALUE}(?="(?:{_OTHER_VALUE}|\\u))(?!{_STRING}\s*:)"'
 
 
 def text_fields(keys: Iterable[str]) -> str:

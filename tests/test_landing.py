@@ -93,7 +93,7 @@ def test_no_neighbour_on_a_page_alters_a_ticket(spark, warehouse):
         '{"log":"' + '\\"1.5, ' * 50_000 + '","n":' + "9" * 2000 + "}",
     ]
     strings = [r'"{\"id\":7}"', r'"\u007b}"']
-    pages = [page(1, f'{{"tickets": [{", ".join(tickets + strings)}, 1.50]}}')]
+    pages = [page(1, f'{{"total": 8, "tickets": [{", ".join(tickets + strings)}, 1.50]}}')]
     landing.land_tickets(warehouse, frame(spark, "ticket_pages", pages))
     stored = by_key(warehouse[catalog.RAW_TICKETS].read(), "element_index", "_airbyte_data")
     assert stored == dict(enumerate(tickets))
