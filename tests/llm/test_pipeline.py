@@ -50,7 +50,7 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path)
     kept = []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == given.columns
-        assert rows_of(docs.select("size", "row", "`a.b`").distinct()) == [("own",) * 3]
+        assert set(rows_of(docs, "size", "row", "`a.b`")) == {("own",) * 3}
         docs = materialize(stage(spark, docs, folder))
         kept.append(docs.count())
     # The only source is taken one and a half times, and half a document counts as a whole one.
