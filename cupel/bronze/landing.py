@@ -16,7 +16,8 @@ from cupel.bronze.pages import (
     pages_of,
 )
 from cupel.bronze.records import group_rows, ticket_rows, user_rows
-from cupel.operators.merge import new_keys_only
+from cupel.operators.joins import lookup
+from cupel.operators.merge import in_range_of, new_keys_only
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, TableName, Warehouse
 from cupel.threads import run_together
@@ -39,8 +40,10 @@ class Landing:
         self._label = f"landing-{self._ledger.next_number()}"
         self._in_target = self._left_by_attempts(self._target)
         if self._ledger.exists():
-            once = pages.dropDuplicates(["page_id"])
-            pages = new_keys_only(once, self._ledger.read(), ["page_id"])
+            # Ids alone are compared, so the bodies of landed pages are not shuffled again.
+            ids = pages.select("page_id").distinct()
+            new = materialize(new_keys_only(ids, self._ledger.read_near(ids), ids.columns))
+            pages = lookup(in_range_of(pages, new, "page_id"), new, ids.columns, "inner")
         self.elements = materialize(page_elements(pages, feed))
 
     def is_needless(self) -> bool:

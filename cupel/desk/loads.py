@@ -43,14 +43,16 @@ def load_landed_tickets(warehouse: Warehouse, run_time: datetime) -> None:
         load_tickets(warehouse, rows, run_time, label)
 
 
-def merge_recent_tickets(table: Table, raw_tickets: DataFrame, run_time: datetime) -> None:
+def merge_recent_tickets(
+    table: Table, raw_tickets: DataFrame, run_time: datetime, label: str = "rows"
+) -> None:
     """Merge the versions updated on or after the day of the newest stored update.
 
     This needs nothing but the silver table to find its place, and misses versions that land late.
     """
     if table.exists():
         raw_tickets = updated_since(raw_tickets, high_water_mark(table.read(), "updated_at"))
-    table.merge(loaded_at(current_tickets(raw_tickets), run_time))
+    table.merge(loaded_at(current_tickets(raw_tickets), run_time), label)
 
 
 def publish_ticket_summary(table: Table, tickets: DataFrame, run_time: datetime) -> DataFrame:

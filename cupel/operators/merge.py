@@ -19,6 +19,11 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.join(batch.select(*keys), list(keys), "left_semi").select(*stored.columns)
 
 
+def in_range_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows between a batch's least and greatest key. As plain values, these skip files."""
+    return rows.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
+
 def new_keys_only(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored."""
     if stored is None:

@@ -163,11 +163,11 @@ class DailyBuild:
 
     def silver_tickets(self) -> None:
         """Merge the tickets landed since the last run, and leave them cheap to read."""
-        table = self.warehouse[catalog.TICKETS]
-        if self.by_marks and table.exists():
-            desk.merge_recent_tickets(table, self._read(catalog.RAW_TICKETS), self.run_time)
-        else:
+        table, label = self.warehouse[catalog.TICKETS], run_name(self.run_time)
+        if not (self.by_marks and table.exists()):
             desk.load_landed_tickets(self.warehouse, self.run_time)
+        elif not table.labelled(label):
+            desk.merge_recent_tickets(table, self._read(catalog.RAW_TICKETS), self.run_time, label)
         table.settle()
 
     def landed_ticket_ids(self) -> None:

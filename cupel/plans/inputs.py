@@ -42,7 +42,8 @@ class Inputs:
         paths = find_tables(self._spark, self._data_dir, prefix)
         found = {name: partial(self._spark.read.parquet, path) for name, path in paths.items()}
         for table in catalog.stored_tables(self._stored):
-            if table.layer == "bronze" and table.name.startswith(prefix):
+            is_wanted = table.layer == "bronze" and table.name.startswith(prefix)
+            if is_wanted and self._stored[table].exists():
                 found[table.name] = self._stored[table].read
         if not found:
             raise FileNotFoundError(f"No table in {self._data_dir} starts with {prefix}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.merge import changed_rows, matching, new_keys_only, newer_versions
+from cupel.operators.merge import changed_rows, in_range_of, matching, new_keys_only, newer_versions
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.shapes import union_all
 from cupel.operators.sizing import fits_broadcast, for_rereading, with_sized_shuffles
@@ -143,8 +143,7 @@ class Table(VersionedFolder):
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The rows within a batch's range of keys. Files are sorted, so the scan skips the rest."""
-        key = self.keys[0]
-        return self.read().where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+        return in_range_of(self.read(), batch, self.keys[0])
 
     def settle(self) -> None:
         """Apply pending merges now if they are too large for each reader to do so by broadcast."""

@@ -68,6 +68,14 @@ def test_only_whole_json_objects_are_parsed(spark):
     assert by_key(parsed, "given", "read") == expected
 
 
+def test_values_as_cells(spark):
+    rows = spark.sql(
+        "SELECT -0.0D a, 12345678.9D b, 3D c, 1.5::decimal(28, 2) d, DATE'2025-07-28' e, NULL f"
+    )
+    cells = rows.select(text.as_cells(rows.schema, places=1)).first()[0]
+    assert cells == ["0.0", "12345678.9", "3.0", "1.50", "2025-07-28", None]
+
+
 def test_ratios_round_halves_away_from_zero_exactly(spark):
     pairs = spark.range(-40_000, 40_000).selectExpr("id div 200 AS n", "pmod(id, 200) + 1 AS d")
     rounded = pairs.select("n", "d", ratios.percentage(F.col("n"), F.col("d")))
