@@ -1,8 +1,8 @@
 """Formatting conversations for fine-tuning: token ids with a loss mask, and their audit."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,14 +18,18 @@ from cupel.sources.scratch import materialize
 
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64()}
 _FORMATTED = pa.schema(
-    {**_PLACE, "input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
+    {
+        **_PLACE,
+        "is_whole": pa.bool_(),
+        "input_ids": pa.list_(pa.int32()),
+        "loss_mask": pa.list_(pa.bool_()),
+    }
 )
-_DECODED = pa.schema(
-    dict(_PLACE, n_turns=pa.int64(), turns=pa.string(), loss=pa.string(), chars=pa.int64())
+_DECODED = pa.struct(
+    {"n_turns": pa.int64(), "turns": pa.string(), "loss": pa.string(), "chars": pa.int64()}
 )
-_DIGESTS = pa.schema(
+_DIGESTS = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -33,6 +37,8 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_READ_BACK = pa.schema(dict(_PLACE, decoded=_DECODED, digests=_DIGESTS))
+_AUDIT = pa.schema({"conv_id": pa.int64(), "digests": _DIGESTS})
 
 # Turns without a number are in this section, after all others.
 _LAST_SECTION = 2**63 - 1
@@ -57,9 +63,10 @@ class ChatFormatter:
 
         The mask covers the assistant's texts and, with ``train_on_end``, their end markers.
 
-        An ordinary conversation gives one row. One of any size is spread over tasks, a ``section``
-        for each ``section_turns`` turn numbers, and a section is cut between turns into ``piece``
-        rows of about ``piece_chars``. Joined in that order, the rows are the whole conversation.
+        An ordinary conversation gives one row, which ``is_whole``. A larger one is spread over
+        tasks, a ``section`` for each ``section_turns`` turn numbers, and a section is cut between
+        turns into ``piece`` rows of about ``piece_chars``. Joined in that order, they are all of
+        it.
 
         A null text or role is empty, and no text is shortened. Turns without a number come last.
         Ties go by role and then text; repeated rows all stay. Rows without an id are one
@@ -69,29 +76,28 @@ class ChatFormatter:
         role, text = (whole_text(name).alias(name) for name in ("role", "text"))
         rows = turns.select(F.col("conv_id").cast("long"), section, "turn", role, text)
         # Unlike null itself, a struct that holds null can be a join key.
-        rows = rows.withColumn("whole", F.struct("conv_id"))
-        firsts = rows.groupBy("whole").agg(F.min("section").alias("first"))
-        unusual_starts = materialize(firsts.where("first != 0"))
-        marked = lookup(rows, unusual_starts, ["whole"]).withColumn(
-            "begins", F.expr("section = coalesce(first, 0)")
-        )
+        rows = rows.withColumn("key", F.struct("conv_id"))
+        extents = rows.groupBy("key").agg(F.expr("min(section) first"), F.expr("max(section) last"))
+        unusual = materialize(extents.where("first != 0 OR last != 0"))
         encoding = self._encoding
 
-        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             template = ChatTemplate(encoding.value)
-            sections = groupby(_rows(batches), itemgetter("conv_id", "section", "begins"))
-            formatted = (
-                (conv_id, number, at, *template.assemble(some, begins and not at, train_on_end))
-                for (conv_id, number, begins), own in sections
-                for at, some in enumerate(_pieces(own, piece_chars))
-            )
-            return _batches(formatted, _FORMATTED)
+            sections = groupby(_rows(batches), itemgetter("conv_id", "section", "first", "last"))
+            for (conv_id, number, first, last), own in sections:
+                pieces = pairwise(chain(_pieces(own, piece_chars), [None]))
+                for piece, (some, following) in enumerate(pieces):
+                    begins, ends = number == first and not piece, number == last and not following
+                    tokens = template.assemble(some, begins, train_on_end)
+                    yield conv_id, number, piece, begins and ends, *tokens
 
         return (
-            marked.drop("whole", "first")
+            lookup(rows, unusual, ["key"])
+            .drop("key")
+            .fillna(0, ["first", "last"])
             .repartition("conv_id", "section")
             .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-            .mapInArrow(assemble, from_arrow_schema(_FORMATTED))
+            .transform(_map_rows, assemble, _FORMATTED)
         )
 
     def audit(self, formatted: DataFrame) -> DataFrame:
@@ -99,25 +105,30 @@ class ChatFormatter:
 
         They are ``n_turns``; ``turns_sha256`` of each role and text, a line feed after both;
         ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``.
-        A digest is sequential, so a conversation's pieces stream through one task, one at a time.
+        Whole rows are digested where they lie. A digest is sequential, so the pieces of a larger
+        conversation stream through one task, one at a time.
         """
         encoding = self._encoding
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             template = ChatTemplate(encoding.value)
-            rows = (row for batch in batches for row in zip(*batch.columns))
-            return _batches((_decode(template, *row) for row in rows), _DECODED)
+            for batch in batches:
+                for *values, ids, mask in zip(*batch.columns):
+                    *place, is_whole = (value.as_py() for value in values)
+                    decoded = _decode(template, np.asarray(ids.values), np.asarray(mask.values))
+                    yield *place, *((None, _digest([decoded])) if is_whole else (decoded, None))
 
-        def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            conversations = groupby(_rows(batches), itemgetter("conv_id"))
-            return _batches(((key, *_digest(own)) for key, own in conversations), _DIGESTS)
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (conv_id, digests), own in groupby(_rows(batches), itemgetter(*_AUDIT.names)):
+                yield conv_id, digests or _digest(piece["decoded"] for piece in own)
 
         return (
             formatted.select(*_FORMATTED.names)
-            .mapInArrow(decode, from_arrow_schema(_DECODED))
+            .transform(_map_rows, read_back, _READ_BACK)
             .repartition("conv_id")
             .sortWithinPartitions(*_PLACE)
-            .mapInArrow(digest, from_arrow_schema(_DIGESTS))
+            .transform(_map_rows, finish, _AUDIT)
+            .select("conv_id", "digests.*")
         )
 
 
@@ -133,15 +144,13 @@ def _pieces(turns: Iterable[dict], piece_chars: int) -> Iterator[list[tuple[str,
         yield piece
 
 
-def _decode(template: ChatTemplate, *row: pa.Scalar) -> tuple:
-    *place, listed_ids, listed_mask = row
-    ids, mask = np.asarray(listed_ids.values), np.asarray(listed_mask.values)
+def _decode(template: ChatTemplate, ids: np.ndarray, mask: np.ndarray) -> dict:
     turns = [f"{role}\n{text}\n" for role, text in template.turns(ids)]
     decoded = len(turns), "".join(turns), template.content(ids[mask]), len(template.render(ids))
-    return *(value.as_py() for value in place), *decoded
+    return dict(zip(_DECODED.names, decoded))
 
 
-def _digest(pieces: Iterable[dict]) -> tuple:
+def _digest(pieces: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = chars = 0
     for piece in pieces:
@@ -150,7 +159,8 @@ def _digest(pieces: Iterable[dict]) -> tuple:
         n_turns += piece["n_turns"]
         loss_chars += len(piece["loss"])
         chars += piece["chars"]
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+    digests = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+    return dict(zip(_DIGESTS.names, digests))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -159,6 +169,12 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[start : start + _ROWS_PER_BATCH].to_pylist()
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := [row for _, row in zip(range(_ROWS_PER_BATCH), rows)]:
-        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+def _map_rows(frame: DataFrame, produce: Callable[..., Iterator], schema: pa.Schema) -> DataFrame:
+    """``mapInArrow`` for a function that gives its rows one by one."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = produce(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+    return frame.mapInArrow(in_batches, from_arrow_schema(schema))

@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 
 from cupel.llm.batches import runs
 from cupel.llm.hilbert import ShiftedCurves
+from cupel.operators.joins import lookup
 from cupel.operators.ranking import number_rows, top_per_key
+from cupel.operators.shapes import record
 from cupel.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
+# What tells rows apart, even if they share an id.
+_ROW = ["id", "digest"]
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ class Calibration:
 
 
 class CurveIndex:
-    """All vectors in the order of each curve, stored in scratch space: one copy for each curve.
+    """The position of every vector along each curve, stored in scratch space.
 
     The rows for which ``is_query`` holds, by default all, are the ones that ``search`` answers.
     The curves' grids are fitted on at most ``sample_rows`` vectors; every row is indexed.
@@ -61,7 +65,8 @@ class CurveIndex:
     ) -> None:
         asks = F.lit(True) if is_query is None else F.coalesce(is_query, F.lit(False))
         named = vectors.select(F.col(vec_id).cast("long"), vector, asks)
-        self._rows = _usable(named.toDF("id", "vector", "is_query"))
+        usable = _usable(named.toDF("id", "vector", "is_query"))
+        self._rows = usable.withColumn("digest", F.xxhash64("vector"))
         drawn = self._rows.orderBy(F.xxhash64("id"), "vector").limit(sample_rows).toArrow()
         sample = _matrix(drawn["vector"].combine_chunks()) if len(drawn) else np.ones((1, 1))
         shifted = ShiftedCurves(sample, curves, dimensions, seed)
@@ -72,7 +77,7 @@ class CurveIndex:
 
         keyed = self._rows.select("*", F.posexplode_outer(keys_of("vector")).alias("curve", "key"))
         self._size = self._rows.count()
-        self._entries = number_rows(keyed, ["curve", "key", "id", F.xxhash64("vector")])
+        self._entries = number_rows(keyed.drop("vector"), ["curve", "key", *_ROW])
 
     def calibrate(self, k: int, recall: float = 0.95, trial_queries: int = 256) -> Calibration:
         """The least window that finds ``recall`` of some queries' true ``k`` nearest."""
@@ -102,15 +107,17 @@ class CurveIndex:
         low = F.greatest(F.col("row_no") - window, first)
         high = F.least(F.col("row_no") + window, first + self._size - 1)
         touched = F.sequence(F.floor(low / block_rows), F.floor(high / block_rows))
-        queries = self._entries.where("is_query").select(
-            F.explode(touched).alias("block"), F.lit(1), low, high, "id", "vector"
+        visits = F.transform(
+            touched, lambda it: record(block=it, asks=F.lit(1), low=low, high=high)
         )
-        stored = self._entries.selectExpr(
-            f"row_no DIV {block_rows}", "0", "row_no", "row_no", "id", "vector"
+        home = F.expr(
+            f"(row_no DIV {block_rows} AS block, 0 AS asks, row_no AS low, row_no AS high)"
         )
+        roles = F.when(F.col("is_query"), F.array_append(visits, home)).otherwise(F.array(home))
+        vectors = top_per_key(self._rows, _ROW, _ROW, 1).select(*_ROW, "vector")
         found = (
-            stored.toDF("block", "asks", "low", "high", "id", "vector")
-            .union(queries)
+            lookup(self._entries, vectors, _ROW, "inner")
+            .select(F.inline(roles), "id", "vector")
             .repartition("block")
             .sortWithinPartitions("block", "asks", "low")
             .mapInArrow(lambda batches: _search_blocks(batches, k), _FOUND)

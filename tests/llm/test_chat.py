@@ -88,6 +88,7 @@ def test_a_long_conversation_is_split_into_rows_that_join_up(spark, formatter, t
     pieces = sorted(formatted.collect())
     ids, mask = template.assemble(turns, begin=True, train_on_end=True)
     assert len({piece.section for piece in pieces}) == 4 and len(pieces) > 4
+    assert not any(piece.is_whole for piece in pieces)
     assert np.concatenate([piece.input_ids for piece in pieces]).tolist() == ids.tolist()
     assert np.concatenate([piece.loss_mask for piece in pieces]).tolist() == mask.tolist()
     assert rows_of(formatter.audit(formatted)) == [(5, *digests(turns), len(template.render(ids)))]
