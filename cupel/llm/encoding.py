@@ -1,16 +1,18 @@
 """Turning texts into packed token ids with a trained tokenizer."""
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 # Bounds what a worker remembers to about 100 MB.
 _MAX_KNOWN_WORDS = 690_000
 _MAX_KNOWN_WORD_BYTES = 32
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_WORD_BREAK = "\n"
 
 # Words, punctuation and each kind of gap, to see whether gaps affect a tokenizer.
 _PROBE = " It's  a test,\tof 12 gaps:\n\n\x0bÉcole (naïve)\r\n\x0cend. "
@@ -36,19 +38,22 @@ class Encoder:
         self.width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
         self._end = end_id.to_bytes(self.width, "little")
         self._by_word = by_word
+        if by_word:
+            # No word holds this, so as a token of its own it parts many words in a single call.
+            tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
         # A worker keeps a broadcast value between tasks, and so too the words that it has learned.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian integers of ``width`` bytes."""
         if not self._by_word:
-            return [ids + self._end for ids in self._pack(texts)]
+            return [self._pack(self._ids(text.decode())) + self._end for text in texts]
         _, known = self._shared.value
         split = [text.split() for text in texts]
         new = list(set(chain.from_iterable(split)).difference(known))
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, self._pack(some)))
+            known.update(zip(some, self._encode_words(some)))
         encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
         # The frequent words are met early, so a full memory keeps those and forgets the new ones.
         for word in new:
@@ -56,10 +61,19 @@ class Encoder:
                 del known[word]
         return encoded
 
-    def _pack(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
         tokenizer, _ = self._shared.value
-        decoded = [text.decode() for text in texts]
-        ids = [it.ids for it in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), f"<u{self.width}").tobytes()
-        edges = np.cumsum([0, *map(len, ids)]) * self.width
-        return [packed[start:end] for start, end in pairwise(edges.tolist())]
+        ids = self._ids(_WORD_BREAK.encode().join(words).decode())
+        breaks = np.flatnonzero(ids == tokenizer.token_to_id(_WORD_BREAK)) * self.width
+        packed = self._pack(ids)
+        edges = pairwise([-self.width, *breaks.tolist(), len(packed)])
+        return (packed[start + self.width : end] for start, end in edges)
+
+    def _ids(self, text: str) -> np.ndarray:
+        # A task has one core, so the library's threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, _ = self._shared.value
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _pack(self, ids: np.ndarray) -> bytes:
+        return ids.astype(f"<u{self.width}").tobytes()
