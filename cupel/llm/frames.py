@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.merge import new_keys_only
 from cupel.sources.scratch import materialize
 
 # Also bounds whatever an operator keeps per task, such as splitters or the sizes of files.
@@ -71,3 +72,17 @@ class KeyFilter:
         places = (F.hash(key, F.lit(salt)) for salt in (1, 2))
         first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
         return F.pmod(F.xxhash64(key), F.lit(self._words)), first.bitwiseOR(second)
+
+
+def rows_listed_in(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """An exact semi join on one column that shuffles keys, but hardly any of the wide rows.
+
+    A second filter holds the keys that the first lets through in error. A row that passes the first
+    and not the second is surely listed, and only the few that pass both need the join.
+    """
+    key = F.col(column)
+    listed = listed.select(key.cast(rows.schema[column].dataType))
+    maybe, _ = KeyFilter(listed, column).split(rows, key)
+    errors = materialize(new_keys_only(maybe.select(key).distinct(), listed, [column]))
+    doubtful, sure = KeyFilter(errors, column).split(maybe, key)
+    return sure.unionByName(doubtful.join(listed, column, "left_semi"))

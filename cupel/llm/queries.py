@@ -7,7 +7,7 @@ from cupel.llm import recipes
 from cupel.llm.cross_entropy import cross_entropy_difference
 from cupel.llm.decontamination import find_contamination
 from cupel.llm.encoding import Encoder
-from cupel.llm.frames import KeyFilter
+from cupel.llm.frames import rows_listed_in
 from cupel.llm.minhash import MinHash
 from cupel.llm.near_duplicates import near_duplicate_groups
 from cupel.llm.neighbours import nearest_neighbours
@@ -117,6 +117,5 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its cross-entropy difference, with all those labelled good as target."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
-    maybe_good, _ = KeyFilter(good, "doc_id").split(docs, F.col("doc_id").cast("long"))
-    return cross_entropy_difference(docs, maybe_good.join(good, "doc_id", "left_semi"))
+    good = rows_listed_in(docs.select("doc_id", "text"), labels.where("quality = 1"), "doc_id")
+    return cross_entropy_difference(docs, good)
