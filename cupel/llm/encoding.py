@@ -2,14 +2,18 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-# Bounds what a worker remembers to about 100 MB.
-_MAX_KNOWN_WORDS = 690_000
+from cupel.llm.batches import as_bytes
+
+# Bounds what a worker remembers to about 180 MB.
+_MAX_KNOWN_WORDS = 1_300_000
 _MAX_KNOWN_WORD_BYTES = 32
 _WORDS_PER_CALL = 256
 _WORD_BREAK = "\n"
@@ -44,22 +48,28 @@ class Encoder:
         # A worker keeps a broadcast value between tasks, and so too the words that it has learned.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as little-endian integers of ``width`` bytes."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as little-endian integers of ``width`` bytes."""
         if not self._by_word:
-            return [self._pack(self._ids(text.decode())) + self._end for text in texts]
+            return [self._pack(self._ids(text)) + self._end for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.dictionary_encode(split.flatten())
+        ids = pa.array(self._look_up(as_bytes(words.dictionary)), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+        return [own + self._end for own in joined.to_pylist()]
+
+    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of distinct words. The frequent ones are met early, before the memory is full."""
         _, known = self._shared.value
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
+        found = list(map(known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, self._encode_words(some)))
-        encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
-        # The frequent words are met early, so a full memory keeps those and forgets the new ones.
-        for word in new:
-            if len(known) > _MAX_KNOWN_WORDS or len(word) > _MAX_KNOWN_WORD_BYTES:
-                del known[word]
-        return encoded
+            places = new[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_words([words[it] for it in places])):
+                found[place] = ids
+                if len(known) < _MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_WORD_BYTES:
+                    known[words[place]] = ids
+        return found
 
     def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
         tokenizer, _ = self._shared.value

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import as_bytes, portions, run_edges, text_portions
+from cupel.llm.batches import portions, run_edges, text_portions
 from cupel.llm.encoding import Encoder
 from cupel.llm.frames import task_count, whole_text
 from cupel.operators.sizing import input_bytes
@@ -39,7 +39,7 @@ _HEADER = "<?qB"
 _MASK_DELTA = 0xA282EAD8
 
 _INPUT_BYTES_PER_FILE = 256 * 2**20
-_READ_BYTES = 4 * 2**20
+_PORTION_BYTES = 4 * 2**20
 
 _WRITTEN = "doc_id long, file string, offset long, size long, n_tokens long, start long"
 
@@ -137,7 +137,9 @@ def _in_ranges(rows: DataFrame, count: int) -> DataFrame:
 
 def _write(batches: Iterator[pa.RecordBatch], location: str, encoder: Encoder) -> Iterator:
     """Write a task's documents to a new file, and give its index rows."""
-    parts = (batch[part] for batch in batches for part in text_portions(batch["text"]))
+    parts = (
+        batch[part] for batch in batches for part in text_portions(batch["text"], _PORTION_BYTES)
+    )
     if (rows := next(parts, None)) is None:
         return
     system, folder = FileSystem.from_uri(location)
@@ -146,7 +148,7 @@ def _write(batches: Iterator[pa.RecordBatch], location: str, encoder: Encoder) -
     offset = start = 0
     with system.open_output_stream(f"{folder}/{name}") as stream:
         while rows is not None:
-            encoded = encoder.encode(as_bytes(rows["text"]))
+            encoded = encoder.encode(rows["text"])
             frames = [
                 frame(struct.pack(_HEADER, doc_id is not None, doc_id or 0, encoder.width) + tokens)
                 for doc_id, tokens in zip(rows["doc_id"].to_pylist(), encoded)
@@ -171,7 +173,7 @@ def _read(batches: Iterator[pa.RecordBatch], location: str, packed: bool) -> Ite
     """Fetch the records of some index rows; neighbours in a file take a single read."""
     system, folder = FileSystem.from_uri(location)
     for batch in batches:
-        for part in portions(batch["size"].to_numpy(), _READ_BYTES):
+        for part in portions(batch["size"].to_numpy(), _PORTION_BYTES):
             rows = batch[part]
             offsets, sizes = rows["offset"].to_numpy(), rows["size"].to_numpy()
             file_numbers = pc.dictionary_encode(rows["file"]).indices.to_numpy()

@@ -3,6 +3,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -108,7 +109,7 @@ def test_a_full_word_memory_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(encoding, "_MAX_KNOWN_WORDS", 5)
     by_word, whole = (Encoder(spark, tokenizer_file(WORDS), 2, flag) for flag in (True, False))
     for seed in range(3):
-        some = [prose(random.Random(seed), 50, 30).encode()]
+        some = pa.array([prose(random.Random(seed), 50, 30), *ODD_TEXTS[1:]])
         assert by_word.encode(some) == whole.encode(some)
 
 
