@@ -16,9 +16,17 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with all the columns that its files have."""
+    """A corpus table with all the columns that its files have.
+
+    Unless the session says otherwise, its shuffles and Arrow batches are sized to suit the table.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        # A task holds several copies of a batch outside the heap, and by default it is 64 MB.
+        spark.conf.set(_ARROW_BATCH_BYTES, "12m")
     return with_sized_shuffles(spark.read.parquet(raw_path(data_dir, name)))
 
 
