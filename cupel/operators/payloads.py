@@ -9,7 +9,7 @@ the text before it is parsed, and taken out of the result.
 from collections.abc import Iterable, Mapping
 from secrets import token_hex
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -28,8 +28,8 @@ _BEFORE_VALUE = r"[:,\[]\s*+"
 # The first characters of the values that are not strings.
 _OTHER_VALUE = r"[{\[\dtf-]"
 
-# A quick test that may also match inside a string, and the exact pattern that steps over strings.
-_MAY_HOLD_FRAGILE_NUMBER = f"{_BEFORE_VALUE}(?!{_PLAIN_INTEGER}){_NUMBER}"
+# How the text of a nested value, of a double, of minus zero or of a marked number begins.
+_DOUBTFUL_TEXT = rf'^(?:[{{\[]|-?\d+\.\d|"?-?Infinity|0$|{_NUMBER_MARK})'
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
 # The opening quote of a string that is no key, and could pass for another value without its quotes.
 _LOOKALIKE_STRING = rf'{_BEFORE_VALUE}(?="(?:{_OTHER_VALUE}|\\u))(?!{_STRING}\s*:)"'
@@ -48,29 +48,50 @@ def with_json_object(rows: DataFrame, source: str, object_type: str, name: str)
     """
     declared = DataType.fromDDL(object_type)
     parsed_type, restored = _as_parsed(declared), _restored("it", declared)
-    quoted = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    marked = F.when(F.col("_is_fragile"), quoted).otherwise(F.col(source))
-    if parsed_type != declared:
-        marked = F.regexp_replace(marked, _LOOKALIKE_STRING, f"$0{_STRING_MARK}")
-    elif isinstance(declared, StructType):
-        plain = _struct("it", {field: f"it.`{field}`" for field in declared.names})
-        restored = f"if(_is_fragile, {restored}, {plain})"
-
-    # Only exactly one value leaves the end mark as the second of two array elements.
+    is_all_text = parsed_type == declared
     if isinstance(parsed_type, StructType):
         parsed_type.add(_END_MARK, StringType())
-    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{_END_MARK}":""}}]'))
+
+    def parse(text: Column) -> Column:
+        """Only exactly one value leaves the end mark as the second of two array elements."""
+        pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
+        return F.from_json(pair, ArrayType(parsed_type), _STRICT)
+
+    quoted = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    if is_all_text:
+        # Marking costs more than parsing, so only rows whose result is in doubt get a second try.
+        fields = declared.names if isinstance(declared, StructType) else []
+
+        def attempt(so_far: Column, is_retry: Column) -> Column:
+            text = F.when(is_retry, quoted).otherwise(F.col(source))
+            return F.when(_is_in_doubt(so_far, fields), parse(text)).otherwise(so_far)
+
+        pair = F.aggregate(F.lit([False, True]), F.lit(None).cast(ArrayType(parsed_type)), attempt)
+        may_hold_marks = _is_in_doubt(F.col("_pair"), fields)
+        plain = _struct("it", {field: f"it.`{field}`" for field in fields}) if fields else "it"
+        restored = f"if(_may_hold_marks, {restored}, {plain})"
+    else:
+        pair = parse(F.regexp_replace(quoted, _LOOKALIKE_STRING, f"$0{_STRING_MARK}"))
+        may_hold_marks = F.lit(True)
+
     is_whole = f"size(_pair) = 2 AND get(_pair, 1)['{_END_MARK}'] IS NOT NULL"
     first = f"get(transform(slice(_pair, 1, 1), it -> {restored}), 0)"
     return (
-        rows.withColumn("_is_fragile", F.col(source).rlike(_MAY_HOLD_FRAGILE_NUMBER))
-        .withColumn("_pair", F.from_json(pair, ArrayType(parsed_type), _STRICT))
+        rows.withColumn("_pair", pair)
+        .withColumn("_may_hold_marks", may_hold_marks)
         .withColumn("_object", F.expr(f"if({is_whole}, {first}, NULL)"))
         .withColumn(name, computed_once(F.col("_object")))
-        .drop("_is_fragile", "_pair", "_object")
+        .drop("_pair", "_may_hold_marks", "_object")
     )
 
 
+def _is_in_doubt(pair: Column, fields: Iterable[str]) -> Column:
+    """Whether a parse gave nothing, or a text that may hold a respelled or a marked number."""
+    first = F.get(pair, 0)
+    texts = F.array(*(first[field] for field in fields)).cast("array<string>")
+    return F.isnull(pair) | F.exists(texts, lambda it: it.substr(1, 20).rlike(_DOUBTFUL_TEXT))
+
+
 def _as_parsed(declared: DataType) -> DataType:
     """What the parser is asked for. Objects in arrays stay text, lest one misfit null them all."""
     if isinstance(declared, StructType):
