@@ -1,4 +1,4 @@
-"""Strict and faithful parsing of JSON payloads, once per row.
+"""Strict and faithful parsing of JSON payloads.
 
 Spark's parser alone has three faults. It ignores whatever follows the first value. Where it reads a
 value as text, numbers pass through a double. And it takes the quotes off strings, so that ``"{}"``
