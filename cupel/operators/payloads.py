@@ -28,8 +28,10 @@ _BEFORE_VALUE = r"[:,\[]\s*+"
 # The first characters of the values that are not strings.
 _OTHER_VALUE = r"[{\[\dtf-]"
 
-# How the text of a nested value, of a double, of minus zero or of a marked number begins.
-_DOUBTFUL_TEXT = rf'^(?:[{{\[]|-?\d+\.\d|"?-?Infinity|0$|{_NUMBER_MARK})'
+# How the parser's text for a filled object or array, a double or minus zero begins, on a new line.
+_DOUBTFUL_LINE = r'\n(?:\{"|\[(?:["{\[\d-]|true|false|null)|-?\d++\.\d|"?-?Infinity|0\n)'
+# Enough to tell: from eight digits on, a double is written with an exponent.
+_TELLING_CHARACTERS = 10
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
 # The opening quote of a string that is no key, and could pass for another value without its quotes.
 _LOOKALIKE_STRING = rf'{_BEFORE_VALUE}(?="(?:{_OTHER_VALUE}|\\u))(?!{_STRING}\s*:)"'
@@ -47,49 +49,48 @@ def with_json_object(rows: DataFrame, source: str, object_type: str, name: str)
     others stay. Read as a map instead, the object is good for its keys only.
     """
     declared = DataType.fromDDL(object_type)
-    parsed_type, restored = _as_parsed(declared), _restored("it", declared)
+    parsed_type = _as_parsed(declared)
     is_all_text = parsed_type == declared
-    if isinstance(parsed_type, StructType):
+    fields = declared.names if isinstance(declared, StructType) else []
+    if fields:
         parsed_type.add(_END_MARK, StringType())
 
-    def parse(text: Column) -> Column:
-        """Only exactly one value leaves the end mark as the second of two array elements."""
-        pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
-        return F.from_json(pair, ArrayType(parsed_type), _STRICT)
+    marked = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    if not is_all_text:
+        marked = F.regexp_replace(marked, _LOOKALIKE_STRING, f"$0{_STRING_MARK}")
 
-    quoted = F.regexp_replace(source, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    if is_all_text:
-        # Marking costs more than parsing, so only rows whose result is in doubt get a second try.
-        fields = declared.names if isinstance(declared, StructType) else []
+    def parse(with_marks: Column) -> Column:
+        """Only exactly one value leaves the end mark as the second of two array elements."""
+        text = F.when(with_marks, marked).otherwise(F.col(source))
+        end = F.lit(f',{{"{_END_MARK}":"'), with_marks.cast("string"), F.lit('"}]')
+        return F.from_json(F.concat(F.lit("["), text, *end), ArrayType(parsed_type), _STRICT)
 
-        def attempt(so_far: Column, is_retry: Column) -> Column:
-            text = F.when(is_retry, quoted).otherwise(F.col(source))
-            return F.when(_is_in_doubt(so_far, fields), parse(text)).otherwise(so_far)
+    def attempt(so_far: Column, is_retry: Column) -> Column:
+        return F.when(~is_retry | _is_in_doubt(so_far, fields), parse(is_retry)).otherwise(so_far)
 
+    if is_all_text and fields:
+        # Marking costs more than parsing, so only rows whose result is in doubt get a second try.
         pair = F.aggregate(F.lit([False, True]), F.lit(None).cast(ArrayType(parsed_type)), attempt)
-        may_hold_marks = _is_in_doubt(F.col("_pair"), fields)
-        plain = _struct("it", {field: f"it.`{field}`" for field in fields}) if fields else "it"
-        restored = f"if(_may_hold_marks, {restored}, {plain})"
     else:
-        pair = parse(F.regexp_replace(quoted, _LOOKALIKE_STRING, f"$0{_STRING_MARK}"))
-        may_hold_marks = F.lit(True)
+        pair = parse(F.lit(not is_all_text))
 
-    is_whole = f"size(_pair) = 2 AND get(_pair, 1)['{_END_MARK}'] IS NOT NULL"
-    first = f"get(transform(slice(_pair, 1, 1), it -> {restored}), 0)"
+    has_marks = F.expr(f"if(size(_pair) = 2, get(_pair, 1)['{_END_MARK}'], NULL) = 'true'")
+    restored = F.expr(f"get(transform(slice(_pair, 1, 1), it -> {_restored('it', declared)}), 0)")
+    plain = F.get("_pair", 0).dropFields(_END_MARK) if fields else F.get("_pair", 0)
+    whole = F.when(has_marks, restored)
     return (
         rows.withColumn("_pair", pair)
-        .withColumn("_may_hold_marks", may_hold_marks)
-        .withColumn("_object", F.expr(f"if({is_whole}, {first}, NULL)"))
+        .withColumn("_object", whole.when(~has_marks, plain) if is_all_text else whole)
         .withColumn(name, computed_once(F.col("_object")))
-        .drop("_pair", "_may_hold_marks", "_object")
+        .drop("_pair", "_object")
     )
 
 
 def _is_in_doubt(pair: Column, fields: Iterable[str]) -> Column:
-    """Whether a parse gave nothing, or a text that may hold a respelled or a marked number."""
+    """Whether a parse gave nothing, or a text that may hold a respelled number."""
     first = F.get(pair, 0)
-    texts = F.array(*(first[field] for field in fields)).cast("array<string>")
-    return F.isnull(pair) | F.exists(texts, lambda it: it.substr(1, 20).rlike(_DOUBTFUL_TEXT))
+    starts = (first[field].substr(1, _TELLING_CHARACTERS) for field in fields)
+    return F.isnull(pair) | F.concat_ws("\n", F.lit(""), *starts, F.lit("")).rlike(_DOUBTFUL_LINE)
 
 
 def _as_parsed(declared: DataType) -> DataType:

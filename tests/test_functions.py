@@ -1,6 +1,7 @@
 """Column expressions and strict JSON parsing."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from uuid import UUID
 
 import pytest
@@ -68,6 +69,17 @@ def test_only_whole_json_objects_are_parsed(spark):
     assert by_key(parsed, "given", "read") == expected
 
 
+def test_every_spelling_of_a_number_survives_at_any_depth(spark):
+    digits = ["0", "7", "1234567", "12345678", "9" * 19, "9" * 45]
+    endings = ["", ".0", ".50", ".0001", "e2", "E+2", "e-400", "e400"]
+    numbers = ["".join(parts) for parts in product(["", "-"], digits, endings)]
+    places = ["#", "[#]", "[[#]]", '["a",#]', "[true,#]", "[false,#]", "[null,#]", '{"a":#}']
+    values = [place.replace("#", it) for place in [*places, '[{"":#}]'] for it in numbers]
+    expected = {f'{{"a": "[note] 0\\n", "b": {it}}}': ("[note] 0\n", it, None) for it in values}
+    parsed = with_json_object(texts(spark, list(expected)), "given", text_fields("abc"), "read")
+    assert by_key(parsed, "given", "read") == expected
+
+
 def test_values_as_cells(spark):
     rows = spark.sql(
         "SELECT -0.0D a, 12345678.9D b, 3D c, 1.5::decimal(28, 2) d, DATE'2025-07-28' e, NULL f"
