@@ -5,8 +5,8 @@ frames::
 
     uint64 length | uint32 checksum of the length | payload | uint32 checksum of the payload
 
-A checksum is a CRC-32, masked so that data which itself holds checksums is checked well. A payload
-is one document: ``uint8 has_id | int64 id | uint8 bytes per token | tokens``. All is little-endian.
+A checksum is a masked CRC-32C, which makes this the framing of TFRecord files. A payload is one
+document: ``uint8 has_id | int64 id | uint8 bytes per token | tokens``. All is little-endian.
 
 The index has a row per record: its ``doc_id``, ``file``, byte ``offset`` and ``size``, its
 ``n_tokens``, and the ``start`` of those among all tokens. It is written last and is what publishes
@@ -14,8 +14,8 @@ the files. Every attempt of a task writes a file of its own, so lost executors c
 """
 
 import struct
-import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from uuid import uuid4
 
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import portions, run_edges, text_portions
+from cupel.llm.checksums import masked_checksums
 from cupel.llm.encoding import Encoder
 from cupel.llm.frames import task_count, whole_text
 from cupel.operators.sizing import input_bytes
@@ -36,7 +37,6 @@ from cupel.sources.scratch import materialize
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _HEADER = "<?qB"
-_MASK_DELTA = 0xA282EAD8
 
 _INPUT_BYTES_PER_FILE = 256 * 2**20
 _PORTION_BYTES = 4 * 2**20
@@ -92,19 +92,27 @@ def read_token_records(
     )
 
 
-def frame(payload: bytes) -> bytes:
-    """A payload with its length and both checksums."""
-    length = len(payload).to_bytes(_LENGTH_BYTES, "little")
-    return b"".join([length, _checksum(length), payload, _checksum(payload)])
+def frame(payloads: Sequence[bytes]) -> list[bytes]:
+    """Each payload with its length and both checksums."""
+    lengths = [len(payload).to_bytes(_LENGTH_BYTES, "little") for payload in payloads]
+    parts = zip(lengths, masked_checksums(lengths), payloads, masked_checksums(payloads))
+    return [*map(b"".join, parts)]
 
 
-def unframe(data: bytes) -> Iterator[memoryview]:
+def unframe(data: bytes) -> list[memoryview]:
     """The verified payloads of a run of frames, such as a whole file."""
-    rest = memoryview(data)
-    while rest:
-        length, rest = _take_checked(rest, _LENGTH_BYTES)
-        payload, rest = _take_checked(rest, int.from_bytes(length, "little"))
-        yield payload
+    rest, fields, checksums = memoryview(data), [], []
+    # Lengths and payloads alternate, and each is followed by its checksum.
+    while (is_payload := len(fields) % 2) or rest:
+        size = int.from_bytes(fields[-1], "little") if is_payload else _LENGTH_BYTES
+        if (end := size + _CHECKSUM_BYTES) > len(rest):
+            raise CorruptRecord("A record is cut off.")
+        fields.append(rest[:size])
+        checksums.append(bytes(rest[size:end]))
+        rest = rest[end:]
+    if checksums != masked_checksums(fields):
+        raise CorruptRecord("A record fails its checksum.")
+    return fields[1::2]
 
 
 def parse_payload(payload: memoryview) -> tuple[int | None, np.ndarray]:
@@ -114,19 +122,6 @@ def parse_payload(payload: memoryview) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, tokens
 
 
-def _checksum(data: bytes | memoryview) -> bytes:
-    crc = zlib.crc32(data)
-    masked = ((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF
-    return masked.to_bytes(_CHECKSUM_BYTES, "little")
-
-
-def _take_checked(data: memoryview, size: int) -> tuple[memoryview, memoryview]:
-    end = size + _CHECKSUM_BYTES
-    if data[size:end] != _checksum(data[:size]):
-        raise CorruptRecord("A record is cut off or fails its checksum.")
-    return data[:size], data[end:]
-
-
 def _in_ranges(rows: DataFrame, count: int) -> DataFrame:
     """Sort by id. The tie-breakers spread even one id, or one repeated row, over tasks."""
     order = [F.asc_nulls_last("doc_id"), "digest"]
@@ -149,10 +144,11 @@ def _write(batches: Iterator[pa.RecordBatch], location: str, encoder: Encoder) -
     with system.open_output_stream(f"{folder}/{name}") as stream:
         while rows is not None:
             encoded = encoder.encode(rows["text"])
-            frames = [
-                frame(struct.pack(_HEADER, doc_id is not None, doc_id or 0, encoder.width) + tokens)
+            payloads = [
+                struct.pack(_HEADER, doc_id is not None, doc_id or 0, encoder.width) + tokens
                 for doc_id, tokens in zip(rows["doc_id"].to_pylist(), encoded)
             ]
+            frames = frame(payloads)
             stream.write(b"".join(frames))
             offsets = np.cumsum([offset, *map(len, frames)])
             starts = np.cumsum([start, *(len(tokens) // encoder.width for tokens in encoded)])
@@ -170,18 +166,12 @@ def _write(batches: Iterator[pa.RecordBatch], location: str, encoder: Encoder) -
 
 
 def _read(batches: Iterator[pa.RecordBatch], location: str, packed: bool) -> Iterator:
-    """Fetch the records of some index rows; neighbours in a file take a single read."""
+    """The records of some index rows, in their order."""
     system, folder = FileSystem.from_uri(location)
     for batch in batches:
         for part in portions(batch["size"].to_numpy(), _PORTION_BYTES):
             rows = batch[part]
-            offsets, sizes = rows["offset"].to_numpy(), rows["size"].to_numpy()
-            file_numbers = pc.dictionary_encode(rows["file"]).indices.to_numpy()
-            records = []
-            for first, end in pairwise(run_edges(file_numbers, offsets + sizes - np.cumsum(sizes))):
-                with system.open_input_file(f"{folder}/{rows['file'][first]}") as stream:
-                    data = stream.read_at(sizes[first:end].sum(), offsets[first])
-                records += map(parse_payload, unframe(data))
+            records = [*map(parse_payload, unframe(_fetch(system, folder, rows)))]
             if len(records) != rows.num_rows:
                 raise CorruptRecord("A file lacks records that the index lists.")
             ids, sequences = zip(*records)
@@ -191,3 +181,17 @@ def _read(batches: Iterator[pa.RecordBatch], location: str, packed: bool) -> Ite
                 tokens = pa.array([sequence.astype(np.int32) for sequence in sequences])
             columns = [pa.array(ids, pa.int64()), rows["start"], tokens]
             yield pa.record_batch(columns, ["doc_id", "start", "tokens"])
+
+
+def _fetch(system: FileSystem, folder: str, rows: pa.RecordBatch) -> bytes:
+    """The frames of some index rows. A file is opened once, and neighbours take a single read."""
+    offsets, sizes = rows["offset"].to_numpy(), rows["size"].to_numpy()
+    file_numbers = pc.dictionary_encode(rows["file"]).indices.to_numpy()
+    runs_by_file, pieces = defaultdict(list), {}
+    for first, end in pairwise(run_edges(file_numbers, offsets + sizes - np.cumsum(sizes))):
+        runs_by_file[rows["file"][first].as_py()].append((first, end))
+    for name, runs in runs_by_file.items():
+        with system.open_input_file(f"{folder}/{name}") as stream:
+            for first, end in runs:
+                pieces[first] = stream.read_at(sizes[first:end].sum(), offsets[first])
+    return b"".join(pieces[first] for first in sorted(pieces))

@@ -1,6 +1,5 @@
 import random
 import struct
-import zlib
 from itertools import accumulate
 
 import pyarrow as pa
@@ -8,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cupel.llm import encoding
+from cupel.llm.checksums import crc32c
 from cupel.llm.encoding import Encoder
 from cupel.llm.tables import tokenizer_file
 from cupel.llm.token_records import (
@@ -39,24 +39,50 @@ def plain_ids(name, rows, end_id):
     ]
 
 
+def bitwise_crc32c(data):
+    crc = 0xFFFFFFFF
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = (crc >> 1) ^ (0x82F63B78 if crc & 1 else 0)
+    return crc ^ 0xFFFFFFFF
+
+
+def test_checksums_equal_the_published_examples():
+    # The usual check value, and the examples of RFC 3720, appendix B.4.
+    examples = {
+        b"123456789": 0xE3069283,
+        bytes(32): 0x8A9136AA,
+        b"\xff" * 32: 0x62A8AB43,
+        bytes(range(32)): 0x46DD794E,
+    }
+    assert crc32c([*examples]).tolist() == [*examples.values()]
+
+
+def test_checksums_equal_bitwise_division_at_any_length():
+    messages = [*map(random.Random(2).randbytes, [*range(400), 4096, 70_001])]
+    assert crc32c(messages).tolist() == [*map(bitwise_crc32c, messages)]
+    assert crc32c([]).tolist() == []
+
+
 def test_frame_layout():
     def masked(data):
-        crc = zlib.crc32(data)
+        crc = bitwise_crc32c(data)
         return struct.pack("<I", (((crc >> 15) | (crc << 17)) + 0xA282EAD8) % 2**32)
 
     length = b"\x03\0\0\0\0\0\0\0"
-    assert frame(b"abc") == length + masked(length) + b"abc" + masked(b"abc")
+    assert frame([b"abc"]) == [length + masked(length) + b"abc" + masked(b"abc")]
 
 
 def test_any_flipped_or_missing_byte_is_noticed():
-    data = frame(b"payload")
-    assert [bytes(it) for it in unframe(data + frame(b""))] == [b"payload", b""]
+    data, empty = frame([b"payload", b""])
+    assert [bytes(it) for it in unframe(data + empty)] == [b"payload", b""]
     for place in range(len(data)):
         # Deliberately corrupted.
         flipped = data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
         for damaged in (flipped, data[: place or 1]):
             with pytest.raises(CorruptRecord):
-                list(unframe(damaged))
+                unframe(damaged)
 
 
 @pytest.mark.parametrize("name, end_id", [(WORDS, 2), (BYTES, 70_000)])
