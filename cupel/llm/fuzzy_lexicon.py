@@ -1,5 +1,7 @@
 """Matching misspelled words: the intersection of a lexicon's trie with Levenshtein automata.
 
+An edit inserts, deletes or replaces a letter, or swaps two neighbouring ones.
+
 A state of the product automaton is a set of trie nodes, each with the fewest edits that reach it.
 States are determinised when first met, so a word then costs one lookup per letter however large the
 lexicon is, and most words are rejected after a few letters.
@@ -14,6 +16,9 @@ ANY_ENDING = "*"
 # Characters that are written for letters to get past filters. They cost no edit.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
+# The depth of a node in the middle of a swap, at which no other edit may begin.
+_MID_SWAP = -1
+
 # Bounds the memory of the determinised states, which are rebuilt on demand.
 _MAX_TRANSITIONS = 500_000
 
@@ -34,6 +39,8 @@ class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
     term: int | None = None
     endings: "_Node | None" = None
+    # For a letter that comes one place early, the node that waits for the letter it overtook.
+    swaps: dict[str, "_Node"] = field(default_factory=dict)
 
 
 class FuzzyLexicon:
@@ -69,7 +76,12 @@ class FuzzyLexicon:
             loop = path[-1].endings = path[-1].endings or _Node(len(path))
             loop.endings = loop
             path.append(loop)
-        for node in path:
+        halfway = []
+        if self._limits[number]:
+            for before, first, second, after in zip(path, term, term[1:], path[2:]):
+                halfway.append(before.swaps.setdefault(second, _Node(_MID_SWAP)))
+                halfway[-1].children[first] = after
+        for node in (*path, *halfway):
             node.budget = max(node.budget, self._limits[number])
         if path[-1].term is None:
             path[-1].term = number
@@ -80,7 +92,7 @@ class FuzzyLexicon:
         self._start = self._state([(self._root, 0)])
 
     def _step(self, places: frozenset, letter: str) -> list[tuple[_Node, int]]:
-        """Where a letter leads as a match, an insertion or a substitution."""
+        """Where a letter leads as a match, an insertion, a substitution or half a swap."""
         meant = (letter, _LOOK_ALIKES.get(letter))
         reached = []
         for node, edits in places:
@@ -89,6 +101,7 @@ class FuzzyLexicon:
                 reached.append((node, edits))
             elif self._may_edit(node, edits):
                 reached += ((after, edits + 1) for after in (node, *node.children.values()))
+                reached += ((node.swaps[own], edits + 1) for own in meant if own in node.swaps)
         return reached
 
     def _state(self, reached: list[tuple[_Node, int]]) -> tuple | None:

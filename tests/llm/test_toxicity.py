@@ -1,6 +1,7 @@
 """The insults and the misspellings here are made up for the tests."""
 
 import random
+from functools import cache
 
 import pytest
 
@@ -14,14 +15,15 @@ from tests.support import by_key, rows_of
 LABELS = "doc_id long, toxic int"
 
 
+@cache
 def distance(one, other):
-    above = list(range(len(other) + 1))
-    for place, letter in enumerate(one, 1):
-        row = [place]
-        for at, wanted in enumerate(other):
-            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != wanted)))
-        above = row
-    return above[-1]
+    if not one or not other:
+        return len(one + other)
+    ways = [distance(one[1:], other) + 1, distance(one, other[1:]) + 1]
+    ways.append(distance(one[1:], other[1:]) + (one[0] != other[0]))
+    if len(one) > 1 and one[1::-1] == other[:2]:
+        ways.append(distance(one[2:], other[2:]) + 1)
+    return min(ways)
 
 
 def score(text):
@@ -50,10 +52,21 @@ def test_stems_and_look_alikes_cost_no_edit():
     assert [lexicon.match(word) for word in words] == [(0, 0), (1, 0), (0, 1), (0, 1), None, None]
 
 
+def test_swapped_neighbours_cost_one_edit():
+    lexicon = FuzzyLexicon(["idiot", "worthless"])
+    words = ["idoit", "id01t", "wrothlses", "iodit", "diiot"]
+    assert [lexicon.match(word) for word in words] == [(1, 0), (1, 0), (2, 1), None, None]
+
+
 @pytest.mark.parametrize(
-    "text", [
-        "You idiot.", "you stuupid idi0t", "what a patethic, worthles looser", '"Hi" you moron'
-    ]
+    "text",
+    [
+        "You idiot.",
+        "you stuupid idi0t",
+        "you stuipd mroon",
+        "what a patethic, worthles looser",
+        '"Hi" you moron',
+    ],
 )
 def test_abuse_is_caught_however_it_is_spelled(text):
     assert score(text) >= 0.7
