@@ -26,13 +26,14 @@ from cupel.sources.scratch import materialize
 
 # A text takes one place in a block for each so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_PLACE = 2048
+_BLOCK_SIZE = 512
 
 
 def near_duplicate_groups(
     docs: DataFrame,
     minhash: MinHash | None = None,
     *,
-    block_size: int = 512,
+    block_size: int = _BLOCK_SIZE,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -46,26 +47,9 @@ def near_duplicate_groups(
     same result. Rows that share an id but not a text are each judged by their own text. No
     other column is read. An empty table gives no rows.
     """
-    minhash = minhash or MinHash()
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).alias("text"))
-    sketched = texts.select("id", _digest(F.col("text")), _sketch(minhash).alias("sketch"))
-    signed = materialize(sketched.select("id", "digest", "sketch.*"))
-    distinct = top_per_key(signed.where("id IS NOT NULL AND n_shingles > 0"), ["digest"], ["id"], 1)
-    nodes = materialize(distinct.drop("row_no").withColumn("node", F.monotonically_increasing_id()))
-
-    members = _bucket_members(nodes, minhash, block_size)
-    links = _links(_within_blocks(members), nodes, texts, minhash)
-    roots = connected_components(links, "one", "other")
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        links = _links(_across_blocks(crowded, roots, block_size), nodes, texts, minhash)
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots), "one", "other")
-
-    rooted = _with_root(nodes.select("digest", "id", "node"), roots)
-    components = rooted.selectExpr("digest", "coalesce(root.id, id) AS least_id")
+    signed, components = _components(docs, minhash or MinHash(), block_size, doc_id, text)
     component = F.expr("if(id IS NULL, NULL, coalesce(least_id, id))")
-    return lookup(signed.drop("signature"), components, ["digest"]).select(
+    return lookup(signed, components, ["digest"]).select(
         F.col("id").alias(doc_id),
         "digest",
         "n_shingles",
@@ -81,10 +65,15 @@ def drop_near_duplicates(
 
     Of rows that repeat both an id and a text, one stays. Rows with no rival are not shuffled.
     """
+    signed, components = _components(docs, minhash or MinHash(), _BLOCK_SIZE, doc_id, text)
+    counted = signed.where("id IS NOT NULL").groupBy(*signed.columns).count()
+    # With the id in the key, the copies of a text spread over all tasks.
+    firsts = components.selectExpr("least_id AS id", "digest", "true AS is_first")
+    judged = counted.join(firsts, ["id", "digest"], "left").selectExpr(
+        "id", "digest", "count", "n_shingles = 0 OR is_first IS NOT NULL AS kept"
+    )
+    contested = materialize(judged.where("NOT kept OR count > 1"))
     wrapped = docs.select(F.col(doc_id).cast("long").alias("id"), F.struct("*").alias("row"))
-    groups = near_duplicate_groups(wrapped, minhash, doc_id="id", text=f"row.{text}")
-    counted = groups.where("id IS NOT NULL").groupBy("id", "digest", "kept").count()
-    contested = materialize(counted.where("NOT kept OR count > 1"))
     maybe, safe = KeyFilter(contested, "id").split(wrapped, F.col("id"))
     keyed = maybe.select("*", _digest(whole_text(f"row.{text}")))
     once_each = top_per_key(keyed, ["id", "digest"], [F.xxhash64(F.to_json("row"))], 1)
@@ -92,6 +81,30 @@ def drop_near_duplicates(
     return safe.select("row.*").union(winners.select("row.*"))
 
 
+def _components(
+    docs: DataFrame, minhash: MinHash, block_size: int, doc_id: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id``, ``digest`` and ``n_shingles``; and each node's ``least_id`` by digest."""
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).alias("text"))
+    sketched = texts.select("id", _digest(F.col("text")), _sketch(minhash).alias("sketch"))
+    signed = materialize(sketched.select("id", "digest", "sketch.*"))
+    distinct = top_per_key(signed.where("id IS NOT NULL AND n_shingles > 0"), ["digest"], ["id"], 1)
+    nodes = materialize(distinct.drop("row_no").withColumn("node", F.monotonically_increasing_id()))
+
+    members = _bucket_members(nodes, minhash, block_size)
+    links = _links(_within_blocks(members), nodes, texts, minhash)
+    roots = connected_components(links, "one", "other")
+    crowded = members.where("blocks > 1")
+    if not crowded.isEmpty():
+        links = _links(_across_blocks(crowded, roots, block_size), nodes, texts, minhash)
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots), "one", "other")
+
+    rooted = _with_root(nodes.select("digest", "id", "node"), roots)
+    components = rooted.selectExpr("digest", "coalesce(root.id, id) AS least_id")
+    return signed.drop("signature"), components
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.left(F.sha2(text, 256), F.lit(32))).alias("digest")
 
