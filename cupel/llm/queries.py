@@ -115,7 +115,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its cross-entropy difference, with all those labelled good as target."""
+    """Per document: its cross-entropy difference, with those labelled good as target.
+
+    The target leaves out the ``held_out`` documents, so their labels can judge the score fairly.
+    """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    good = rows_listed_in(docs.select("doc_id", "text"), labels.where("quality = 1"), "doc_id")
-    return cross_entropy_difference(docs, good)
+    good = labels.where("quality = 1").where(~recipes.is_held_out())
+    target = rows_listed_in(docs.select("doc_id", "text"), good, "doc_id")
+    return cross_entropy_difference(docs, target).withColumn("held_out", recipes.is_held_out())

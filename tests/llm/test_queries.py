@@ -94,6 +94,15 @@ def test_quality_likeness(spark, sample_dir, database, docs):
     good = database.sql(
         "SELECT doc_id, text FROM documents JOIN labels USING (doc_id) WHERE quality"
     )
-    expected = test_cross_entropy.brute_force(docs, good.fetchall(), 1e-6)
+    held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 3 == 1}
+    target = [row for row in good.fetchall() if row[0] not in held_out]
+    expected = test_cross_entropy.brute_force(docs, target, 1e-6)
     actual = rows_of(queries.quality_likeness(spark, sample_dir))
-    assert actual == [pytest.approx(row) for row in expected]
+    assert actual == [pytest.approx((*row, row[0] in held_out)) for row in expected]
+
+
+def test_quality_likeness_ranks_held_out_good_documents_first(spark, large_dir):
+    labels = spark.read.parquet(raw_path(large_dir, "labels"))
+    scored = queries.quality_likeness(spark, large_dir).where("held_out").join(labels, "doc_id")
+    poor, good = (own.to_numpy() for _, own in scored.toPandas().groupby("quality").score)
+    assert np.less.outer(good, poor).mean() >= 0.85
