@@ -1,30 +1,37 @@
-"""The arithmetic of two matched bigram models, on packed arrays of word numbers.
-
-Number 0 marks both ends of a text and number 1 is any word outside the vocabulary.
-"""
-
-from collections.abc import Sequence
+"""The arithmetic of two matched bigram models, on packed arrays of hashes and counts."""
 
 import numpy as np
+import pandas as pd
 import zstandard
 from xxhash import xxh3_64_intdigest
 
-BOUNDARY, UNKNOWN = 0, 1
-RESERVED = 2
+# Hashes have 63 bits, so that they and their gaps are never negative.
+MAX_KEY = 2**63 - 1
 
 # The two models, as rows of count arrays.
 TARGET, BACKGROUND = 0, 1
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash for each word of a UTF-8 text. A-Z are lower-cased; ASCII white space parts words."""
-    return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64).view(np.int64)
+def token_hashes(text: bytes) -> np.ndarray:
+    """A hash for each word of a UTF-8 text, and that of the empty word for its end.
+
+    A-Z are lower-cased; ASCII white space parts words.
+    """
+    hashes = np.fromiter(map(xxh3_64_intdigest, [*text.lower().split(), b""]), np.uint64)
+    return hashes.view(np.int64) & MAX_KEY
+
+
+def number_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, frequent ones first to pack well, and each token's place among them."""
+    places, words = pd.factorize(hashes, sort=True)
+    order = np.argsort(-np.bincount(places), kind="stable")
+    return words[order], np.argsort(order)[places]
 
 
-def bigram_keys(sequences: Sequence[np.ndarray], size: int) -> np.ndarray:
-    """``previous * size + word`` for each token of some texts, which each end in the boundary."""
-    words = np.concatenate(sequences).astype(np.int64)
-    return np.roll(words, 1) * size + words
+def bigram_keys(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each token of some whole texts with the one before; an end stands for a start."""
+    previous = pd.util.hash_array(np.roll(hashes, 1))
+    return (previous + hashes.view(np.uint64)).view(np.int64) & MAX_KEY
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -32,7 +39,13 @@ def pack(values: np.ndarray) -> bytes:
     values = np.ravel(values)
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
     by_significance = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(by_significance.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(narrow.nbytes)
+    # Each significance has its own spread of bytes, and so gets a block with its own code.
+    blocks = [
+        stream.compress(own.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for own in by_significance
+    ]
+    return b"".join([bytes([narrow.itemsize]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -43,13 +56,13 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
-    """``pack`` for ascending values, by their gaps."""
-    return pack(np.diff(keys, prepend=0))
+    """``pack`` for mostly ascending values, by their gaps. A step down wraps around."""
+    return pack(np.diff(keys, prepend=0) & MAX_KEY)
 
 
 def unpack_sorted(packed: bytes) -> np.ndarray:
     """The inverse of ``pack_sorted``."""
-    return np.cumsum(unpack(packed))
+    return np.cumsum(unpack(packed)) & MAX_KEY
 
 
 class CountTable:
@@ -69,11 +82,22 @@ class CountTable:
 
     def counts_of(self, keys: np.ndarray) -> np.ndarray:
         """A row for each model of the totals of keys that were added."""
-        if self._pending:
-            self._merge()
+        self._merge()
         return self._counts[:, np.searchsorted(self._keys, keys)]
 
+    def totals(self) -> np.ndarray:
+        """The sum of each model's counts."""
+        self._merge()
+        return self._counts.sum(axis=1)
+
+    def size(self) -> int:
+        """The number of distinct keys."""
+        self._merge()
+        return len(self._keys)
+
     def _merge(self) -> None:
+        if not self._pending:
+            return
         merged = np.sort(np.concatenate([self._keys, *(keys for _, keys, _ in self._pending)]))
         merged = merged[np.diff(merged, prepend=-1) > 0]
         totals = np.zeros((2, len(merged)), np.int64)
@@ -83,17 +107,20 @@ class CountTable:
         self._keys, self._counts, self._pending, self._pending_keys = merged, totals, [], 0
 
 
-def losses(keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, weight: float) -> np.ndarray:
-    """A row for each model of the bits that some bigrams of the background cost.
+def losses(
+    words: np.ndarray, pairs: np.ndarray, totals: np.ndarray, size: int, weight: float
+) -> np.ndarray:
+    """A row for each model of the bits that the tokens of some whole background texts cost.
+
+    ``words`` and ``pairs`` are the models' counts of each token's word and bigram, ``totals`` their
+    numbers of tokens, and ``size`` is that of the vocabulary.
 
     A model interpolates its bigram frequencies, at ``weight``, with its add-one unigram
     frequencies; after an unseen word it has only the latter. The background leaves out the token
     being scored.
     """
     own = np.array([[0], [1]])
-    size = unigrams.shape[1]
-    previous, word = np.divmod(keys, size)
-    alone = (unigrams[:, word] - own + 1) / (unigrams.sum(axis=1, keepdims=True) - own + size)
-    context = unigrams[:, previous] - own
-    after = np.where(context > 0, (counts - own) / np.maximum(context, 1), alone)
+    alone = (words - own + 1) / (totals[:, None] - own + size)
+    context = np.roll(words, 1, axis=1) - own
+    after = np.where(context > 0, (pairs - own) / np.maximum(context, 1), alone)
     return -np.log2(weight * after + (1 - weight) * alone)

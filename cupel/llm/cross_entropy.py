@@ -3,36 +3,56 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 Both are bigram models with the same smoothing and one vocabulary, and both count every token.
 
-The bigram counts grow with the corpus, so they are never broadcast: they are dealt over *shards*.
-Documents are handled in *chunks*. A chunk sends each shard its distinct bigrams, first to be
-counted and then to be looked up. These travel as packed arrays, at a few bytes a token, and even
-the most frequent bigram is sent only once by a chunk.
+The counts of words and of bigrams grow with the corpus, so they are never collected or broadcast:
+they are dealt over *shards*, each of which owns a range of hashes. Documents are handled in
+*chunks*. A chunk sends each shard its distinct words and bigrams, and gets their totals back in the
+same order. These travel as packed arrays, and even the most frequent is sent only once by a chunk.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
+from tempfile import TemporaryFile
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cupel.llm import bigrams
-from cupel.llm.batches import as_bytes, run_edges, runs, text_portions, whole_groups
+from cupel.llm.batches import as_bytes, text_portions
 from cupel.llm.bigrams import BACKGROUND, TARGET, pack, pack_sorted, unpack, unpack_sorted
 from cupel.llm.frames import task_count, whole_text
-from cupel.operators.sizing import for_rereading, input_bytes
+from cupel.operators.sizing import input_bytes
 from cupel.sources.scratch import materialize
 
 _CHUNK_BYTES = 6 * 2**20
-_ENCODED_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_TASK = 16 * 2**20
 # With more shards, a chunk's messages would be too short to pack well.
 _MAX_SHARDS = 4096
-
-# Messages to a shard are sorted by phase: the counts of either model, and then the lookups.
-_LOOKUP = 2
+# What Spark gives as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
+# One packed array for words, and one for bigrams.
+_PER_ORDER = pa.list_(pa.binary())
+_CHUNKS = pa.schema(
+    {
+        "chunk": pa.int64(),
+        "model": pa.int32(),
+        "doc_ids": pa.list_(pa.int64()),
+        "lengths": pa.binary(),
+        "words": pa.binary(),
+        "tokens": pa.binary(),
+    }
+)
+_ADDRESS = {"chunk": pa.int64(), "shard": pa.int32()}
+_MESSAGES = pa.schema({**_ADDRESS, "model": pa.int32(), "keys": _PER_ORDER, "counts": _PER_ORDER})
+_ANSWERS = pa.schema(
+    {**_ADDRESS, "counts": _PER_ORDER, "totals": pa.list_(pa.int64()), "size": pa.int64()}
+)
 
 _SCORES = (
     "doc_id long, n_tokens long, target_entropy double, background_entropy double, score double"
@@ -43,7 +63,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     *,
-    min_frequency: float = 1e-6,
     bigram_weight: float = 0.5,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -53,9 +72,8 @@ def cross_entropy_difference(
     The lower the score, the more a text resembles ``target`` rather than the corpus at large. The
     background is ``docs`` itself. A text that is also in the target scores lower for that reason.
 
-    The vocabulary is the words that occur twice or more in the target and make up ``min_frequency``
-    of it. That bounds it, and its broadcast, by ``1 / min_frequency``. All other words are counted
-    and scored as one unknown word. ``n_tokens`` is a text's words and its end.
+    The vocabulary is every word of the target and the background, however rare. Words and bigrams
+    are told apart by 63-bit hashes. ``n_tokens`` is a text's words and its end.
 
     A null or empty text is its end alone; texts of any length count whole. Every row is counted and
     scored, whether repeated or without an id, and equal texts score alike. No other column is read.
@@ -64,146 +82,118 @@ def cross_entropy_difference(
     spark = docs.sparkSession
     content = whole_text(text).alias("text")
     corpus = docs.select(F.col(doc_id).cast("long").alias("doc_id"), content)
-    target = for_rereading(target.select(F.lit(None).cast("long").alias("doc_id"), content))
-
-    vocabulary = spark.sparkContext.broadcast(_vocabulary(target, min_frequency))
-    size = len(vocabulary.value) + bigrams.RESERVED
-    both = target.withColumn("model", F.lit(TARGET)).union(corpus.select("*", F.lit(BACKGROUND)))
-    encoded = materialize(
-        both.mapInArrow(
-            lambda batches: _encode(batches, vocabulary.value),
-            "chunk long, model int, doc_id long, tokens binary",
-        )
-    )
-    unigrams = spark.sparkContext.broadcast(_unigrams(encoded, size))
+    target = target.select(F.lit(None).cast("long").alias("doc_id"), content)
+    if input_bytes(target) >= _UNKNOWN_BYTES:
+        target = materialize(target)
+    encoded = materialize(_chunks(corpus, BACKGROUND))
 
-    tasks = task_count(spark, input_bytes(encoded) / _ENCODED_BYTES_PER_TASK)
+    tasks = task_count(spark, sum(map(input_bytes, (encoded, target))) / _BYTES_PER_TASK)
     shards = min(tasks, _MAX_SHARDS)
     answers = (
-        encoded.drop("doc_id")
-        .mapInArrow(
-            lambda batches: _messages(batches, size, shards),
-            "shard int, phase int, chunk long, keys binary, counts binary",
-        )
+        encoded.union(_chunks(target, TARGET))
+        .drop("doc_ids", "lengths")
+        .mapInArrow(lambda batches: _messages(batches, shards), from_arrow_schema(_MESSAGES))
         .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "phase")
-        .mapInArrow(_answer, "chunk long, keys binary, counts binary")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_answer, from_arrow_schema(_ANSWERS))
     )
-    scored = encoded.where(F.col("model") == BACKGROUND).drop("model")
     return (
-        scored.unionByName(answers, allowMissingColumns=True)
+        encoded.unionByName(answers, allowMissingColumns=True)
         .repartition(tasks, "chunk")
-        .sortWithinPartitions("chunk")
-        .mapInArrow(lambda batches: _score(batches, unigrams, bigram_weight), _SCORES)
+        .sortWithinPartitions("chunk", F.asc_nulls_first("shard"))
+        .mapInArrow(lambda batches: _score(batches, bigram_weight), _SCORES)
         .withColumnRenamed("doc_id", doc_id)
     )
 
 
-def _vocabulary(target: DataFrame, min_frequency: float) -> np.ndarray:
-    """The sorted hashes of the target's frequent words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], _CHUNK_BYTES):
-                hashes = np.concatenate([*map(bigrams.word_hashes, as_bytes(batch["text"][part]))])
-                yield pa.record_batch([*np.unique(hashes, return_counts=True)], ["word", "count"])
-
-    partial = target.select("text").mapInArrow(count, "word long, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(2, total * min_frequency))
-    return np.sort(frequent.select("word").toArrow()["word"].to_numpy())
+def _chunks(texts: DataFrame, model: int) -> DataFrame:
+    """A row for each chunk of one model's texts: its distinct words, and its tokens by number."""
+    return texts.mapInArrow(lambda batches: _encode(batches, model), from_arrow_schema(_CHUNKS))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Texts as packed word numbers, in chunks that each belong to one model."""
-    known = pd.Index(vocabulary)
+def _encode(batches: Iterator[pa.RecordBatch], model: int) -> Iterator[pa.RecordBatch]:
     chunk = TaskContext.get().partitionId() << 32
-    for _, batch in runs(batches, ["model"]):
+    for batch in batches:
         for part in text_portions(batch["text"], _CHUNK_BYTES):
             rows, chunk = batch[part], chunk + 1
-            hashes = [*map(bigrams.word_hashes, as_bytes(rows["text"]))]
-            places = known.get_indexer(np.concatenate(hashes))
-            numbers = np.where(places < 0, bigrams.UNKNOWN, places + bigrams.RESERVED)
-            edges = pairwise(np.cumsum([0, *map(len, hashes)]))
-            tokens = [pack(np.append(numbers[start:end], bigrams.BOUNDARY)) for start, end in edges]
-            columns = [np.full(len(rows), chunk), rows["model"], rows["doc_id"], tokens]
-            yield pa.record_batch(columns, ["chunk", "model", "doc_id", "tokens"])
-
-
-def _unigrams(encoded: DataFrame, size: int) -> np.ndarray:
-    """A row for each model of how often each word number occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size), np.int64)
-        for (model, _), rows in runs(batches, ["model", "chunk"]):
-            totals[model] += np.bincount(np.concatenate(_unpacked(rows["tokens"])), minlength=size)
-        yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["cell", "count"])
-
-    partial = encoded.drop("doc_id").mapInArrow(count, "cell long, count long")
-    cells, counts = partial.groupBy("cell").sum("count").toArrow().columns
-    unigrams = np.zeros((2, size), np.int64)
-    unigrams.flat[cells.to_numpy()] = counts.to_numpy()
-    return unigrams
-
-
-def _messages(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator:
-    for table in whole_groups(batches, ["chunk"]):
-        for (chunk, model), rows in runs([table], ["chunk", "model"]):
-            occurring = bigrams.bigram_keys(_unpacked(rows["tokens"]), size)
-            keys, counts = np.unique(occurring, return_counts=True)
-            owners = (pd.util.hash_array(keys) % shards).astype(np.uint16)
-            order = np.argsort(owners, kind="stable")
-            messages = []
-            for start, end in pairwise(run_edges(owners[order])):
-                own = order[start:end]
-                shard, packed = int(owners[own[0]]), pack_sorted(keys[own])
-                messages.append((shard, model, chunk, packed, pack(counts[own])))
-                if model == BACKGROUND:
-                    messages.append((shard, _LOOKUP, chunk, packed, None))
-            kinds = pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()
-            columns = [*map(pa.array, zip(*messages), kinds)]
-            yield pa.record_batch(columns, ["shard", "phase", "chunk", "keys", "counts"])
+            hashes = [*map(bigrams.token_hashes, as_bytes(rows["text"]))]
+            words, tokens = bigrams.number_words(np.concatenate(hashes))
+            row = {
+                "chunk": chunk,
+                "model": model,
+                "doc_ids": rows["doc_id"].to_pylist(),
+                "lengths": pack(np.array([*map(len, hashes)])),
+                "words": pack_sorted(words),
+                "tokens": pack(tokens),
+            }
+            yield pa.RecordBatch.from_pylist([row], _CHUNKS)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total each shard's counts as they stream in, and then answer its lookups."""
-    for _, parts in groupby(runs(batches, ["shard", "phase"]), lambda run: run[0][0]):
-        table = bigrams.CountTable()
-        for (_, phase), rows in parts:
-            keys = map(unpack_sorted, as_bytes(rows["keys"]))
-            if phase == _LOOKUP:
-                counts = pa.array([pack(table.counts_of(own)) for own in keys])
-                yield rows.select(["chunk", "keys"]).append_column("counts", counts)
-            else:
-                for own, counts in zip(keys, map(unpack, as_bytes(rows["counts"]))):
-                    table.add(phase, own, counts)
-
-
-def _score(batches: Iterator[pa.RecordBatch], unigrams: Broadcast, weight: float) -> Iterator:
-    size = unigrams.value.shape[1]
-    for table in whole_groups(batches, ["chunk"]):
-        for _, rows in runs([table], ["chunk"]):
-            docs, answers = (rows.filter(rows[name].is_valid()) for name in ("tokens", "keys"))
-            keys = np.concatenate([*map(unpack_sorted, as_bytes(answers["keys"]))])
-            counts = np.hstack([own.reshape(2, -1) for own in _unpacked(answers["counts"])])
-            # A chunk that two tasks have read has asked twice for some keys.
-            once = ~pd.Index(keys).duplicated()
-            bits = bigrams.losses(keys[once], counts[:, once], unigrams.value, weight)
-
-            sequences = _unpacked(docs["tokens"])
-            places = pd.Index(keys[once]).get_indexer(bigrams.bigram_keys(sequences, size))
-            lengths = np.array([*map(len, sequences)])
-            means = np.add.reduceat(bits[:, places], np.cumsum(lengths) - lengths, axis=1) / lengths
-            scores = {
-                "doc_id": docs["doc_id"].combine_chunks(),
-                "n_tokens": lengths,
-                "target_entropy": means[TARGET],
-                "background_entropy": means[BACKGROUND],
-                "score": means[TARGET] - means[BACKGROUND],
-            }
-            yield pa.record_batch(scores)
+def _messages(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """A message from each chunk to every shard, since it needs the totals of them all."""
+    starts = np.arange(shards) * (bigrams.MAX_KEY // shards)
+    for row in _rows(batches):
+        sender = {"chunk": row["chunk"], "model": row["model"]}
+        messages = [{**sender, "shard": shard, "keys": [], "counts": []} for shard in range(shards)]
+        for occurring in _occurrences(row):
+            keys, counts = np.unique(occurring, return_counts=True)
+            edges = pairwise([*np.searchsorted(keys, starts), len(keys)])
+            for message, (start, end) in zip(messages, edges):
+                message["keys"].append(pack_sorted(keys[start:end]))
+                message["counts"].append(pack(counts[start:end]))
+        yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
 
 
-def _unpacked(packed: pa.Array) -> list[np.ndarray]:
-    return [*map(unpack, as_bytes(packed))]
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Total each shard's counts as they stream in, and then answer the background's chunks."""
+    for shard, messages in groupby(_rows(batches), itemgetter("shard")):
+        tables = words, _ = bigrams.CountTable(), bigrams.CountTable()
+        # The keys wait on local disk, which spares shuffling them a second time.
+        with TemporaryFile() as waiting:
+            chunks = []
+            for message in messages:
+                for table, keys, counts in zip(tables, message["keys"], message["counts"]):
+                    table.add(message["model"], unpack_sorted(keys), unpack(counts))
+                if message["model"] == BACKGROUND:
+                    chunks.append(message["chunk"])
+                    pickle.dump(message["keys"], waiting)
+            waiting.seek(0)
+            sender = {"shard": shard, "totals": words.totals().tolist(), "size": words.size()}
+            for chunk in chunks:
+                asked = map(unpack_sorted, pickle.load(waiting))
+                counts = [pack(table.counts_of(keys)) for table, keys in zip(tables, asked)]
+                answer = {**sender, "chunk": chunk, "counts": counts}
+                yield pa.RecordBatch.from_pylist([answer], _ANSWERS)
+
+
+def _score(batches: Iterator[pa.RecordBatch], weight: float) -> Iterator[pa.RecordBatch]:
+    for _, (row, *answers) in groupby(_rows(batches), itemgetter("chunk")):
+        per_token = []
+        for order, occurring in enumerate(_occurrences(row)):
+            counts = np.hstack([unpack(it["counts"][order]).reshape(2, -1) for it in answers])
+            per_token.append(counts[:, np.unique(occurring, return_inverse=True)[1]])
+        totals = np.sum([it["totals"] for it in answers], axis=0)
+        bits = bigrams.losses(*per_token, totals, sum(it["size"] for it in answers), weight)
+
+        lengths = unpack(row["lengths"])
+        means = np.add.reduceat(bits, np.cumsum(lengths) - lengths, axis=1) / lengths
+        scores = {
+            "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "n_tokens": lengths,
+            "target_entropy": means[TARGET],
+            "background_entropy": means[BACKGROUND],
+            "score": means[TARGET] - means[BACKGROUND],
+        }
+        yield pa.record_batch(scores)
+
+
+def _occurrences(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of a chunk, the hash of its word and that of its bigram."""
+    hashes = unpack_sorted(row["words"])[unpack(row["tokens"])]
+    return hashes, bigrams.bigram_keys(hashes)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()

@@ -12,24 +12,15 @@ from tests.llm.support import prose, texts
 from tests.support import rows_of
 
 
-def brute_force(docs, target, min_frequency):
+def brute_force(docs, target):
     split = [[(text or "").encode().lower().split() for _, text in rows] for rows in (target, docs)]
-    seen = Counter(word for words in split[0] for word in words)
-    vocabulary = {
-        word for word, count in seen.items() if count >= max(2, min_frequency * seen.total())
-    }
-    pairs = [
-        [
-            [*pairwise(["|", *(it if it in vocabulary else "?" for it in words), "|"])]
-            for words in own
-        ]
-        for own in split
-    ]
+    vocabulary = {word for own in split for words in own for word in words}
+    pairs = [[[*pairwise(["|", *words, "|"])] for words in own] for own in split]
 
     def entropies(training, left_out):
         together = Counter(pair for text in training for pair in text)
         words = Counter(word for text in training for _, word in text)
-        total = words.total() - left_out + len(vocabulary) + 2
+        total = words.total() - left_out + len(vocabulary) + 1
 
         def bits(previous, word):
             alone, context = (words[word] - left_out + 1) / total, words[previous] - left_out
@@ -45,22 +36,33 @@ def brute_force(docs, target, min_frequency):
     ]
 
 
-@pytest.mark.parametrize("target_rows, min_frequency", [(40, 1e-6), (40, 0.02), (0, 1e-6)])
-def test_scores_equal_brute_force(spark, settings, target_rows, min_frequency):
+@pytest.mark.parametrize("target_rows, target_words", [(40, 50), (40, 5000), (0, 50)])
+def test_scores_equal_brute_force(spark, settings, target_rows, target_words):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     chance = random.Random(7)
-    target = [(1, prose(chance, 30, 50)) for _ in range(target_rows)]
+    target = [(1, prose(chance, 30, target_words)) for _ in range(target_rows)]
     docs = [(None, "w1"), (-3, None), (-2, ""), (-1, "W1\tw2 É"), (-1, "W1\tw2 É")]
     docs += [(key, prose(chance, chance.randrange(60), 90)) for key in range(100)]
     docs.append((100, prose(chance, 40_000, 90)))
 
-    scores = cross_entropy_difference(
-        texts(spark, docs), texts(spark, target), min_frequency=min_frequency
-    )
+    scores = cross_entropy_difference(texts(spark, docs), texts(spark, target))
 
-    assert rows_of(scores) == [
-        pytest.approx(row) for row in brute_force(docs, target, min_frequency)
-    ]
+    assert rows_of(scores) == [pytest.approx(row) for row in brute_force(docs, target)]
+
+
+def test_rare_words_of_a_large_target_score_better_than_junk(spark):
+    target = [(None, "a " * 100_000)] * 21 + [(None, "a twice a twice a once a")]
+    docs = [(1, "a twice a"), (2, "a once a"), (3, "a junk a")]
+    scores = cross_entropy_difference(texts(spark, docs), texts(spark, target))
+    twice, once, junk = (score for _, score in rows_of(scores, "doc_id", "score"))
+    assert twice < once < junk
+
+
+def test_shards_without_a_word_of_a_text_count_towards_its_totals(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    docs, target = [(1, ""), (2, "a b")], [(1, "b c d e")]
+    scores = cross_entropy_difference(texts(spark, docs), texts(spark, target))
+    assert rows_of(scores) == [pytest.approx(row) for row in brute_force(docs, target)]
 
 
 def test_held_out_texts_in_the_word_order_of_the_target_score_lowest(spark):
@@ -76,6 +78,12 @@ def test_held_out_texts_in_the_word_order_of_the_target_score_lowest(spark):
     assert rows_of(scores.where("score < 0"), "doc_id") == [(key,) for key in range(20)]
 
 
+def test_a_target_of_unknown_size_gets_no_more_tasks_than_it_needs(spark):
+    target = spark.sparkContext.parallelize([("a b",)], 1).toDF("text string")
+    scores = cross_entropy_difference(texts(spark, [(1, "a")]), target)
+    assert scores.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_no_documents(spark):
     assert cross_entropy_difference(texts(spark, []), texts(spark, [(1, "a a")])).collect() == []
 

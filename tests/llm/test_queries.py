@@ -96,7 +96,7 @@ def test_quality_likeness(spark, sample_dir, database, docs):
     )
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 3 == 1}
     target = [row for row in good.fetchall() if row[0] not in held_out]
-    expected = test_cross_entropy.brute_force(docs, target, 1e-6)
+    expected = test_cross_entropy.brute_force(docs, target)
     actual = rows_of(queries.quality_likeness(spark, sample_dir))
     assert actual == [pytest.approx((*row, row[0] in held_out)) for row in expected]
 
