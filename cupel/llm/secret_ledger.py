@@ -68,7 +68,8 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
-    Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A header without the rest is matched and then discarded, so no run is searched repeatedly.
+    Rule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,})?", group=1),
     Rule("url_login", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
 
