@@ -32,11 +32,11 @@ _ROLE_OPENED_BY = {opener: role for role, (opener, _) in _MARKERS.items()}
 
 _NEEDS_ESCAPE = re.compile(rf"\\|(?={'|'.join(map(re.escape, CONTROL_STRINGS))}).")
 
-# How byte-level BPE vocabularies split text before merging.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging one unbroken run takes quadratic time, so very long runs are encoded in stretches.
-_LONG_RUN = re.compile(r"(?<!\S)\S{4096,}|(?<!\s)\s{4096,}")
-_STRETCH = 2048
+# How byte-level BPE vocabularies split text before merging. Taking white space in blocks changes
+# no piece, but keeps a very long run of it from overflowing the matcher's backtracking stack.
+_PIECES = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{4096})*\s+(?!\S)|\s+"
+)
 
 
 def escape(text: str) -> str:
@@ -107,7 +107,4 @@ class ChatTemplate:
                 yield _ROLE_OPENED_BY.get(control, role), self.content(ids[place:end])
 
     def _encode(self, text: str) -> list[int]:
-        text = escape(text)
-        cuts = (cut for run in _LONG_RUN.finditer(text) for cut in range(*run.span(), _STRETCH))
-        stretches = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
+        return self._encoding.encode_ordinary(escape(text))

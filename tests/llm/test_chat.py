@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,6 +16,7 @@ from tests.support import rows_of
 
 TURNS = SCHEMAS["conversations"]
 RANKS = "byte_bpe_50k.tiktoken"
+PLAIN_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/s>", "\n", "<|endoftext|>"])
 HOSTILE = st.lists(FRAGMENTS | st.text(max_size=3)).map("".join)
 
@@ -24,6 +26,12 @@ def template():
     return ChatTemplate(load_encoding(tokenizer_file(RANKS)))
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    ranks = load_encoding(tokenizer_file(RANKS))._mergeable_ranks
+    return tiktoken.Encoding("bpe", pat_str=PLAIN_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture(scope="module")
 def formatter(spark):
     return ChatFormatter(spark, tokenizer_file(RANKS))
@@ -57,6 +65,21 @@ def test_no_content_can_forge_a_turn(template, turns):
     assert not any(control in escape(text) for _, text in turns for control in CONTROL_STRINGS)
 
 
+@pytest.mark.parametrize("unit", ["madeup", "bWFkZSB1cA", "f(x);", "漢字の", "\n", " ", "\xa0"])
+def test_long_runs_get_the_ids_of_the_whole_text(template, tokenizer, unit):
+    for repeats in 4095, 4096, 4097, 4098, 8192, 8193, 10_001:
+        for text in f"see {unit * repeats}", f"see{unit * repeats}end":
+            ids, mask = template.assemble([("assistant", text)], begin=False, train_on_end=False)
+            assert np.array_equal(ids[mask], tokenizer.encode_ordinary(text))
+
+
+def test_millions_of_blanks_are_one_piece(template, tokenizer):
+    text = " " + "\n" * 2_000_001 + "end"
+    ids, mask = template.assemble([("assistant", text)], begin=False, train_on_end=False)
+    expected = tokenizer._encode_single_piece(text[:-4]) + tokenizer.encode_ordinary(text[-4:])
+    assert np.array_equal(ids[mask], expected)
+
+
 def test_odd_rows_come_back_from_the_ids(spark, formatter):
     long = "a" * 300_000 + " " * 300_000 + "é😀 " * 50_000
     rows = [
