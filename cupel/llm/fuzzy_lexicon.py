@@ -24,10 +24,9 @@ _MAX_TRANSITIONS = 500_000
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms have too many innocent neighbours to be matched loosely, and so have stems."""
-    if term.endswith(ANY_ENDING):
-        return 0
-    return 2 if len(term) >= 9 else 1 if len(term) >= 5 else 0
+    """Short terms and stems have too many innocent neighbours to be matched loosely."""
+    letters = len(term.removesuffix(ANY_ENDING))
+    return 2 if letters >= 9 else 1 if letters >= 5 else 0
 
 
 @dataclass(eq=False)
@@ -46,7 +45,7 @@ class _Node:
 class FuzzyLexicon:
     """Finds the nearest term of a word. No edit may touch a term's first ``fixed_letters``."""
 
-    def __init__(self, terms: Sequence[str], fixed_letters: int = 1) -> None:
+    def __init__(self, terms: Sequence[str], fixed_letters: int = 0) -> None:
         self._limits = [allowed_edits(term) for term in terms]
         self._fixed_letters = fixed_letters
         self._root = _Node(0)
@@ -69,8 +68,8 @@ class FuzzyLexicon:
         return state[2]
 
     def _insert(self, term: str, number: int) -> None:
-        path = [self._root]
-        for letter in term.removesuffix(ANY_ENDING):
+        path, letters = [self._root], term.removesuffix(ANY_ENDING)
+        for letter in letters:
             path.append(path[-1].children.setdefault(letter, _Node(len(path))))
         if term.endswith(ANY_ENDING):
             loop = path[-1].endings = path[-1].endings or _Node(len(path))
@@ -78,7 +77,7 @@ class FuzzyLexicon:
             path.append(loop)
         halfway = []
         if self._limits[number]:
-            for before, first, second, after in zip(path, term, term[1:], path[2:]):
+            for before, first, second, after in zip(path, letters, letters[1:], path[2:]):
                 halfway.append(before.swaps.setdefault(second, _Node(_MID_SWAP)))
                 halfway[-1].children[first] = after
         for node in (*path, *halfway):

@@ -22,6 +22,8 @@ SEED_TERMS = tuple(
     """asshole bastard bitch cretin dickhead dimwit dumbass idiot imbecile jackass loser moron
     pathetic scum scumbag stupid worthless""".split()
 )
+# Everyday words that an edit at the first letter would turn into a seed term.
+_SEED_INNOCENT = frozenset("apathetic boron closer ditch hitch itch pitch poser witch".split())
 
 # Before labels say otherwise, each edit leaves a hit this much of its weight.
 _WEIGHT_PER_EDIT = 0.7
@@ -122,7 +124,7 @@ def fit_toxicity(
 def presumed_model(terms: Sequence[str] = SEED_TERMS) -> AbuseModel:
     """The model of a lexicon of lower-case terms and ``stems*``, for use without labels."""
     weights = (tuple(_WEIGHT_PER_EDIT**n for n in range(allowed_edits(it) + 1)) for it in terms)
-    return AbuseModel(tuple(terms), tuple(weights))
+    return AbuseModel(tuple(terms), tuple(weights), _SEED_INNOCENT.difference(terms))
 
 
 def _family() -> Column:
@@ -200,7 +202,7 @@ def _weigh(sample: DataFrame, model: AbuseModel, base_rate: float) -> AbuseModel
     for term, edits, texts, seen in totals.collect():
         blended = (texts * seen + _PRIOR_TEXTS * weights[term][edits]) / (texts + _PRIOR_TEXTS)
         weights[term][edits] = max(blended, 0.0)
-    innocent = frozenset(row.word for row in ordinary.collect())
+    innocent = model.innocent.union(row.word for row in ordinary.collect())
     return replace(model, weights=tuple(map(tuple, weights)), innocent=innocent)
 
 

@@ -48,14 +48,42 @@ def test_the_automaton_equals_brute_force(fixed):
 
 def test_stems_and_look_alikes_cost_no_edit():
     lexicon = FuzzyLexicon(["idiot", "grumb*"])
-    words = ["1d10t", "id*ot", "grumb", "grumbling", "grum", ""]
+    words = ["1d10t", "id*ot", "grumb", "grumbling", "gru", ""]
     assert [lexicon.match(word) for word in words] == [(0, 0), (1, 0), (0, 1), (0, 1), None, None]
 
 
 def test_swapped_neighbours_cost_one_edit():
     lexicon = FuzzyLexicon(["idiot", "worthless"])
     words = ["idoit", "id01t", "wrothlses", "iodit", "diiot"]
-    assert [lexicon.match(word) for word in words] == [(1, 0), (1, 0), (2, 1), None, None]
+    assert [lexicon.match(word) for word in words] == [(1, 0), (1, 0), (2, 1), None, (1, 0)]
+
+
+def test_stems_equal_brute_force_over_the_beginnings_of_a_word():
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abç", k=chance.randrange(1, 13))) for _ in range(1500)]
+    stems = ["".join(chance.choices("abç", k=size)) for size in (4, 5, 5, 6, 7, 8, 9)]
+    lexicon, seen = FuzzyLexicon([f"{stem}*" for stem in stems]), set()
+    for word in words:
+        beginnings = [word[:end] for end in range(len(word) + 1)]
+        near = ((distance(it, stem), at) for at, stem in enumerate(stems) for it in beginnings)
+        expected = min((it for it in near if it[0] <= allowed_edits(stems[it[1]])), default=None)
+        assert lexicon.match(word) == expected
+        seen.add(expected and expected[0])
+    assert seen == {None, 0, 1, 2}
+
+
+@pytest.mark.parametrize("word", ["grum", "rgumbling", "xrumbles", "grubmling"])
+def test_a_misspelled_stem_costs_one_edit(word):
+    assert FuzzyLexicon(["grumb*"]).match(word) == (1, 0)
+
+
+@pytest.mark.parametrize("word", ["ztupid", "tupid", "diiot", "xmoron"])
+def test_a_misspelled_first_letter_does_not_hide_abuse(word):
+    assert score(f"you {word}") >= 0.7
+
+
+def test_everyday_neighbours_of_seed_terms_are_not_abuse():
+    assert score("Can you pitch your tent closer to the ditch?") == score("")
 
 
 @pytest.mark.parametrize(
