@@ -26,8 +26,9 @@ SYNC_START = datetime(2023, 1, 1)
 def land_past_cursor(warehouse: Warehouse, ticket_pages: DataFrame, history: DataFrame) -> None:
     """Append, sync by sync, the tickets that were updated after anything landed earlier.
 
-    ``history`` is the raw tickets landed before; it is only read while no cursor is stored. A page
-    is judged by the cursor from before its own sync, however late it arrives.
+    ``history`` is the raw tickets landed before, or their ``ticket_index``; it is only read while
+    no cursor is stored. A page is judged by the cursor from before its own sync, however late it
+    arrives.
     """
     cursors = warehouse[catalog.TICKET_CURSOR]
     stored = cursors.read_if_exists()
@@ -60,13 +61,22 @@ def with_updated_at(raw_tickets: DataFrame) -> DataFrame:
     return parsed.withColumn("updated_at", updated_at).drop("payload")
 
 
+def ticket_index(bronze_tickets: DataFrame) -> DataFrame:
+    """Bronze rows with ``ticket_id`` as spelled and ``updated_at`` in place of their payload."""
+    parsed = with_ticket_payload(bronze_tickets, ["id", "updated_at"])
+    updated_at = read_timestamp(F.col("payload.updated_at"))
+    noted = parsed.withColumns({"ticket_id": F.col("payload.id"), "updated_at": updated_at})
+    return noted.drop("payload", "_airbyte_data")
+
+
 def _first_cursor(cursors: DataFrame) -> datetime | None:
     return cursors.agg(F.min("cursor_before")).first()[0]
 
 
 def _newest_update(history: DataFrame) -> datetime:
     just_before_start = SYNC_START - timedelta(microseconds=1)
-    return high_water_mark(with_updated_at(history), "updated_at", just_before_start)
+    timed = history if "updated_at" in history.columns else with_updated_at(history)
+    return high_water_mark(timed, "updated_at", just_before_start)
 
 
 def _cursor_per_sync(updates: DataFrame, start: datetime) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel import catalog
+from cupel.functions.times import timestamp_literal
 from cupel.operators.merge import new_keys_only
 from cupel.operators.shapes import count_rows
 from cupel.quality.audits import freshness
 from cupel.sources.raw import FETCH_TIMES, known_at, list_raw_files, read_raw, read_raw_files
-from cupel.sources.tables import Warehouse
+from cupel.sources.tables import Table, Warehouse
 from cupel.sources.versions import APPEND, REPLACE
 from cupel.threads import run_together
 
@@ -30,7 +31,7 @@ def load_source(
 
     Appending opens only the files that a ledger does not list by path, length and modification
     time, and takes their rows whose id is not stored. With ``until`` it leaves the rows that were
-    fetched later to a later run.
+    fetched later to a later run, which passes over the others if it finds the same files.
     """
     spark, table = warehouse.spark, warehouse[catalog.bronze(name)]
     if mode == REPLACE:
@@ -47,8 +48,13 @@ def load_source(
         return table.read().limit(0)
     if name in _ALSO_FROM_PAGES:
         rows = rows.selectExpr("*", "bigint(NULL) AS page_id", "int(NULL) AS element_index")
+    begun, time = warehouse[catalog.begun_files(name)], FETCH_TIMES.get(name)
+    if mark := _loaded_until(unseen, begun):
+        rows = rows.where((F.col(time) > timestamp_literal(mark)) | F.isnull(time))
     if until is not None:
-        return table.insert_new(known_at(rows, FETCH_TIMES[name], until))
+        written = table.insert_new(known_at(rows, time, until))
+        begun.replace(unseen.withColumn("loaded_until", timestamp_literal(until)))
+        return written
     written = table.insert_new(rows)
     ledger.append(unseen)
     ledger.gather_appends()
@@ -73,3 +79,12 @@ def load_sources(
         ages = freshness(times, run_time).drop("age_hours")
         return report.join(F.broadcast(ages), "table_name", "left")
     return report.selectExpr("*", "NULL::timestamp_ntz AS newest_at", "NULL::string AS status")
+
+
+def _loaded_until(files: DataFrame, begun: Table) -> datetime | None:
+    """The fetch time up to which every one of the files is loaded, if there is one."""
+    if not begun.exists():
+        return None
+    marks = files.join(F.broadcast(begun.read()), begun.keys, "left").select("loaded_until")
+    earliest = marks.orderBy(F.asc_nulls_first("loaded_until")).first()
+    return earliest.loaded_until if earliest else None

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from cupel import catalog
 from cupel.desk import marts
 from cupel.desk.tickets import current_and_skipped, current_tickets, loaded_at, updated_since
+from cupel.functions.times import date_literal
 from cupel.operators.merge import high_water_mark
 from cupel.operators.shapes import count_rows
 from cupel.quality.rules import InRange, QualityError, Unique, enforce
 from cupel.sources.raw import EMISSION_ORDER
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table, Warehouse
 from cupel.threads import run_together
 
@@ -44,14 +46,22 @@ def load_landed_tickets(warehouse: Warehouse, run_time: datetime) -> None:
 
 
 def merge_recent_tickets(
-    table: Table, raw_tickets: DataFrame, run_time: datetime, label: str = "rows"
+    table: Table,
+    raw_tickets: DataFrame,
+    run_time: datetime,
+    label: str = "rows",
+    index: DataFrame | None = None,
 ) -> None:
     """Merge the versions updated on or after the day of the newest stored update.
 
     This needs nothing but the silver table to find its place, and misses versions that land late.
+    Given the ``ticket_index`` of the raw rows, it does not parse those that are too old.
     """
     if table.exists():
-        raw_tickets = updated_since(raw_tickets, high_water_mark(table.read(), "updated_at"))
+        mark = high_water_mark(table.read(), "updated_at")
+        if index is not None:
+            raw_tickets = _fetched_or_updated_since(raw_tickets, index, mark)
+        raw_tickets = updated_since(raw_tickets, mark)
     table.merge(loaded_at(current_tickets(raw_tickets), run_time), label)
 
 
@@ -82,3 +92,18 @@ def require_every_day(daily: DataFrame) -> None:
     spanned = F.datediff(F.max("metric_date"), F.min("metric_date")) + 1
     if missing := daily.agg(spanned - F.count("*")).first()[0]:
         raise QualityError(f"daily_metrics lacks {missing} days")
+
+
+def _fetched_or_updated_since(raw_tickets: DataFrame, index: DataFrame, day: datetime) -> DataFrame:
+    """The raw rows fetched on a day or later, and earlier ones that claim an update since then.
+
+    Only the latter are found by a join. They are few, so the payloads need no shuffle.
+    """
+    first = date_literal(day)
+    is_recent = F.to_date("_airbyte_emitted_at") >= first
+    is_earlier = ~is_recent | F.isnull("_airbyte_emitted_at")
+    ahead = index.where(is_earlier & (F.to_date("updated_at") >= first))
+    row_ids = materialize(ahead.selectExpr("_airbyte_ab_id AS row_id"))
+    is_listed = F.col("_airbyte_ab_id").eqNullSafe(F.col("row_id"))
+    earlier = raw_tickets.where(is_earlier).join(row_ids, is_listed, "left_semi")
+    return raw_tickets.where(is_recent).unionByName(earlier)

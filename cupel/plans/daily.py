@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel import catalog
 from cupel.bronze import cursor, landing
 from cupel.bronze.sources import SYNC_MODES, load_source
-from cupel.bronze.views import user_view, with_ticket_id_text
+from cupel.bronze.views import user_view
 from cupel.crm import contacts, deals
 from cupel.desk import loads as desk
 from cupel.desk import marts
@@ -113,8 +113,8 @@ class DailyBuild:
             self.raw_tickets: "",
             self.staff_golden_record: "raw_users",
             self.xref_all_systems: f"staff_golden_record {accounts}",
-            self.silver_tickets: "raw_tickets",
             self.landed_ticket_ids: "raw_tickets",
+            self.silver_tickets: "raw_tickets landed_ticket_ids",
             self.silver_contacts: "raw_contacts",
             self.current_deals: "raw_deals",
             self.current_issues: "raw_issues",
@@ -146,7 +146,8 @@ class DailyBuild:
     def raw_tickets(self) -> None:
         """Take over the tickets landed elsewhere, and land the fetched ones past the cursor."""
         self._load_source("raw_tickets")
-        history = self._read(catalog.RAW_TICKETS).where("page_id IS NULL")
+        self.landed_ticket_ids()
+        history = self._read(catalog.LANDED_TICKET_IDS).where("page_id IS NULL")
         cursor.land_past_cursor(self.warehouse, self._pages("ticket_pages"), history)
 
     def staff_golden_record(self) -> None:
@@ -167,16 +168,21 @@ class DailyBuild:
         if not (self.by_marks and table.exists()):
             desk.load_landed_tickets(self.warehouse, self.run_time)
         elif not table.labelled(label):
-            desk.merge_recent_tickets(table, self._read(catalog.RAW_TICKETS), self.run_time, label)
+            rows, index = map(self._read, [catalog.RAW_TICKETS, catalog.LANDED_TICKET_IDS])
+            desk.merge_recent_tickets(table, rows, self.run_time, label, index)
         table.settle()
 
     def landed_ticket_ids(self) -> None:
-        """Note the id in each newly landed payload, which is all that the bronze tests need."""
+        """Note the id and update time in each new payload, for the cursor, silver and the tests."""
         table = self.warehouse[catalog.LANDED_TICKET_IDS]
-        if unseen := self.warehouse[catalog.RAW_TICKETS].unseen_by(table):
+        bronze = self.warehouse[catalog.RAW_TICKETS]
+        if table.exists() and "updated_at" not in table.read().columns:
+            # A table that holds ids alone starts again from all of bronze.
+            table.replace(cursor.ticket_index(bronze.read()).limit(0))
+        if unseen := bronze.unseen_by(table):
             rows, label = unseen
             table.gather_appends()
-            table.insert_new(with_ticket_id_text(rows).select(*table.keys, "ticket_id"), label)
+            table.insert_new(cursor.ticket_index(rows), label)
 
     def silver_contacts(self) -> None:
         """Merge the contacts landed since the last run."""

@@ -9,7 +9,7 @@ import pytest
 from cupel import catalog, cli
 from cupel.desk import queries as desk
 from cupel.named import named_queries
-from cupel.plans.daily import TABLES, run_daily_build
+from cupel.plans.daily import TABLES, DailyBuild, run_daily_build
 from cupel.plans.gated import run_gated_staff_build
 from cupel.plans.queries import daily_build_next_day, staff_build_gated, ticket_build_gated
 from cupel.plans.reports import REPORTS, refresh_reports
@@ -141,6 +141,32 @@ def test_the_next_days_build_merges_what_came_since(spark, tmp_path, warehouse):
     assert dictionary.select("table_name").distinct().count() == 9
 
 
+def test_the_first_cursor_needs_no_old_payload(tmp_path, warehouse):
+    fetched = [{"id": 2, "updated_at": "2025-03-31"}, {"id": 3, "updated_at": "2025-04-02"}]
+    data_dir = write_tables(
+        tmp_path / "input",
+        raw_tickets=[ticket(1, updated_at="2025-04-01")],
+        ticket_pages=[page(1, {"tickets": fetched})],
+    )
+    DailyBuild(warehouse, data_dir, at("2025-05-01"), back_dated=True).raw_tickets()
+    # Deliberately corrupted for the test, the old payloads would fail any step that read them.
+    for file in Path(warehouse.path("bronze", "raw_tickets")).rglob("*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(without_column(file.read_bytes(), "_airbyte_data"))
+    DailyBuild(warehouse, data_dir, at("2025-07-28")).raw_tickets()
+    from_pages = warehouse[catalog.RAW_TICKETS].read().where("page_id = 1")
+    assert rows_of(from_pages, "element_index") == [(1,)]
+
+
+def test_stored_ticket_ids_gain_their_update_times(spark, tmp_path, warehouse):
+    bronze, ids = warehouse[catalog.RAW_TICKETS], warehouse[catalog.LANDED_TICKET_IDS]
+    bronze.append(frame(spark, "raw_tickets", [ticket(1, updated_at="2025-03-01")]))
+    rows, label = bronze.unseen_by(ids)
+    ids.append(rows.selectExpr("_airbyte_ab_id", "'1' AS ticket_id"), label)
+    DailyBuild(warehouse, str(tmp_path), AS_OF).landed_ticket_ids()
+    assert rows_of(ids.read(), "ticket_id", "updated_at") == [("1", at("2025-03-01"))]
+
+
 def test_leavers_and_dead_mappings_stay_and_the_latter_are_listed(spark, tmp_path, warehouse):
     data_dir = write_tables(
         tmp_path / "input",

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -143,6 +144,24 @@ def test_a_syncs_pages_may_arrive_in_several_runs(spark, warehouse, arrivals):
     assert cursors == [(at("2025-07-01"), at("2025-07-06")), (at("2025-07-06"), at("2025-07-12"))]
 
 
+def test_rows_of_a_back_dated_load_are_not_compared_again(spark, tmp_path, warehouse):
+    table = warehouse[catalog.bronze("raw_deals")]
+
+    def compared_and_written(until):
+        with patch.object(table, "insert_new", wraps=table.insert_new) as insert:
+            written = load_source(warehouse, str(tmp_path), "raw_deals", APPEND, until)
+        return insert.call_args.args[0].count(), [it for (it,) in rows_of(written, "deal_id")]
+
+    deals = [landed(f"2025-0{month}-01", deal_id=month) for month in "4567"]
+    timeless = landed(deal_id="timeless") | {"_airbyte_extracted_at": None}
+    deliver(tmp_path, "raw_deals", [*deals, timeless])
+    assert compared_and_written(at("2025-04-01")) == (1, ["4"])
+    assert compared_and_written(at("2025-05-01")) == (1, ["5"])
+    deliver(tmp_path, "raw_deals", [landed("2025-01-01", deal_id="late")])
+    assert compared_and_written(at("2025-06-01")) == (4, ["6", "late"])
+    assert compared_and_written(None) == (2, ["7", "timeless"])
+
+
 def test_input_files_are_known_by_identity_and_read_once(spark, tmp_path, warehouse):
     def load():
         written = load_source(warehouse, str(tmp_path), "raw_deals", APPEND)

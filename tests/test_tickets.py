@@ -1,10 +1,12 @@
 """Ticket loads, and figures that were worked out by hand."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from cupel import catalog
+from cupel.bronze.cursor import ticket_index
 from cupel.desk import history, loads, marts
 from cupel.desk.tickets import current_tickets, ticket_versions
 from cupel.quality.rules import QualityError
@@ -60,6 +62,28 @@ def test_merging_by_update_day_rereads_the_day_of_the_mark(spark, warehouse):
     assert rows_of(table.read(), "ticket_id") == [(1,), (2,)]
 
 
+def test_an_index_spares_old_payloads_and_loses_no_recent_update(spark, warehouse):
+    table = warehouse[catalog.TICKETS]
+    first = [
+        ticket(1, "2025-01-05T13:00", updated_at="2025-01-05T12:00:00Z"),
+        ticket(2, "2025-01-04", updated_at="2025-01-04"),
+    ]
+    later = [
+        ticket(3, "2025-01-02", updated_at="2025-01-05T00:00:00Z"),
+        ticket(4, updated_at="2025-01-06") | {"_airbyte_emitted_at": None},
+        ticket(5, "2025-01-02", updated_at="2025-01-06") | {"_airbyte_ab_id": None},
+        ticket(6, "2025-01-07", updated_at="2025-01-04"),
+        ticket(7, "2025-01-02", updated_at="never"),
+    ]
+    loads.merge_recent_tickets(table, frame(spark, "raw_tickets", first), NOW)
+    raw = frame(spark, "raw_tickets", first + later)
+    with patch.object(loads, "updated_since", wraps=loads.updated_since) as parse:
+        loads.merge_recent_tickets(table, raw, NOW, index=ticket_index(raw))
+    parsed = ticket_versions(parse.call_args.args[0], [])
+    assert rows_of(parsed, "ticket_id") == [(1,), (3,), (4,), (5,), (6,)]
+    assert rows_of(table.read(), "ticket_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_the_two_backlogs(spark):
     tickets = silver(
         spark,
