@@ -156,6 +156,16 @@ def test_csv_export_replaces_the_earlier_one_and_skips_empty_tables(spark, tmp_p
     assert ["1", "old"] in plainly_read(tmp_path / "_export.history")
 
 
+@pytest.mark.parametrize("long_rows", ["id >= 18000", "id % 2000 = 0"])
+def test_csv_files_fit_one_read_task_wherever_long_rows_lie(spark, tmp_path, settings, long_rows):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    text = f"repeat('é', if({long_rows}, 1000, 50)) AS text"
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", text)
+    assert_same_rows(export_csv(rows, str(tmp_path / "export")), rows)
+    sizes = [file.stat().st_size for file in (tmp_path / "export").glob("*.csv")]
+    assert 1024**2 / 2 < max(sizes) <= 1024**2
+
+
 def test_csv_export_leaves_a_foreign_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
